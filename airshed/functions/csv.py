@@ -1,0 +1,39 @@
+"""Fields of one line of CSV text.
+
+Spark's CSV reader names the columns of all files after one header. Deliveries reorder, add and
+drop columns from file to file, so their lines are split here and looked up by their own header.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from airshed.functions import ColumnOrName, as_column
+
+# What stands between quotes: anything, with quotes doubled. An open quote ends with its line.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf',((?:"{_QUOTED})?+[^,]*+)'
+
+
+def raw_fields(line: ColumnOrName) -> Column:
+    """The line's fields, still in their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+
+
+def field_value(raw: ColumnOrName) -> Column:
+    """The text of a raw field; null if it is empty, quoted or not."""
+    raw = as_column(raw)
+    inside = F.replace(F.regexp_extract(raw, rf'^"({_QUOTED})', 1), F.lit('""'), F.lit('"'))
+    after_quotes = F.regexp_replace(raw, rf'^"{_QUOTED}"?', "")
+    return (
+        F.when(raw.isin("", '"', '""'), None)
+        .when(~raw.startswith('"'), raw)
+        .when(raw.rlike(r'^"[^"]*+"\z'), F.btrim(raw, F.lit('"')))
+        .otherwise(F.concat(inside, after_quotes))
+    )
+
+
+def header_names(header: ColumnOrName) -> Column:
+    """The column names in a header line; none for the null header of an empty file."""
+    return F.coalesce(F.transform(raw_fields(header), field_value), F.array())

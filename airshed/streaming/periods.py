@@ -1,0 +1,39 @@
+"""The quarters by which the streams' tables are partitioned, so that a batch rewrites only few."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from airshed.functions import ColumnOrName
+from airshed.sources.store import Partition, StoredTable
+
+
+def by_quarter(name: str, schema: str) -> StoredTable:
+    """A stored table with these columns, and the partition column `quarter`."""
+    return StoredTable(name, f"{schema}, quarter int", ("quarter",))
+
+
+def quarter_of(date: ColumnOrName) -> Column:
+    """Year and quarter as one number: 20193 is July to September 2019."""
+    return F.year(date) * 10 + F.quarter(date)
+
+
+def quarters_in(partitions: Iterable[Partition]) -> set[int]:
+    return {int(partition.removeprefix("quarter=")) for partition in partitions}
+
+
+def partitions_of(quarters: Iterable[int]) -> set[Partition]:
+    return {f"quarter={quarter}" for quarter in quarters}
+
+
+def widened(quarters: Iterable[int], *, before: int = 0, after: int = 0) -> set[int]:
+    """These quarters, each with that many `before` and `after` it."""
+    indexes = {
+        quarter // 10 * 4 + quarter % 10 - 1 + step
+        for quarter in quarters
+        for step in range(-before, after + 1)
+    }
+    return {index // 4 * 10 + index % 4 + 1 for index in indexes}
