@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions import ColumnOrName, as_column
 
+HOURS_PER_DAY = 24
+
 _EPOCH = dt.date(1970, 1, 1)
 _FIRST_DAY = (dt.date.min - _EPOCH).days
 _LAST_DAY = (dt.date.max - _EPOCH).days

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 16 * 2**20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer derives for these rows from the files behind them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_if_small(lookup: DataFrame, measured_by: DataFrame | None = None) -> DataFrame:
     """Mark a lookup for broadcast if Spark's statistics put it within `BROADCAST_LIMIT_BYTES`.
 
@@ -17,8 +22,7 @@ def broadcast_if_small(lookup: DataFrame, measured_by: DataFrame | None = None)
     whose size is in proportion to a stored table, name that table in `measured_by`: its size is
     known, while Spark can only guess at the result of a join or a generator.
     """
-    measured = lookup if measured_by is None else measured_by
-    size = int(measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(lookup if measured_by is None else measured_by)
     return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
 
 

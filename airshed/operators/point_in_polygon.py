@@ -70,6 +70,7 @@ def _grid(shapes: DataFrame) -> DataFrame:
         shape_edges(labelled)
         .select("shape", northward.alias("edge"))
         .withColumn("cell_y", _each_cell(F.col("edge.y1"), F.col("edge.y2"), ROWS_PER_DEGREE))
+        .repartition("cell_y")
         .groupBy("cell_y", "shape")
         .agg(F.collect_list("edge").alias("edges"))
     )

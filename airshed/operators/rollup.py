@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions import ColumnOrName
 from airshed.functions.counties import MISSING_CODE, county_code
 from airshed.functions.parsing import float32
+from airshed.functions.statistics import only
+from airshed.operators.grouping import KEY_HASH, group_by_hash
+from airshed.operators.joins import estimated_bytes
 
 KEYS = ("category", "pcode", "record_date", "stcountyfp")
 LABELS = ("state_code", "county_code", "state_long", "county")
@@ -34,6 +36,18 @@ READING_COLUMNS = (
     "longitude",
 )
 
+# If all the input is within one task's usual share, no county day can be too large for a task.
+TASK_SHARE_BYTES = 128 * 2**20
+
+_DISTINCT = ("site_num", "latitude", "longitude")
+_COMBINED_BY = {
+    **dict.fromkeys(LABELS, F.min),
+    "total": F.sum,
+    "measured": F.sum,
+    "max": F.max,
+    "rec_count": F.sum,
+}
+
 _TEXT_DDL = ", ".join(f"{name} string" for name in KEYS + LABELS)
 SITE_DAY_DDL = (
     f"{_TEXT_DDL}, site_num string, latitude float, longitude float,"
@@ -46,19 +60,19 @@ COUNTY_DAY_DDL = (
 
 
 def to_site_days(
-    readings: DataFrame, mean_of: ColumnOrName, max_of: ColumnOrName, by: Sequence[str] = ()
+    readings: DataFrame, mean_of: str, max_of: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Sum up raw readings per site, position and day, and per value of the columns `by`.
 
     Measures and coordinates are read as 32-bit floats. Keys stay text, and null is a key too.
     """
-    mean_value = float32(mean_of, keep_nan=True)
     return (
-        readings.groupBy(*READING_COLUMNS, *by)
+        readings.withColumns({name: float32(name, keep_nan=True) for name in {mean_of, max_of}})
+        .groupBy(*READING_COLUMNS, *by)
         .agg(
-            F.sum(mean_value).alias("total"),
-            F.count(mean_value).alias("measured"),
-            F.max(float32(max_of, keep_nan=True)).alias("max"),
+            F.sum(mean_of).alias("total"),
+            F.count(mean_of).alias("measured"),
+            F.max(max_of).alias("max"),
             F.count("*").alias("rec_count"),
         )
         .withColumnsRenamed(
@@ -85,12 +99,46 @@ def to_county_days(site_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     `site_count` counts distinct sites, and `latitude` and `longitude` are each the mean of their
     own distinct values. Where a county's `LABELS` are spelled in several ways, the smallest wins.
     """
-    return site_days.groupBy(*KEYS, *by).agg(
-        *(F.min(label).alias(label) for label in LABELS),
-        F.count_distinct("site_num").alias("site_count"),
-        F.expr("cast(avg(distinct latitude) as float) as latitude"),
-        F.expr("cast(avg(distinct longitude) as float) as longitude"),
-        F.try_divide(F.sum("total"), F.sum("measured")).alias("mean"),
-        F.max("max").alias("max"),
-        F.sum("rec_count").alias("rec_count"),
+    keys = [*KEYS, *by]
+    if estimated_bytes(site_days) <= TASK_SHARE_BYTES:
+        once_each = _blank_repeats(site_days, keys)
+    else:
+        once_each = _spread_by_value(site_days, keys)
+    county_days = group_by_hash(
+        once_each,
+        keys,
+        *(combine(name).alias(name) for name, combine in _COMBINED_BY.items()),
+        F.count("site_num").alias("site_count"),
+        *(F.avg(name).cast("float").alias(name) for name in ("latitude", "longitude")),
+    )
+    mean = F.try_divide("total", "measured").alias("mean")
+    return county_days.select(
+        *keys, *LABELS, "site_count", "latitude", "longitude", mean, "max", "rec_count"
+    )
+
+
+def _blank_repeats(site_days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep each site and coordinate once per county day, by sorting the county day's rows.
+
+    This takes one shuffle, which the aggregation reuses, but each county day is one task's work.
+    """
+    rows = site_days.withColumn(KEY_HASH, F.xxhash64(*keys))
+    for name in _DISTINCT:
+        previous = F.lag(name).over(Window.partitionBy(KEY_HASH, *keys).orderBy(name))
+        rows = rows.withColumn(name, F.nullif(F.col(name), previous))
+    return rows
+
+
+def _spread_by_value(site_days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep each site and coordinate once per county day, by grouping on the value itself.
+
+    A site day becomes three rows, of which the first carries the sums. That is about twice the
+    work, but even a county day with most of all sites is spread over the whole cluster.
+    """
+    part = F.col("part")
+    parts = site_days.withColumn("part", F.explode(F.lit(list(_DISTINCT)))).withColumns(
+        {name: only(name, part == name) for name in _DISTINCT}
+        | {name: only(name, part == _DISTINCT[0]) for name in _COMBINED_BY}
     )
+    combined = (combine(name).alias(name) for name, combine in _COMBINED_BY.items())
+    return group_by_hash(parts, [*keys, *_DISTINCT], *combined)

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from airshed.functions.counties import county_code
 from airshed.functions.statistics import only, stable
-from airshed.operators.joins import broadcast_if_small
 from airshed.plans.counties.population import with_population
 from airshed.plans.exposure.distribution import pm25_distribution
-from airshed.plans.exposure.smoke_days import STANDARD_RULE, SmokeRule, fire_days
-from airshed.plans.monitors.revisions import current_samples
+from airshed.plans.exposure.smoke_days import STANDARD_RULE, SmokeRule, with_recent_fires
+from airshed.plans.monitors.days import monitor_days, per_hour, usable_samples
 from airshed.plans.readings.county_days import COUNTY_DAY
 from airshed.plans.readings.parameters import PM25
-from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source
 
 
@@ -23,12 +21,15 @@ def exposed_person_hours(
 ) -> DataFrame:
     """Count each county's high and smoky hours per year, and the person-hours spent in smoke."""
     is_high = F.col("pm25") > rule.threshold
-    is_smoke = is_high & F.isnotnull("fires")
+    is_smoke = is_high & (F.col("fires") > 0)
+    county_days = (
+        _pm25_days(spark, source)
+        .groupBy(*COUNTY_DAY)
+        .agg(per_hour("avg(samples[{hour}])").alias("samples"))
+    )
     county_years = (
-        _pm25_samples(spark, source)
-        .groupBy(*COUNTY_DAY, "sample_time")
-        .agg(stable(F.avg("pm25")).alias("pm25"))
-        .join(fire_days(spark, source, rule.window_days), COUNTY_DAY, "left")
+        usable_samples(with_recent_fires(county_days, source, rule.window_days))
+        .withColumn("pm25", stable("sample_value"))
         .groupBy("stcountyfp", F.year("record_date").alias("year"))
         .agg(
             F.count("*").alias("measured_hours"),
@@ -48,22 +49,13 @@ def pm25_diurnal_profile(
     spark: SparkSession, source: Source, *, rule: SmokeRule = STANDARD_RULE
 ) -> DataFrame:
     """Show each state's PM2.5 by hour of the day, with and without a recent large fire."""
-    # Stored first so that its size is known: if it is small, the samples need no shuffle.
-    fires = materialize(fire_days(spark, source, rule.window_days).drop("acres"), "fire-days")
-    samples = (
-        _pm25_samples(spark, source)
-        .join(broadcast_if_small(fires), COUNTY_DAY, "left")
-        .withColumns({"after_fire": F.isnotnull("fires"), "hour_of_day": F.hour("sample_time")})
+    days = with_recent_fires(_pm25_days(spark, source), source, rule.window_days)
+    samples = usable_samples(days).selectExpr(
+        "state_code", "fires > 0 as after_fire", "hour as hour_of_day", "sample_value as pm25"
     )
     keys = ["state_code", "after_fire", "hour_of_day"]
     return pm25_distribution(samples, keys, "samples", rule.threshold)
 
 
-def _pm25_samples(spark: SparkSession, source: Source) -> DataFrame:
-    return (
-        current_samples(spark, source, *PM25)
-        .where("sample_value is not null")
-        .withColumnRenamed("sample_value", "pm25")
-        .withColumn("stcountyfp", county_code())
-        .withColumn("record_date", F.col("sample_time").cast("date"))
-    )
+def _pm25_days(spark: SparkSession, source: Source) -> DataFrame:
+    return monitor_days(spark, source, *PM25).withColumn("stcountyfp", county_code())

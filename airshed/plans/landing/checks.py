@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.csv import raw_fields
 from airshed.functions.parsing import iso_date
 from airshed.functions.statistics import total
 from airshed.plans.landing.layout import (
@@ -16,7 +15,7 @@ from airshed.plans.landing.layout import (
 )
 from airshed.sources.archives import inspect_archives
 from airshed.sources.bucket import Bucket
-from airshed.sources.csv_files import read_blocks
+from airshed.sources.csv_files import field_count, read_blocks
 from airshed.sources.output import Destination, Output
 from airshed.sources.tables import Source, read_table
 
@@ -63,7 +62,7 @@ def csv_header_check(spark: SparkSession, source: Source) -> DataFrame:
     """Check each expanded CSV file for missing columns, and for records of the wrong length."""
     identity = ("object_key", "category", "cadence")
     files = expanded_objects(Bucket(spark, source)).where("is_csv and cadence is not null")
-    is_ragged = F.array_size(raw_fields("line")) != F.col("column_count")
+    is_ragged = field_count("line") != F.col("column_count")
     return (
         with_header_verdict(read_blocks(files, *identity))
         .withColumn("line", F.explode_outer("lines"))

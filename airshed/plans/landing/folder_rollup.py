@@ -12,6 +12,7 @@ from airshed.plans.readings.rollups import publish_county_days, reduction_counts
 from airshed.sources.bucket import Bucket
 from airshed.sources.csv_files import read_blocks, read_headers
 from airshed.sources.output import Destination, Output
+from airshed.sources.scratch import materialize
 from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source
 
@@ -28,9 +29,7 @@ def category_folder_rollup(
     """
     run = Output(spark, output)
     objects = expanded_objects(Bucket(spark, source)).where("cadence is not null")
-    county_days = publish_county_days(run, roll_up_files(objects), objects.select("category"))
-    report_unusable_files(run, objects)
-    return county_days
+    return publish_county_days(run, roll_up_files(run, objects), objects.select("category"))
 
 
 def catalog_to_county_day(
@@ -48,24 +47,22 @@ def catalog_to_county_day(
     expand_bucket(run, source, bucket)
 
     objects = expanded_objects(bucket).where("cadence is not null")
-    report_unusable_files(run, objects)
     store = Store(spark, run.folder)
-    store.replace(COUNTY_DAYS, roll_up_files(objects), emptied=store.partitions(COUNTY_DAYS))
+    store.replace(COUNTY_DAYS, roll_up_files(run, objects), emptied=store.partitions(COUNTY_DAYS))
     store.commit()
     county_days = store.read(COUNTY_DAYS)
     run.audit("rollup_audit", reduction_counts(county_days, None, "category"))
     return county_days
 
 
-def roll_up_files(objects: DataFrame) -> DataFrame:
-    """The county days of the usable CSV files among these objects of the expanded folder."""
-    blocks = read_blocks(objects.where("is_csv"), "category", "cadence")
+def roll_up_files(run: Output, objects: DataFrame) -> DataFrame:
+    """Report the unusable CSV files among expanded objects, and roll up the others."""
+    files = objects.where("is_csv")
+    judged = materialize(with_header_verdict(read_headers(files, "object_key", "cadence")), "files")
+    run.append("unusable_files", judged.where("not usable").select("object_key", "missing_columns"))
+
+    blocks = read_blocks(files, "category", "cadence")
     usable = with_header_verdict(blocks).where("usable").select(*blocks.columns)
     columns = (name for name in rollup.READING_COLUMNS if name != "category")
-    readings = parse_readings(usable, *columns)
+    readings = parse_readings(usable, judged, *columns)
     return rollup.to_county_days(rollup.to_site_days(readings, "mean", "max"))
-
-
-def report_unusable_files(run: Output, objects: DataFrame) -> None:
-    files = with_header_verdict(read_headers(objects.where("is_csv"), "object_key", "cadence"))
-    run.append("unusable_files", files.where("not usable").select("object_key", "missing_columns"))

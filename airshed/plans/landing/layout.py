@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.csv import header_names
 from airshed.functions.keys import cadence_of, first_folder, strip_prefix
 from airshed.operators.joins import with_prefix_matches
 from airshed.plans.readings.parameters import DAILY, HOURLY, Cadence
@@ -71,16 +70,24 @@ def expanded_objects(bucket: Bucket) -> DataFrame:
 
 def with_header_verdict(files: DataFrame) -> DataFrame:
     """Judge a file by its `header` and `cadence`: `column_count`, `missing_columns`, `usable`."""
-    names = header_names("header")
-    missing = F.array_join(F.array_except(_by_cadence(_required_headers), names), ",")
-    judged = files.withColumns({"column_count": F.array_size(names), "missing_columns": missing})
-    return judged.withColumn("usable", F.col("missing_columns") == "")
+    missing = F.array_except(_by_cadence(_required_headers), "header")
+    return files.withColumns(
+        {
+            "column_count": F.array_size("header"),
+            "missing_columns": F.array_join(missing, ","),
+            "usable": F.array_size(missing) == 0,
+        }
+    )
 
 
-def parse_readings(blocks: DataFrame, *columns: str) -> DataFrame:
-    """The records in CSV blocks of either `cadence`: these columns, and `mean` and `max`."""
+def parse_readings(blocks: DataFrame, judged: DataFrame, *columns: str) -> DataFrame:
+    """The records in CSV blocks of either `cadence`: these columns, and `mean` and `max`.
+
+    `judged` holds the header verdicts of the files that the blocks come from.
+    """
+    widest = judged.where("usable").agg(F.max("column_count")).first()[0] or 0
     wanted = (*columns, DAILY.mean, DAILY.peak, HOURLY.mean)
-    records = parse_records(blocks, {name: READING_HEADERS[name] for name in wanted})
+    records = parse_records(blocks, {name: READING_HEADERS[name] for name in wanted}, widest)
     return records.withColumns(
         {
             "mean": _by_cadence(lambda cadence: F.col(cadence.mean)),

@@ -35,7 +35,7 @@ def archive_direct_load(
 
     blocks = read_member_blocks(archives, members.where("usable").select(*ORIGIN, "cadence"))
     columns = (*SITE, *OWN_POSITION, "parameter_code", "date_local", "time_local")
-    readings = parse_readings(blocks, *columns).select(
+    readings = parse_readings(blocks, members, *columns).select(
         *ORIGIN,
         (F.col("first_record") + F.col("line_index")).alias("record_no"),
         F.col("parameter_code").alias("pcode"),

@@ -1,18 +1,19 @@
 """Faults of hourly instruments that would bias county values: gaps, stuck values and spikes.
 
 The windows here are per monitor and run over its current samples, of which there is at most one
-per hour. So no window grows with the network, or with how often a file is sent.
+per hour. So no window grows with the network, or with how often a file is sent. Most samples are
+ruled out by a look at their own day, and never enter a window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.dates import add_hours, hour_number
-from airshed.functions.statistics import sorted_median, stable
+from airshed.functions.dates import HOURS_PER_DAY, add_hours
+from airshed.functions.statistics import only, sorted_median, stable
 from airshed.operators.runs import with_run_number
-from airshed.plans.monitors.revisions import SAMPLE_KEY, current_samples
+from airshed.plans.monitors.days import monitor_days, usable_samples
 from airshed.plans.readings.measurements import MONITOR
 from airshed.plans.readings.parameters import PM25
 from airshed.sources.tables import Source
@@ -25,15 +26,15 @@ def monitor_completeness(
 
     A day is complete with `complete_hours` valid samples.
     """
-    days = (
-        current_samples(spark, source)
-        .groupBy(*MONITOR, F.col("sample_time").cast("date").alias("record_date"))
-        .agg(F.count("*").alias("reported"), F.count("sample_value").alias("valid"))
-    )
-    months = days.groupBy(*MONITOR, F.trunc("record_date", "month").alias("month_start")).agg(
-        F.sum("reported").alias("reported_hours"),
-        F.sum("valid").alias("valid_hours"),
-        F.count_if(F.col("valid") >= complete_hours).alias("complete_days"),
+    months = (
+        monitor_days(spark, source)
+        .withColumn("valid", F.array_size(F.array_compact("samples")))
+        .groupBy(*MONITOR, F.trunc("record_date", "month").alias("month_start"))
+        .agg(
+            F.sum(F.bit_count("hours")).alias("reported_hours"),
+            F.sum("valid").alias("valid_hours"),
+            F.count_if(F.col("valid") >= complete_hours).alias("complete_days"),
+        )
     )
     month_hours = 24 * F.dayofmonth(F.last_day("month_start"))
     return months.withColumn("completeness", F.col("valid_hours") / month_hours)
@@ -41,13 +42,15 @@ def monitor_completeness(
 
 def monitor_outages(spark: SparkSession, source: Source, *, min_hours: int = 6) -> DataFrame:
     """List the gaps of `min_hours` or more between two usable samples of a monitor."""
-    in_order = Window.partitionBy(*MONITOR).orderBy("sample_time")
-    previous = F.lag("sample_time").over(in_order)
-    gaps = _usable_samples(spark, source).select(
+    follows_sample, precedes_sample = (_same_day_value(step).isNotNull() for step in (-1, 1))
+    edges = _samples(spark, source).where(~(follows_sample & precedes_sample))
+    in_order = Window.partitionBy(*MONITOR).orderBy("hour_number")
+    missing = F.col("hour_number") - F.lag("hour_number").over(in_order) - 1
+    gaps = edges.withColumn("follows_sample", follows_sample).select(
         *MONITOR,
-        add_hours(previous, 1).alias("first_missing"),
+        add_hours("sample_time", -missing).alias("first_missing"),
         add_hours("sample_time", -1).alias("last_missing"),
-        (hour_number("sample_time") - hour_number(previous) - 1).alias("missing_hours"),
+        only(missing, ~F.col("follows_sample")).alias("missing_hours"),
         F.lag("sample_value").over(in_order).alias("value_before"),
         F.col("sample_value").alias("value_after"),
     )
@@ -56,9 +59,11 @@ def monitor_outages(spark: SparkSession, source: Source, *, min_hours: int = 6)
 
 def stuck_sensor_runs(spark: SparkSession, source: Source, *, min_hours: int = 6) -> DataFrame:
     """Find where an instrument gave the same value for `min_hours` or more hours in a row."""
-    samples = _usable_samples(spark, source)
+    value, at_midnight = F.col("sample_value"), F.col("hour").isin(0, HOURS_PER_DAY - 1)
+    may_repeat = at_midnight | (value == _same_day_value(-1)) | (value == _same_day_value(1))
+    samples = _samples(spark, source).where(may_repeat)
     return (
-        with_run_number(samples, MONITOR, hour_number("sample_time"), constant=["sample_value"])
+        with_run_number(samples, MONITOR, F.col("hour_number"), constant=["sample_value"])
         .groupBy(*MONITOR, "run")
         .agg(
             F.min("sample_time").alias("first_hour"),
@@ -84,17 +89,27 @@ def pm25_spike_flags(
     Smoke lasts for hours and lifts the neighbours too; a spike sets a day's maximum without it.
     Neighbours are the monitor's other samples up to `hours_around` before or after.
     """
-    around = Window.partitionBy(*MONITOR).orderBy("hour")
-    before, after = (
-        F.collect_list("sample_value").over(around.rangeBetween(*hours))
-        for hours in ((-hours_around, -1), (1, hours_around))
+    if not 1 <= hours_around <= HOURS_PER_DAY:
+        raise ValueError(f"hours_around must be from 1 to {HOURS_PER_DAY}, not {hours_around}")
+    in_order = Window.partitionBy(*MONITOR).orderBy("record_date")
+
+    def day_apart(step: int) -> Column:
+        is_next = F.lead("record_date", step).over(in_order) == F.date_add("record_date", step)
+        no_samples = F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY)
+        return F.when(is_next, F.lead("samples", step).over(in_order)).otherwise(no_samples)
+
+    days = monitor_days(spark, source, *PM25).withColumn(
+        "three_days", F.concat(day_apart(-1), "samples", day_apart(1))
     )
+    has_a_rise = F.array_max("samples") - F.array_min("three_days") >= min_excess
+    own_position = F.col("hour") + HOURS_PER_DAY + 1
+    around = (F.slice("three_days", own_position + at, hours_around) for at in (-hours_around, 1))
     return (
-        _usable_samples(spark, source, *PM25)
-        .withColumn("hour", hour_number("sample_time"))
-        .withColumn("others", F.sort_array(F.concat(before, after)))
+        usable_samples(days.where(has_a_rise))
+        .withColumn("others", F.sort_array(F.array_compact(F.concat(*around))))
         .select(
-            *SAMPLE_KEY,
+            *MONITOR,
+            add_hours("record_date", F.col("hour")).alias("sample_time"),
             "sample_value",
             F.array_size("others").alias("neighbours"),
             sorted_median("others").alias("local_median"),
@@ -104,5 +119,16 @@ def pm25_spike_flags(
     )
 
 
-def _usable_samples(spark: SparkSession, source: Source, *parameters: str) -> DataFrame:
-    return current_samples(spark, source, *parameters).where("sample_value is not null")
+def _samples(spark: SparkSession, source: Source) -> DataFrame:
+    hour = F.col("hour")
+    return usable_samples(monitor_days(spark, source)).withColumns(
+        {
+            "sample_time": add_hours("record_date", hour),
+            "hour_number": F.unix_date("record_date").cast("long") * HOURS_PER_DAY + hour,
+        }
+    )
+
+
+def _same_day_value(hours_later: int) -> Column:
+    """The value that many hours from the row's sample; null if it is missing or on another day."""
+    return F.get("samples", F.col("hour") + hours_later)

@@ -4,31 +4,37 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.parsing import number
+from airshed.functions.dates import add_hours
+from airshed.plans.monitors.days import MONITOR_DAY, keep_latest, per_hour, to_delivered_days
 from airshed.plans.readings.deliveries import (
     PUBLICATION_CUTOFF,
     arrived_before,
     take_new_deliveries,
 )
-from airshed.plans.readings.measurements import MONITOR, sample_time
+from airshed.plans.readings.measurements import MONITOR, any_null, has_sample_time
 from airshed.plans.readings.parameters import HOURLY
 from airshed.sources.output import Destination, Output
+from airshed.sources.periods import by_quarter, quarter_of
 from airshed.sources.schemas import table_ddl
 from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source, read_table
+from airshed.threads import concurrently
 
-SAMPLE_KEY = (*MONITOR, "sample_time")
-_INPUT_COLUMNS = (*MONITOR, "date_local", "time_local", HOURLY.mean, "landed_at")
+_MONITOR_DDL = table_ddl(HOURLY.table, *MONITOR)
 
-# `landings` remembers when a sample was delivered, so that no delivery is counted twice.
-CURRENT_SAMPLES = StoredTable(
+CURRENT_SAMPLES = by_quarter(
     "current_samples",
-    f"{table_ddl(HOURLY.table, *MONITOR)}, sample_time timestamp_ntz, sample_value double,"
-    " landed_at timestamp_ntz, landings array<timestamp_ntz>, year int",
-    ("year",),
+    f"{_MONITOR_DDL}, sample_time timestamp_ntz, sample_value double,"
+    " landed_at timestamp_ntz, deliveries bigint",
+)
+# Everything that was merged, in packed form. Unlike the current samples it knows each single
+# delivery, which makes merges independent of their order.
+DELIVERED_DAYS = by_quarter(
+    "delivered_days",
+    f"{_MONITOR_DDL}, record_date date, landed_at timestamp_ntz, hours int, samples array<double>",
 )
 QUARANTINE = StoredTable("quarantine", table_ddl(HOURLY.table))
 
@@ -42,59 +48,55 @@ def hourly_revision_upsert(
 ) -> DataFrame:
     """Merge hourly deliveries into a stored table with one current sample per monitor and hour.
 
-    The files that landed before `cutoff` are merged and committed first, and then the later ones.
-    The result depends neither on the order of merges nor on repeating one.
+    The sample that landed last wins, even if unreadable, and on ties the largest. The files that
+    landed before `cutoff` are merged and committed first, and then the later ones. The result
+    depends neither on the order of merges nor on repeating one.
     """
     store = Store(spark, Output(spark, output).folder)
     readings = read_table(spark, source, HOURLY.table)
     merge_hourly_files(store, readings.where(arrived_before(cutoff)))
     merge_hourly_files(store, readings.where(~arrived_before(cutoff)))
-    deliveries = F.array_size("landings").cast("long")
-    return store.read(CURRENT_SAMPLES).select(
-        *SAMPLE_KEY, "sample_value", "landed_at", deliveries.alias("deliveries")
-    )
+    return store.read(CURRENT_SAMPLES).drop("quarter")
 
 
 def merge_hourly_files(store: Store, readings: DataFrame) -> None:
     """Merge, in one commit, the files among these hourly readings that are new to the store.
 
-    Only the years that they have samples for are rewritten. Rows without a usable key go to the
-    quarantine unchanged.
+    Only the quarters that they have samples for are rewritten. Rows without a usable key go to
+    the quarantine unchanged.
     """
     if (new := take_new_deliveries(store, readings)) is None:
         return
-    store.append(QUARANTINE, new.where(F.concat(*MONITOR).isNull() | sample_time().isNull()))
-
-    samples = to_samples(new)
-    years = samples.select(F.year("sample_time")).distinct().collect()
-    stored = store.read(CURRENT_SAMPLES, {f"year={year}" for (year,) in years})
-    # An earlier delivery can never win again, so it does not matter what value it is given here.
-    history = stored.select(*SAMPLE_KEY, "sample_value", F.explode("landings").alias("landed_at"))
-    merged = keep_latest(samples.union(history), F.collect_set("landed_at").alias("landings"))
-    store.replace(CURRENT_SAMPLES, merged.withColumn("year", F.year("sample_time")))
+    quarter = quarter_of("record_date")
+    (_, touched), _ = concurrently(
+        store.spark,
+        lambda: store.append(DELIVERED_DAYS, to_delivered_days(new).withColumn("quarter", quarter)),
+        lambda: store.append(QUARANTINE, new.where(any_null(*MONITOR) | ~has_sample_time())),
+    )
+    days = keep_latest(
+        _join_simultaneous(store.read(DELIVERED_DAYS, touched)),
+        per_hour("max({landed_at})").alias("landed_at"),
+        per_hour("count({landed_at})").alias("deliveries"),
+    )
+    store.replace(CURRENT_SAMPLES, _unpack(days.withColumn("quarter", quarter)), regroup=False)
     store.commit()
 
 
-def current_samples(spark: SparkSession, source: Source, *parameters: str) -> DataFrame:
-    """The current samples of these parameters, or of all, straight from the readings."""
-    readings = read_table(spark, source, HOURLY.table, *_INPUT_COLUMNS)
-    if parameters:
-        readings = readings.where(F.col("parameter_code").isin(*parameters))
-    return keep_latest(to_samples(readings))
-
-
-def to_samples(readings: DataFrame) -> DataFrame:
-    """The hourly readings that have a monitor and a time. An unreadable value becomes null."""
-    typed = {"sample_time": sample_time(), "sample_value": number(HOURLY.mean)}
-    samples = readings.withColumns(typed).select(*SAMPLE_KEY, "sample_value", "landed_at")
-    return samples.dropna(subset=list(SAMPLE_KEY))
+def _join_simultaneous(delivered_days: DataFrame) -> DataFrame:
+    """Make one delivery of files that landed at the same moment but were merged apart."""
+    return delivered_days.groupBy(*MONITOR_DAY, "landed_at").agg(
+        F.bit_or("hours").alias("hours"), per_hour("max(samples[{hour}])").alias("samples")
+    )
 
 
-def keep_latest(samples: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per monitor and hour, the sample that landed last, even if null; on ties the largest."""
-    latest = F.max(F.struct("landed_at", "sample_value"))
-    return samples.groupBy(*SAMPLE_KEY).agg(
-        latest["sample_value"].alias("sample_value"),
-        latest["landed_at"].alias("landed_at"),
-        *aggregates,
+def _unpack(days: DataFrame) -> DataFrame:
+    """One row per reported hour. Days are regrouped by quarter first, while they are few."""
+    slots = F.posexplode("samples").alias("hour", "sample_value")
+    hour = F.col("hour")
+    return (
+        days.hint("rebalance", "quarter")
+        .select("*", slots)
+        .withColumns({name: F.col(name)[hour] for name in ("landed_at", "deliveries")})
+        .where("deliveries > 0")
+        .withColumn("sample_time", add_hours("record_date", hour))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.counties import county_code
 from airshed.functions.statistics import only, stable
-from airshed.plans.monitors.revisions import current_samples
+from airshed.plans.monitors.days import monitor_days
 from airshed.plans.readings.measurements import SITE
 from airshed.plans.readings.parameters import WIND_DIRECTION, WIND_SPEED
 from airshed.sources.tables import Source
@@ -24,21 +24,20 @@ def county_wind_daily(spark: SparkSession, source: Source) -> DataFrame:
     """
     code = F.col("parameter_code")
     pairs = (
-        current_samples(spark, source, WIND_SPEED, WIND_DIRECTION)
-        .groupBy(*SITE, "poc", "sample_time")
+        monitor_days(spark, source, WIND_SPEED, WIND_DIRECTION)
+        .groupBy("record_date", *SITE, "poc")
         .agg(
-            F.max(only("sample_value", code == WIND_SPEED)).alias("speed"),
-            F.max(only("sample_value", code == WIND_DIRECTION)).alias("direction"),
+            F.any_value(only("samples", code == WIND_SPEED), True).alias("speed"),
+            F.any_value(only("samples", code == WIND_DIRECTION), True).alias("direction"),
         )
+        .select(*SITE, "record_date", F.inline(F.arrays_zip("speed", "direction")))
         .where("speed >= 0 and direction between 0 and 360")
     )
     east = F.avg(F.col("speed") * F.sin(F.radians("direction")))
     north = F.avg(F.col("speed") * F.cos(F.radians("direction")))
     vector_speed = stable(F.hypot(east, north))
     direction = stable(F.pmod(F.degrees(F.atan2(east, north)), 360)) % 360
-    return pairs.groupBy(
-        county_code().alias("stcountyfp"), F.col("sample_time").cast("date").alias("record_date")
-    ).agg(
+    return pairs.groupBy(county_code().alias("stcountyfp"), "record_date").agg(
         F.count("*").alias("pairs"),
         F.avg("speed").alias("mean_speed"),
         vector_speed.alias("vector_speed"),

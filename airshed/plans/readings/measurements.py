@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,15 @@ def sample_time() -> Column:
     return add_hours(iso_date("date_local"), clock_hour("time_local"))
 
 
+def has_sample_time() -> Column:
+    """Whether `sample_time` is not null, which is cheaper to tell than to compute."""
+    return iso_date("date_local").isNotNull() & clock_hour("time_local").isNotNull()
+
+
+def any_null(*columns: str) -> Column:
+    return functools.reduce(operator.or_, map(F.isnull, columns))
+
+
 def to_measurements(
     readings: DataFrame, cadence: Cadence, parameters: Sequence[str] | None = None
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from airshed.functions.statistics import only, stable, total
 from airshed.operators.joins import broadcast_if_small, with_prefix_matches
 from airshed.plans.readings.measurements import (
     SITE,
+    any_null,
+    has_sample_time,
     of_both_cadences,
     read_measurements,
     sample_time,
@@ -19,6 +23,7 @@ from airshed.plans.readings.measurements import (
 from airshed.plans.readings.parameters import CADENCES, HOURLY, Cadence
 from airshed.sources.output import Destination, Output
 from airshed.sources.tables import Source, read_table
+from airshed.threads import concurrently
 
 
 def category_parameter_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,35 +81,40 @@ def readings_validate_load(
     run = Output(spark, output)
     zip_counties = read_table(spark, source, "zip_counties", "stcountyfp")
     counties = broadcast_if_small(zip_counties.distinct(), zip_counties)
-
-    def load(cadence: Cadence) -> DataFrame:
-        judged = with_verdict(read_table(spark, source, cadence.table), cadence, counties)
-        typed = _typed(judged.where("verdict = 'ok'").drop("verdict"), cadence)
-        # Readings come in order of arrival, so a task meets only few categories and years.
-        sound = run.write(f"{cadence.name}_readings", typed, ["category", "year"], regroup=False)
-        quarantined = run.write(f"{cadence.name}_quarantine", judged.where("verdict != 'ok'"))
-        return quarantined.select("category", "source_file", "verdict").union(
-            sound.select("category", "source_file", F.lit("ok"))
-        )
-
+    loads = (functools.partial(_load, run, source, cadence, counties) for cadence in CADENCES)
+    daily, hourly = concurrently(spark, *loads)
     return (
-        of_both_cadences(load)
+        daily.union(hourly)
         .groupBy("cadence", "category", "verdict")
         .agg(F.count("*").alias("row_count"), F.count_distinct("source_file").alias("file_count"))
     )
 
 
+def _load(run: Output, source: Source, cadence: Cadence, counties: DataFrame) -> DataFrame:
+    """Write one cadence's two outputs, and return the origin and verdict of their rows."""
+    judged = with_verdict(read_table(run.spark, source, cadence.table), cadence, counties)
+    typed = _typed(judged.where("verdict = 'ok'").drop("verdict"), cadence)
+    sound, quarantined = concurrently(
+        run.spark,
+        # Readings come in order of arrival, so a task meets only few categories and years.
+        lambda: run.write(f"{cadence.name}_readings", typed, ["category", "year"], regroup=False),
+        lambda: run.write(f"{cadence.name}_quarantine", judged.where("verdict != 'ok'")),
+    )
+    origin = (F.lit(cadence.name).alias("cadence"), "category", "source_file")
+    return quarantined.select(*origin, "verdict").union(sound.select(*origin, F.lit("ok")))
+
+
 def with_verdict(readings: DataFrame, cadence: Cadence, counties: DataFrame) -> DataFrame:
     """Add `verdict`: the first check that a reading fails, or `ok`.
 
     `counties` holds each known `stcountyfp` once.
     """
-    time = sample_time() if cadence is HOURLY else iso_date("date_local")
+    has_time = has_sample_time() if cadence is HOURLY else iso_date("date_local").isNotNull()
     has_position = is_on_earth(number("latitude"), number("longitude"))
     verdict = (
-        F.when(F.concat(*SITE, "parameter_code").isNull(), "missing_key")
+        F.when(any_null(*SITE, "parameter_code"), "missing_key")
         .when(F.isnull("stcountyfp"), "unknown_county")
-        .when(time.isNull(), "bad_time")
+        .when(~has_time, "bad_time")
         .when(~has_position.eqNullSafe(True), "bad_position")
     )
     for measure in sorted({cadence.mean, cadence.peak}):

@@ -18,12 +18,12 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.sources.csv_files import BLOCK_DDL, cut_blocks, read_header
+from airshed.sources.csv_files import BLOCK_DDL, HEADER_DDL, cut_blocks, read_header
 from airshed.sources.objects import CHUNK_BYTES, CONTENT_COLUMNS, Record, map_objects, put_object
 
 log = logging.getLogger(__name__)
 
-_ENTRY_DDL = "struct<member: string, size_bytes: bigint, sha256: string, header: string>"
+_ENTRY_DDL = f"struct<member string, size_bytes bigint, sha256 string, {HEADER_DDL}>"
 _INSPECTION_DDL = (
     f"starts_like_zip boolean, problem string, detail string, entries array<{_ENTRY_DDL}>"
 )

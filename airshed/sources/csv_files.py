@@ -1,38 +1,44 @@
 """Reads CSV deliveries, each by its own header.
 
-Python only cuts a file into blocks of lines; Spark splits the fields. A block's row has the
-file's `header` (null for an empty file) and its `lines`. Every file gives at least one block.
+Spark's CSV reader names the columns of all files after one header, but deliveries reorder, add
+and drop columns from file to file. So files are cut into blocks of `lines`, each block carrying
+the names in its file's `header`. Spark then parses the lines, and picks fields by those names.
 """
 
 from __future__ import annotations
 
 import codecs
 import math
+import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.csv import field_value, header_names, raw_fields
 from airshed.sources.objects import CHUNK_BYTES, CONTENT_COLUMNS, Record, map_objects
 
-BLOCK_DDL = "header string, lines array<string>"
+HEADER_DDL = "header array<string>"
+BLOCK_DDL = f"{HEADER_DDL}, lines array<string>"
 # The share of one file that a task reads.
 SPLIT_BYTES = 128 * 2**20
 
+# A comma and the field after it: what is in quotes, and what is not. An open quote ends with
+# its line.
+_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"?)?([^,]*+)'
+
 
 def read_headers(files: DataFrame, *keep: str) -> DataFrame:
     """Each file's `header` and its columns `keep`. Reading stops after the header."""
     return map_objects(
         files.select(*keep, *CONTENT_COLUMNS),
         lambda content, _: [{"header": read_header(content)}],
-        f"{files.select(*keep).schema.toDDL()}, header string",
+        f"{files.select(*keep).schema.toDDL()}, {HEADER_DDL}",
     )
 
 
 def read_blocks(files: DataFrame, *keep: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The blocks of stored files, with their columns `keep`.
+    """The blocks of stored files, at least one of each, with the files' columns `keep`.
 
     A real file is read by one task per `split_bytes`. An object that is packed in a row has to be
     read by one task, so there the blocks are spread over tasks before they are parsed.
@@ -57,35 +63,39 @@ def read_blocks(files: DataFrame, *keep: str, split_bytes: int = SPLIT_BYTES) ->
     )
 
 
-def parse_records(blocks: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def parse_records(blocks: DataFrame, headers: Mapping[str, str], widest_header: int) -> DataFrame:
     """One row per line, with its `line_index` in the block and a column for each of `headers`.
 
-    Of columns with the same header the first counts. Absent columns and fields are null, and
-    surplus fields are ignored.
+    `widest_header` is the most columns that any of the files has. Of columns with the same header
+    the first counts. Absent columns, absent fields and empty fields are null, and surplus fields
+    are ignored.
     """
     keep = blocks.drop("header", "lines").columns
-    positions = F.transform(
-        F.lit(list(headers.values())), lambda name: F.array_position("names", name).cast("int") - 1
-    )
-    lines = (
-        blocks.withColumn("names", header_names("header"))
-        .withColumn("positions", positions)
-        .select(*keep, "positions", F.posexplode("lines").alias("line_index", "line"))
+    positions = (F.array_position("header", header) for header in headers.values())
+    lines = blocks.withColumn("positions", F.array(*positions).cast("array<int>")).select(
+        *keep, "positions", F.posexplode("lines").alias("line_index", "line")
     )
-    picked = (f"get(fields, positions[{index}]) as {name}" for index, name in enumerate(headers))
+    by_position = ", ".join(f"field_{index} string" for index in range(max(widest_header, 1)))
+    picked = (f"get(fields, positions[{index}] - 1) {name}" for index, name in enumerate(headers))
     return (
-        lines.withColumn("fields", raw_fields("line"))
+        lines.withColumn("record", F.from_csv("line", by_position, {"escape": '"'}))
+        .withColumn("fields", F.array("record.*"))
         .selectExpr(*keep, "line_index", *picked)
-        .withColumns({name: field_value(name) for name in headers})
     )
 
 
-def read_header(content: BinaryIO) -> str | None:
-    """The first line that is not blank, without a byte order mark."""
+def field_count(line: str) -> Column:
+    """The number of fields in a column of CSV lines."""
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD))
+
+
+def read_header(content: BinaryIO) -> list[str]:
+    """The fields of the first line that is not blank; none for an empty file."""
     line = content.readline().removeprefix(codecs.BOM_UTF8)
     while line and not _lines(line):
         line = content.readline()
-    return _lines(line)[0] if line else None
+    fields = re.findall(_FIELD, f",{_lines(line)[0]}") if line else []
+    return [quoted.replace('""', '"') + rest for quoted, rest in fields]
 
 
 def cut_blocks(content: BinaryIO, start: int = 0, end: float = math.inf) -> Iterator[Record]:

@@ -1,4 +1,4 @@
-"""The quarters by which the streams' tables are partitioned, so that a batch rewrites only few."""
+"""Stored tables that are partitioned by quarter, so that an update rewrites little of them."""
 
 from __future__ import annotations
 

@@ -75,10 +75,18 @@ class Store:
         return self._scan(table, [f"write={write}"] if partitions else []), partitions
 
     def replace(
-        self, table: StoredTable, rows: DataFrame, emptied: Collection[Partition] = ()
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        *,
+        emptied: Collection[Partition] = (),
+        regroup: bool = True,
     ) -> None:
-        """Make `rows` the whole content of their partitions, and of those in `emptied`."""
-        write, partitions = self._write(table, rows)
+        """Make `rows` the whole content of their partitions, and of those in `emptied`.
+
+        Turn `regroup` off for rows that are grouped by partition already.
+        """
+        write, partitions = self._write(table, rows, regroup)
         for partition in emptied:
             self._writes(table).pop(partition, None)
         self._writes(table).update({partition: [write] for partition in partitions})
@@ -92,11 +100,14 @@ class Store:
     def _writes(self, table: StoredTable) -> dict[Partition, list[str]]:
         return self._state["tables"].setdefault(table.name, {})
 
-    def _write(self, table: StoredTable, rows: DataFrame) -> tuple[str, list[Partition]]:
+    def _write(
+        self, table: StoredTable, rows: DataFrame, regroup: bool = True
+    ) -> tuple[str, list[Partition]]:
         write = f"v{self._state['version'] + 1}-{uuid.uuid4().hex[:8]}"
         location = self._folder.child(f"{table.name}/write={write}")
-        rows = rows.to(StructType.fromDDL(table.schema)).hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(location)
+        rows = rows.to(StructType.fromDDL(table.schema))
+        grouped = rows.hint("rebalance", *table.partition_by) if regroup else rows
+        grouped.write.partitionBy(*table.partition_by).parquet(location)
         if not table.partition_by:
             return write, [""]
         pattern = "/".join(f"{column}=*" for column in table.partition_by)

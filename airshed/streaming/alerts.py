@@ -15,11 +15,11 @@ from airshed.operators.runs import with_run_number
 from airshed.plans.readings.measurements import SITE
 from airshed.plans.readings.parameters import HIGH_PM25, HOURLY
 from airshed.sources.output import Destination, Output
+from airshed.sources.periods import by_quarter, partitions_of, quarter_of, quarters_in, widened
 from airshed.sources.schemas import table_ddl
 from airshed.sources.store import Store
 from airshed.sources.tables import Source
 from airshed.streaming.arrivals import BACKLOG_BATCHES, update_store
-from airshed.streaming.periods import by_quarter, partitions_of, quarter_of, quarters_in, widened
 from airshed.streaming.readings import arriving_pm25_samples
 
 # High hours that are at most this far apart belong to one spell.

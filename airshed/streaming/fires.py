@@ -13,10 +13,10 @@ from airshed.plans.fires.typed import LARGEST_SMALL_CLASS, is_above_class
 from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, to_measurements
 from airshed.plans.readings.parameters import DAILY, PM25
 from airshed.sources.output import Destination, Output
+from airshed.sources.periods import by_quarter, partitions_of, quarter_of, quarters_in, widened
 from airshed.sources.store import Store
 from airshed.sources.tables import Source
 from airshed.streaming.arrivals import BACKLOG_BATCHES, catch_up, read_arrivals, update_store
-from airshed.streaming.periods import by_quarter, partitions_of, quarter_of, quarters_in, widened
 
 _SHORTEST_QUARTER_DAYS = 90
 

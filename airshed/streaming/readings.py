@@ -13,11 +13,11 @@ from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, sample_time
 from airshed.plans.readings.parameters import HIGH_PM25, HOURLY, PM25
 from airshed.plans.readings.refresh import CountyDayTables
 from airshed.sources.output import Destination, Output
+from airshed.sources.periods import by_quarter, partitions_of, quarter_of
 from airshed.sources.scratch import materialize
 from airshed.sources.store import Store
 from airshed.sources.tables import Source
 from airshed.streaming.arrivals import BACKLOG_BATCHES, read_arrivals, update_store
-from airshed.streaming.periods import by_quarter, partitions_of, quarter_of
 
 HOURLY_COUNTY_DAYS = CountyDayTables(
     by_quarter("site_days", rollup.SITE_DAY_DDL), by_quarter("county_days", rollup.COUNTY_DAY_DDL)
