@@ -1,4 +1,4 @@
-"""Strict readers for raw text. Unreadable text gives null, whether ANSI mode is on or off.
+"""Strict readers for a column of raw text. Unreadable text gives null, in ANSI mode too.
 
 A bare cast is too lenient for field data: it takes `12f` and `Infinity` for numbers and
 `2019-7` for a date. So every reader checks the spelling before it casts.
@@ -6,54 +6,48 @@ A bare cast is too lenient for field data: it takes `12f` and `Infinity` for num
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.functions import ColumnOrName, as_column
-
 _DECIMAL = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 # The usual spelling. It cannot overflow, which saves nearly all rows the test for infinity.
 _SHORT_DECIMAL = r"^-?\d{1,30}+(?:\.\d*+)?+\z"
 _INTEGER = r"^ *([+-]?\d+)(?:\.\d*)? *\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-_CLOCK_HOURS = [f"{hour:02}:00" for hour in range(24)]
-
-
-def _finite(text: Column, data_type: str) -> Column:
-    value = text.try_cast(data_type)
-    return F.when(text.rlike(_SHORT_DECIMAL), value).when(
-        text.rlike(_DECIMAL) & (F.abs(value) < math.inf), value
-    )
+_CLOCK_HOURS = ", ".join(f"'{hour:02}:00'" for hour in range(24))
 
 
-def number(text: ColumnOrName) -> Column:
+def number(column: str) -> Column:
     """A finite decimal, with optional sign, exponent and padding, as a double."""
-    return _finite(as_column(text), "double")
+    return _decimal(column, "double", otherwise="null")
 
 
-def float32(text: ColumnOrName, *, keep_nan: bool = False) -> Column:
+def float32(column: str, *, keep_nan: bool = False) -> Column:
     """Like `number`, as a 32-bit float. With `keep_nan`, the text `NaN` is NaN and not null."""
-    text = as_column(text)
-    value = _finite(text, "float")
-    if keep_nan:
-        return value.when(F.trim(text) == "NaN", F.lit(math.nan).cast("float"))
-    return value
+    nan = f"if(trim(`{column}`) = 'NaN', float('NaN'), null)"
+    return _decimal(column, "float", otherwise=nan if keep_nan else "null")
 
 
-def integer(text: ColumnOrName) -> Column:
+def integer(column: str) -> Column:
     """A 32-bit integer. Padding is ignored, and a fraction, as in `213.0`, is cut off."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("int")
+    return F.expr(f"try_cast(regexp_extract(`{column}`, r'{_INTEGER}', 1) as int)")
 
 
-def iso_date(text: ColumnOrName) -> Column:
+def iso_date(column: str) -> Column:
     """A real day that is written exactly `yyyy-MM-dd`."""
-    text = as_column(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.expr(f"if(`{column}` rlike r'{_ISO_DATE}', try_cast(`{column}` as date), null)")
 
 
-def clock_hour(text: ColumnOrName) -> Column:
+def clock_hour(column: str) -> Column:
     """The hour, 0 to 23, of a time that is written exactly `HH:00`."""
-    text = as_column(text)
-    return F.when(text.isin(_CLOCK_HOURS), text.substr(1, 2).try_cast("int"))
+    return F.expr(f"if(`{column}` in ({_CLOCK_HOURS}), try_cast(left(`{column}`, 2) as int), null)")
+
+
+def _decimal(column: str, data_type: str, otherwise: str) -> Column:
+    value = f"try_cast(`{column}` as {data_type})"
+    return F.expr(
+        f"""case
+            when `{column}` rlike r'{_SHORT_DECIMAL}' then {value}
+            when `{column}` rlike r'{_DECIMAL}' and abs({value}) < float('Infinity') then {value}
+            else {otherwise} end"""
+    )

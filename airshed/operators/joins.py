@@ -1,4 +1,4 @@
-"""Joins with lookup tables, on keys that may be null, and by prefix."""
+"""Joins with lookup tables and summaries, on keys that may be null, and by prefix."""
 
 from __future__ import annotations
 
@@ -26,6 +26,18 @@ def broadcast_if_small(lookup: DataFrame, measured_by: DataFrame | None = None)
     return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
 
 
+def join_summaries(
+    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give each row the aggregate of its key, even if one key has a large share of all rows.
+
+    Adaptive execution splits a hot key over tasks only where both sides of a join come straight
+    from a shuffle. An aggregate on the join's own keys would be joined where it lies, so it is
+    moved first. That also shows Spark its true size, and a small one is then broadcast.
+    """
+    return rows.join(summaries.hint("rebalance"), list(keys), how)
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

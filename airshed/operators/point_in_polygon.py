@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.derived import computed_once
 from airshed.operators.joins import broadcast_if_small
 
 # Cells per degree. They are flat, since a ray's work depends on a cell's height alone. Powers
@@ -46,16 +47,20 @@ def with_enclosing_shape(
     `shapes` has the column `rings`. A shape holds a point that lies on one of its rings or
     inside an odd number of them. Of several, the one whose other columns sort first is taken.
     """
-    in_cell = (_cell(F.col("point_x"), COLUMNS_PER_DEGREE) == F.col("cell_x")) & (
-        _cell(F.col("point_y"), ROWS_PER_DEGREE) == F.col("cell_y")
+    in_cell = F.expr(
+        f"cell_x = floor(point_x * {COLUMNS_PER_DEGREE})"
+        f" and cell_y = floor(point_y * {ROWS_PER_DEGREE})"
     )
     holder = f"array_min(filter(cell_shapes, candidate -> {_HOLDS_POINT}).shape)"
-    return (
-        points.withColumns({"point_x": x.cast("double"), "point_y": y.cast("double")})
+    # NaN would land in the cell at zero, where Spark takes it for larger than any number.
+    x, y = (F.nanvl(coordinate.cast("double"), F.lit(None)) for coordinate in (x, y))
+    located = (
+        points.withColumns({"point_x": x, "point_y": y})
         .join(broadcast_if_small(_grid(shapes), shapes), in_cell, "left")
         .withColumn(into, F.expr(holder))
         .drop("point_x", "point_y", "cell_x", "cell_y", "cell_shapes")
     )
+    return computed_once(located, into)
 
 
 def _grid(shapes: DataFrame) -> DataFrame:
@@ -69,23 +74,19 @@ def _grid(shapes: DataFrame) -> DataFrame:
     bands = (
         shape_edges(labelled)
         .select("shape", northward.alias("edge"))
-        .withColumn("cell_y", _each_cell(F.col("edge.y1"), F.col("edge.y2"), ROWS_PER_DEGREE))
+        .withColumn("cell_y", _each_cell("edge.y1", "edge.y2", ROWS_PER_DEGREE))
         .repartition("cell_y")
         .groupBy("cell_y", "shape")
         .agg(F.collect_list("edge").alias("edges"))
     )
-    xs = F.concat("edges.x1", "edges.x2")
+    west, east = (f"{end}(concat(edges.x1, edges.x2))" for end in ("array_min", "array_max"))
     eastward = F.expr(f"filter(edges, e -> greatest(e.x1, e.x2) * {COLUMNS_PER_DEGREE} >= cell_x)")
     return (
-        bands.withColumn("cell_x", _each_cell(F.array_min(xs), F.array_max(xs), COLUMNS_PER_DEGREE))
+        bands.withColumn("cell_x", _each_cell(west, east, COLUMNS_PER_DEGREE))
         .groupBy("cell_y", "cell_x")
         .agg(F.collect_list(F.struct("shape", eastward.alias("edges"))).alias("cell_shapes"))
     )
 
 
-def _cell(coordinate: Column, per_degree: int) -> Column:
-    return F.floor(coordinate * per_degree)
-
-
-def _each_cell(low: Column, high: Column, per_degree: int) -> Column:
-    return F.explode(F.sequence(_cell(low, per_degree), _cell(high, per_degree)))
+def _each_cell(low: str, high: str, per_degree: int) -> Column:
+    return F.expr(f"explode(sequence(floor({low} * {per_degree}), floor({high} * {per_degree})))")

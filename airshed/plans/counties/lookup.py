@@ -29,3 +29,10 @@ def county_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Each distinct `state`, `countyname` and `stcountyfp`, with the name's `county_key`."""
     counties = read_table(spark, source, "zip_counties", *LOOKUP_COLUMNS).distinct()
     return counties.withColumn("county_key", two_word_key("countyname"))
+
+
+def county_codes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each distinct `stcountyfp` that a `state` and `county_key` stand for."""
+    counties = read_table(spark, source, "zip_counties", *LOOKUP_COLUMNS)
+    keyed = counties.select("state", two_word_key("countyname").alias("county_key"), "stcountyfp")
+    return keyed.where("stcountyfp is not null").distinct()

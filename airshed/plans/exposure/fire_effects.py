@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.statistics import only, total
+from airshed.operators.joins import join_summaries
 from airshed.operators.order_statistics import with_descending_rank
 from airshed.plans.counties.population import with_population
 from airshed.plans.exposure.distribution import pm25_distribution
@@ -54,7 +55,7 @@ def fire_exposure_ranking(
         )
     )
     shares = (
-        fires.join(starts, START)
+        join_summaries(fires, starts, START)
         .groupBy(
             "fod_id",
             F.year("start_date").alias("start_year"),
@@ -92,7 +93,7 @@ def fire_before_after_pm25(
             (-earliest_peak["earliness"]).alias("peak_lag"),
         )
     )
-    return fires.join(starts, START).select("fod_id", *starts.columns)
+    return join_summaries(fires, starts, START).select("fod_id", *starts.columns)
 
 
 def fire_lag_response(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from airshed.functions.counties import county_code
 from airshed.functions.statistics import only, stable
+from airshed.operators.joins import join_summaries
 from airshed.plans.counties.population import with_population
 from airshed.plans.exposure.distribution import pm25_distribution
-from airshed.plans.exposure.smoke_days import STANDARD_RULE, SmokeRule, with_recent_fires
+from airshed.plans.exposure.smoke_days import STANDARD_RULE, SmokeRule, fire_days, with_recent_fires
 from airshed.plans.monitors.days import monitor_days, per_hour, usable_samples
 from airshed.plans.readings.county_days import COUNTY_DAY
 from airshed.plans.readings.parameters import PM25
@@ -49,9 +50,10 @@ def pm25_diurnal_profile(
     spark: SparkSession, source: Source, *, rule: SmokeRule = STANDARD_RULE
 ) -> DataFrame:
     """Show each state's PM2.5 by hour of the day, with and without a recent large fire."""
-    days = with_recent_fires(_pm25_days(spark, source), source, rule.window_days)
+    recent = fire_days(spark, source, rule.window_days)
+    days = join_summaries(_pm25_days(spark, source), recent, COUNTY_DAY, "left")
     samples = usable_samples(days).selectExpr(
-        "state_code", "fires > 0 as after_fire", "hour as hour_of_day", "sample_value as pm25"
+        "state_code", "isnotnull(fires) after_fire", "hour hour_of_day", "sample_value pm25"
     )
     keys = ["state_code", "after_fire", "hour_of_day"]
     return pm25_distribution(samples, keys, "samples", rule.threshold)

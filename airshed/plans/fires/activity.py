@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.statistics import only, total
 from airshed.operators.order_statistics import with_median
-from airshed.plans.fires.typed import typed_fires
+from airshed.plans.fires.typed import dated_fires
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source
 
@@ -20,8 +20,7 @@ def fire_season_totals(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["level", "year", "state", "cause"]
     level = F.col("level")
     sizes = materialize(
-        typed_fires(spark, source)
-        .where("start_date is not null")
+        dated_fires(spark, source)
         .withColumn("year", F.year("start_date"))
         .withColumn("level", F.explode(F.lit(SEASON_LEVELS)))
         .withColumns({name: only(name, level.contains(name)) for name in ("state", "cause")})
@@ -47,8 +46,7 @@ def active_fires_daily(spark: SparkSession, source: Source) -> DataFrame:
     """
     # Fires with the same span are added up before the span is spread over its days.
     spans = (
-        typed_fires(spark, source)
-        .where("start_date is not null")
+        dated_fires(spark, source)
         .groupBy("state", "start_date", F.coalesce("end_date", "start_date").alias("end_date"))
         .agg(
             F.count("*").alias("fires"),

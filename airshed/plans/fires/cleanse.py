@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from airshed.functions.counties import NOT_AVAILABLE, NOT_LOCATED, two_word_key
 from airshed.functions.statistics import total
+from airshed.operators.derived import computed_once
 from airshed.operators.joins import broadcast_if_small
-from airshed.plans.counties.lookup import NAME_KEY, county_lookup
+from airshed.plans.counties.lookup import NAME_KEY, county_codes, county_lookup
 from airshed.plans.counties.shapes import with_located_county
 from airshed.plans.fires.locations import located_county_name
 from airshed.plans.fires.typed import (
@@ -38,6 +39,7 @@ def fire_cleanse(
     can be repeated or lost; `fire_cleanse_rejects` lists those. All columns are text.
     """
     run = Output(spark, output)
+    run.require_new("fire_cleansed")
     large = read_reports(spark, source).where(is_above_class(above_class))
     keyed = materialize(with_county_key(large, source), "fires")
     cleansed = run.write("fire_cleansed", to_cleansed(keyed, source))
@@ -98,12 +100,13 @@ def with_county_key(reports: DataFrame, source: Source, where: Column | None = N
     unnamed = F.isnull("fips_name")
     shapes = read_table(reports.sparkSession, source, "county_shapes")
     has_name = ~unnamed | (F.col("county_name") != NOT_AVAILABLE)
-    return (
+    keyed = (
         with_located_county(reports, shapes, where=wanted & unnamed)
         .withColumn("county_name", F.coalesce("fips_name", located_county_name()))
         .withColumn("county_key", F.when(wanted & has_name, two_word_key("county_name")))
         .drop("located", "has_position")
     )
+    return computed_once(keyed, "county_key")
 
 
 def to_cleansed(keyed: DataFrame, source: Source) -> DataFrame:
@@ -137,11 +140,10 @@ def to_county_fires(reports: DataFrame, source: Source) -> DataFrame:
     `start_date` is a date or null, and `acres` is 0 where the size is unknown. Repeated codes are
     removed from the lookup, which spares the fires a shuffle.
     """
-    lookup = county_lookup(reports.sparkSession, source)
-    codes = lookup.select(*NAME_KEY, "stcountyfp").dropna().distinct()
+    codes = broadcast_if_small(county_codes(reports.sparkSession, source))
     typed = {"start_date": start_date(), "acres": known_acres()}
     keyed = with_county_key(reports.where(is_above_class()), source)
-    return keyed.join(broadcast_if_small(codes), NAME_KEY).withColumns(typed)
+    return computed_once(keyed.join(codes, NAME_KEY).withColumns(typed), "start_date")
 
 
 def _with_matches(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.dates import each_offset
 from airshed.functions.geo import OWN_POSITION
 from airshed.functions.statistics import only, total
+from airshed.operators.derived import where_known
 from airshed.operators.joins import broadcast_if_small
 from airshed.plans.counties.shapes import county_areas, with_located_county
 from airshed.plans.fires.cleanse import county_fires
@@ -50,8 +51,7 @@ def fire_hotspot_grid(
     `z_score` is the Getis-Ord Gi* statistic over the cell's block of three by three.
     """
     cells = materialize(
-        typed_fires(spark, source)
-        .where("latitude is not null")
+        where_known(typed_fires(spark, source), *OWN_POSITION)
         .groupBy(
             F.floor(F.col("longitude") * cells_per_degree).cast("int").alias("cell_x"),
             F.floor(F.col("latitude") * cells_per_degree).cast("int").alias("cell_y"),
@@ -89,11 +89,12 @@ def county_burned_share(spark: SparkSession, source: Source) -> DataFrame:
     """
     shapes = read_table(spark, source, "county_shapes")
     columns = ("fire_year", "discovery_doy", "fire_size", *OWN_POSITION)
+    reports = read_table(spark, source, "wildfires", *columns)
+    dated = where_known(reports.withColumn("year", F.year(start_date())), "year")
     burned = (
-        with_located_county(read_table(spark, source, "wildfires", *columns), shapes)
-        .select("located.stcountyfp", F.year(start_date()).alias("year"), "fire_size")
-        .dropna(subset=["stcountyfp", "year"])
-        .groupBy("stcountyfp", "year")
+        with_located_county(dated, shapes)
+        .where("located is not null")
+        .groupBy(F.col("located.stcountyfp").alias("stcountyfp"), "year")
         .agg(F.count("*").alias("fires"), (F.sum(known_acres()) * KM2_PER_ACRE).alias("burned_km2"))
     )
     return burned.join(broadcast_if_small(county_areas(shapes), shapes), "stcountyfp").withColumn(

@@ -14,7 +14,7 @@ from airshed.functions.counties import (
 )
 from airshed.functions.geo import OWN_POSITION
 from airshed.operators.joins import broadcast_if_small
-from airshed.plans.counties.lookup import NAME_KEY, county_lookup
+from airshed.plans.counties.lookup import NAME_KEY, county_codes, county_lookup
 from airshed.plans.counties.shapes import with_located_county
 from airshed.plans.fires.typed import is_above_class
 from airshed.sources.tables import Source, read_table
@@ -66,10 +66,9 @@ def fire_county_resolve(spark: SparkSession, source: Source) -> DataFrame:
 def fire_county_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Find the fires whose coordinates lie in none of the counties that their report names."""
     codes = (
-        county_lookup(spark, source)
-        .where("stcountyfp is not null")
+        county_codes(spark, source)
         .groupBy(*NAME_KEY)
-        .agg(F.collect_set("stcountyfp").alias("codes"))
+        .agg(F.collect_list("stcountyfp").alias("codes"))
     )
     named = (
         read_table(spark, source, "wildfires", *_PLACE_COLUMNS)

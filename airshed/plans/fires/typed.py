@@ -9,6 +9,7 @@ from airshed.functions.dates import next_ordinal_date, ordinal_date
 from airshed.functions.geo import OWN_POSITION, is_on_earth
 from airshed.functions.parsing import integer, number
 from airshed.functions.statistics import only
+from airshed.operators.derived import where_known
 from airshed.sources.output import Destination, Output
 from airshed.sources.tables import Source, read_table
 
@@ -57,9 +58,14 @@ def typed_fires(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def dated_fires(spark: SparkSession, source: Source) -> DataFrame:
+    """The typed fires that have a start date."""
+    return where_known(typed_fires(spark, source), "start_date")
+
+
 def placed_fires(spark: SparkSession, source: Source) -> DataFrame:
     """The typed fires that have a start date and a position."""
-    return typed_fires(spark, source).dropna(subset=["start_date", "latitude"])
+    return where_known(typed_fires(spark, source), "start_date", *OWN_POSITION)
 
 
 def start_date() -> Column:

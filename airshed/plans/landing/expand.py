@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import join_summaries
 from airshed.plans.landing.layout import EXPANDED_FOLDER, stored_archives, with_categories
 from airshed.sources.archives import distinct_members, inspect_archives, unpack_members
 from airshed.sources.bucket import Bucket
@@ -33,6 +34,7 @@ def expand_bucket(run: Output, source: Source, bucket: Bucket) -> DataFrame:
     existing = bucket.objects(EXPANDED_FOLDER).select("object_key")
     outcomes = materialize(plan_targets(members, existing), "members")
     unpack_members(archives, outcomes.where("outcome = 'written'"), bucket.target)
+    # The log follows the files, so it never names one that a stop has kept from being written.
     return run.append("expand_log", outcomes)
 
 
@@ -65,7 +67,7 @@ def plan_targets(members: DataFrame, existing: DataFrame | None = None) -> DataF
         claims = claims.union(existing.withColumn("archive_key", F.lit("")))
     suppliers = claims.groupBy("target_key").agg(F.min("archive_key").alias("supplier"))
     outcome = F.when(F.col("archive_key") == F.col("supplier"), "written").otherwise("existed")
-    return members.join(suppliers, "target_key").select(
+    return join_summaries(members, suppliers, ["target_key"]).select(
         "category",
         "archive_key",
         "member",

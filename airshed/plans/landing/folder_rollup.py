@@ -28,6 +28,7 @@ def category_folder_rollup(
     All categories go through one Spark job. Files that lack a required column are reported.
     """
     run = Output(spark, output)
+    run.require_new("county_days")
     objects = expanded_objects(Bucket(spark, source)).where("cadence is not null")
     return publish_county_days(run, roll_up_files(run, objects), objects.select("category"))
 

@@ -28,12 +28,13 @@ def archive_direct_load(
     Broken archives, and members that lack a required column, are recorded and give no rows.
     """
     run = Output(spark, output)
+    run.require_new("readings")
     archives = routed_archives(source, Bucket(spark, source))
     members = accepted_members(run, archives).withColumn("cadence", cadence_of("category"))
     members = with_header_verdict(members.where("endswith(member, '.csv') and cadence is not null"))
     run.append("unusable_members", members.where("not usable").select(*ORIGIN, "missing_columns"))
 
-    blocks = read_member_blocks(archives, members.where("usable").select(*ORIGIN, "cadence"))
+    blocks = read_member_blocks(archives, members.where("usable"), "category", "cadence")
     columns = (*SITE, *OWN_POSITION, "parameter_code", "date_local", "time_local")
     readings = parse_readings(blocks, members, *columns).select(
         *ORIGIN,

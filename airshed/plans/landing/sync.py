@@ -2,25 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
-from typing import BinaryIO
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import broadcast_if_small
 from airshed.plans.landing.layout import ARCHIVE_FOLDER, stored_archives
 from airshed.sources.bucket import Bucket
-from airshed.sources.objects import Record, map_objects, put_object
 from airshed.sources.output import Destination, Output
-from airshed.sources.tables import Source, read_table
-
-log = logging.getLogger(__name__)
-
-SYNC_LOG_DDL = (
-    "file_name string, object_key string, outcome string,"
-    " http_status int, size_bytes bigint, sha256 string"
-)
+from airshed.sources.publisher import is_web_address, store_downloads, store_recorded
+from airshed.sources.tables import Source, locate, read_table
 
 
 def catalog_sync(
@@ -28,9 +18,10 @@ def catalog_sync(
 ) -> DataFrame:
     """Store every file of the catalog that the bucket lacks, and log each of them.
 
-    Files go to the bucket folder `target`, by default `bucket` in the output. Names alone
-    decide, and a reply is stored whatever its status; `archive_refetch_list` finds the bad ones.
-    A file that the publisher does not serve is logged as `no_reply` and stays pending.
+    `published_files` is the publisher's web address, or a table of its replies. Files go to the
+    bucket folder `target`, by default `bucket` in the output. Names alone decide, and a reply is
+    stored whatever its status; `archive_refetch_list` finds the bad ones. A file that the
+    publisher does not serve is logged as `no_reply` and stays pending.
     """
     run = Output(spark, output)
     return sync_bucket(run, source, Bucket(spark, source, target or run.path("bucket")))
@@ -39,28 +30,22 @@ def catalog_sync(
 def sync_bucket(run: Output, source: Source, bucket: Bucket) -> DataFrame:
     """Store the pending files in the bucket, and return this run's part of the log."""
     catalog = read_table(run.spark, source, "file_catalog", "file_name")
-    published = read_table(run.spark, source, "published_files")
-    replies = pending_files(catalog, stored_archives(bucket)).join(published, "file_name", "left")
-    described = replies.withColumns(
-        {
-            "object_key": F.concat(F.lit(ARCHIVE_FOLDER), "file_name"),
-            "outcome": F.when(F.isnull("payload"), "no_reply").otherwise("stored"),
-            "size_bytes": F.length("payload").cast("long"),
-            "sha256": F.sha2("payload", 256),
-        }
+    pending = pending_files(catalog, stored_archives(bucket))
+    publisher = locate(source, "published_files")
+    if is_web_address(publisher):
+        stored = store_downloads(pending, publisher, bucket.target)
+    else:
+        replies = read_table(run.spark, source, "published_files")
+        stored = store_recorded(broadcast_if_small(pending, catalog), replies, bucket.target)
+    outcome = F.when(F.isnull("sha256"), "no_reply").otherwise("stored").alias("outcome")
+    outcomes = pending.join(stored, "file_name", "left").select(
+        "file_name", "object_key", outcome, "http_status", "size_bytes", "sha256"
     )
-    folder = bucket.target
-
-    def store(content: BinaryIO, reply: Record) -> Iterator[Record]:
-        if reply["outcome"] == "stored":
-            put_object(folder, reply["object_key"], content)
-            log.info("stored %s", reply["object_key"])
-        yield reply
-
-    return run.append("sync_log", map_objects(described, store, SYNC_LOG_DDL))
+    return run.append("sync_log", outcomes)
 
 
 def pending_files(catalog: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each `file_name` of the catalog that is not among the stored ones."""
+    """Each `file_name` of the catalog that is not among the stored ones, with its `object_key`."""
     listed = catalog.select("file_name").where("file_name != ''").distinct()
-    return listed.join(stored.select("file_name"), "file_name", "anti")
+    pending = listed.join(stored.select("file_name"), "file_name", "anti")
+    return pending.withColumn("object_key", F.concat(F.lit(ARCHIVE_FOLDER), "file_name"))

@@ -49,6 +49,7 @@ def smoke_source_apportionment(
     faulty instrument is at work. If the readings hold no plume, no PM2.5 is put down to smoke.
     The learned profiles are logged.
     """
+    run = Output(spark, output)
     measured = F.array_size(F.array_compact(F.array(*PM25_COMPONENTS)))
     site_days = materialize(
         site_day_means(spark, source, {"pm25": PM25, **PM25_COMPONENTS})
@@ -59,10 +60,10 @@ def smoke_source_apportionment(
     signatures = learn_signatures(site_days)
     if signatures:
         profiles = spark.createDataFrame(pa.Table.from_pylist([vars(s) for s in signatures]))
-        Output(spark, output).audit("source_profiles", profiles)
+        run.audit("source_profiles", profiles)
 
     share = F.col("smoke_share")
-    return site_days.withColumn("smoke_share", _best_share(signatures)).select(
+    split = site_days.withColumn("smoke_share", _best_share(signatures)).select(
         *SITE,
         "record_date",
         "pm25",
@@ -72,6 +73,7 @@ def smoke_source_apportionment(
         (F.col("pm25") * (1 - share)).alias("other_pm25"),
         _misfit(signatures, share).alias("misfit"),
     )
+    return run.write("pm25_by_source", split)
 
 
 def learn_signatures(site_days: DataFrame) -> list[Signature]:

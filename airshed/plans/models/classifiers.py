@@ -11,7 +11,7 @@ from airshed.functions.geo import cartesian
 from airshed.functions.parsing import number
 from airshed.functions.statistics import only
 from airshed.operators.joins import broadcast_if_small
-from airshed.plans.fires.typed import typed_fires
+from airshed.plans.fires.typed import dated_fires
 from airshed.plans.models import learning
 from airshed.plans.models.learning import HOLDOUT_START, log_level
 from airshed.plans.readings.measurements import SITE, read_measurements
@@ -41,6 +41,7 @@ def smoke_event_classifier(
     The model learns from the operators' earlier event flags. It sees the day's mean and peak
     PM2.5, the site's level so far and the season. Its quality on later flags is logged.
     """
+    run = Output(spark, output)
     flag = F.col("event_type")
     label = F.max(F.when(flag.isin(*EVENT_FLAGS), 1).when(flag == NO_EVENT_FLAG, 0))
     so_far = Window.partitionBy(*SITE).orderBy("record_date")
@@ -65,8 +66,7 @@ def smoke_event_classifier(
     is_past = F.col("record_date") < holdout_start
     training = site_days.where(is_past & F.isnotnull("label"))
     scored = learning.with_probability(site_days.where(~is_past), training)
-    Output(spark, output).audit("smoke_classifier_quality", learning.classifier_quality(scored))
-    return scored.select(*SITE, "record_date", "label", "score")
+    return _publish(run, "smoke_scores", scored.select(*SITE, "record_date", "label", "score"))
 
 
 def fire_cause_classifier(
@@ -81,12 +81,10 @@ def fire_cause_classifier(
     The model learns from the fires of known cause before `holdout_start`, by season, position,
     state and size. Its quality on the later ones is logged.
     """
+    run = Output(spark, output)
     cause = F.col("cause")
-    fires = (
-        typed_fires(spark, source)
-        .where("start_date is not null")
-        .withColumn("label", only((cause == LIGHTNING).cast("int"), cause != UNKNOWN_CAUSE))
-    )
+    label = only((cause == LIGHTNING).cast("int"), cause != UNKNOWN_CAUSE)
+    fires = dated_fires(spark, source).withColumn("label", label)
     is_example = (F.col("start_date") < holdout_start) & F.isnotnull("label")
     padded = F.count("*") + HALF_TRUST_FIRES
     states = (
@@ -107,5 +105,10 @@ def fire_cause_classifier(
         "fires",
     )
     scored = learning.with_probability(described.where(~is_example), described.where(is_example))
-    Output(spark, output).audit("cause_classifier_quality", learning.classifier_quality(scored))
-    return scored.select("fod_id", "label", "score")
+    return _publish(run, "lightning_scores", scored.select("fod_id", "label", "score"))
+
+
+def _publish(run: Output, name: str, scores: DataFrame) -> DataFrame:
+    stored = run.write(name, scores)
+    run.audit(f"{name}_quality", learning.classifier_quality(stored))
+    return stored

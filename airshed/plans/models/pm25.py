@@ -36,6 +36,7 @@ def pm25_next_day_forecast(
     The forecast sees recent PM2.5, weather, burned area and the season. Its error is logged
     beside that of simply repeating the previous day.
     """
+    run = Output(spark, output)
     history = Window.partitionBy("stcountyfp").orderBy("day")
     level = F.col("level")
     features = [
@@ -61,15 +62,19 @@ def pm25_next_day_forecast(
     )
     is_past = F.col("record_date") < holdout_start
     training = pairs.where(is_past).withColumn("label", log_level("pm25"))
-    predicted = learning.with_regression(pairs.where(~is_past), training, log_level("previous_pm25"))
-    forecasts = predicted.select(*COUNTY_DAY, "pm25", "previous_pm25", _predicted("forecast_pm25"))
+    unchanged = log_level("previous_pm25")
+    predicted = learning.with_regression(pairs.where(~is_past), training, fallback=unchanged)
+    forecasts = run.write(
+        "pm25_forecasts",
+        predicted.select(*COUNTY_DAY, "pm25", "previous_pm25", _predicted("forecast_pm25")),
+    )
 
     quality = forecasts.agg(
         F.count("*").alias("county_days"),
         F.sqrt(F.avg(_log_error("forecast_pm25") ** 2)).alias("forecast_rmse"),
         F.sqrt(F.avg(_log_error("previous_pm25") ** 2)).alias("previous_day_rmse"),
     )
-    Output(spark, output).audit("forecast_quality", quality)
+    run.audit("pm25_forecasts_quality", quality)
     return forecasts
 
 

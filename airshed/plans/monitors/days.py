@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.dates import HOURS_PER_DAY
 from airshed.functions.parsing import clock_hour, iso_date, number
-from airshed.functions.statistics import only
+from airshed.operators.derived import computed_once, where_known
 from airshed.plans.readings.measurements import MONITOR
 from airshed.plans.readings.parameters import HOURLY
 from airshed.sources.tables import Source, read_table
@@ -37,18 +37,18 @@ def to_delivered_days(readings: DataFrame) -> DataFrame:
 
     If a delivery holds an hour more than once, its largest value counts.
     """
-    return (
-        readings.dropna(subset=list(MONITOR))
-        .withColumns({"hour": clock_hour("time_local"), "value": number(HOURLY.mean)})
+    typed = {"hour": clock_hour("time_local"), "value": number(HOURLY.mean)}
+    days = (
+        computed_once(readings.dropna(subset=list(MONITOR)).withColumns(typed), *typed)
+        .where("hour is not null")
         .groupBy(*MONITOR, "date_local", "landed_at")
         .agg(
             F.expr("bit_or(shiftleft(1, hour))").alias("hours"),
             per_hour("max(if(hour = {hour}, value, null))").alias("samples"),
         )
-        .withColumn("record_date", only(iso_date("date_local"), F.isnotnull("hours")))
-        .where("record_date is not null")
-        .drop("date_local")
     )
+    dated = days.withColumn("record_date", iso_date("date_local")).drop("date_local")
+    return where_known(dated, "record_date")
 
 
 def keep_latest(delivered_days: DataFrame, *aggregates: Column) -> DataFrame:

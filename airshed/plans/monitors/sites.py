@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.counties import county_code
 from airshed.functions.geo import OWN_POSITION
 from airshed.functions.parsing import iso_date
+from airshed.operators.derived import where_known
 from airshed.operators.runs import with_run_number
 from airshed.plans.counties.shapes import with_located_county
 from airshed.plans.readings.measurements import SITE, of_both_cadences, with_valid_position
@@ -25,10 +26,10 @@ def site_location_history(
     date to before `valid_to`, which is null for the present one.
     """
     columns = (*SITE, *OWN_POSITION, "date_local", "landed_at")
-    readings = with_valid_position(read_table(spark, source, DAILY.table, *columns))
+    readings = read_table(spark, source, DAILY.table, *columns).dropna(subset=list(SITE))
+    dated = where_known(readings.withColumn("record_date", iso_date("date_local")), "record_date")
     site_days = (
-        readings.withColumn("record_date", iso_date("date_local"))
-        .dropna(subset=[*SITE, "record_date"])
+        with_valid_position(dated)
         .groupBy(*SITE, "record_date")
         .agg(F.max(F.struct("landed_at", *OWN_POSITION)).alias("latest"))
         .select(*SITE, "record_date", "latest.*")

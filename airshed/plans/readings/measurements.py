@@ -13,6 +13,7 @@ from airshed.functions.counties import county_code
 from airshed.functions.dates import add_hours
 from airshed.functions.geo import OWN_POSITION, is_on_earth
 from airshed.functions.parsing import clock_hour, iso_date, number
+from airshed.operators.derived import computed_once, where_known
 from airshed.plans.readings.parameters import DAILY, HOURLY, Cadence
 from airshed.sources.tables import Source, read_table
 
@@ -22,12 +23,12 @@ MEASUREMENT_COLUMNS = ("state_code", "county_code", "parameter_code", "date_loca
 
 
 def sample_time() -> Column:
-    """The local date and hour of an hourly reading; null unless both are well formed."""
-    return add_hours(iso_date("date_local"), clock_hour("time_local"))
+    """The local time of an hourly reading with a `record_date`; null for a malformed hour."""
+    return add_hours("record_date", clock_hour("time_local"))
 
 
 def has_sample_time() -> Column:
-    """Whether `sample_time` is not null, which is cheaper to tell than to compute."""
+    """Whether both the date and the hour of a raw hourly reading are well formed."""
     return iso_date("date_local").isNotNull() & clock_hour("time_local").isNotNull()
 
 
@@ -48,11 +49,9 @@ def to_measurements(
         "record_date": iso_date("date_local"),
         "value": number(cadence.mean),
     }
-    return (
-        readings.where(code.isNotNull() if parameters is None else code.isin(*parameters))
-        .withColumns(typed)
-        .dropna(subset=["state_code", "county_code", "record_date", "value"])
-    )
+    wanted = readings.where(code.isNotNull() if parameters is None else code.isin(*parameters))
+    in_counties = wanted.where("state_code is not null and county_code is not null")
+    return where_known(in_counties.withColumns(typed), "record_date", "value")
 
 
 def read_measurements(
@@ -70,7 +69,7 @@ def read_measurements(
 def with_valid_position(readings: DataFrame) -> DataFrame:
     """The readings whose coordinates are possible ones, with those as numbers."""
     numeric = readings.withColumns({name: number(name) for name in OWN_POSITION})
-    return numeric.where(is_on_earth(*OWN_POSITION))
+    return computed_once(numeric, *OWN_POSITION).where(is_on_earth(*OWN_POSITION))
 
 
 def of_both_cadences(select: Callable[[Cadence], DataFrame]) -> DataFrame:

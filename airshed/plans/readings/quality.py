@@ -130,9 +130,10 @@ def _typed(readings: DataFrame, cadence: Cadence) -> DataFrame:
     record_date = F.col("date_local").try_cast("date")
     columns = {name: F.col(name).try_cast("double") for name in numeric}
     columns.update(stcountyfp=county_code(), record_date=record_date, year=F.year(record_date))
+    typed = readings.withColumns(columns)
     if cadence is HOURLY:
-        columns["sample_time"] = sample_time()
-    return readings.withColumns(columns).drop("date_local", "time_local")
+        typed = typed.withColumn("sample_time", sample_time())
+    return typed.drop("date_local", "time_local")
 
 
 def daily_hourly_reconcile(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.parsing import iso_date, number
+from airshed.operators.derived import where_known
 from airshed.plans.readings.measurements import SITE, of_both_cadences
 from airshed.plans.readings.parameters import HOURLY
 from airshed.sources.tables import Source, read_table
@@ -28,7 +29,7 @@ def hourly_quantiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     )
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        samples.dropna()
+        where_known(samples.dropna(subset=list(keys)), "year", "value")
         .groupBy(*keys, "year")
         .agg(
             F.count("*").alias("samples"),
@@ -49,8 +50,7 @@ def site_days_distinct_approx(spark: SparkSession, source: Source) -> DataFrame:
     readings = of_both_cadences(lambda cadence: read_table(spark, source, cadence.table, *columns))
     site_day = F.xxhash64(*SITE, "date_local")
     sketches = (
-        readings.withColumn("year", F.year(iso_date("date_local")))
-        .dropna()
+        where_known(readings.dropna().withColumn("year", F.year(iso_date("date_local"))), "year")
         .groupBy("parameter_code", "year")
         .agg(
             F.count("*").alias("rows"),

@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column triples the time to build a plan.
+    # Readings take about two bytes each in Parquet, so a small file is still worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Recording the Python call site of every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.sources.csv_files import BLOCK_DDL, HEADER_DDL, cut_blocks, read_header
-from airshed.sources.objects import CHUNK_BYTES, CONTENT_COLUMNS, Record, map_objects, put_object
+from airshed.sources.objects import (
+    CHUNK_BYTES,
+    CONTENT_COLUMNS,
+    Record,
+    map_objects,
+    put_object,
+    task_count,
+)
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +74,7 @@ def distinct_members(inspected: DataFrame) -> DataFrame:
 
 
 def unpack_members(archives: DataFrame, members: DataFrame, folder: str) -> None:
-    """Store each of `members` (`archive_key`, `member`) under its `target_key` in the folder."""
+    """Store each of `members`, as `distinct_members` gives them, under its `target_key`."""
 
     def unpack(content: BinaryIO, archive: Record) -> Iterator[Record]:
         for request, member in _open_requested(content, archive):
@@ -75,12 +82,12 @@ def unpack_members(archives: DataFrame, members: DataFrame, folder: str) -> None
             log.info("unpacked %s from %s", request["target_key"], archive["archive_key"])
             yield request
 
-    requests = _with_requests(archives, members.select("archive_key", "member", "target_key"))
+    requests = _with_requests(archives, members, "target_key")
     map_objects(requests, unpack, "target_key string").write.format("noop").mode("append").save()
 
 
-def read_member_blocks(archives: DataFrame, members: DataFrame) -> DataFrame:
-    """The CSV blocks of `members` (`archive_key`, `member`), with their other columns.
+def read_member_blocks(archives: DataFrame, members: DataFrame, *keep: str) -> DataFrame:
+    """The CSV blocks of `members`, with their `archive_key`, `member` and columns `keep`.
 
     A compressed member has to be read by one task, so its blocks are then spread over many.
     """
@@ -89,14 +96,17 @@ def read_member_blocks(archives: DataFrame, members: DataFrame) -> DataFrame:
         for request, member in _open_requested(content, archive):
             yield from (request | block for block in cut_blocks(member))
 
-    schema = f"{members.schema.toDDL()}, first_record bigint, {BLOCK_DDL}"
-    return map_objects(_with_requests(archives, members), read, schema).hint("rebalance")
+    origin = members.select("archive_key", "member", *keep).schema.toDDL()
+    schema = f"{origin}, first_record bigint, {BLOCK_DDL}"
+    return map_objects(_with_requests(archives, members, *keep), read, schema).hint("rebalance")
 
 
-def _with_requests(archives: DataFrame, members: DataFrame) -> DataFrame:
-    request = F.struct(*members.drop("archive_key").columns)
+def _with_requests(archives: DataFrame, members: DataFrame, *keep: str) -> DataFrame:
+    """The archives with the list of their wanted members, in tasks by the size of those."""
+    request = F.struct("member", *keep)
     requests = members.groupBy("archive_key").agg(F.collect_list(request).alias("requests"))
-    return archives.select("archive_key", *CONTENT_COLUMNS).join(requests, "archive_key")
+    wanted = archives.select("archive_key", *CONTENT_COLUMNS).join(requests, "archive_key")
+    return wanted.repartition(task_count(members), "archive_key")
 
 
 def _open_requested(content: BinaryIO, archive: Record) -> Iterator[tuple[Record, BinaryIO]]:

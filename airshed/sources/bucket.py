@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from airshed.functions.keys import strip_prefix
 from airshed.sources.folders import Folder
-from airshed.sources.objects import key_of_path
+from airshed.sources.objects import key_of_path, list_folder, task_count
 from airshed.sources.schemas import table_ddl
+from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source, locate, no_rows, read_table
 
 _OBJECT_DDL = f"{table_ddl('stored_objects')}, location string"
@@ -38,16 +39,18 @@ class Bucket:
             self._packed = from_table(read_table(spark, source, "stored_objects"))
 
     def objects(self, prefix: str) -> DataFrame:
-        """The objects whose key starts with the folder `prefix`, as listed at this call.
+        """The objects whose key starts with the folder `prefix`, as they are at this call.
 
         Columns: `object_key`, `size_bytes`, `modified_at`, and one of `payload` and `location`.
+        Files that are added later never show up in these rows, even if a task is run again.
         """
-        objects = self._packed or no_rows(self.spark, _OBJECT_DDL)
-        for folder in sorted(self._folders):
-            if Folder(self.spark, f"{folder}/{prefix}").exists():
-                reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                listing = from_listing(reader.load(f"{folder}/{prefix}"), folder)
-                objects = objects.unionByName(listing)
+        objects = no_rows(self.spark, _OBJECT_DDL) if self._packed is None else self._packed
+        for root in sorted(self._folders):
+            folder = Folder(self.spark, f"{root}/{prefix}")
+            if folder.exists():
+                listing = from_listing(list_folder(self.spark, folder.location), root)
+                files = materialize(listing, "listing")
+                objects = objects.unionByName(files.repartition(task_count(files), "location"))
         return objects.where(F.col("object_key").startswith(prefix))
 
 
@@ -62,11 +65,12 @@ def from_table(stored_objects: DataFrame) -> DataFrame:
 
 
 def from_listing(files: DataFrame, folder: str) -> DataFrame:
-    """The rows of Spark's `binaryFile` source, as objects. No file is opened for this."""
+    """The entries of a listing of the bucket `folder`, as objects. Subfolders are empty ones."""
+    is_folder = F.col("path").endswith("/")
     return files.select(
         key_of_path(strip_prefix("path", f"{folder}/")).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.lit(None).cast("binary").alias("payload"),
-        F.col("path").alias("location"),
+        F.when(is_folder, F.lit(b"")).alias("payload"),
+        F.when(~is_folder, F.col("path")).alias("location"),
     )

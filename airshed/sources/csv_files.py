@@ -16,12 +16,17 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.sources.objects import CHUNK_BYTES, CONTENT_COLUMNS, Record, map_objects
+from airshed.sources.objects import (
+    CHUNK_BYTES,
+    CONTENT_COLUMNS,
+    TASK_BYTES,
+    Record,
+    map_objects,
+    task_count,
+)
 
 HEADER_DDL = "header array<string>"
 BLOCK_DDL = f"{HEADER_DDL}, lines array<string>"
-# The share of one file that a task reads.
-SPLIT_BYTES = 128 * 2**20
 
 # A comma and the field after it: what is in quotes, and what is not. An open quote ends with
 # its line.
@@ -37,7 +42,7 @@ def read_headers(files: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def read_blocks(files: DataFrame, *keep: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_blocks(files: DataFrame, *keep: str, split_bytes: int = TASK_BYTES) -> DataFrame:
     """The blocks of stored files, at least one of each, with the files' columns `keep`.
 
     A real file is read by one task per `split_bytes`. An object that is packed in a row has to be
@@ -48,19 +53,16 @@ def read_blocks(files: DataFrame, *keep: str, split_bytes: int = SPLIT_BYTES) ->
     blocks = map_objects(packed, lambda content, _: cut_blocks(content), schema).hint("rebalance")
 
     real = files.where("location is not null")
-    total_bytes = real.agg(F.sum("size_bytes")).first()[0]
-    if total_bytes is None:
+    if real.isEmpty():
         return blocks
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes"), F.lit(split_bytes)))
-    tasks = max(total_bytes // split_bytes, files.sparkSession.sparkContext.defaultParallelism)
     splits = real.select(*keep, *CONTENT_COLUMNS, starts.alias("start"))
+    spread = splits.repartition(task_count(real, split_bytes), "location", "start")
 
     def read_split(content: BinaryIO, split: Record) -> Iterator[Record]:
         return cut_blocks(content, split["start"], split["start"] + split_bytes)
 
-    return blocks.union(
-        map_objects(splits.repartition(tasks, "location", "start"), read_split, schema)
-    )
+    return blocks.union(map_objects(spread, read_split, schema))
 
 
 def parse_records(blocks: DataFrame, headers: Mapping[str, str], widest_header: int) -> DataFrame:

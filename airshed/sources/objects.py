@@ -1,4 +1,4 @@
-"""Reads and writes the bytes of stored objects inside tasks, as streams.
+"""Lists stored objects, and reads and writes their bytes as streams, all inside tasks.
 
 An object's row holds either its bytes, in `payload`, or the `location` of its file. Files are
 opened through Arrow's file systems (local, S3, GCS, HDFS), with the executor's credentials.
@@ -17,26 +17,47 @@ from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONTENT_COLUMNS = ("payload", "location")
+LISTING_DDL = "path string, modificationTime timestamp, length bigint"
 CHUNK_BYTES = 2**20
+# The bytes that one task is given to read or write.
+TASK_BYTES = 128 * 2**20
 
 Record = dict[str, Any]
 
-# A row may hold a whole chunk of text, so batches are kept short.
-_ROWS_PER_BATCH = 64
+# Where a row may hold a whole chunk of text, batches are kept short.
+_OBJECT_ROWS_PER_BATCH = 64
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _file_systems: dict[str, tuple[FileSystem, str]] = {}
 
-# Parts of a key that cannot be a file name as they are: they would lead out of the folder,
-# be hidden from Spark's listing, or not be a valid Hadoop path. They are stored as a percent sign
-# followed by their URL encoding.
+# Parts of a key that cannot be a file name as they are: they would lead out of the folder, be
+# hidden from listings, or not be a valid Hadoop path. They are stored as a percent sign followed
+# by their URL encoding.
 _UNSAFE_PART = re.compile(r"^$|^[._%]|[:\x00-\x1f]")
+_HIDDEN_PATH = re.compile(r"(?:^|/)[._]")
+
+
+def map_rows(
+    rows: DataFrame,
+    expand: Callable[[Record], Iterable[Record]],
+    schema: str,
+    rows_per_batch: int = 4096,
+) -> DataFrame:
+    """Call `expand` with each row, and return the records that it yields."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = (each for batch in batches for row in batch.to_pylist() for each in expand(row))
+        while records := list(itertools.islice(pending, rows_per_batch)):
+            yield pa.RecordBatch.from_pylist(records, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_objects(
@@ -46,40 +67,69 @@ def map_objects(
 
     Columns of `schema` that a record leaves out are taken from the object's row, or are null.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                with _open(row.pop("payload"), row.pop("location", None)) as content:
-                    yield from (row | record for record in read(content, row))
+    def records(row: Record) -> Iterator[Record]:
+        payload, location = row.pop("payload"), row.pop("location", None)
+        with io.BytesIO(payload) if location is None else open_object(location) as content:
+            yield from (row | record for record in read(content, row))
+
+    return map_rows(objects, records, schema, _OBJECT_ROWS_PER_BATCH)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = records(batches)
-        while batch := list(itertools.islice(pending, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
-    return objects.mapInArrow(run, schema)
+def task_count(rows: DataFrame, task_bytes: int = TASK_BYTES) -> int:
+    """How many tasks the sum of `size_bytes` calls for, and at least one per core.
+
+    Spark cannot tell by itself, since it sees only short rows that stand for large files.
+    """
+    total_bytes = rows.agg(F.sum("size_bytes")).first()[0] or 0
+    return max(total_bytes // task_bytes, rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def put_object(folder: str, key: str, content: BinaryIO) -> None:
-    """Store bytes under a key of the folder, unless something is stored there already.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All that is below a folder, each subfolder being listed by a task of its own.
+
+    The columns are those of Spark's `binaryFile` source, which itself passes over empty files and
+    folders. A folder's `path` ends in a slash. Names that start with `.` or `_` are hidden.
+    """
+
+    def with_contents(entry: Record) -> Iterator[Record]:
+        yield entry
+        if entry["path"].endswith("/"):
+            yield from _entries(entry["path"].removesuffix("/"), recursive=True)
+
+    start = spark.range(1, numPartitions=1)
+    children = map_rows(start, lambda _: _entries(folder, recursive=False), LISTING_DDL)
+    spread = children.repartition(spark.sparkContext.defaultParallelism, "path")
+    return map_rows(spread, with_contents, LISTING_DDL)
+
+
+def open_object(location: str) -> BinaryIO:
+    files, path = _resolve(location)
+    return io.BufferedReader(files.open_input_file(path), CHUNK_BYTES)
+
+
+def put_object(folder: str, key: str, content: BinaryIO) -> str:
+    """Store bytes under a key of the folder, unless something is there already. Returns where.
 
     The file gets its name only once it is complete, so a lost task leaves no half of it behind,
-    and the task's next attempt skips what was finished.
+    and the task's next attempt skips what was finished. A key that ends in a slash is a folder.
     """
     parts = (
-        f"%{quote(part, safe='')}" if _UNSAFE_PART.search(part) else part for part in key.split("/")
+        f"%{quote(part, safe='')}" if _UNSAFE_PART.search(part) else part
+        for part in key.removesuffix("/").split("/")
     )
-    files, path = _resolve("/".join([folder, *parts]))
-    if files.get_file_info(path).type == FileType.File:
-        return
-    parent = posixpath.dirname(path)
-    files.create_dir(parent)
-    draft = f"{parent}/.{uuid.uuid4().hex}.part"
-    with files.open_output_stream(draft, compression=None) as target:
-        shutil.copyfileobj(content, target, CHUNK_BYTES)
-    files.move(draft, path)
+    location = "/".join([folder, *parts])
+    files, path = _resolve(location)
+    if key.endswith("/"):
+        files.create_dir(path)
+    elif files.get_file_info(path).type != FileType.File:
+        parent = posixpath.dirname(path)
+        files.create_dir(parent)
+        draft = f"{parent}/.{uuid.uuid4().hex}.part"
+        with files.open_output_stream(draft, compression=None) as target:
+            shutil.copyfileobj(content, target, CHUNK_BYTES)
+        files.move(draft, path)
+    return location
 
 
 def key_of_path(relative_path: Column) -> Column:
@@ -92,11 +142,13 @@ def key_of_path(relative_path: Column) -> Column:
     return F.array_join(F.transform(F.split(relative_path, "/"), restored), "/")
 
 
-def _open(payload: bytes | None, location: str | None) -> BinaryIO:
-    if location is None:
-        return io.BytesIO(payload)
-    files, path = _resolve(location)
-    return io.BufferedReader(files.open_input_file(path), CHUNK_BYTES)
+def _entries(folder: str, recursive: bool) -> Iterator[Record]:
+    files, root = _resolve(folder)
+    for entry in files.get_file_info(FileSelector(root, recursive=recursive)):
+        name = entry.path.removeprefix(f"{root}/")
+        if not _HIDDEN_PATH.search(name):
+            path = f"{folder}/{name}" if entry.is_file else f"{folder}/{name}/"
+            yield {"path": path, "modificationTime": entry.mtime, "length": entry.size or 0}
 
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
@@ -109,4 +161,4 @@ def _resolve(location: str) -> tuple[FileSystem, str]:
     if uri not in _file_systems:
         _file_systems[uri] = FileSystem.from_uri(uri)
     files, root = _file_systems[uri]
-    return files, f"{root.rstrip('/')}/{path}"
+    return files, posixpath.join(root, path)

@@ -38,6 +38,11 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def require_new(self, name: str) -> None:
+        """Fail now, and not after hours of work, if the dataset could not be written."""
+        if Folder(self.spark, self.path(name)).exists():
+            raise FileExistsError(f"{self.path(name)} exists already; choose another output")
+
     def write(
         self, name: str, rows: DataFrame, by: Sequence[str] = (), *, regroup: bool = True
     ) -> DataFrame:
@@ -47,6 +52,7 @@ class Output:
         split over tasks, so that not every task writes a sliver to every folder. Turn `regroup`
         off for rows that arrive grouped already.
         """
+        self.require_new(name)
         grouped = rows.hint("rebalance", *by) if by and regroup else rows
         grouped.write.partitionBy(*by).parquet(self.path(name))
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))

@@ -22,12 +22,16 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
+class MissingTableError(LookupError):
+    """A job reads a table for which no location was given."""
+
+
 def locate(source: Source, table: str) -> str | DataFrame:
     """The location of a table, or the DataFrame that was given in its place."""
     if not isinstance(source, Mapping):
         return f"{os.fspath(source).rstrip('/')}/{table}.parquet"
     if table not in source:
-        raise LookupError(f"this job reads the table {table}, but no location was given for it")
+        raise MissingTableError(f"no location was given for the table {table}")
     given = source[table]
     return given if isinstance(given, DataFrame) else os.fspath(given)
 
@@ -43,6 +47,9 @@ def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -
         rows = location
     elif location.endswith(CSV_SUFFIXES):
         rows = read_csv(spark, location)
+        if table == "file_catalog" and "file_name" not in rows.columns:
+            # Whatever a publisher calls it, the first column of its catalog is the file's name.
+            rows = rows.withColumnRenamed(rows.columns[0], "file_name")
     else:
         rows = spark.read.parquet(location)
     return conform(rows, table, *columns)

@@ -10,7 +10,7 @@ from airshed.plans.landing.layout import ARCHIVE_FOLDER, as_archives, with_categ
 from airshed.sources import bucket
 from airshed.sources.archives import distinct_members, inspect_archives, unpack_members
 from airshed.sources.folders import Folder
-from airshed.sources.objects import CONTENT_COLUMNS
+from airshed.sources.objects import CONTENT_COLUMNS, LISTING_DDL
 from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize
 from airshed.sources.store import Store, StoredTable
@@ -21,7 +21,6 @@ MANIFEST = StoredTable(
     "manifest",
     "archive_key string, category string, status string, members bigint, unpacked_bytes bigint",
 )
-_LISTING_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def stream_archive_ingest(
@@ -61,7 +60,7 @@ def _arriving_objects(run: Output, source: Source, batches: int) -> DataFrame:
     if not bucket.is_folder_of_files(stored):
         return bucket.from_table(read_arrivals(run, source, "stored_objects", batches=batches))
     root = Folder(run.spark, stored)
-    reader = run.spark.readStream.format("binaryFile").schema(_LISTING_DDL)
+    reader = run.spark.readStream.format("binaryFile").schema(f"{LISTING_DDL}, content binary")
     listing = reader.option("recursiveFileLookup", True).load(root.child(ARCHIVE_FOLDER))
     return bucket.from_listing(listing, root.location)
 

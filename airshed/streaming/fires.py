@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import join_summaries
 from airshed.plans.exposure.smoke_days import STANDARD_RULE, SmokeRule, with_possible_starts
 from airshed.plans.fires.cleanse import INPUT_COLUMNS, to_cleansed, to_county_fires, with_county_key
 from airshed.plans.fires.typed import LARGEST_SMALL_CLASS, is_above_class
@@ -101,5 +102,5 @@ def _rematch(store: Store, batch: DataFrame, window_days: int) -> None:
             F.max("pm25").alias("peak_pm25"),
         )
     )
-    matches = fires.withColumnRenamed("date", "start_date").join(smoke_after_start, start)
-    store.replace(MATCHES, matches)
+    starts = fires.withColumnRenamed("date", "start_date")
+    store.replace(MATCHES, join_summaries(starts, smoke_after_start, start))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.parsing import iso_date
 from airshed.functions.statistics import stable, total
 from airshed.operators import rollup
+from airshed.operators.derived import where_known
 from airshed.operators.joins import upsert
 from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, sample_time, to_measurements
 from airshed.plans.readings.parameters import HIGH_PM25, HOURLY, PM25
@@ -97,4 +98,4 @@ def arriving_pm25_samples(run: Output, source: Source, batches: int, *columns: s
     wanted = (*MEASUREMENT_COLUMNS, "time_local", HOURLY.mean, *columns)
     readings = read_arrivals(run, source, HOURLY.table, *wanted, batches=batches)
     samples = to_measurements(readings, HOURLY, PM25).withColumn("sample_time", sample_time())
-    return samples.where("sample_time is not null")
+    return where_known(samples, "sample_time")
