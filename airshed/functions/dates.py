@@ -41,7 +41,8 @@ def clock_time(moment: dt.datetime) -> Column:
 
 def hour_number(timestamp: ColumnOrName) -> Column:
     """Hours since 1970 of a whole hour without a zone, for gaps and window frames."""
-    return F.timestamp_diff("HOUR", clock_time(dt.datetime(1970, 1, 1)), as_column(timestamp))
+    day = F.unix_date(as_column(timestamp).cast("date")).cast("long")
+    return day * HOURS_PER_DAY + F.hour(timestamp)
 
 
 def add_hours(moment: ColumnOrName, hours: Column | int) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from airshed.plans.counties.lookup import county_lookup_build
 from airshed.plans.counties.shapes import county_adjacency
+from airshed.plans.exposure.consequences import monitor_siting_priority, smoke_attributable_deaths
 from airshed.plans.exposure.distance import exposure_by_distance, exposure_downwind
 from airshed.plans.exposure.fire_effects import (
     fire_before_after_pm25,
@@ -63,9 +64,12 @@ from airshed.plans.monitors.health import (
     pm25_spike_flags,
     stuck_sensor_runs,
 )
+from airshed.plans.monitors.nowcast import county_pm25_nowcast
+from airshed.plans.monitors.precision import collocated_monitor_precision
 from airshed.plans.monitors.revisions import hourly_revision_upsert
 from airshed.plans.monitors.sites import site_location_check, site_location_history
 from airshed.plans.monitors.wind import county_wind_daily
+from airshed.plans.readings.air_quality_index import county_air_quality_index
 from airshed.plans.readings.county_days import county_day_wide, pm25_county_day
 from airshed.plans.readings.quality import (
     category_parameter_profile,
@@ -110,6 +114,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         county_day_refresh,
         pm25_county_day,
         county_day_wide,
+        county_air_quality_index,
         hourly_quantiles_approx,
         site_days_distinct_approx,
     ),
@@ -122,6 +127,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         stuck_sensor_runs,
         pm25_spike_flags,
         site_location_check,
+        collocated_monitor_precision,
+        county_pm25_nowcast,
     ),
     "counties": (
         county_lookup_build,
@@ -169,6 +176,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         regional_smoke_events,
         smoke_reach_hops,
         pm25_neighbour_fill,
+        smoke_attributable_deaths,
+        monitor_siting_priority,
     ),
     "models": (
         pm25_next_day_forecast,

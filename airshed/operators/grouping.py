@@ -7,16 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY_HASH = "key_hash"
-
 
 def group_by_hash(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The same as `rows.groupBy(*keys).agg(*aggregates)`, but faster where Spark has to sort.
 
     It does for aggregates of text, structs and sets. A sort is quick if its first column tells
-    most rows apart, which a category or a state does not, so the keys' hash is put first. Rows
-    that have it already, as `KEY_HASH`, keep the partitioning and order that they have by it.
+    most rows apart, which a category or a state does not, so the keys' hash is put first.
     """
-    if KEY_HASH not in rows.columns:
-        rows = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
-    return rows.groupBy(KEY_HASH, *keys).agg(*aggregates).drop(KEY_HASH)
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    return hashed.groupBy("key_hash", *keys).agg(*aggregates).drop("key_hash")

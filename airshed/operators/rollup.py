@@ -1,24 +1,29 @@
 """Reduces readings to one row per category, parameter, date and county, in two steps.
 
-The first step adds up each site's readings of a day where they are read, so that about one row
-in 24 of hourly data is shuffled. Its rows can be stored and combined with those of later
-deliveries, which finished county days cannot. The second step makes county days of them.
+The first step gives site days: sums per site, position and day. They can be stored and combined
+with those of later deliveries, which finished county days cannot. The second step makes county
+days of them, for which it gathers the distinct sites and coordinates in sets.
 
-Neither step gathers a county's sites or coordinates in an array, which would grow with the data.
+A set must not grow with the data. So the sites of large inputs are counted first, and a crowded
+county's values are dealt out to shards by their hash. No value is then in two shards, and the
+shards' counts and sums add up to the exact result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.counties import MISSING_CODE, county_code
+from airshed.functions.geo import OWN_POSITION
 from airshed.functions.parsing import float32
 from airshed.functions.statistics import only
-from airshed.operators.grouping import KEY_HASH, group_by_hash
-from airshed.operators.joins import estimated_bytes
+from airshed.operators.grouping import group_by_hash
+from airshed.operators.joins import broadcast_if_small, estimated_bytes
+from airshed.sources.scratch import materialize
 
 KEYS = ("category", "pcode", "record_date", "stcountyfp")
 LABELS = ("state_code", "county_code", "state_long", "county")
@@ -36,10 +41,11 @@ READING_COLUMNS = (
     "longitude",
 )
 
-# If all the input is within one task's usual share, no county day can be too large for a task.
-TASK_SHARE_BYTES = 128 * 2**20
+# An input up to this size cannot overfill a set, and its sites are not counted.
+SMALL_INPUT_BYTES = 32 * 2**20
+SITES_PER_SHARD = 50_000
 
-_DISTINCT = ("site_num", "latitude", "longitude")
+_DISTINCT = ("site_num", *OWN_POSITION)
 _COMBINED_BY = {
     **dict.fromkeys(LABELS, F.min),
     "total": F.sum,
@@ -59,86 +65,123 @@ COUNTY_DAY_DDL = (
 )
 
 
-def to_site_days(
-    readings: DataFrame, mean_of: str, max_of: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Sum up raw readings per site, position and day, and per value of the columns `by`.
+def sum_site_days(readings: DataFrame, mean_of: str, max_of: str) -> DataFrame:
+    """Add up raw readings where they are read, so that one row in 24 of hourly data is shuffled.
 
     Measures and coordinates are read as 32-bit floats. Keys stay text, and null is a key too.
     """
-    return (
-        readings.withColumns({name: float32(name, keep_nan=True) for name in {mean_of, max_of}})
-        .groupBy(*READING_COLUMNS, *by)
+    sums = (
+        _with_floats(readings, mean_of, max_of)
+        .groupBy(*READING_COLUMNS)
         .agg(
             F.sum(mean_of).alias("total"),
             F.count(mean_of).alias("measured"),
             F.max(max_of).alias("max"),
             F.count("*").alias("rec_count"),
         )
-        .withColumnsRenamed(
-            {
-                "parameter_code": "pcode",
-                "date_local": "record_date",
-                "state_name": "state_long",
-                "county_name": "county",
-            }
-        )
-        .withColumns(
-            {
-                "stcountyfp": county_code(missing=MISSING_CODE),
-                "latitude": float32("latitude", keep_nan=True),
-                "longitude": float32("longitude", keep_nan=True),
-            }
-        )
     )
+    return _with_site_day_keys(sums)
+
+
+def as_site_days(summaries: DataFrame, mean_of: str, max_of: str) -> DataFrame:
+    """Like `sum_site_days`, for daily summaries. Each is a site day already, so none is moved."""
+    sums = {
+        "total": F.col(mean_of).cast("double"),
+        "measured": F.isnotnull(mean_of).cast("long"),
+        "max": F.col(max_of),
+        "rec_count": F.lit(1).cast("long"),
+    }
+    return _with_site_day_keys(_with_floats(summaries, mean_of, max_of).withColumns(sums))
+
+
+def is_large(site_days: DataFrame) -> bool:
+    """Whether `to_county_days` has to count the sites, for which it reads these rows twice."""
+    return estimated_bytes(site_days) > SMALL_INPUT_BYTES
 
 
 def to_county_days(site_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Combine site days, of one delivery or many, per `KEYS` and the columns `by`.
+    """Combine site days, of one delivery or many, per `KEYS` and their further columns `by`.
 
     `site_count` counts distinct sites, and `latitude` and `longitude` are each the mean of their
     own distinct values. Where a county's `LABELS` are spelled in several ways, the smallest wins.
     """
     keys = [*KEYS, *by]
-    if estimated_bytes(site_days) <= TASK_SHARE_BYTES:
-        once_each = _blank_repeats(site_days, keys)
+    if is_large(site_days) and not (crowded := _crowded_counties(site_days)).isEmpty():
+        shards = _sum_up(_in_shards(site_days, crowded), [*keys, "shard"])
+        additive = shards.drop(*keys, "shard", *_COMBINED_BY).columns
+        sums = group_by_hash(shards, keys, *_combined(), *(F.sum(n).alias(n) for n in additive))
     else:
-        once_each = _spread_by_value(site_days, keys)
-    county_days = group_by_hash(
-        once_each,
-        keys,
-        *(combine(name).alias(name) for name, combine in _COMBINED_BY.items()),
-        F.count("site_num").alias("site_count"),
-        *(F.avg(name).cast("float").alias(name) for name in ("latitude", "longitude")),
-    )
-    mean = F.try_divide("total", "measured").alias("mean")
-    return county_days.select(
-        *keys, *LABELS, "site_count", "latitude", "longitude", mean, "max", "rec_count"
+        sums = _sum_up(site_days, keys)
+    return sums.select(
+        *keys,
+        *LABELS,
+        F.col("site_count").cast("long"),
+        *(_mean_coordinate(name).alias(name) for name in OWN_POSITION),
+        F.try_divide("total", "measured").alias("mean"),
+        "max",
+        "rec_count",
     )
 
 
-def _blank_repeats(site_days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep each site and coordinate once per county day, by sorting the county day's rows.
+def _with_floats(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumns({name: float32(name, keep_nan=True) for name in columns})
 
-    This takes one shuffle, which the aggregation reuses, but each county day is one task's work.
-    """
-    rows = site_days.withColumn(KEY_HASH, F.xxhash64(*keys))
-    for name in _DISTINCT:
-        previous = F.lag(name).over(Window.partitionBy(KEY_HASH, *keys).orderBy(name))
-        rows = rows.withColumn(name, F.nullif(F.col(name), previous))
-    return rows
 
+def _with_site_day_keys(rows: DataFrame) -> DataFrame:
+    names = {
+        "parameter_code": "pcode",
+        "date_local": "record_date",
+        "state_name": "state_long",
+        "county_name": "county",
+    }
+    coded = rows.withColumn("stcountyfp", county_code(missing=MISSING_CODE))
+    return _with_floats(coded, *OWN_POSITION).withColumnsRenamed(names)
 
-def _spread_by_value(site_days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep each site and coordinate once per county day, by grouping on the value itself.
 
-    A site day becomes three rows, of which the first carries the sums. That is about twice the
-    work, but even a county day with most of all sites is spread over the whole cluster.
+def _combined() -> list[Column]:
+    return [combine(name).alias(name) for name, combine in _COMBINED_BY.items()]
+
+
+def _sum_up(site_days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per `keys`: the site days' sums, and the number and sum of their distinct values."""
+    distinct = [F.array_size(F.collect_set("site_num")).alias("site_count")]
+    for name in OWN_POSITION:
+        # A set takes every NaN for a new value, so infinity, which no coordinate is, stands in.
+        values = F.collect_set(F.nanvl(F.col(name).cast("double"), F.lit(math.inf)))
+        distinct += [
+            F.array_size(values).alias(f"{name}_count"),
+            F.aggregate(values, F.lit(0.0), lambda total, each: total + each).alias(f"{name}_sum"),
+        ]
+    return group_by_hash(site_days, keys, *_combined(), *distinct)
+
+
+def _mean_coordinate(name: str) -> Column:
+    mean = F.try_divide(f"{name}_sum", f"{name}_count")
+    return F.when(mean == math.inf, math.nan).otherwise(mean).cast("float")
+
+
+def _crowded_counties(site_days: DataFrame) -> DataFrame:
+    """The counties that need several `shards`. An estimate will do: it changes no result."""
+    sites = F.approx_count_distinct(F.xxhash64(*_DISTINCT), rsd=0.2)
+    counties = site_days.groupBy("stcountyfp").agg(F.ceil(sites / SITES_PER_SHARD).alias("shards"))
+    return materialize(counties.where("shards > 1"), "crowded-counties")
+
+
+def _in_shards(site_days: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add `shard`, splitting a crowded county's row in three: site and sums, latitude, longitude.
+
+    The rows of other counties stay whole, and have no shard.
     """
-    part = F.col("part")
-    parts = site_days.withColumn("part", F.explode(F.lit(list(_DISTINCT)))).withColumns(
-        {name: only(name, part == name) for name in _DISTINCT}
-        | {name: only(name, part == _DISTINCT[0]) for name in _COMBINED_BY}
+    parts = F.explode_outer(only(F.lit(list(_DISTINCT)), F.isnotnull("shards")))
+    owner_of = {name: name for name in _DISTINCT} | dict.fromkeys(_COMBINED_BY, _DISTINCT[0])
+    return (
+        site_days.join(broadcast_if_small(crowded), "stcountyfp", "left")
+        .withColumn("part", parts)
+        .withColumns(
+            {
+                name: only(name, F.isnull("part") | (F.col("part") == owner))
+                for name, owner in owner_of.items()
+            }
+        )
+        .withColumn("shard", F.pmod(F.xxhash64(*_DISTINCT), "shards"))
     )
-    combined = (combine(name).alias(name) for name, combine in _COMBINED_BY.items())
-    return group_by_hash(parts, [*keys, *_DISTINCT], *combined)

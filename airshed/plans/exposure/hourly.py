@@ -11,7 +11,7 @@ from airshed.operators.joins import join_summaries
 from airshed.plans.counties.population import with_population
 from airshed.plans.exposure.distribution import pm25_distribution
 from airshed.plans.exposure.smoke_days import STANDARD_RULE, SmokeRule, fire_days, with_recent_fires
-from airshed.plans.monitors.days import monitor_days, per_hour, usable_samples
+from airshed.plans.monitors.days import county_pm25_hours, monitor_days, usable_samples
 from airshed.plans.readings.county_days import COUNTY_DAY
 from airshed.plans.readings.parameters import PM25
 from airshed.sources.tables import Source
@@ -23,11 +23,7 @@ def exposed_person_hours(
     """Count each county's high and smoky hours per year, and the person-hours spent in smoke."""
     is_high = F.col("pm25") > rule.threshold
     is_smoke = is_high & (F.col("fires") > 0)
-    county_days = (
-        _pm25_days(spark, source)
-        .groupBy(*COUNTY_DAY)
-        .agg(per_hour("avg(samples[{hour}])").alias("samples"))
-    )
+    county_days = county_pm25_hours(spark, source)
     county_years = (
         usable_samples(with_recent_fires(county_days, source, rule.window_days))
         .withColumn("pm25", stable("sample_value"))
@@ -50,14 +46,10 @@ def pm25_diurnal_profile(
     spark: SparkSession, source: Source, *, rule: SmokeRule = STANDARD_RULE
 ) -> DataFrame:
     """Show each state's PM2.5 by hour of the day, with and without a recent large fire."""
-    recent = fire_days(spark, source, rule.window_days)
-    days = join_summaries(_pm25_days(spark, source), recent, COUNTY_DAY, "left")
+    measured = monitor_days(spark, source, *PM25).withColumn("stcountyfp", county_code())
+    days = join_summaries(measured, fire_days(spark, source, rule.window_days), COUNTY_DAY, "left")
     samples = usable_samples(days).selectExpr(
         "state_code", "isnotnull(fires) after_fire", "hour hour_of_day", "sample_value pm25"
     )
     keys = ["state_code", "after_fire", "hour_of_day"]
     return pm25_distribution(samples, keys, "samples", rule.threshold)
-
-
-def _pm25_days(spark: SparkSession, source: Source) -> DataFrame:
-    return monitor_days(spark, source, *PM25).withColumn("stcountyfp", county_code())

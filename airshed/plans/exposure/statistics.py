@@ -16,18 +16,34 @@ from airshed.plans.readings.measurements import read_measurements
 from airshed.plans.readings.parameters import PM25, WIND_DIRECTION
 from airshed.sources.tables import Source
 
+MIN_BASELINE_DAYS = 5
+
 
 def smoke_excess_pm25(
     spark: SparkSession,
     source: Source,
     *,
-    min_baseline_days: int = 5,
+    min_baseline_days: int = MIN_BASELINE_DAYS,
     rule: SmokeRule = STANDARD_RULE,
 ) -> DataFrame:
     """Estimate how much PM2.5 fires added on each day after one, and the residents' dose of it.
 
     The baseline is the county's median on days without fires in that quarter of any year.
     """
+    return excess_days(spark, source, min_baseline_days, rule).select(
+        *COUNTY_DAY,
+        "pm25",
+        "baseline_days",
+        "baseline_pm25",
+        "excess_pm25",
+        (F.col("excess_pm25") * F.col("pop")).alias("excess_dose"),
+    )
+
+
+def excess_days(
+    spark: SparkSession, source: Source, min_baseline_days: int, rule: SmokeRule
+) -> DataFrame:
+    """The exposure days that follow a fire, with their baseline and their `excess_pm25` over it."""
     season = Window.partitionBy("stcountyfp", F.quarter("record_date"))
     fire_free = only("pm25", F.col("fires") == 0)
     baseline_days = F.count(fire_free).over(season)
@@ -38,8 +54,6 @@ def smoke_excess_pm25(
         .withColumns({"baseline_days": baseline_days, "baseline_pm25": baseline})
         .where("fires > 0")
         .withColumn("excess_pm25", F.when(difference < 0, 0.0).otherwise(difference))
-        .withColumn("excess_dose", F.col("excess_pm25") * F.col("pop"))
-        .select(*COUNTY_DAY, "pm25", "baseline_days", "baseline_pm25", "excess_pm25", "excess_dose")
     )
 
 

@@ -70,15 +70,9 @@ def unmonitored_population(
 
     A day after a fire is blind without a reading, and a county if all its fire days are.
     """
-    county_years = (
-        fire_days(spark, source, window_days)
-        .join(pm25_county_day(spark, source), COUNTY_DAY, "left")
-        .groupBy("stcountyfp", F.year("record_date").alias("year"))
-        .agg(F.count("*").alias("days"), F.count_if(F.isnull("rec_count")).alias("blind"))
-    )
     is_blind = F.col("blind") == F.col("days")
     return (
-        with_population(county_years, source)
+        with_population(blind_county_years(spark, source, window_days), source)
         .groupBy(state_code_of("stcountyfp").alias("state_code"), "year")
         .agg(
             F.sum("days").alias("fire_days"),
@@ -88,3 +82,13 @@ def unmonitored_population(
             total("pop", is_blind).alias("blind_pop"),
         )
     )
+
+
+def blind_county_years(spark: SparkSession, source: Source, window_days: int) -> DataFrame:
+    """Per county and year: the `days` after a large fire, and the `blind` ones without PM2.5."""
+    return (
+        fire_days(spark, source, window_days)
+        .join(pm25_county_day(spark, source), COUNTY_DAY, "left")
+        .groupBy("stcountyfp", F.year("record_date").alias("year"))
+        .agg(F.count("*").alias("days"), F.count_if(F.isnull("rec_count")).alias("blind"))
+    )

@@ -8,7 +8,7 @@ from airshed.operators import rollup
 from airshed.plans.landing.expand import expand_bucket
 from airshed.plans.landing.layout import expanded_objects, parse_readings, with_header_verdict
 from airshed.plans.landing.sync import sync_bucket
-from airshed.plans.readings.rollups import publish_county_days, reduction_counts
+from airshed.plans.readings.rollups import COUNTY_DAYS, publish_county_days, reduction_counts
 from airshed.sources.bucket import Bucket
 from airshed.sources.csv_files import read_blocks, read_headers
 from airshed.sources.output import Destination, Output
@@ -16,7 +16,7 @@ from airshed.sources.scratch import materialize
 from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source
 
-COUNTY_DAYS = StoredTable("county_days", rollup.COUNTY_DAY_DDL, ("category",))
+CURRENT_COUNTY_DAYS = StoredTable(COUNTY_DAYS, rollup.COUNTY_DAY_DDL, ("category",))
 
 
 def category_folder_rollup(
@@ -28,7 +28,7 @@ def category_folder_rollup(
     All categories go through one Spark job. Files that lack a required column are reported.
     """
     run = Output(spark, output)
-    run.require_new("county_days")
+    run.require_new(COUNTY_DAYS)
     objects = expanded_objects(Bucket(spark, source)).where("cadence is not null")
     return publish_county_days(run, roll_up_files(run, objects), objects.select("category"))
 
@@ -49,9 +49,10 @@ def catalog_to_county_day(
 
     objects = expanded_objects(bucket).where("cadence is not null")
     store = Store(spark, run.folder)
-    store.replace(COUNTY_DAYS, roll_up_files(run, objects), emptied=store.partitions(COUNTY_DAYS))
+    outdated = store.partitions(CURRENT_COUNTY_DAYS)
+    store.replace(CURRENT_COUNTY_DAYS, roll_up_files(run, objects), emptied=outdated)
     store.commit()
-    county_days = store.read(COUNTY_DAYS)
+    county_days = store.read(CURRENT_COUNTY_DAYS)
     run.audit("rollup_audit", reduction_counts(county_days, None, "category"))
     return county_days
 
@@ -66,4 +67,6 @@ def roll_up_files(run: Output, objects: DataFrame) -> DataFrame:
     usable = with_header_verdict(blocks).where("usable").select(*blocks.columns)
     columns = (name for name in rollup.READING_COLUMNS if name != "category")
     readings = parse_readings(usable, judged, *columns)
-    return rollup.to_county_days(rollup.to_site_days(readings, "mean", "max"))
+    # Spark cannot tell the size of what was read from the files until it is stored.
+    site_days = materialize(rollup.sum_site_days(readings, "mean", "max"), "site-days")
+    return rollup.to_county_days(site_days)

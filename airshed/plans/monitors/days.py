@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.counties import county_code
 from airshed.functions.dates import HOURS_PER_DAY
 from airshed.functions.parsing import clock_hour, iso_date, number
 from airshed.operators.derived import computed_once, where_known
 from airshed.plans.readings.measurements import MONITOR
-from airshed.plans.readings.parameters import HOURLY
+from airshed.plans.readings.parameters import HOURLY, PM25
 from airshed.sources.tables import Source, read_table
 
 MONITOR_DAY = (*MONITOR, "record_date")
@@ -32,6 +33,15 @@ def monitor_days(spark: SparkSession, source: Source, *parameters: str) -> DataF
     return keep_latest(to_delivered_days(readings))
 
 
+def county_pm25_hours(spark: SparkSession, source: Source) -> DataFrame:
+    """Per county and day, the 24 hourly means of its monitors' current PM2.5, as `samples`."""
+    return (
+        monitor_days(spark, source, *PM25)
+        .groupBy(county_code().alias("stcountyfp"), "record_date")
+        .agg(per_hour("avg(samples[{hour}])").alias("samples"))
+    )
+
+
 def to_delivered_days(readings: DataFrame) -> DataFrame:
     """Pack the readings that have a monitor and a time, per monitor, day and `landed_at`.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from airshed.functions.parsing import iso_date
 from airshed.operators import rollup
 from airshed.operators.joins import join_nulls_equal
+from airshed.operators.rollup import KEYS
 from airshed.plans.readings.deliveries import (
     DELIVERY,
     PUBLICATION_CUTOFF,
@@ -41,11 +42,12 @@ class CountyDayTables:
         `period` derives the partition column from `record_date`. Only partitions with a new site
         day are read and replaced, and in them only the county days with one are computed.
         """
+        before = store.committed()
         added, touched = store.append(self.site_days, site_days.withColumns(period))
-        changed = added.select(*rollup.KEYS).distinct()
-        inputs = join_nulls_equal(store.read(self.site_days, touched), changed, rollup.KEYS, "semi")
-        kept = join_nulls_equal(store.read(self.county_days, touched), changed, rollup.KEYS, "anti")
-        updated = rollup.to_county_days(inputs).withColumns(period)
+        changed = added.select(*KEYS).distinct()
+        earlier = join_nulls_equal(before.read(self.site_days, touched), changed, KEYS, "semi")
+        kept = join_nulls_equal(before.read(self.county_days, touched), changed, KEYS, "anti")
+        updated = rollup.to_county_days(earlier.unionByName(added)).withColumns(period)
         store.replace(self.county_days, kept.unionByName(updated))
         return added
 
@@ -81,7 +83,7 @@ def county_day_refresh(
     apply_daily_files(store, readings.where(~is_early))
 
     early = store.read(_BY_CATEGORY_AND_YEAR.site_days).where(is_early)
-    before = early.groupBy(*rollup.KEYS).agg(F.sum("rec_count").alias("rows_before"))
+    before = early.groupBy(*KEYS).agg(F.sum("rec_count").alias("rows_before"))
     county_days = store.read(_BY_CATEGORY_AND_YEAR.county_days).drop("year")
     rows_before = F.col("rows_before")
     change_kind = (
@@ -89,7 +91,7 @@ def county_day_refresh(
         .when(rows_before == F.col("rec_count"), "unchanged")
         .otherwise("updated")
     )
-    return join_nulls_equal(county_days, before, rollup.KEYS, "left").select(
+    return join_nulls_equal(county_days, before, KEYS, "left").select(
         *county_days.columns,
         change_kind.alias("change_kind"),
         F.zeroifnull(rows_before).alias("previous_rec_count"),
@@ -100,6 +102,6 @@ def apply_daily_files(store: Store, readings: DataFrame) -> None:
     """Apply, in one commit, the files among these daily readings that are new to the store."""
     if (new := take_new_deliveries(store, readings)) is None:
         return
-    site_days = rollup.to_site_days(new, DAILY.mean, DAILY.peak, ["landed_at"])
+    site_days = rollup.as_site_days(new, DAILY.mean, DAILY.peak)
     _BY_CATEGORY_AND_YEAR.add(store, site_days, {"year": F.year(iso_date("record_date"))})
     store.commit()

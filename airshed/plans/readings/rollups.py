@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from airshed.functions.counties import MISSING_CODE, county_code
 from airshed.functions.keys import cadence_of
 from airshed.functions.statistics import total
-from airshed.operators.rollup import LABELS, READING_COLUMNS, to_county_days, to_site_days
+from airshed.operators import rollup
 from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, of_both_cadences
 from airshed.plans.readings.parameters import DAILY, HOURLY, Cadence
 from airshed.sources.output import Destination, Output
+from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source, read_table
 
+COUNTY_DAYS = "county_days"
+
 
 def daily_county_rollup(
     spark: SparkSession, source: Source, output: Destination = None
@@ -23,14 +26,24 @@ def daily_county_rollup(
     `mean` averages the sites' means, and `max` is the highest of their maxima. Every row counts,
     repeats and revisions too, so `rec_count` adds up to the input.
     """
-    return publish_county_days(Output(spark, output), roll_up(spark, source, DAILY))
+    run = Output(spark, output)
+    run.require_new(COUNTY_DAYS)
+    return publish_county_days(run, _roll_up_daily(spark, source))
 
 
 def hourly_county_rollup(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
-    """Reduce the sites' hourly samples to county days, and write them per category."""
-    return publish_county_days(Output(spark, output), roll_up(spark, source, HOURLY))
+    """Reduce the sites' hourly samples to county days, and write them per category.
+
+    `mean` and `max` are over all samples of the day, each weighing the same.
+    """
+    run = Output(spark, output)
+    run.require_new(COUNTY_DAYS)
+    site_days = rollup.sum_site_days(_read(spark, source, HOURLY), HOURLY.mean, HOURLY.peak)
+    if rollup.is_large(site_days):
+        site_days = materialize(site_days, "site-days")
+    return publish_county_days(run, rollup.to_county_days(site_days))
 
 
 def daily_rollup_by_sample_kind(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,7 +52,7 @@ def daily_rollup_by_sample_kind(spark: SparkSession, source: Source) -> DataFram
     The plain rollup averages 1-hour with 24-hour instruments, and rows that include an
     exceptional event with rows that leave it out.
     """
-    return roll_up(spark, source, DAILY, "sample_duration", "event_type").drop(*LABELS)
+    return _roll_up_daily(spark, source, "sample_duration", "event_type").drop(*rollup.LABELS)
 
 
 def rollup_reduction_audit(
@@ -63,13 +76,6 @@ def rollup_reduction_audit(
     return run.audit("reduction_audit", counts.withColumn("reduction", reduction))
 
 
-def roll_up(spark: SparkSession, source: Source, cadence: Cadence, *by: str) -> DataFrame:
-    """The county days of a readings table, kept apart by its further columns `by`."""
-    columns = (*READING_COLUMNS, cadence.mean, cadence.peak, *by)
-    readings = read_table(spark, source, cadence.table, *columns)
-    return to_county_days(to_site_days(readings, cadence.mean, cadence.peak, by), by)
-
-
 def publish_county_days(
     run: Output, county_days: DataFrame, categories: DataFrame | None = None
 ) -> DataFrame:
@@ -77,10 +83,10 @@ def publish_county_days(
 
     Each of `categories` gets a dataset and a line in the log, even if it has no rows.
     """
-    stored = run.write("county_days", county_days, ["category"])
+    stored = run.write(COUNTY_DAYS, county_days, ["category"])
     counts = run.audit("rollup_audit", reduction_counts(stored, categories, "category"))
     empty = [row.category for row in counts.where("rows_out = 0").collect()]
-    run.write_empty_folders("county_days", stored, "category", empty)
+    run.write_empty_folders(COUNTY_DAYS, stored, "category", empty)
     return stored
 
 
@@ -92,3 +98,13 @@ def reduction_counts(county_days: DataFrame, expected: DataFrame | None, *keys:
     return rows.groupBy(*keys).agg(
         total("rec_count").alias("rows_in"), F.count("rec_count").alias("rows_out")
     )
+
+
+def _roll_up_daily(spark: SparkSession, source: Source, *by: str) -> DataFrame:
+    site_days = rollup.as_site_days(_read(spark, source, DAILY, *by), DAILY.mean, DAILY.peak)
+    return rollup.to_county_days(site_days, by)
+
+
+def _read(spark: SparkSession, source: Source, cadence: Cadence, *by: str) -> DataFrame:
+    columns = (*rollup.READING_COLUMNS, cadence.mean, cadence.peak, *by)
+    return read_table(spark, source, cadence.table, *columns)

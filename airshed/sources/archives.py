@@ -25,6 +25,7 @@ from airshed.sources.objects import (
     Record,
     map_objects,
     put_object,
+    schema_with,
     task_count,
 )
 
@@ -56,7 +57,7 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     archive's `member`, `size_bytes`, `sha256` and, for CSV files, `header`, in their order.
     `starts_like_zip` tells whether the first bytes are the format's signature.
     """
-    schema = f"{archives.drop(*CONTENT_COLUMNS).schema.toDDL()}, {_INSPECTION_DDL}"
+    schema = schema_with(archives, archives.drop(*CONTENT_COLUMNS).columns, _INSPECTION_DDL)
     return map_objects(archives, lambda content, _: [_inspect(content)], schema)
 
 
@@ -96,8 +97,8 @@ def read_member_blocks(archives: DataFrame, members: DataFrame, *keep: str) -> D
         for request, member in _open_requested(content, archive):
             yield from (request | block for block in cut_blocks(member))
 
-    origin = members.select("archive_key", "member", *keep).schema.toDDL()
-    schema = f"{origin}, first_record bigint, {BLOCK_DDL}"
+    origin = ("archive_key", "member", *keep)
+    schema = schema_with(members, origin, f"first_record bigint, {BLOCK_DDL}")
     return map_objects(_with_requests(archives, members, *keep), read, schema).hint("rebalance")
 
 

@@ -22,6 +22,7 @@ from airshed.sources.objects import (
     TASK_BYTES,
     Record,
     map_objects,
+    schema_with,
     task_count,
 )
 
@@ -38,7 +39,7 @@ def read_headers(files: DataFrame, *keep: str) -> DataFrame:
     return map_objects(
         files.select(*keep, *CONTENT_COLUMNS),
         lambda content, _: [{"header": read_header(content)}],
-        f"{files.select(*keep).schema.toDDL()}, {HEADER_DDL}",
+        schema_with(files, keep, HEADER_DDL),
     )
 
 
@@ -48,7 +49,7 @@ def read_blocks(files: DataFrame, *keep: str, split_bytes: int = TASK_BYTES) ->
     A real file is read by one task per `split_bytes`. An object that is packed in a row has to be
     read by one task, so there the blocks are spread over tasks before they are parsed.
     """
-    schema = f"{files.select(*keep).schema.toDDL()}, {BLOCK_DDL}"
+    schema = schema_with(files, keep, BLOCK_DDL)
     packed = files.where("location is null").select(*keep, "payload")
     blocks = map_objects(packed, lambda content, _: cut_blocks(content), schema).hint("rebalance")
 

@@ -12,7 +12,7 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
@@ -76,6 +76,12 @@ def map_objects(
     return map_rows(objects, records, schema, _OBJECT_ROWS_PER_BATCH)
 
 
+def schema_with(rows: DataFrame, columns: Sequence[str], added: str) -> str:
+    """The DDL of these columns of `rows`, followed by the DDL `added`."""
+    types = dict(rows.dtypes)
+    return ", ".join([*(f"{name} {types[name]}" for name in columns), added])
+
+
 def task_count(rows: DataFrame, task_bytes: int = TASK_BYTES) -> int:
     """How many tasks the sum of `size_bytes` calls for, and at least one per core.
 
@@ -104,8 +110,13 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_object(location: str) -> BinaryIO:
+    """A seekable stream of the file. A small one is fetched whole, in a single request."""
     files, path = _resolve(location)
-    return io.BufferedReader(files.open_input_file(path), CHUNK_BYTES)
+    file = files.open_input_file(path)
+    if file.size() > CHUNK_BYTES:
+        return io.BufferedReader(file, CHUNK_BYTES)
+    with file:
+        return io.BytesIO(file.read())
 
 
 def put_object(folder: str, key: str, content: BinaryIO) -> str:

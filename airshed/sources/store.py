@@ -52,6 +52,10 @@ class Store:
         """The label of the last commit, by which a job recognises work that it has done."""
         return self._state["label"]
 
+    def committed(self) -> Store:
+        """The store as of its last commit, without the changes that were made since."""
+        return Store(self.spark, self._folder.location)
+
     def partitions(self, table: StoredTable) -> list[Partition]:
         return sorted(self._writes(table))
 

@@ -46,7 +46,7 @@ def stream_hourly_county_rollup(
     readings = read_arrivals(run, source, HOURLY.table, *columns, batches=batches)
 
     def add(store: Store, batch: DataFrame) -> None:
-        site_days = rollup.to_site_days(batch, HOURLY.mean, HOURLY.peak)
+        site_days = rollup.sum_site_days(batch, HOURLY.mean, HOURLY.peak)
         period = {"quarter": quarter_of(iso_date("record_date"))}
         counts = HOURLY_COUNTY_DAYS.add(store, site_days, period).agg(
             total("rec_count").alias("rows_in"),
