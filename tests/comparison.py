@@ -1,13 +1,18 @@
-"""Compares a job's result with what its SQL definition gives in DuckDB."""
+"""Compares results with expected rows, or with what a job's SQL definition gives in DuckDB."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from airshed.plans.definitions import definition
 from airshed.sources.schemas import TABLES
@@ -33,6 +38,20 @@ def assert_matches_definition(result: DataFrame, name: str, folder: str | os.Pat
         assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """The rows as a DataFrame that needs no Python worker to be read."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), ddl)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution has left it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
