@@ -47,11 +47,6 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changed rows, and the stored rows whose key none of them has."""
-    return join_nulls_equal(stored, changed.select(*keys), keys, "anti").unionByName(changed)
-
-
 def with_prefix_matches(
     rows: DataFrame, text: str, prefixes: DataFrame, prefix: str, value: str, into: str
 ) -> DataFrame:

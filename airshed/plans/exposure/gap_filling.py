@@ -61,7 +61,8 @@ def pm25_neighbour_fill(spark: SparkSession, source: Source, *, rings: int = 3)
         pm25_county_day(spark, source)
         .join(broadcast_if_small(counties), "stcountyfp", "semi")
         .selectExpr(*COUNTY_DAY, "0 as fill_round", "pm25", "0 as donors")
-        .repartition("record_date")
+        # Days are independent, so this is the only shuffle. The rows will multiply after it.
+        .repartition(spark.sparkContext.defaultParallelism, "record_date")
     )
     is_own = F.col("stcountyfp") == F.col("neighbour_stcountyfp")
     for ring in range(1, rings + 1):

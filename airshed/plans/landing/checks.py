@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.parsing import iso_date
 from airshed.functions.statistics import total
-from airshed.plans.landing.layout import (
-    expanded_objects,
-    stored_archives,
-    with_categories,
-    with_header_verdict,
-)
+from airshed.plans.landing.categories import with_categories
+from airshed.plans.landing.layout import expanded_objects, stored_archives, with_header_verdict
 from airshed.sources.archives import inspect_archives
 from airshed.sources.bucket import Bucket
 from airshed.sources.csv_files import field_count, read_blocks
@@ -49,7 +45,7 @@ def landing_reconcile(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("stored")
     )
     names = listed.join(stored, "file_name", "full")
-    return with_categories(names, read_table(spark, source, "category_map")).select(
+    return with_categories(names, source).select(
         "file_name",
         F.explode_outer("categories").alias("category"),
         F.zeroifnull("listings").alias("listings"),

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import join_summaries
-from airshed.plans.landing.layout import EXPANDED_FOLDER, stored_archives, with_categories
+from airshed.plans.landing.categories import with_categories
+from airshed.plans.landing.layout import EXPANDED_FOLDER, stored_archives
 from airshed.sources.archives import distinct_members, inspect_archives, unpack_members
 from airshed.sources.bucket import Bucket
 from airshed.sources.objects import CONTENT_COLUMNS
 from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize
-from airshed.sources.tables import Source, read_table
+from airshed.sources.tables import Source
 
 
 def archive_expand(
@@ -40,8 +41,7 @@ def expand_bucket(run: Output, source: Source, bucket: Bucket) -> DataFrame:
 
 def routed_archives(source: Source, bucket: Bucket) -> DataFrame:
     """The stored archives that belong to at least one category, with their `categories`."""
-    category_map = read_table(bucket.spark, source, "category_map")
-    routed = with_categories(stored_archives(bucket), category_map).where("size(categories) > 0")
+    routed = with_categories(stored_archives(bucket), source).where("size(categories) > 0")
     return routed.select("archive_key", "categories", *CONTENT_COLUMNS)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.keys import cadence_of, first_folder, strip_prefix
-from airshed.operators.joins import with_prefix_matches
 from airshed.plans.readings.parameters import DAILY, HOURLY, Cadence
 from airshed.sources.bucket import Bucket
 from airshed.sources.csv_files import parse_records
@@ -47,13 +46,6 @@ def as_archives(objects: DataFrame) -> DataFrame:
     )
 
 
-def with_categories(files: DataFrame, category_map: DataFrame) -> DataFrame:
-    """Add the `categories` that a `file_name` is routed to, that of the longest prefix first."""
-    return with_prefix_matches(
-        files, "file_name", category_map, "file_prefix", "category", "categories"
-    )
-
-
 def expanded_objects(bucket: Bucket) -> DataFrame:
     """What the expanded folder holds, with `category`, `cadence` and `is_csv`.
 

@@ -22,12 +22,12 @@ from airshed.functions.statistics import only
 # Models learn from the dates before this, and are judged on the dates from it on.
 HOLDOUT_START = dt.date(2020, 1, 1)
 
-# Weather outside these bounds is taken for a fault, and treated as missing.
+# The lowest, the usual and the highest plausible weather. Anything beyond is taken for a fault.
 PLAUSIBLE_WEATHER = {
-    "temperature": (-150, 150),
-    "wind_speed": (0, 250),
-    "pressure": (300, 1100),
-    "humidity": (0, 110),
+    "temperature": (-150, 15, 150),
+    "wind_speed": (0, 3, 250),
+    "pressure": (300, 1000, 1100),
+    "humidity": (0, 50, 110),
 }
 # No prediction of PM2.5 exceeds this, in µg/m³, whatever the features.
 HIGHEST_PREDICTION = 10_000
@@ -63,10 +63,12 @@ def optional(*values: Column) -> list[Column]:
 
 
 def weather() -> list[Column]:
-    """Features for the weather columns of a county day."""
-    return optional(
-        *(only(name, F.col(name).between(*bounds)) for name, bounds in PLAUSIBLE_WEATHER.items())
+    """Features for the weather columns of a county day: how far each is from the usual."""
+    departures = (
+        only(F.col(name) - usual, F.col(name).between(lowest, highest))
+        for name, (lowest, usual, highest) in PLAUSIBLE_WEATHER.items()
     )
+    return optional(*departures)
 
 
 def feature_array(features: Sequence[Column]) -> Column:

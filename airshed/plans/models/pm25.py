@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airshed.functions.counties import state_code_of
 from airshed.functions.statistics import only
 from airshed.plans.exposure.smoke_days import STANDARD_RULE, with_recent_fires
 from airshed.plans.models import learning
@@ -20,8 +21,8 @@ from airshed.sources.tables import Source
 
 # The spans, in days, of the trailing means that a forecast sees.
 TRAILING_DAYS = (7, 30)
-# With this many training days, a county's own level gets half its full weight.
-HALF_TRUST_DAYS = 10
+# With this many training days, a place's own level gets half its full weight.
+HALF_TRUST_DAYS = 20
 
 
 def pm25_next_day_forecast(
@@ -84,18 +85,28 @@ def pm25_no_fire_model(
     """Estimate what PM2.5 would have been without a local fire, and attribute the rest to smoke.
 
     The model learns from the days before `holdout_start` that follow no fire, and predicts the
-    later ones from the county's usual level, the season and the day's weather.
+    later ones from the day's weather, the county's usual level, and how the county and its state
+    depart from that at the time of year.
     """
     is_past = F.col("record_date") < holdout_start
     is_example = is_past & (F.col("fires") == 0)
     county = Window.partitionBy("stcountyfp")
-    examples = F.count_if(is_example).over(county)
-    usual = F.zeroifnull(F.percentile(only(log_level("pm25"), is_example), 0.5).over(county))
-    trust = F.col("trust")
-    features = [trust, trust * F.col("usual"), *learning.season("record_date"), *learning.weather()]
+    seasons = (
+        Window.partitionBy("stcountyfp", F.quarter("record_date")),
+        Window.partitionBy(state_code_of("stcountyfp"), F.month("record_date")),
+    )
+    departure = F.col("example") - F.col("usual")
+    features = [
+        _trust(county),
+        _trust(county) * F.col("usual"),
+        *(_trust(season) * _median(departure, season) for season in seasons),
+        *learning.season("record_date"),
+        *learning.weather(),
+    ]
     days = materialize(
         weather_and_fire_days(spark, source)
-        .withColumns({"usual": usual, "trust": examples / (examples + HALF_TRUST_DAYS)})
+        .withColumn("example", only(log_level("pm25"), is_example))
+        .withColumn("usual", _median(F.col("example"), county))
         .select(*COUNTY_DAY, "pm25", "fires", "usual", learning.feature_array(features)),
         "county-days",
     )
@@ -117,6 +128,16 @@ def weather_and_fire_days(spark: SparkSession, source: Source) -> DataFrame:
     return with_recent_fires(days, source, STANDARD_RULE.window_days)
 
 
+def _median(value: Column, days: WindowSpec) -> Column:
+    """The median over county days, whose number the map and the calendar bound; 0 without any."""
+    return F.zeroifnull(F.percentile(value, 0.5).over(days))
+
+
+def _trust(days: WindowSpec) -> Column:
+    examples = F.count("example").over(days)
+    return examples / (examples + HALF_TRUST_DAYS)
+
+
 def _predicted(name: str) -> Column:
     return learning.from_log_level("prediction").alias(name)
 

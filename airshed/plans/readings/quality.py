@@ -11,7 +11,8 @@ from airshed.functions.counties import county_code
 from airshed.functions.geo import OWN_POSITION, is_on_earth
 from airshed.functions.parsing import iso_date, number
 from airshed.functions.statistics import only, stable, total
-from airshed.operators.joins import broadcast_if_small, with_prefix_matches
+from airshed.operators.joins import broadcast_if_small
+from airshed.plans.landing.categories import with_categories
 from airshed.plans.readings.measurements import (
     SITE,
     any_null,
@@ -52,14 +53,14 @@ def category_parameter_profile(spark: SparkSession, source: Source) -> DataFrame
             F.max("record_date").alias("last_date"),
         )
     )
-    routes = read_table(spark, source, "category_map")
+    is_misfiled = ~F.array_contains("categories", F.col("category"))
     return (
-        with_prefix_matches(files, "source_file", routes, "file_prefix", "category", "routed_to")
+        with_categories(files, source, "source_file")
         .groupBy("cadence", *keys)
         .agg(
             F.sum("rows").alias("row_count"),
             F.count("source_file").alias("file_count"),
-            total("rows", ~F.array_contains("routed_to", F.col("category"))).alias("misfiled_rows"),
+            total("rows", is_misfiled).alias("misfiled_rows"),
             F.sum(F.col("rows") - F.col("filled")).alias("null_values"),
             F.sum(F.col("filled") - F.col("numeric")).alias("malformed_values"),
             F.min("min_value").alias("min_value"),

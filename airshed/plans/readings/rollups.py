@@ -9,6 +9,7 @@ from airshed.functions.counties import MISSING_CODE, county_code
 from airshed.functions.keys import cadence_of
 from airshed.functions.statistics import total
 from airshed.operators import rollup
+from airshed.plans.landing.categories import read_category_map
 from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, of_both_cadences
 from airshed.plans.readings.parameters import DAILY, HOURLY, Cadence
 from airshed.sources.output import Destination, Output
@@ -69,7 +70,7 @@ def rollup_reduction_audit(
     county_days = readings.groupBy(
         "cadence", "category", "parameter_code", "date_local", county_code(missing=MISSING_CODE)
     ).agg(F.count("*").alias("rec_count"))
-    mapped = read_table(spark, source, "category_map", "category")
+    mapped = read_category_map(spark, source).select("category")
     expected = mapped.withColumn("cadence", cadence_of("category")).dropna()
     counts = reduction_counts(county_days, expected, "cadence", "category")
     reduction = F.try_divide("rows_in", "rows_out")
@@ -81,7 +82,8 @@ def publish_county_days(
 ) -> DataFrame:
     """Write one dataset per category, log the rows in and out of each, and return the rows.
 
-    Each of `categories` gets a dataset and a line in the log, even if it has no rows.
+    Each of `categories` gets a dataset and a line in the log, even if it has no rows. All are
+    computed together, so their lines show the same seconds.
     """
     stored = run.write(COUNTY_DAYS, county_days, ["category"])
     counts = run.audit("rollup_audit", reduction_counts(stored, categories, "category"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
 
@@ -12,10 +11,17 @@ from airshed.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# This application's own folder within each shared folder.
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused location that all executors can reach, which lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{name}-{uuid.uuid4().hex[:12]}"
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _own_folders:
+        _own_folders[key] = Folder(spark, shared).temporary_child("airshed")
+    return f"{_own_folders[key]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
@@ -36,8 +42,3 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.master == "local" or context.master.startswith("local["):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-
-
-@functools.cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).temporary_child("airshed")

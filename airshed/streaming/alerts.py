@@ -7,7 +7,7 @@ each batch merges its hours with the spells that they can reach.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import hour_number
@@ -49,25 +49,27 @@ def stream_pm25_alerts(
     run = Output(spark, output)
     samples = arriving_pm25_samples(run, source, batches, "site_num")
     high = samples.where(F.isnotnull("site_num") & (F.col("value") > threshold))
-    store = update_store(run, high.select(*SITE, "sample_time", "value"), _merge_into_spells)
+    peaks = high.select(*SITE, "sample_time", F.col("value").alias("peak_pm25"))
+    store = update_store(run, peaks, _merge_into_spells)
     return store.read(SPELLS).where(F.col("high_hours") >= min_hours).drop("quarter")
 
 
 def _merge_into_spells(store: Store, samples: DataFrame) -> None:
     hour = [*SITE, "sample_time"]
-    peaks = samples.groupBy(*hour).agg(F.max("value").alias("peak_pm25"))
+    peaks = samples.groupBy(*hour).agg(_peak())
     added, touched = store.append(HIGH_HOURS, peaks.withColumn("quarter", quarter_of(hour[-1])))
     if not touched:
         return
 
     # Each hour is a spell of its own. One that came before can raise a peak, but adds no length.
-    sightings = store.read(HIGH_HOURS, touched).groupBy(*hour).count()
-    pieces = added.join(sightings, hour).selectExpr(
-        *SITE,
-        "sample_time as first_hour",
-        "sample_time as last_hour",
-        "if(count = 1, 1L, 0L) as high_hours",
-        "peak_pm25",
+    earlier = store.committed().read(HIGH_HOURS, touched).join(added, hour, "semi")
+    pieces = (
+        added.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy(*hour)
+        .agg(F.bool_and("is_new").cast("long").alias("high_hours"), _peak())
+        .withColumn("first_hour", F.col("sample_time"))
+        .withColumnRenamed("sample_time", "last_hour")
     )
 
     # A spell that ended well before the batch's earliest hour cannot change.
@@ -82,7 +84,11 @@ def _merge_into_spells(store: Store, samples: DataFrame) -> None:
             F.min("first_hour").alias("first_hour"),
             F.max("last_hour").alias("last_hour"),
             F.sum("high_hours").alias("high_hours"),
-            F.max("peak_pm25").alias("peak_pm25"),
+            _peak(),
         )
     )
     store.replace(SPELLS, spells.withColumn("quarter", quarter_of("last_hour")), emptied=in_reach)
+
+
+def _peak() -> Column:
+    return F.max("peak_pm25").alias("peak_pm25")

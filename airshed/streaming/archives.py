@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.plans.landing.categories import with_categories
 from airshed.plans.landing.expand import plan_targets
-from airshed.plans.landing.layout import ARCHIVE_FOLDER, as_archives, with_categories
+from airshed.plans.landing.layout import ARCHIVE_FOLDER, as_archives
 from airshed.sources import bucket
 from airshed.sources.archives import distinct_members, inspect_archives, unpack_members
 from airshed.sources.folders import Folder
@@ -14,7 +15,7 @@ from airshed.sources.objects import CONTENT_COLUMNS, LISTING_DDL
 from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize
 from airshed.sources.store import Store, StoredTable
-from airshed.sources.tables import Source, locate, read_table
+from airshed.sources.tables import Source, locate
 from airshed.streaming.arrivals import BACKLOG_BATCHES, read_arrivals, update_store
 
 MANIFEST = StoredTable(
@@ -38,9 +39,8 @@ def stream_archive_ingest(
     """
     run = Output(spark, output)
     folder = Folder(spark, target or run.path("bucket")).location
-    category_map = read_table(spark, source, "category_map")
     landed = as_archives(_arriving_objects(run, source, batches))
-    archives = with_categories(landed.where("not endswith(archive_key, '/')"), category_map).select(
+    archives = with_categories(landed.where("not endswith(archive_key, '/')"), source).select(
         "archive_key", F.get("categories", 0).alias("category"), *CONTENT_COLUMNS
     )
 

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.sources.folders import Folder
@@ -49,24 +50,25 @@ def catch_up(run: Output, writer: DataStreamWriter) -> None:
 
 
 def update_store(
-    run: Output, stream: DataFrame, apply: Callable[[Store, DataFrame], None]
+    run: Output, stream: DataFrame, apply: Callable[[Store, DataFrame], DataFrame | None]
 ) -> Store:
     """Apply each new batch to the store in the output folder exactly once, and return the store.
 
     Spark replays a batch if it was stopped before noting it as done. A batch's changes are
     committed under its number, so a replay is either skipped or starts from a clean state.
+    Figures that `apply` returns go to the `batch_log` once the batch is committed.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
         store, label = Store(batch.sparkSession, run.folder), f"batch {number}"
         if store.label == label:
-            # A stateful query saves its state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
             return
-        apply(store, batch)
+        figures = apply(store, batch)
         store.commit(label)
+        if figures is not None:
+            run.audit("batch_log", figures.withColumn("batch", F.lit(number)))
 
-    catch_up(run, stream.writeStream.outputMode("update").foreachBatch(apply_once))
+    catch_up(run, stream.writeStream.foreachBatch(apply_once))
     return Store(run.spark, run.folder)
 
 

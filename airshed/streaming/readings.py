@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from airshed.functions.parsing import iso_date
 from airshed.functions.statistics import stable, total
 from airshed.operators import rollup
 from airshed.operators.derived import where_known
-from airshed.operators.joins import upsert
 from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, sample_time, to_measurements
 from airshed.plans.readings.parameters import HIGH_PM25, HOURLY, PM25
 from airshed.plans.readings.refresh import CountyDayTables
@@ -26,7 +27,7 @@ HOURLY_COUNTY_DAYS = CountyDayTables(
 ROLLING_MEANS = by_quarter(
     "rolling_means",
     "stcountyfp string, window_start timestamp_ntz, samples bigint,"
-    " mean_pm25 double, max_pm25 double, is_high boolean",
+    " mean_pm25 double, max_pm25 double, is_high boolean, total_pm25 double",
 )
 
 
@@ -44,17 +45,8 @@ def stream_hourly_county_rollup(
     run = Output(spark, output)
     columns = (*rollup.READING_COLUMNS, HOURLY.mean)
     readings = read_arrivals(run, source, HOURLY.table, *columns, batches=batches)
-
-    def add(store: Store, batch: DataFrame) -> None:
-        site_days = rollup.sum_site_days(batch, HOURLY.mean, HOURLY.peak)
-        period = {"quarter": quarter_of(iso_date("record_date"))}
-        counts = HOURLY_COUNTY_DAYS.add(store, site_days, period).agg(
-            total("rec_count").alias("rows_in"),
-            F.count_distinct(F.struct(*rollup.KEYS)).alias("rows_out"),
-        )
-        run.audit("batch_log", counts)
-
-    return update_store(run, readings, add).read(HOURLY_COUNTY_DAYS.county_days).drop("quarter")
+    store = update_store(run, readings, _add_to_county_days)
+    return store.read(HOURLY_COUNTY_DAYS.county_days).drop("quarter")
 
 
 def stream_pm25_rolling_mean(
@@ -67,30 +59,15 @@ def stream_pm25_rolling_mean(
 ) -> DataFrame:
     """Keep each county's 24-hour PM2.5 mean, for windows that start every six hours.
 
-    Spark's state holds three numbers per county and window, however many samples there are.
+    No window ever closes, so Spark's state would hold all of them in memory. Instead the stored
+    table keeps each window's sum and count, and a batch adds to those that it falls in.
     """
     run = Output(spark, output)
-    mean = stable(F.avg("value"))
-    windows = (
-        arriving_pm25_samples(run, source, batches)
-        .groupBy("stcountyfp", F.window("sample_time", "24 hours", "6 hours"))
-        .agg(
-            F.count("*").alias("samples"),
-            mean.alias("mean_pm25"),
-            F.max("value").alias("max_pm25"),
-            (mean > threshold).alias("is_high"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "quarter": quarter_of("window.start")})
-        .drop("window")
+    samples = arriving_pm25_samples(run, source, batches).selectExpr(
+        "stcountyfp", "sample_time", "1L samples", "value total_pm25", "value max_pm25"
     )
-
-    def store_windows(store: Store, batch: DataFrame) -> None:
-        changed = materialize(batch, "windows")
-        touched = partitions_of(changed.agg(F.collect_set("quarter")).first()[0])
-        stored = store.read(ROLLING_MEANS, touched)
-        store.replace(ROLLING_MEANS, upsert(stored, changed, ["stcountyfp", "window_start"]))
-
-    return update_store(run, windows, store_windows).read(ROLLING_MEANS).drop("quarter")
+    store = update_store(run, samples, functools.partial(_add_to_windows, threshold=threshold))
+    return store.read(ROLLING_MEANS).drop("total_pm25", "quarter")
 
 
 def arriving_pm25_samples(run: Output, source: Source, batches: int, *columns: str) -> DataFrame:
@@ -99,3 +76,38 @@ def arriving_pm25_samples(run: Output, source: Source, batches: int, *columns: s
     readings = read_arrivals(run, source, HOURLY.table, *wanted, batches=batches)
     samples = to_measurements(readings, HOURLY, PM25).withColumn("sample_time", sample_time())
     return where_known(samples, "sample_time")
+
+
+def _add_to_county_days(store: Store, readings: DataFrame) -> DataFrame:
+    site_days = rollup.sum_site_days(readings, HOURLY.mean, HOURLY.peak)
+    period = {"quarter": quarter_of(iso_date("record_date"))}
+    return HOURLY_COUNTY_DAYS.add(store, site_days, period).agg(
+        total("rec_count").alias("rows_in"),
+        F.count_distinct(F.struct(*rollup.KEYS)).alias("rows_out"),
+    )
+
+
+def _add_to_windows(store: Store, samples: DataFrame, threshold: float) -> None:
+    sums = [
+        F.sum("samples").alias("samples"),
+        F.sum("total_pm25").alias("total_pm25"),
+        F.max("max_pm25").alias("max_pm25"),
+    ]
+    # Samples are added up per county and hour before each is repeated for its four windows.
+    added = materialize(
+        samples.groupBy("stcountyfp", "sample_time")
+        .agg(*sums)
+        .withColumn("window_start", F.window("sample_time", "24 hours", "6 hours")["start"])
+        .groupBy("stcountyfp", "window_start", quarter_of("window_start").alias("quarter"))
+        .agg(*sums),
+        "windows",
+    )
+    touched = partitions_of(added.agg(F.collect_set("quarter")).first()[0])
+    mean = stable(F.col("total_pm25") / F.col("samples"))
+    windows = (
+        added.unionByName(store.read(ROLLING_MEANS, touched).select(*added.columns))
+        .groupBy("stcountyfp", "window_start", "quarter")
+        .agg(*sums)
+        .withColumns({"mean_pm25": mean, "is_high": mean > threshold})
+    )
+    store.replace(ROLLING_MEANS, windows)

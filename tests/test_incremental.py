@@ -112,6 +112,14 @@ def test_stream_survives_stops_and_late_files(
     assert_matches_definition(run(), name, odd_tables)
 
 
+def test_each_batch_of_readings_is_logged(spark, odd_tables, tmp_path):
+    jobs.stream_hourly_county_rollup(spark, odd_tables, tmp_path, batches=2)
+    log = spark.read.parquet(str(tmp_path / "batch_log")).orderBy("batch").collect()
+    assert [line.batch for line in log] == [0, 1]
+    assert sum(line.rows_in for line in log) == len(made_up.country()["hourly_readings"])
+    assert all(0 < line.rows_out < line.rows_in for line in log)
+
+
 def test_a_replayed_batch_of_fires_is_stored_once(spark, odd_tables, tmp_path):
     source = {table: odd_tables / f"{table}.parquet" for table in TABLES}
     source["wildfires"], output = tmp_path / "wildfires", tmp_path / "out"

@@ -12,6 +12,7 @@ import pytest
 
 from airshed import jobs
 from airshed.plans.landing import folder_rollup
+from airshed.plans.landing.categories import read_category_map
 from airshed.sources import publisher
 from airshed.sources.bucket import Bucket
 from airshed.sources.csv_files import read_blocks
@@ -84,6 +85,11 @@ def test_job_equals_plain_python(spark, tables, job, plain_job):
     assert_same_rows(rows_of(job(spark, tables)), plain_job(PlainLanding(tables)))
 
 
+def test_the_standard_routes_stand_in_for_a_category_map(spark, sample_tables):
+    standard, given = (read_category_map(spark, source) for source in ({}, sample_tables))
+    assert_same_rows(rows_of(standard), rows_of(given))
+
+
 def test_sync_stores_the_replies_once(spark, on_disk, odd_tables, tmp_path):
     bucket = on_disk["stored_objects"]
     before = files_in(bucket)

@@ -211,11 +211,11 @@ def test_runs_break_at_gaps_and_changes(spark):
     assert all(row.run == row.expected for row in runs.collect())
 
 
-def test_upsert_matches_null_keys(spark):
-    stored = frame_of(spark, [(None, 1), ("a", 1), ("b", 1)], "key string, value int")
-    changed = frame_of(spark, [(None, 2), ("b", 2), ("c", 2)], "key string, value int")
-    merged = rows_of(joins.upsert(stored, changed, ["key"]))
-    assert_same_rows(merged, [(None, 2), ("a", 1), ("b", 2), ("c", 2)])
+def test_null_keys_can_match_each_other(spark):
+    left = frame_of(spark, [(None, 1), ("a", 1), ("b", 1)], "key string, old int")
+    right = frame_of(spark, [(None, 2), ("b", 3), ("c", 4)], "key string, new int")
+    joined = rows_of(joins.join_nulls_equal(left, right, ["key"], "left"))
+    assert_same_rows(joined, [(None, 1, 2), ("a", 1, None), ("b", 1, 3)])
 
 
 def test_prefixes_match_literally_and_longest_first(spark):
