@@ -6,6 +6,7 @@ The publisher is a web address, or a table of its recorded replies.
 from __future__ import annotations
 
 import hashlib
+import io
 import logging
 import urllib.error
 import urllib.parse
@@ -67,4 +68,5 @@ def download(file: Record, address: str, folder: str) -> Iterator[Record]:
     log.info("stored %s", file["object_key"])
     with open_object(location) as stored:
         digest = hashlib.file_digest(stored, "sha256").hexdigest()
-        yield file | {"http_status": reply.status, "size_bytes": stored.tell(), "sha256": digest}
+        size = stored.seek(0, io.SEEK_END)
+    yield file | {"http_status": reply.status, "size_bytes": size, "sha256": digest}
