@@ -10,8 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
-# The usual spelling. It cannot overflow, which saves nearly all rows the test for infinity.
-_SHORT_DECIMAL = r"^-?\d{1,30}+(?:\.\d*+)?+\z"
 _INTEGER = r"^ *([+-]?\d+)(?:\.\d*)? *\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _CLOCK_HOURS = ", ".join(f"'{hour:02}:00'" for hour in range(24))
@@ -44,10 +42,11 @@ def clock_hour(column: str) -> Column:
 
 
 def _decimal(column: str, data_type: str, otherwise: str) -> Column:
-    value = f"try_cast(`{column}` as {data_type})"
-    return F.expr(
-        f"""case
-            when `{column}` rlike r'{_SHORT_DECIMAL}' then {value}
-            when `{column}` rlike r'{_DECIMAL}' and abs({value}) < float('Infinity') then {value}
-            else {otherwise} end"""
-    )
+    text = f"`{column}`"
+    value = f"try_cast({text} as {data_type})"
+    # Only a plain decimal can still be cast with an exponent appended, and a short one is finite.
+    # That spares nearly all rows the regular expression, which costs more than the cast.
+    is_short = f"{text} >= '-' and {text} < ':' and octet_length({text}) <= 30"
+    plain = f"if({is_short}, try_cast({text} || 'e0' as {data_type}), null)"
+    is_finite_decimal = f"{text} rlike r'{_DECIMAL}' and abs({value}) < float('Infinity')"
+    return F.expr(f"coalesce({plain}, if({is_finite_decimal}, {value}, {otherwise}))")

@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 2**20
-
+from airshed.sizing import estimated_bytes
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's optimizer derives for these rows from the files behind them."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+BROADCAST_LIMIT_BYTES = 16 * 2**20
 
 
 def broadcast_if_small(lookup: DataFrame, measured_by: DataFrame | None = None) -> DataFrame:

@@ -27,12 +27,16 @@ def with_median(
     `histogram` says in `count` how often each `value` occurs under the `keys`. It is read twice,
     so materialize it if it is costly. An even number of values gives the mean of the middle two.
     """
-    placed = _with_rows_before(histogram.where(F.isnotnull(value)), keys, F.col(value), count)
     before, size = F.col("rows_before"), F.col("group_rows")
-    low, high = (
-        F.max(only(value, (before <= index) & (index < before + F.col(count))))
-        for index in (F.shiftright(size - 1, 1), F.shiftright(size, 1))
-    )
+
+    def holds_middle(rows: str) -> list[Column]:
+        middles = (F.shiftright(size - 1, 1), F.shiftright(size, 1))
+        return [(before <= index) & (index < before + F.col(rows)) for index in middles]
+
+    holds_low, holds_high = holds_middle("range_rows")
+    known = histogram.where(F.isnotnull(value))
+    placed = _with_rows_before(known, keys, F.col(value), count, in_ranges=holds_low | holds_high)
+    low, high = (F.max(only(value, holds)) for holds in holds_middle(count))
     medians = placed.groupBy(*keys).agg(((low + high) / 2).alias(into))
     return join_nulls_equal(groups, medians, keys, "left")
 
@@ -53,9 +57,16 @@ def with_descending_rank(
 
 
 def _with_rows_before(
-    histogram: DataFrame, keys: Sequence[str], order: Column, count: str
+    histogram: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    count: str,
+    in_ranges: Column | None = None,
 ) -> DataFrame:
-    """Add `rows_before`, the group's rows that sort before each line, and `group_rows`."""
+    """Add `rows_before`, the group's rows that sort before each line, and `group_rows`.
+
+    With `in_ranges`, only the lines of the ranges that meet it are ordered and returned.
+    """
     magnitude = F.signum(order) * F.log1p(F.abs(order))
     lines = histogram.withColumn("value_range", F.floor(magnitude * _RANGES_PER_UNIT))
     group = Window.partitionBy(*keys)
@@ -69,6 +80,8 @@ def _with_rows_before(
             F.sum("range_rows").over(group).alias("group_rows"),
         )
     )
+    if in_ranges is not None:
+        ranges = ranges.where(in_ranges)
     within_range = _sum_before(count, Window.partitionBy(*keys, "value_range").orderBy(order))
     return join_nulls_equal(lines, ranges, [*keys, "value_range"]).withColumn(
         "rows_before", F.col("rows_before") + within_range

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from airshed.operators.derived import computed_once
 from airshed.operators.joins import broadcast_if_small
+from airshed.sizing import spread_if_small
 
 # Cells per degree. They are flat, since a ray's work depends on a cell's height alone. Powers
 # of two keep the arithmetic exact for a point on the border of a cell.
 COLUMNS_PER_DEGREE = 1
-ROWS_PER_DEGREE = 4
+ROWS_PER_DEGREE = 16
 
 # Positive if the point lies west of the edge's line, and 0 if it lies on that line.
 _SIDE = "(e.x2 - e.x1) * (point_y - e.y1) - (e.y2 - e.y1) * (point_x - e.x1)"
@@ -71,11 +72,13 @@ def _grid(shapes: DataFrame) -> DataFrame:
               struct(tail.x as x1, tail.y as y1, head.x as x2, head.y as y2),
               struct(head.x as x1, head.y as y1, tail.x as x2, tail.y as y2))"""
     )
-    bands = (
+    edges = (
         shape_edges(labelled)
         .select("shape", northward.alias("edge"))
         .withColumn("cell_y", _each_cell("edge.y1", "edge.y2", ROWS_PER_DEGREE))
-        .repartition("cell_y")
+    )
+    bands = (
+        spread_if_small(edges, "cell_y")
         .groupBy("cell_y", "shape")
         .agg(F.collect_list("edge").alias("edges"))
     )

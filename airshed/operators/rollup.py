@@ -22,7 +22,8 @@ from airshed.functions.geo import OWN_POSITION
 from airshed.functions.parsing import float32
 from airshed.functions.statistics import only
 from airshed.operators.grouping import group_by_hash
-from airshed.operators.joins import broadcast_if_small, estimated_bytes
+from airshed.operators.joins import broadcast_if_small
+from airshed.sizing import estimated_bytes
 from airshed.sources.scratch import materialize
 
 KEYS = ("category", "pcode", "record_date", "stcountyfp")

@@ -20,7 +20,7 @@ def category_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """List the categories in the expanded folder, how each is read, and how much it holds."""
     cadence = F.coalesce("cadence", F.lit("skipped"))
     return (
-        expanded_objects(Bucket(spark, source))
+        expanded_objects(Bucket(spark, source), to_read=False)
         .groupBy("category", cadence.alias("cadence"))
         .agg(
             F.count_if(~F.col("object_key").endswith("/")).alias("object_count"),
@@ -38,7 +38,7 @@ def landing_reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = read_table(spark, source, "file_catalog", "file_name").where("file_name != ''")
     listed = catalog.groupBy("file_name").agg(F.count("*").alias("listings"))
-    stored = stored_archives(Bucket(spark, source)).select("file_name", "size_bytes")
+    stored = stored_archives(Bucket(spark, source), to_read=False).select("file_name", "size_bytes")
     status = (
         F.when(F.isnull("size_bytes"), "pending")
         .when(F.isnull("listings"), "withdrawn")

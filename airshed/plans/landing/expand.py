@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.joins import join_summaries
+from airshed.operators.joins import broadcast_if_small, join_summaries
 from airshed.plans.landing.categories import with_categories
 from airshed.plans.landing.layout import EXPANDED_FOLDER, stored_archives
-from airshed.sources.archives import distinct_members, inspect_archives, unpack_members
-from airshed.sources.bucket import Bucket
+from airshed.sources.archives import (
+    INSPECTION_DDL,
+    distinct_members,
+    inspect_archives,
+    unpack_members,
+)
+from airshed.sources.bucket import VERSION_COLUMNS, VERSION_DDL, Bucket
 from airshed.sources.objects import CONTENT_COLUMNS
 from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize
+from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source
 
+INSPECTED_ARCHIVES = StoredTable(
+    "inspected_archives",
+    f"archive_key string, {VERSION_DDL}, categories array<string>, {INSPECTION_DDL}",
+)
+
 
 def archive_expand(
     spark: SparkSession, source: Source, output: Destination = None, *, target: str | None = None
@@ -22,7 +33,8 @@ def archive_expand(
     """Unpack the archives' members that are not in their category's folder yet, and log them.
 
     Members go to the bucket folder `target`, by default `bucket` in the output. Nothing is ever
-    replaced. An archive with any damage is rejected whole, and recorded with the reason.
+    replaced. An archive with any damage is rejected whole, and recorded with the reason. A further
+    run with the same output opens only the archives that are new, have changed, or lack a member.
     """
     run = Output(spark, output)
     return expand_bucket(run, source, Bucket(spark, source, target or run.path("bucket")))
@@ -32,7 +44,7 @@ def expand_bucket(run: Output, source: Source, bucket: Bucket) -> DataFrame:
     """Write the missing members to the bucket, and return this run's part of the log."""
     archives = routed_archives(source, bucket)
     members = accepted_members(run, archives)
-    existing = bucket.objects(EXPANDED_FOLDER).select("object_key")
+    existing = bucket.objects(EXPANDED_FOLDER, to_read=False).select("object_key")
     outcomes = materialize(plan_targets(members, existing), "members")
     unpack_members(archives, outcomes.where("outcome = 'written'"), bucket.target)
     # The log follows the files, so it never names one that a stop has kept from being written.
@@ -42,12 +54,12 @@ def expand_bucket(run: Output, source: Source, bucket: Bucket) -> DataFrame:
 def routed_archives(source: Source, bucket: Bucket) -> DataFrame:
     """The stored archives that belong to at least one category, with their `categories`."""
     routed = with_categories(stored_archives(bucket), source).where("size(categories) > 0")
-    return routed.select("archive_key", "categories", *CONTENT_COLUMNS)
+    return routed.select("archive_key", *VERSION_COLUMNS, "categories", *CONTENT_COLUMNS)
 
 
 def accepted_members(run: Output, archives: DataFrame) -> DataFrame:
     """Record the broken archives, and return the others' members, once per `category`."""
-    inspected = materialize(inspect_archives(archives), "archives")
+    inspected = _inspect_once(Store(run.spark, run.folder), archives)
     rejected = inspected.where("problem is not null")
     run.append("rejected_archives", rejected.selectExpr("archive_key", "problem reason", "detail"))
     return distinct_members(inspected).withColumn("category", F.explode("categories"))
@@ -76,3 +88,14 @@ def plan_targets(members: DataFrame, existing: DataFrame | None = None) -> DataF
         "size_bytes",
         "sha256",
     )
+
+
+def _inspect_once(store: Store, archives: DataFrame) -> DataFrame:
+    """The findings on all archives. Those on a version that was seen before come from the store."""
+    version = ["archive_key", *VERSION_COLUMNS]
+    known = store.read(INSPECTED_ARCHIVES).drop("categories")
+    unseen = archives.join(broadcast_if_small(known.select(*version)), version, "anti")
+    inspected, _ = store.append(INSPECTED_ARCHIVES, inspect_archives(unseen), regroup=False)
+    store.commit()
+    recalled = archives.select(*version, "categories").join(known, version)
+    return inspected.unionByName(recalled).drop(*VERSION_COLUMNS)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import rollup
+from airshed.operators.joins import broadcast_if_small
 from airshed.plans.landing.expand import expand_bucket
 from airshed.plans.landing.layout import expanded_objects, parse_readings, with_header_verdict
 from airshed.plans.landing.sync import sync_bucket
 from airshed.plans.readings.rollups import COUNTY_DAYS, publish_county_days, reduction_counts
-from airshed.sources.bucket import Bucket
+from airshed.plans.readings.stored_county_days import CountyDayTables
+from airshed.sources.bucket import VERSION_COLUMNS, VERSION_DDL, Bucket
 from airshed.sources.csv_files import read_blocks, read_headers
 from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize
 from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source
 
-CURRENT_COUNTY_DAYS = StoredTable(COUNTY_DAYS, rollup.COUNTY_DAY_DDL, ("category",))
+log = logging.getLogger(__name__)
+
+STORED_COUNTY_DAYS = CountyDayTables.by_category_and_year()
+COUNTED_FILES = StoredTable("counted_files", f"object_key string, {VERSION_DDL}")
 
 
 def category_folder_rollup(
@@ -30,7 +37,9 @@ def category_folder_rollup(
     run = Output(spark, output)
     run.require_new(COUNTY_DAYS)
     objects = expanded_objects(Bucket(spark, source)).where("cadence is not null")
-    return publish_county_days(run, roll_up_files(run, objects), objects.select("category"))
+    # Spark cannot tell the size of what was read from the files until it is stored.
+    site_days = materialize(roll_up_files(run, objects.where("is_csv")), "site-days")
+    return publish_county_days(run, rollup.to_county_days(site_days), objects.select("category"))
 
 
 def catalog_to_county_day(
@@ -40,33 +49,42 @@ def catalog_to_county_day(
 
     New files go to the bucket folder `target`, by default `bucket` in the output. The job may be
     stopped anywhere and started again: each stage lists the bucket anew and adds only what is
-    missing, and the county days replace those of an earlier run in one commit.
+    missing. So a scheduled run reads just the new files, and adds them in one commit.
     """
     run = Output(spark, output)
     bucket = Bucket(spark, source, target or run.path("bucket"))
     sync_bucket(run, source, bucket)
     expand_bucket(run, source, bucket)
 
-    objects = expanded_objects(bucket).where("cadence is not null")
     store = Store(spark, run.folder)
-    outdated = store.partitions(CURRENT_COUNTY_DAYS)
-    store.replace(CURRENT_COUNTY_DAYS, roll_up_files(run, objects), emptied=outdated)
+    files = expanded_objects(bucket).where("is_csv and cadence is not null")
+    STORED_COUNTY_DAYS.add(store, roll_up_files(run, _take_new_files(store, files)))
     store.commit()
-    county_days = store.read(CURRENT_COUNTY_DAYS)
+    county_days = STORED_COUNTY_DAYS.read(store)
     run.audit("rollup_audit", reduction_counts(county_days, None, "category"))
     return county_days
 
 
-def roll_up_files(run: Output, objects: DataFrame) -> DataFrame:
-    """Report the unusable CSV files among expanded objects, and roll up the others."""
-    files = objects.where("is_csv")
+def roll_up_files(run: Output, files: DataFrame) -> DataFrame:
+    """Report the unusable ones among expanded CSV files, and reduce the others to site days."""
     judged = materialize(with_header_verdict(read_headers(files, "object_key", "cadence")), "files")
     run.append("unusable_files", judged.where("not usable").select("object_key", "missing_columns"))
 
     blocks = read_blocks(files, "category", "cadence")
     usable = with_header_verdict(blocks).where("usable").select(*blocks.columns)
     columns = (name for name in rollup.READING_COLUMNS if name != "category")
-    readings = parse_readings(usable, judged, *columns)
-    # Spark cannot tell the size of what was read from the files until it is stored.
-    site_days = materialize(rollup.sum_site_days(readings, "mean", "max"), "site-days")
-    return rollup.to_county_days(site_days)
+    return rollup.sum_site_days(parse_readings(usable, judged, *columns), "mean", "max")
+
+
+def _take_new_files(store: Store, files: DataFrame) -> DataFrame:
+    """The files that the stored county days lack, which enter the ledger with the next commit.
+
+    Sums cannot be taken back, so if a file that was counted is gone or changed, all count as new.
+    """
+    version = ["object_key", *VERSION_COLUMNS]
+    if not store.read(COUNTED_FILES).join(files, version, "anti").isEmpty():
+        log.warning("files that were counted have changed, so the county days are made anew")
+        store.clear(COUNTED_FILES, STORED_COUNTY_DAYS.site_days, STORED_COUNTY_DAYS.county_days)
+    new = files.join(broadcast_if_small(store.read(COUNTED_FILES)), version, "anti")
+    store.append(COUNTED_FILES, new.select(*version))
+    return new

@@ -31,9 +31,9 @@ REQUIRED_COLUMNS = (
 )
 
 
-def stored_archives(bucket: Bucket) -> DataFrame:
+def stored_archives(bucket: Bucket, *, to_read: bool = True) -> DataFrame:
     """What the archive folder holds, without its folder marker."""
-    return as_archives(bucket.objects(ARCHIVE_FOLDER))
+    return as_archives(bucket.objects(ARCHIVE_FOLDER, to_read=to_read))
 
 
 def as_archives(objects: DataFrame) -> DataFrame:
@@ -46,14 +46,14 @@ def as_archives(objects: DataFrame) -> DataFrame:
     )
 
 
-def expanded_objects(bucket: Bucket) -> DataFrame:
+def expanded_objects(bucket: Bucket, *, to_read: bool = True) -> DataFrame:
     """What the expanded folder holds, with `category`, `cadence` and `is_csv`.
 
     `is_csv` marks the CSV files that lie directly in their category's folder.
     """
     path = strip_prefix("object_key", EXPANDED_FOLDER)
     return (
-        bucket.objects(EXPANDED_FOLDER)
+        bucket.objects(EXPANDED_FOLDER, to_read=to_read)
         .withColumns({"category": first_folder(path), "is_csv": path.rlike(r"^[^/]*/[^/]*\.csv\z")})
         .withColumn("cadence", cadence_of("category"))
         .where("category != ''")

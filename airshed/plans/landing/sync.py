@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.joins import broadcast_if_small
 from airshed.plans.landing.layout import ARCHIVE_FOLDER, stored_archives
+from airshed.sizing import spread_if_small
 from airshed.sources.bucket import Bucket
 from airshed.sources.output import Destination, Output
 from airshed.sources.publisher import is_web_address, store_downloads, store_recorded
@@ -30,12 +31,12 @@ def catalog_sync(
 def sync_bucket(run: Output, source: Source, bucket: Bucket) -> DataFrame:
     """Store the pending files in the bucket, and return this run's part of the log."""
     catalog = read_table(run.spark, source, "file_catalog", "file_name")
-    pending = pending_files(catalog, stored_archives(bucket))
+    pending = pending_files(catalog, stored_archives(bucket, to_read=False))
     publisher = locate(source, "published_files")
     if is_web_address(publisher):
         stored = store_downloads(pending, publisher, bucket.target)
     else:
-        replies = read_table(run.spark, source, "published_files")
+        replies = spread_if_small(read_table(run.spark, source, "published_files"), "file_name")
         stored = store_recorded(broadcast_if_small(pending, catalog), replies, bucket.target)
     outcome = F.when(F.isnull("sha256"), "no_reply").otherwise("stored").alias("outcome")
     outcomes = pending.join(stored, "file_name", "left").select(

@@ -73,8 +73,11 @@ def merge_hourly_files(store: Store, readings: DataFrame) -> None:
         lambda: store.append(DELIVERED_DAYS, to_delivered_days(new).withColumn("quarter", quarter)),
         lambda: store.append(QUARANTINE, new.where(any_null(*MONITOR) | ~has_sample_time())),
     )
+    # One shuffle serves both groupings and the write. Ranges of days split a busy quarter over many
+    # tasks, and still leave each task few quarters to write to.
+    delivered = store.read(DELIVERED_DAYS, touched).repartitionByRange("record_date", *MONITOR)
     days = keep_latest(
-        _join_simultaneous(store.read(DELIVERED_DAYS, touched)),
+        _join_simultaneous(delivered),
         per_hour("max({landed_at})").alias("landed_at"),
         per_hour("count({landed_at})").alias("deliveries"),
     )
@@ -90,12 +93,11 @@ def _join_simultaneous(delivered_days: DataFrame) -> DataFrame:
 
 
 def _unpack(days: DataFrame) -> DataFrame:
-    """One row per reported hour. Days are regrouped by quarter first, while they are few."""
+    """One row per reported hour."""
     slots = F.posexplode("samples").alias("hour", "sample_value")
     hour = F.col("hour")
     return (
-        days.hint("rebalance", "quarter")
-        .select("*", slots)
+        days.select("*", slots)
         .withColumns({name: F.col(name)[hour] for name in ("landed_at", "deliveries")})
         .where("deliveries > 0")
         .withColumn("sample_time", add_hours("record_date", hour))

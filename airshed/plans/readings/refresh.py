@@ -1,19 +1,12 @@
-"""Keeps a stored county-day table current as files land, however late.
-
-Finished county days cannot be added to: a distinct count of sites forgets which sites it saw.
-So the store also keeps the site days, and a changed county day is made anew from those.
-"""
+"""Keeps the stored county days of daily readings current as files land, however late."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.parsing import iso_date
 from airshed.operators import rollup
 from airshed.operators.joins import join_nulls_equal
 from airshed.operators.rollup import KEYS
@@ -24,42 +17,12 @@ from airshed.plans.readings.deliveries import (
     take_new_deliveries,
 )
 from airshed.plans.readings.parameters import DAILY
+from airshed.plans.readings.stored_county_days import CountyDayTables
 from airshed.sources.output import Destination, Output
-from airshed.sources.store import Store, StoredTable
+from airshed.sources.store import Store
 from airshed.sources.tables import Source, read_table
 
-
-@dataclass(frozen=True)
-class CountyDayTables:
-    """A county-day table and its site days, which are partitioned alike."""
-
-    site_days: StoredTable
-    county_days: StoredTable
-
-    def add(self, store: Store, site_days: DataFrame, period: Mapping[str, Column]) -> DataFrame:
-        """Add site days and update their county days. Returns the site days as stored.
-
-        `period` derives the partition column from `record_date`. Only partitions with a new site
-        day are read and replaced, and in them only the county days with one are computed.
-        """
-        before = store.committed()
-        added, touched = store.append(self.site_days, site_days.withColumns(period))
-        changed = added.select(*KEYS).distinct()
-        earlier = join_nulls_equal(before.read(self.site_days, touched), changed, KEYS, "semi")
-        kept = join_nulls_equal(before.read(self.county_days, touched), changed, KEYS, "anti")
-        updated = rollup.to_county_days(earlier.unionByName(added)).withColumns(period)
-        store.replace(self.county_days, kept.unionByName(updated))
-        return added
-
-
-_BY_CATEGORY_AND_YEAR = CountyDayTables(
-    StoredTable(
-        "site_days",
-        f"{rollup.SITE_DAY_DDL}, landed_at timestamp_ntz, year int",
-        ("category", "year"),
-    ),
-    StoredTable("county_days", f"{rollup.COUNTY_DAY_DDL}, year int", ("category", "year")),
-)
+_TABLES = CountyDayTables.by_category_and_year("landed_at timestamp_ntz")
 
 
 def county_day_refresh(
@@ -82,9 +45,9 @@ def county_day_refresh(
     apply_daily_files(store, readings.where(is_early))
     apply_daily_files(store, readings.where(~is_early))
 
-    early = store.read(_BY_CATEGORY_AND_YEAR.site_days).where(is_early)
+    early = store.read(_TABLES.site_days).where(is_early)
     before = early.groupBy(*KEYS).agg(F.sum("rec_count").alias("rows_before"))
-    county_days = store.read(_BY_CATEGORY_AND_YEAR.county_days).drop("year")
+    county_days = _TABLES.read(store)
     rows_before = F.col("rows_before")
     change_kind = (
         F.when(rows_before.isNull(), "inserted")
@@ -103,5 +66,6 @@ def apply_daily_files(store: Store, readings: DataFrame) -> None:
     if (new := take_new_deliveries(store, readings)) is None:
         return
     site_days = rollup.as_site_days(new, DAILY.mean, DAILY.peak)
-    _BY_CATEGORY_AND_YEAR.add(store, site_days, {"year": F.year(iso_date("record_date"))})
+    # A file holds one category and few dates, so its rows are grouped by partition as they are.
+    _TABLES.add(store, site_days, regroup=False)
     store.commit()

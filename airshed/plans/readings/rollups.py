@@ -12,6 +12,7 @@ from airshed.operators import rollup
 from airshed.plans.landing.categories import read_category_map
 from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, of_both_cadences
 from airshed.plans.readings.parameters import DAILY, HOURLY, Cadence
+from airshed.sizing import spread_if_small
 from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source, read_table
@@ -103,8 +104,9 @@ def reduction_counts(county_days: DataFrame, expected: DataFrame | None, *keys:
 
 
 def _roll_up_daily(spark: SparkSession, source: Source, *by: str) -> DataFrame:
-    site_days = rollup.as_site_days(_read(spark, source, DAILY, *by), DAILY.mean, DAILY.peak)
-    return rollup.to_county_days(site_days, by)
+    # The date is one of the rollup's keys, so a table that is spread by it is not shuffled again.
+    summaries = spread_if_small(_read(spark, source, DAILY, *by), "date_local")
+    return rollup.to_county_days(rollup.as_site_days(summaries, DAILY.mean, DAILY.peak), by)
 
 
 def _read(spark: SparkSession, source: Source, cadence: Cadence, *by: str) -> DataFrame:

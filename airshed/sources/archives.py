@@ -32,7 +32,7 @@ from airshed.sources.objects import (
 log = logging.getLogger(__name__)
 
 _ENTRY_DDL = f"struct<member string, size_bytes bigint, sha256 string, {HEADER_DDL}>"
-_INSPECTION_DDL = (
+INSPECTION_DDL = (
     f"starts_like_zip boolean, problem string, detail string, entries array<{_ENTRY_DDL}>"
 )
 
@@ -57,7 +57,7 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     archive's `member`, `size_bytes`, `sha256` and, for CSV files, `header`, in their order.
     `starts_like_zip` tells whether the first bytes are the format's signature.
     """
-    schema = schema_with(archives, archives.drop(*CONTENT_COLUMNS).columns, _INSPECTION_DDL)
+    schema = schema_with(archives, archives.drop(*CONTENT_COLUMNS).columns, INSPECTION_DDL)
     return map_objects(archives, lambda content, _: [_inspect(content)], schema)
 
 
@@ -107,7 +107,8 @@ def _with_requests(archives: DataFrame, members: DataFrame, *keep: str) -> DataF
     request = F.struct("member", *keep)
     requests = members.groupBy("archive_key").agg(F.collect_list(request).alias("requests"))
     wanted = archives.select("archive_key", *CONTENT_COLUMNS).join(requests, "archive_key")
-    return wanted.repartition(task_count(members), "archive_key")
+    # By the key itself, Spark would reuse the join's partitions, and merge those for being small.
+    return wanted.repartition(task_count(members), F.xxhash64("archive_key"))
 
 
 def _open_requested(content: BinaryIO, archive: Record) -> Iterator[tuple[Record, BinaryIO]]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.keys import strip_prefix
+from airshed.sizing import spread_if_small
 from airshed.sources.folders import Folder
 from airshed.sources.objects import key_of_path, list_folder, task_count
 from airshed.sources.schemas import table_ddl
@@ -16,6 +17,10 @@ from airshed.sources.tables import Source, locate, no_rows, read_table
 
 _OBJECT_DDL = f"{table_ddl('stored_objects')}, location string"
 
+# What tells one version of an object from another under the same key.
+VERSION_COLUMNS = ("size_bytes", "modified_at")
+VERSION_DDL = table_ddl("stored_objects", *VERSION_COLUMNS)
+
 
 class Bucket:
     """The objects that `stored_objects` held, and those that jobs add to the folder `target`.
@@ -31,27 +36,32 @@ class Bucket:
         self.spark = spark
         self.target = Folder(spark, target).location if target else None
         self._folders = {self.target} if target else set()
-        self._packed = None
+        self._packed = no_rows(spark, _OBJECT_DDL)
         stored = locate(source, "stored_objects")
         if is_folder_of_files(stored):
             self._folders.add(Folder(spark, stored).location)
         else:
             self._packed = from_table(read_table(spark, source, "stored_objects"))
 
-    def objects(self, prefix: str) -> DataFrame:
+    def objects(self, prefix: str, *, to_read: bool = True) -> DataFrame:
         """The objects whose key starts with the folder `prefix`, as they are at this call.
 
         Columns: `object_key`, `size_bytes`, `modified_at`, and one of `payload` and `location`.
         Files that are added later never show up in these rows, even if a task is run again.
+        Objects `to_read` are dealt out to tasks by their size, which a mere listing can skip.
         """
-        objects = no_rows(self.spark, _OBJECT_DDL) if self._packed is None else self._packed
+        objects = self._packed.where(F.col("object_key").startswith(prefix))
+        if to_read:
+            objects = spread_if_small(objects, "object_key")
         for root in sorted(self._folders):
             folder = Folder(self.spark, f"{root}/{prefix}")
             if folder.exists():
                 listing = from_listing(list_folder(self.spark, folder.location), root)
                 files = materialize(listing, "listing")
-                objects = objects.unionByName(files.repartition(task_count(files), "location"))
-        return objects.where(F.col("object_key").startswith(prefix))
+                if to_read:
+                    files = files.repartition(task_count(files), "location")
+                objects = objects.unionByName(files)
+        return objects
 
 
 def is_folder_of_files(stored: str | DataFrame) -> bool:

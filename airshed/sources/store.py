@@ -7,12 +7,14 @@ folders beside the old ones, and then publishes a small JSON list of the folders
     <store>/_current/<version>.json
 
 A stopped update leaves the previous list in force and can simply be run again. Nothing is
-deleted; folders that the newest list does not name may be expired. One job writes at a time.
+deleted; `Store.unused_folders` tells what may be expired. One job writes at a time.
 """
 
 from __future__ import annotations
 
+import copy
 import json
+import os
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -21,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airshed.sources.folders import Folder
-from airshed.sources.tables import no_rows
+from airshed.sources.tables import MissingTableError, no_rows
 
 # A partition is named by its folder, such as `category=co/year=2019`; "" is the only partition
 # of a table without partition columns.
 Partition = str
 
+# A partition that more appends than this have added to is rewritten as one.
+MAX_WRITES_PER_PARTITION = 32
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -40,21 +45,47 @@ class StoredTable:
 class Store:
     """Tables in one folder that change together. Others see the changes after `commit`."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | os.PathLike):
         self.spark = spark
         self._folder = Folder(spark, location)
-        self._state = {"version": 0, "label": None, "tables": {}}
+        self._state = {"version": 0, "label": None, "tables": {}, "schemas": {}}
         if versions := self._folder.glob("_current/*.json"):
-            self._state = json.loads(self._folder.read_text(versions[-1]))
+            self._state |= json.loads(self._folder.read_text(versions[-1]))
 
     @property
     def label(self) -> str | None:
         """The label of the last commit, by which a job recognises work that it has done."""
         return self._state["label"]
 
-    def committed(self) -> Store:
-        """The store as of its last commit, without the changes that were made since."""
-        return Store(self.spark, self._folder.location)
+    def snapshot(self) -> Store:
+        """The store as it is now, for reading, whatever is changed from here on."""
+        frozen = copy.copy(self)
+        frozen._state = copy.deepcopy(self._state)
+        return frozen
+
+    def table(self, name: str) -> DataFrame:
+        """The current rows of a table, for a reader who knows only its name."""
+        schemas = self._state["schemas"]
+        if name not in schemas:
+            held = ", ".join(sorted(schemas)) or "none"
+            raise MissingTableError(f"{self._folder.location} has no table {name}, but {held}")
+        return self.read(StoredTable(name, schemas[name]))
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that updates have replaced, or that stopped ones have left behind.
+
+        They may be expired once no reader of an earlier version is at work. Those of the update
+        after the last commit are not among them, since it may still be running.
+        """
+        unused = []
+        for name, partitions in self._state["tables"].items():
+            depth = max((partition.count("=") for partition in partitions), default=0)
+            for folder in self._folder.glob(f"{name}/write=*{'/*=*' * depth}"):
+                write, _, partition = folder.removeprefix(f"{name}/write=").partition("/")
+                is_current = write in partitions.get(partition, ())
+                if not is_current and not write.startswith(self._next_write_prefix()):
+                    unused.append(self._folder.child(folder))
+        return unused
 
     def partitions(self, table: StoredTable) -> list[Partition]:
         return sorted(self._writes(table))
@@ -71,11 +102,19 @@ class Store:
         ]
         return self._scan(table, folders)
 
-    def append(self, table: StoredTable, rows: DataFrame) -> tuple[DataFrame, list[Partition]]:
-        """Add rows. Returns them as stored, and the partitions that they went to."""
-        write, partitions = self._write(table, rows)
+    def append(
+        self, table: StoredTable, rows: DataFrame, *, regroup: bool = True
+    ) -> tuple[DataFrame, list[Partition]]:
+        """Add rows. Returns them as stored, and the partitions that they went to.
+
+        Partitions are compacted on the way, so years of small updates do not pile up small files.
+        """
+        write, partitions = self._write(table, rows, regroup)
+        writes = self._writes(table)
         for partition in partitions:
-            self._writes(table).setdefault(partition, []).append(write)
+            writes.setdefault(partition, []).append(write)
+        if scattered := [p for p in partitions if len(writes[p]) > MAX_WRITES_PER_PARTITION]:
+            self.replace(table, self.read(table, scattered))
         return self._scan(table, [f"write={write}"] if partitions else []), partitions
 
     def replace(
@@ -95,6 +134,11 @@ class Store:
             self._writes(table).pop(partition, None)
         self._writes(table).update({partition: [write] for partition in partitions})
 
+    def clear(self, *tables: StoredTable) -> None:
+        """Leave these tables without rows."""
+        for table in tables:
+            self._writes(table).clear()
+
     def commit(self, label: str | None = None) -> None:
         """Publish all changes since the last commit at once."""
         self._state.update(version=self._state["version"] + 1, label=label)
@@ -104,10 +148,14 @@ class Store:
     def _writes(self, table: StoredTable) -> dict[Partition, list[str]]:
         return self._state["tables"].setdefault(table.name, {})
 
+    def _next_write_prefix(self) -> str:
+        return f"v{self._state['version'] + 1}-"
+
     def _write(
-        self, table: StoredTable, rows: DataFrame, regroup: bool = True
+        self, table: StoredTable, rows: DataFrame, regroup: bool
     ) -> tuple[str, list[Partition]]:
-        write = f"v{self._state['version'] + 1}-{uuid.uuid4().hex[:8]}"
+        self._state["schemas"][table.name] = table.schema
+        write = self._next_write_prefix() + uuid.uuid4().hex[:8]
         location = self._folder.child(f"{table.name}/write={write}")
         rows = rows.to(StructType.fromDDL(table.schema))
         grouped = rows.hint("rebalance", *table.partition_by) if regroup else rows

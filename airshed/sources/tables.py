@@ -16,6 +16,9 @@ from airshed.sources.schemas import READING_HEADERS, TABLES
 Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 
 CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+# A file whose header differs from the others fails the job, where Spark's default would silently
+# put its values in the wrong columns.
+CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "escape": '"'}
 
 
 class MissingColumnsError(ValueError):
@@ -46,7 +49,7 @@ def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -
     if isinstance(location, DataFrame):
         rows = location
     elif location.endswith(CSV_SUFFIXES):
-        rows = read_csv(spark, location)
+        rows = from_csv_files(spark.read.options(**CSV_OPTIONS).csv(location))
         if table == "file_catalog" and "file_name" not in rows.columns:
             # Whatever a publisher calls it, the first column of its catalog is the file's name.
             rows = rows.withColumnRenamed(rows.columns[0], "file_name")
@@ -70,15 +73,13 @@ def conform(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV files that share one header, naming the columns as the tables do.
+def from_csv_files(rows: DataFrame) -> DataFrame:
+    """Name the columns of CSV files, read in one go or as a stream, as the tables do.
 
-    A file whose header differs from the others fails the job, where Spark's default would
-    silently put its values in the wrong columns. Where a row came from is taken from its file,
-    unless the file has such columns: `category` is the folder, `source_file` the name, and
-    `landed_at` and `reported_at` the time of its last change, in UTC.
+    Where a row came from is taken from its file, unless the file has such columns: `category` is
+    the folder, `source_file` the name, and `landed_at` and `reported_at` the time of its last
+    change, in UTC.
     """
-    rows = spark.read.csv(location, header=True, enforceSchema=False, escape='"')
     column_of = {header: name for name, header in READING_HEADERS.items()}
     renames = {header: column_of.get(header, header.lower()) for header in rows.columns}
     path = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")

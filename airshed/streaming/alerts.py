@@ -57,12 +57,13 @@ def stream_pm25_alerts(
 def _merge_into_spells(store: Store, samples: DataFrame) -> None:
     hour = [*SITE, "sample_time"]
     peaks = samples.groupBy(*hour).agg(_peak())
+    before = store.snapshot()
     added, touched = store.append(HIGH_HOURS, peaks.withColumn("quarter", quarter_of(hour[-1])))
     if not touched:
         return
 
     # Each hour is a spell of its own. One that came before can raise a peak, but adds no length.
-    earlier = store.committed().read(HIGH_HOURS, touched).join(added, hour, "semi")
+    earlier = before.read(HIGH_HOURS, touched).join(added, hour, "semi")
     pieces = (
         added.withColumn("is_new", F.lit(True))
         .unionByName(earlier.withColumn("is_new", F.lit(False)))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.plans.landing.categories import with_categories
 from airshed.plans.landing.expand import plan_targets
 from airshed.plans.landing.layout import ARCHIVE_FOLDER, as_archives
+from airshed.sizing import spread_if_small
 from airshed.sources import bucket
 from airshed.sources.archives import distinct_members, inspect_archives, unpack_members
 from airshed.sources.folders import Folder
@@ -16,7 +19,7 @@ from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize
 from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source, locate
-from airshed.streaming.arrivals import BACKLOG_BATCHES, read_arrivals, update_store
+from airshed.streaming.arrivals import ANY_FILE_AGE, BACKLOG_BATCHES, read_arrivals, update_store
 
 MANIFEST = StoredTable(
     "manifest",
@@ -40,19 +43,21 @@ def stream_archive_ingest(
     run = Output(spark, output)
     folder = Folder(spark, target or run.path("bucket")).location
     landed = as_archives(_arriving_objects(run, source, batches))
-    archives = with_categories(landed.where("not endswith(archive_key, '/')"), source).select(
-        "archive_key", F.get("categories", 0).alias("category"), *CONTENT_COLUMNS
-    )
+    archives = landed.where("not endswith(archive_key, '/')")
+    ingest = functools.partial(_ingest, source=source, folder=folder)
+    return update_store(run, archives, ingest).read(MANIFEST)
 
-    def ingest(store: Store, batch: DataFrame) -> None:
-        routed = batch.where("category is not null")
-        inspected = materialize(inspect_archives(routed), "archives")
-        members = plan_targets(distinct_members(inspected)).where("outcome = 'written'")
-        unpack_members(routed, members, folder)
-        unrouted = batch.where("category is null").selectExpr("archive_key", "'unrouted' status")
-        store.append(MANIFEST, _manifest(inspected).unionByName(unrouted, allowMissingColumns=True))
 
-    return update_store(run, archives, ingest).read(MANIFEST)
+def _ingest(store: Store, batch: DataFrame, source: Source, folder: str) -> None:
+    archives = with_categories(spread_if_small(batch, "archive_key"), source).select(
+        "archive_key", F.get("categories", 0).alias("category"), *CONTENT_COLUMNS
+    )
+    routed = archives.where("category is not null")
+    inspected = materialize(inspect_archives(routed), "archives")
+    members = plan_targets(distinct_members(inspected)).where("outcome = 'written'")
+    unpack_members(routed, members, folder)
+    unrouted = archives.where("category is null").selectExpr("archive_key", "'unrouted' status")
+    store.append(MANIFEST, _manifest(inspected).unionByName(unrouted, allowMissingColumns=True))
 
 
 def _arriving_objects(run: Output, source: Source, batches: int) -> DataFrame:
@@ -61,8 +66,8 @@ def _arriving_objects(run: Output, source: Source, batches: int) -> DataFrame:
         return bucket.from_table(read_arrivals(run, source, "stored_objects", batches=batches))
     root = Folder(run.spark, stored)
     reader = run.spark.readStream.format("binaryFile").schema(f"{LISTING_DDL}, content binary")
-    listing = reader.option("recursiveFileLookup", True).load(root.child(ARCHIVE_FOLDER))
-    return bucket.from_listing(listing, root.location)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    return bucket.from_listing(reader.load(root.child(ARCHIVE_FOLDER)), root.location)
 
 
 def _manifest(inspected: DataFrame) -> DataFrame:

@@ -5,42 +5,60 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from airshed.sources.folders import Folder
 from airshed.sources.output import Output
 from airshed.sources.schemas import table_ddl
 from airshed.sources.store import Store
-from airshed.sources.tables import CSV_SUFFIXES, Source, locate, read_table
+from airshed.sources.tables import (
+    CSV_OPTIONS,
+    CSV_SUFFIXES,
+    Source,
+    conform,
+    from_csv_files,
+    locate,
+    read_table,
+)
 
 # A backlog is worked off in about this many batches, each of which is committed by itself.
 BACKLOG_BATCHES = 3
-_MAX_ROWS_PER_FILE = 5_000_000
+# The files that an export is cut into have at most this many rows, so a batch has many tasks.
+_MAX_ROWS_PER_FILE = 500_000
+# Spark would pass over a file that is a week older than the newest, such as one that was moved in.
+ANY_FILE_AGE = "36500d"
 
 
 def read_arrivals(
-    run: Output, source: Source, table: str, *columns: str, batches: int = BACKLOG_BATCHES
+    run: Output,
+    source: Source,
+    table: str,
+    *columns: str,
+    where: Column | None = None,
+    batches: int = BACKLOG_BATCHES,
 ) -> DataFrame:
-    """Stream these columns of a table, by its declared schema.
+    """Stream these columns of a table's rows that meet `where`, by its declared schema.
 
-    The table is usually a folder in which new Parquet files arrive. Any other source, such as a
-    single file, is taken for a finished export: it is cut into files once, and those are streamed.
+    The table is usually a folder in which new Parquet files arrive, or a pattern such as
+    `readings/*/*.csv`. A single file or a DataFrame is taken for a finished export: it is cut
+    into files once, and those are streamed.
     """
-    spark = run.spark
+    spark, location = run.spark, locate(source, table)
+    wanted = F.lit(True) if where is None else where
     rows = read_table(spark, source, table, *columns)
-    location = locate(source, table)
-    if (
-        isinstance(location, DataFrame)
-        or location.endswith(CSV_SUFFIXES)
-        or Folder(spark, location).is_file()
-    ):
-        location = _cut_into_files(Folder(spark, run.path(f"arrivals/{table}")), rows, batches)
-    schema = table_ddl(table, *rows.columns)
-    files = len(spark.read.schema(schema).parquet(location).inputFiles())
-    per_batch = max(1, math.ceil(files / batches))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(location)
+    if isinstance(location, DataFrame) or Folder(spark, location).is_file():
+        folder = Folder(spark, run.path(f"arrivals/{table}"))
+        location = _cut_into_files(folder, rows.where(wanted), batches)
+
+    if location.endswith(CSV_SUFFIXES):
+        arrived = spark.read.options(**CSV_OPTIONS).csv(location)
+        stream = from_csv_files(_reader(arrived, batches).options(**CSV_OPTIONS).csv(location))
+    else:
+        arrived = spark.read.schema(table_ddl(table, *rows.columns)).parquet(location)
+        stream = _reader(arrived, batches).parquet(location)
+    return conform(stream, table, *columns).where(wanted)
 
 
 def catch_up(run: Output, writer: DataStreamWriter) -> None:
@@ -72,6 +90,13 @@ def update_store(
     return Store(run.spark, run.folder)
 
 
+def _reader(arrived: DataFrame, batches: int) -> DataStreamReader:
+    """A reader for files like those that have `arrived`, which takes those in `batches`."""
+    per_batch = max(1, math.ceil(len(arrived.inputFiles()) / batches))
+    reader = arrived.sparkSession.readStream.schema(arrived.schema)
+    return reader.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
+
+
 def _cut_into_files(folder: Folder, rows: DataFrame, batches: int) -> str:
     """Copy rows to at least `batches` files, unless an earlier run finished doing so."""
     if finished := folder.glob("copy-*/_SUCCESS"):

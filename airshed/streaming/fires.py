@@ -11,13 +11,13 @@ from airshed.operators.joins import join_summaries
 from airshed.plans.exposure.smoke_days import STANDARD_RULE, SmokeRule, with_possible_starts
 from airshed.plans.fires.cleanse import INPUT_COLUMNS, to_cleansed, to_county_fires, with_county_key
 from airshed.plans.fires.typed import LARGEST_SMALL_CLASS, is_above_class
-from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, to_measurements
-from airshed.plans.readings.parameters import DAILY, PM25
+from airshed.plans.readings.parameters import DAILY
 from airshed.sources.output import Destination, Output
 from airshed.sources.periods import by_quarter, partitions_of, quarter_of, quarters_in, widened
 from airshed.sources.store import Store
 from airshed.sources.tables import Source
 from airshed.streaming.arrivals import BACKLOG_BATCHES, catch_up, read_arrivals, update_store
+from airshed.streaming.readings import arriving_pm25
 
 _SHORTEST_QUARTER_DAYS = 90
 
@@ -67,10 +67,8 @@ def stream_fire_smoke_match(
     run = Output(spark, output)
     reports = read_arrivals(run, source, "wildfires", *INPUT_COLUMNS, batches=batches)
     fires = to_county_fires(reports, source).selectExpr("stcountyfp", "start_date date", "fod_id")
-    columns = (*MEASUREMENT_COLUMNS, DAILY.mean)
-    readings = read_arrivals(run, source, DAILY.table, *columns, batches=batches)
     high = (
-        to_measurements(readings, DAILY, PM25)
+        arriving_pm25(run, source, DAILY, batches)
         .where(F.col("value") > rule.threshold)
         .selectExpr("stcountyfp", "record_date date", "value pm25")
     )

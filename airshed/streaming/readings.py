@@ -7,13 +7,12 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.parsing import iso_date
 from airshed.functions.statistics import stable, total
 from airshed.operators import rollup
 from airshed.operators.derived import where_known
 from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, sample_time, to_measurements
-from airshed.plans.readings.parameters import HIGH_PM25, HOURLY, PM25
-from airshed.plans.readings.refresh import CountyDayTables
+from airshed.plans.readings.parameters import HIGH_PM25, HOURLY, PM25, Cadence
+from airshed.plans.readings.stored_county_days import CountyDayTables
 from airshed.sources.output import Destination, Output
 from airshed.sources.periods import by_quarter, partitions_of, quarter_of
 from airshed.sources.scratch import materialize
@@ -21,9 +20,7 @@ from airshed.sources.store import Store
 from airshed.sources.tables import Source
 from airshed.streaming.arrivals import BACKLOG_BATCHES, read_arrivals, update_store
 
-HOURLY_COUNTY_DAYS = CountyDayTables(
-    by_quarter("site_days", rollup.SITE_DAY_DDL), by_quarter("county_days", rollup.COUNTY_DAY_DDL)
-)
+HOURLY_COUNTY_DAYS = CountyDayTables.by_quarter()
 ROLLING_MEANS = by_quarter(
     "rolling_means",
     "stcountyfp string, window_start timestamp_ntz, samples bigint,"
@@ -45,8 +42,7 @@ def stream_hourly_county_rollup(
     run = Output(spark, output)
     columns = (*rollup.READING_COLUMNS, HOURLY.mean)
     readings = read_arrivals(run, source, HOURLY.table, *columns, batches=batches)
-    store = update_store(run, readings, _add_to_county_days)
-    return store.read(HOURLY_COUNTY_DAYS.county_days).drop("quarter")
+    return HOURLY_COUNTY_DAYS.read(update_store(run, readings, _add_to_county_days))
 
 
 def stream_pm25_rolling_mean(
@@ -72,16 +68,23 @@ def stream_pm25_rolling_mean(
 
 def arriving_pm25_samples(run: Output, source: Source, batches: int, *columns: str) -> DataFrame:
     """The stream of hourly PM2.5 measurements with a `sample_time`, and these further columns."""
-    wanted = (*MEASUREMENT_COLUMNS, "time_local", HOURLY.mean, *columns)
-    readings = read_arrivals(run, source, HOURLY.table, *wanted, batches=batches)
-    samples = to_measurements(readings, HOURLY, PM25).withColumn("sample_time", sample_time())
-    return where_known(samples, "sample_time")
+    samples = arriving_pm25(run, source, HOURLY, batches, "time_local", *columns)
+    return where_known(samples.withColumn("sample_time", sample_time()), "sample_time")
+
+
+def arriving_pm25(
+    run: Output, source: Source, cadence: Cadence, batches: int, *columns: str
+) -> DataFrame:
+    """The stream of one cadence's PM2.5 measurements, with these further columns."""
+    wanted = (*MEASUREMENT_COLUMNS, cadence.mean, *columns)
+    is_pm25 = F.col("parameter_code").isin(*PM25)
+    readings = read_arrivals(run, source, cadence.table, *wanted, where=is_pm25, batches=batches)
+    return to_measurements(readings, cadence)
 
 
 def _add_to_county_days(store: Store, readings: DataFrame) -> DataFrame:
     site_days = rollup.sum_site_days(readings, HOURLY.mean, HOURLY.peak)
-    period = {"quarter": quarter_of(iso_date("record_date"))}
-    return HOURLY_COUNTY_DAYS.add(store, site_days, period).agg(
+    return HOURLY_COUNTY_DAYS.add(store, site_days).agg(
         total("rec_count").alias("rows_in"),
         F.count_distinct(F.struct(*rollup.KEYS)).alias("rows_out"),
     )

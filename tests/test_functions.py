@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,14 @@ def test_only_finite_decimals_are_numbers(check, settings, ansi):
     check(parsing.number("text"), readable | dict.fromkeys([*unreadable, None]))
 
 
+def test_every_short_spelling_is_read_as_the_grammar_says(check):
+    decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+    spellings = (itertools.product("07-+.ef x\t", repeat=length) for length in range(1, 5))
+    texts = [*map("".join, itertools.chain(*spellings)), "9" * 30, "9" * 31, "0." + "3" * 40]
+    cases = {text: float(text) if decimal.fullmatch(text) else None for text in texts}
+    check(parsing.number("text"), cases | {"9" * 400: None})
+
+
 def test_floats_have_32_bits_and_may_keep_nan(check):
     cases = {"16777217": 16777216, " NaN ": math.nan, "nan": None, "1e39": None}
     check(parsing.float32("text", keep_nan=True), cases)

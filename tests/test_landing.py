@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import os
 import urllib.error
 import urllib.request
 from pathlib import Path
@@ -18,7 +19,8 @@ from airshed.sources.bucket import Bucket
 from airshed.sources.csv_files import read_blocks
 from airshed.sources.objects import put_object
 from airshed.sources.schemas import TABLES
-from tests import made_up_bucket
+from airshed.sources.store import Store
+from tests import made_up, made_up_bucket
 from tests.comparison import assert_same_rows, frame_of, rows_of
 from tests.plain_landing import ARCHIVES, EXPANDED, PlainLanding
 
@@ -166,6 +168,37 @@ def test_chain_resumes_after_a_stop_and_can_be_repeated(spark, odd_tables, tmp_p
         assert_same_rows(rows_of(jobs.catalog_to_county_day(spark, odd_tables, output)), expected)
 
 
+def test_a_scheduled_chain_reads_only_what_has_changed(spark, tmp_path):
+    bucket, output = tmp_path / "bucket", tmp_path / "out"
+    made_up.write_tables(tmp_path, {"file_catalog": [], "published_files": []})
+    source = {name: tmp_path / f"{name}.parquet" for name in ("file_catalog", "published_files")}
+
+    def land(name: str, *values: int) -> None:
+        archive = made_up_bucket.zipped((f"{name}.csv", made_up_bucket.daily_csv(1, *values)))
+        made_up_bucket.write_files(bucket, {f"{ARCHIVES}daily_88101_{name}.zip": archive})
+
+    def counted_rows() -> int:
+        given = source | {"stored_objects": bucket}
+        jobs.catalog_to_county_day(spark, given, output, target=str(bucket))
+        return sum(row.rec_count for row in Store(spark, output).table("county_days").collect())
+
+    land("a", 10, 20)
+    assert counted_rows() == 2
+
+    # Blanked for the test, with size and time unchanged, so that reading them again would show.
+    member = bucket / EXPANDED / "pm25_frm_daily_summary/a.csv"
+    for path in (member, bucket / ARCHIVES / "daily_88101_a.zip"):
+        facts = path.stat()
+        path.write_bytes(b"\n" * facts.st_size)
+        os.utime(path, ns=(facts.st_atime_ns, facts.st_mtime_ns))
+    land("b", 30, 40, 50)
+    assert counted_rows() == 5
+    assert logged(spark, output / "rejected_archives", "archive_key") == set()
+
+    member.write_bytes(made_up_bucket.daily_csv(1, 60))
+    assert counted_rows() == 4
+
+
 def test_a_split_file_gives_each_line_once(spark, tmp_path):
     content = made_up_bucket.daily_csv(1, *range(200)).replace(b"7\n", b"7\r\n\n")
     bucket = made_up_bucket.write_files(tmp_path, {"csv/long.csv": content})

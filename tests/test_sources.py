@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import csv
+import os
+import shutil
+import time
 import types
 from pathlib import Path
 
 import pytest
 
-from airshed import jobs
+from airshed import jobs, sizing
 from airshed.sources import periods, scratch
 from airshed.sources.output import Output
 from airshed.sources.schemas import READING_HEADERS, TABLES
 from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import MissingColumnsError, MissingTableError, read_table
 from tests import made_up, made_up_bucket
-from tests.comparison import assert_matches_definition, frame_of, rows_of
+from tests.comparison import assert_matches_definition, frame_of, plan_of, rows_of
 
 NUMBERS = StoredTable("numbers", "value int, part string", ("part",))
 
@@ -32,18 +35,29 @@ def without_blanks(rows: list[dict]) -> list[dict]:
     return [{name: None if text == "" else text for name, text in row.items()} for row in rows]
 
 
-def test_rollup_reads_csv_folders(spark, tmp_path):
+@pytest.mark.parametrize("name", ["hourly_county_rollup", "stream_hourly_county_rollup"])
+def test_rollup_reads_csv_folders(spark, tmp_path, name):
     categories = ("pm25_frm_hourly_summary", "wind_hourly_summary")
     readings = without_blanks(made_up.country()["hourly_readings"])
     readings = [row for row in readings if row["category"] in categories]
     headers = {name: READING_HEADERS[name] for name in readings[0] if name in READING_HEADERS}
-    for category in categories:
-        rows = [row for row in readings if row["category"] == category]
-        write_csv(tmp_path / category / "a.csv", headers, rows[:100])
-        write_csv(tmp_path / category / "b.csv", headers, rows[100:])
     made_up.write_tables(tmp_path, {"hourly_readings": readings, "daily_readings": []})
-    result = jobs.hourly_county_rollup(spark, {"hourly_readings": f"{tmp_path}/*/*.csv"})
-    assert_matches_definition(result, "hourly_county_rollup", tmp_path)
+
+    def deliver(file: str, part: slice, days_old: int) -> None:
+        for category in categories:
+            rows = [row for row in readings if row["category"] == category]
+            path = write_csv(tmp_path / category / file, headers, rows[part])
+            os.utime(path, (time.time() - days_old * 86_400,) * 2)
+
+    def run():
+        return jobs.JOBS[name](spark, {"hourly_readings": f"{tmp_path}/*/*.csv"}, tmp_path / "out")
+
+    deliver("a.csv", slice(100), days_old=0)
+    if name.startswith("stream"):
+        run()
+    # A file that is moved in keeps its old time of change.
+    deliver("b.csv", slice(100, None), days_old=90)
+    assert_matches_definition(run(), name, tmp_path)
 
 
 def test_fire_cleansing_reads_csv_files_and_logs_its_counts(spark, tmp_path):
@@ -142,6 +156,38 @@ def test_store_changes_appear_together_or_not_at_all(spark, tmp_path):
     assert published() == [(2, "b/*"), (3, None), (4, "a")]
 
 
+def test_appends_are_compacted_and_replaced_folders_may_be_expired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airshed.sources.store.MAX_WRITES_PER_PARTITION", 2)
+    rows = [(1, "a"), (2, "b"), (3, "a"), (4, "a")]
+    store = Store(spark, str(tmp_path))
+    for delivery in (rows[:2], rows[2:3], rows[3:]):
+        added, _ = store.append(NUMBERS, frame_of(spark, delivery, NUMBERS.schema))
+        assert sorted(rows_of(added)) == delivery
+        store.commit()
+    store.append(NUMBERS, frame_of(spark, [(5, "b")], NUMBERS.schema))
+
+    reader = Store(spark, str(tmp_path))
+    assert len(reader.table("numbers").inputFiles()) == 2
+    assert len(reader.unused_folders()) == 3
+    for folder in reader.unused_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert sorted(rows_of(reader.table("numbers"))) == rows
+    store.commit()
+    assert sorted(rows_of(store.read(NUMBERS))) == [*rows, (5, "b")]
+    with pytest.raises(MissingTableError, match="numbers"):
+        reader.table("letters")
+
+
+def test_only_tables_of_a_few_megabytes_are_spread(spark, data_folder, monkeypatch):
+    def is_spread(scale):
+        fires = read_table(spark, data_folder / scale, "wildfires")
+        return "Exchange" in plan_of(sizing.spread_if_small(fires, "fod_id"))
+
+    assert is_spread("sf0.1") and not is_spread("sf0.001")
+    monkeypatch.setattr(sizing, "SMALL_BYTES_PER_CORE", 1000)
+    assert not is_spread("sf0.1")
+
+
 def test_quarters_widen_across_years():
     assert periods.widened({20201}, before=1) == {20194, 20201}
     assert periods.widened({20194}, after=2) == {20194, 20201, 20202}
