@@ -15,8 +15,13 @@ from airshed.plans.exposure.fire_effects import (
     fire_exposure_ranking,
     fire_lag_response,
 )
-from airshed.plans.exposure.gap_filling import pm25_county_interpolation, pm25_neighbour_fill
+from airshed.plans.exposure.gap_filling import pm25_neighbour_fill
 from airshed.plans.exposure.hourly import exposed_person_hours, pm25_diurnal_profile
+from airshed.plans.exposure.interpolation import (
+    exposed_population_gap_filled,
+    pm25_county_interpolation,
+    pm25_interpolation_check,
+)
 from airshed.plans.exposure.population import (
     county_exposure_map,
     exposed_population_by_state,
@@ -43,6 +48,7 @@ from airshed.plans.fires.locations import (
 )
 from airshed.plans.fires.neighbours import fire_complexes, fire_duplicate_reports, fire_nearest_site
 from airshed.plans.fires.typed import fire_typed_load
+from airshed.plans.fires.weather import fire_weather_rates
 from airshed.plans.landing.checks import (
     archive_refetch_list,
     category_inventory,
@@ -58,6 +64,7 @@ from airshed.plans.models.classifiers import fire_cause_classifier, smoke_event_
 from airshed.plans.models.clusters import county_smoke_clusters
 from airshed.plans.models.pm25 import pm25_next_day_forecast, pm25_no_fire_model
 from airshed.plans.models.regressions import pm25_method_calibration, smoke_effect_regression
+from airshed.plans.monitors.drift import pm25_site_drift
 from airshed.plans.monitors.health import (
     monitor_completeness,
     monitor_outages,
@@ -84,6 +91,7 @@ from airshed.plans.readings.rollups import (
     rollup_reduction_audit,
 )
 from airshed.plans.readings.sketches import hourly_quantiles_approx, site_days_distinct_approx
+from airshed.plans.readings.timeliness import arrival_delays
 from airshed.streaming.alerts import stream_pm25_alerts
 from airshed.streaming.archives import stream_archive_ingest
 from airshed.streaming.fires import stream_fire_cleanse, stream_fire_smoke_match
@@ -111,6 +119,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         readings_validate_load,
         daily_rollup_by_sample_kind,
         daily_hourly_reconcile,
+        arrival_delays,
         county_day_refresh,
         pm25_county_day,
         county_day_wide,
@@ -128,6 +137,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         pm25_spike_flags,
         site_location_check,
         collocated_monitor_precision,
+        pm25_site_drift,
         county_pm25_nowcast,
     ),
     "counties": (
@@ -149,6 +159,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         fire_nearest_site,
         fire_hotspot_grid,
         county_burned_share,
+        fire_weather_rates,
         fire_complexes,
     ),
     "exposure": (
@@ -173,6 +184,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         copollutant_smoke_contrast,
         pm25_diurnal_profile,
         pm25_county_interpolation,
+        pm25_interpolation_check,
+        exposed_population_gap_filled,
         regional_smoke_events,
         smoke_reach_hops,
         pm25_neighbour_fill,

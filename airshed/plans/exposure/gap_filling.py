@@ -1,49 +1,17 @@
-"""Estimates of PM2.5 for the counties that have no reading of their own."""
+"""PM2.5 of unmeasured counties from the counties that border them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.geo import OWN_POSITION
 from airshed.functions.statistics import only
 from airshed.operators.joins import broadcast_if_small
-from airshed.plans.counties.shapes import county_neighbours, near_county_centres
+from airshed.plans.counties.shapes import county_neighbours
 from airshed.plans.readings.county_days import COUNTY_DAY, pm25_county_day
-from airshed.plans.readings.measurements import SITE, read_measurements, with_valid_position
-from airshed.plans.readings.parameters import PM25
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source, read_table
 
-# Nearer sites weigh as if they were this far away, so that no weight is infinite.
-NEAREST_WEIGHED_KM = 1.0
-
-
-def pm25_county_interpolation(
-    spark: SparkSession, source: Source, *, radius_km: float = 100.0
-) -> DataFrame:
-    """Estimate PM2.5 for unmeasured county days from the sites within `radius_km` of the centre.
-
-    Each site's daily mean is weighted by the inverse square of its distance.
-    """
-    readings = read_measurements(spark, source, "site_num", *OWN_POSITION, parameters=PM25)
-    points = (
-        with_valid_position(readings.where("site_num is not null"))
-        .groupBy(*SITE, *OWN_POSITION, "record_date")
-        .agg(F.avg("value").alias("pm25"))
-    )
-    weight = 1 / F.greatest("distance_km", F.lit(NEAREST_WEIGHED_KM)) ** 2
-    estimates = (
-        near_county_centres(points, source, radius_km)
-        .groupBy(*COUNTY_DAY)
-        .agg(
-            F.count("*").alias("points"),
-            F.min("distance_km").alias("nearest_km"),
-            (F.sum(weight * F.col("pm25")) / F.sum(weight)).alias("pm25_estimate"),
-        )
-    )
-    return estimates.join(readings.select(*COUNTY_DAY).distinct(), COUNTY_DAY, "anti")
-
 
 def pm25_neighbour_fill(spark: SparkSession, source: Source, *, rings: int = 3) -> DataFrame:
     """Fill each day's county map outward from the measured counties, ring by ring.

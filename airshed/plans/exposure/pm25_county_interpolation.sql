@@ -1,22 +1,6 @@
--- uses: pm25_county_day, county_boxes
-with points as (
-    select state_code, county_code, site_num, lat, lon, record_date, avg(value) as level
-    from daily_measurements
-    where parameter_code in ('88101', '88502') and site_num notnull
-        and abs(lat) <= 90 and abs(lon) <= 180
-    group by all
-), near as materialized (
-    select lat, lon, stcountyfp,
-        2 * 6371 * asin(least(1, sqrt(
-            sin(radians(latitude - lat) / 2) ** 2
-            + cos(radians(lat)) * cos(radians(latitude))
-            * sin(radians(longitude - lon) / 2) ** 2))) as km
-    from (select distinct lat, lon from points), county_boxes
-    where km <= 100
-)
+-- uses: pm25_county_day, sites_near_counties
 select stcountyfp, record_date, count(*) as points, min(km) as nearest_km,
-    sum(level / greatest(km, 1) ** 2) / sum(1 / greatest(km, 1) ** 2) as pm25_estimate
-from points
-join near using (lat, lon)
+    sum(level * weight) / sum(weight) as pm25_estimate
+from sites_near_counties
 anti join pm25_county_day using (stcountyfp, record_date)
 group by all

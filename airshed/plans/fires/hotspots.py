@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from airshed.functions.dates import each_offset
 from airshed.functions.geo import OWN_POSITION
-from airshed.functions.statistics import only, total
+from airshed.functions.statistics import only
 from airshed.operators.derived import where_known
 from airshed.operators.joins import broadcast_if_small
-from airshed.plans.counties.shapes import county_areas, with_located_county
+from airshed.plans.counties.shapes import county_areas
 from airshed.plans.fires.cleanse import county_fires
-from airshed.plans.fires.typed import known_acres, start_date, typed_fires
+from airshed.plans.fires.locations import located_fires
+from airshed.plans.fires.typed import typed_fires
 from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source, read_table
@@ -88,14 +89,10 @@ def county_burned_share(spark: SparkSession, source: Source) -> DataFrame:
     A fire counts wholly where its coordinates lie, so the share may exceed 1.
     """
     shapes = read_table(spark, source, "county_shapes")
-    columns = ("fire_year", "discovery_doy", "fire_size", *OWN_POSITION)
-    reports = read_table(spark, source, "wildfires", *columns)
-    dated = where_known(reports.withColumn("year", F.year(start_date())), "year")
     burned = (
-        with_located_county(dated, shapes)
-        .where("located is not null")
-        .groupBy(F.col("located.stcountyfp").alias("stcountyfp"), "year")
-        .agg(F.count("*").alias("fires"), (F.sum(known_acres()) * KM2_PER_ACRE).alias("burned_km2"))
+        located_fires(spark, source)
+        .groupBy("stcountyfp", F.year("start_date").alias("year"))
+        .agg(F.count("*").alias("fires"), (F.sum("acres") * KM2_PER_ACRE).alias("burned_km2"))
     )
     return burned.join(broadcast_if_small(county_areas(shapes), shapes), "stcountyfp").withColumn(
         "burned_share", F.try_divide("burned_km2", "area_km2")
