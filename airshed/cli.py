@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.jobs import JOBS, JOBS_BY_SUBJECT, Job
 from airshed.session import build_session
 from airshed.sources.output import Output
-from airshed.sources.schemas import TABLES
+from airshed.sources.schemas import MERGED_HOURLY, PRODUCTS, TABLES
 from airshed.sources.tables import MissingColumnsError, MissingTableError, locate
 
 log = logging.getLogger(__name__)
@@ -128,6 +128,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _table(text: str) -> tuple[str, str]:
     name, location = _pair(text)
-    if name not in TABLES:
-        raise argparse.ArgumentTypeError(f"{name!r} is none of the tables {', '.join(TABLES)}")
+    known = (*TABLES, *PRODUCTS, MERGED_HOURLY)
+    if name not in known:
+        raise argparse.ArgumentTypeError(f"{name!r} is none of the tables {', '.join(known)}")
     return name, location

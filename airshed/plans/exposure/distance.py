@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.geo import OWN_POSITION, angle_between, bearing
 from airshed.functions.statistics import only
+from airshed.operators.joins import broadcast_if_small
 from airshed.operators.proximity import OTHER_POSITION
 from airshed.plans.counties.population import with_population
 from airshed.plans.counties.shapes import near_county_centres
@@ -14,6 +15,7 @@ from airshed.plans.exposure.smoke_days import STANDARD_RULE, SmokeRule, with_pos
 from airshed.plans.fires.typed import placed_fires
 from airshed.plans.monitors.wind import county_wind_daily
 from airshed.plans.readings.county_days import COUNTY_DAY, pm25_county_day
+from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source
 
 SMOKE_RADIUS_KM = 100.0
@@ -85,9 +87,13 @@ def _high_days(spark: SparkSession, source: Source, rule: SmokeRule) -> DataFram
 def _with_nearby_fires(
     days: DataFrame, source: Source, radius_km: float, rule: SmokeRule
 ) -> DataFrame:
-    """One row per county day and nearby fire. The county's centre is the other position."""
+    """One row per county day and nearby fire. The county's centre is the other position.
+
+    The days are stored first, to know their size: while they are few, no fire is shuffled.
+    """
+    starts = materialize(with_possible_starts(days, rule.window_days), "high-days")
     large = placed_fires(days.sparkSession, source).where("is_large")
     fires = large.select("fod_id", "start_date", *OWN_POSITION)
     return near_county_centres(fires, source, radius_km).join(
-        with_possible_starts(days, rule.window_days), ["stcountyfp", "start_date"]
+        broadcast_if_small(starts), ["stcountyfp", "start_date"]
     )

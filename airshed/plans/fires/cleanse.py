@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.counties import NOT_AVAILABLE, NOT_LOCATED, two_word_key
+from airshed.functions.parsing import iso_date
 from airshed.functions.statistics import total
 from airshed.operators.derived import computed_once
 from airshed.operators.joins import broadcast_if_small
@@ -21,7 +22,7 @@ from airshed.plans.fires.typed import (
 )
 from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize
-from airshed.sources.tables import Source, read_table
+from airshed.sources.tables import Source, is_named, read_table
 
 INPUT_COLUMNS = (*REPORT_COLUMNS, "fips_name")
 
@@ -130,8 +131,11 @@ def to_cleansed(keyed: DataFrame, source: Source) -> DataFrame:
 
 
 def county_fires(spark: SparkSession, source: Source) -> DataFrame:
-    """`to_county_fires` over all reports."""
-    return to_county_fires(read_reports(spark, source), source)
+    """`to_county_fires` over all reports, or the same from `fire_cleansed` if that is given."""
+    if not is_named(source, "fire_cleansed"):
+        return to_county_fires(read_reports(spark, source), source)
+    cleansed = read_table(spark, source, "fire_cleansed").where("stcountyfp is not null").distinct()
+    return cleansed.withColumns({"start_date": iso_date("start_date"), "acres": known_acres()})
 
 
 def to_county_fires(reports: DataFrame, source: Source) -> DataFrame:

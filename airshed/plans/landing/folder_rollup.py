@@ -22,7 +22,7 @@ from airshed.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
-STORED_COUNTY_DAYS = CountyDayTables.by_category_and_year()
+STORED_COUNTY_DAYS = CountyDayTables("year", by=("category",))
 COUNTED_FILES = StoredTable("counted_files", f"object_key string, {VERSION_DDL}")
 
 
@@ -84,7 +84,8 @@ def _take_new_files(store: Store, files: DataFrame) -> DataFrame:
     version = ["object_key", *VERSION_COLUMNS]
     if not store.read(COUNTED_FILES).join(files, version, "anti").isEmpty():
         log.warning("files that were counted have changed, so the county days are made anew")
-        store.clear(COUNTED_FILES, STORED_COUNTY_DAYS.site_days, STORED_COUNTY_DAYS.county_days)
+        store.clear(COUNTED_FILES)
+        STORED_COUNTY_DAYS.clear(store)
     new = files.join(broadcast_if_small(store.read(COUNTED_FILES)), version, "anti")
     store.append(COUNTED_FILES, new.select(*version))
     return new

@@ -19,18 +19,31 @@ from airshed.functions.parsing import clock_hour, iso_date, number
 from airshed.operators.derived import computed_once, where_known
 from airshed.plans.readings.measurements import MONITOR
 from airshed.plans.readings.parameters import HOURLY, PM25
-from airshed.sources.tables import Source, read_table
+from airshed.sources.periods import by_quarter
+from airshed.sources.schemas import MERGED_HOURLY, table_ddl
+from airshed.sources.store import Store
+from airshed.sources.tables import Source, is_named, locate, read_table
 
 MONITOR_DAY = (*MONITOR, "record_date")
+MONITOR_DDL = table_ddl(HOURLY.table, *MONITOR)
+
+# Everything that `hourly_revision_upsert` has merged, in packed form. Unlike the current samples
+# it knows each single delivery, which makes merges independent of their order.
+DELIVERED_DAYS = by_quarter(
+    "delivered_days",
+    f"{MONITOR_DDL}, record_date date, landed_at timestamp_ntz, hours int, samples array<double>",
+)
 
 
 def monitor_days(spark: SparkSession, source: Source, *parameters: str) -> DataFrame:
     """The current `hours` and `samples` per monitor and day, of these parameters or of all."""
+    wanted = F.col("parameter_code").isin(*parameters) if parameters else F.lit(True)
+    if is_named(source, MERGED_HOURLY):
+        merged = Store(spark, locate(source, MERGED_HOURLY))
+        return keep_latest(join_simultaneous(merged.table(DELIVERED_DAYS.name).where(wanted)))
     columns = (*MONITOR, "date_local", "time_local", HOURLY.mean, "landed_at")
     readings = read_table(spark, source, HOURLY.table, *columns)
-    if parameters:
-        readings = readings.where(F.col("parameter_code").isin(*parameters))
-    return keep_latest(to_delivered_days(readings))
+    return keep_latest(to_delivered_days(readings.where(wanted)))
 
 
 def county_pm25_hours(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,6 +74,13 @@ def to_delivered_days(readings: DataFrame) -> DataFrame:
     return where_known(dated, "record_date")
 
 
+def join_simultaneous(delivered_days: DataFrame) -> DataFrame:
+    """Make one delivery of files that landed at the same moment but were packed apart."""
+    return delivered_days.groupBy(*MONITOR_DAY, "landed_at").agg(
+        F.bit_or("hours").alias("hours"), per_hour("max(samples[{hour}])").alias("samples")
+    )
+
+
 def keep_latest(delivered_days: DataFrame, *aggregates: Column) -> DataFrame:
     """Per monitor and day, take each hour from the last delivery that has it, even if null."""
     return delivered_days.groupBy(*MONITOR_DAY).agg(

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import add_hours
-from airshed.plans.monitors.days import MONITOR_DAY, keep_latest, per_hour, to_delivered_days
+from airshed.plans.monitors.days import (
+    DELIVERED_DAYS,
+    MONITOR_DDL,
+    join_simultaneous,
+    keep_latest,
+    per_hour,
+    to_delivered_days,
+)
 from airshed.plans.readings.deliveries import (
     PUBLICATION_CUTOFF,
     arrived_before,
@@ -23,19 +30,11 @@ from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source, read_table
 from airshed.threads import concurrently
 
-_MONITOR_DDL = table_ddl(HOURLY.table, *MONITOR)
-
 CURRENT_SAMPLES = by_quarter(
     "current_samples",
-    f"{_MONITOR_DDL}, sample_time timestamp_ntz, sample_value double,"
+    f"{MONITOR_DDL}, sample_time timestamp_ntz, sample_value double,"
     " landed_at timestamp_ntz, deliveries bigint",
 )
-# Everything that was merged, in packed form. Unlike the current samples it knows each single
-# delivery, which makes merges independent of their order.
-DELIVERED_DAYS = by_quarter(
-    "delivered_days",
-    f"{_MONITOR_DDL}, record_date date, landed_at timestamp_ntz, hours int, samples array<double>",
-)
 QUARANTINE = StoredTable("quarantine", table_ddl(HOURLY.table))
 
 
@@ -77,7 +76,7 @@ def merge_hourly_files(store: Store, readings: DataFrame) -> None:
     # tasks, and still leave each task few quarters to write to.
     delivered = store.read(DELIVERED_DAYS, touched).repartitionByRange("record_date", *MONITOR)
     days = keep_latest(
-        _join_simultaneous(delivered),
+        join_simultaneous(delivered),
         per_hour("max({landed_at})").alias("landed_at"),
         per_hour("count({landed_at})").alias("deliveries"),
     )
@@ -85,13 +84,6 @@ def merge_hourly_files(store: Store, readings: DataFrame) -> None:
     store.commit()
 
 
-def _join_simultaneous(delivered_days: DataFrame) -> DataFrame:
-    """Make one delivery of files that landed at the same moment but were merged apart."""
-    return delivered_days.groupBy(*MONITOR_DAY, "landed_at").agg(
-        F.bit_or("hours").alias("hours"), per_hour("max(samples[{hour}])").alias("samples")
-    )
-
-
 def _unpack(days: DataFrame) -> DataFrame:
     """One row per reported hour."""
     slots = F.posexplode("samples").alias("hour", "sample_value")

@@ -11,7 +11,7 @@ from airshed.functions.statistics import only, stable
 from airshed.plans.readings.measurements import SITE, read_measurements
 from airshed.plans.readings.parameters import HIGH_PM25, PM25, POLLUTANTS, WEATHER
 from airshed.sources.output import Destination, Output
-from airshed.sources.tables import Source
+from airshed.sources.tables import Source, is_named, read_table
 
 COUNTY_DAY = ["stcountyfp", "record_date"]
 
@@ -25,18 +25,19 @@ def pm25_county_day(
     """Average both PM2.5 methods into one value per county and day, and flag the high days.
 
     As in the rollup, every reading weighs the same. A day at exactly `threshold` is not high.
+    A source that names an earlier result as `pm25_county_day` spares all analyses the readings.
     """
-    pm25 = stable(F.avg("value"))
-    return (
-        read_measurements(spark, source, "site_num", parameters=PM25)
-        .groupBy(*COUNTY_DAY)
-        .agg(
-            pm25.alias("pm25"),
-            (pm25 > threshold).alias("is_high"),
+    if is_named(source, "pm25_county_day"):
+        days = read_table(spark, source, "pm25_county_day")
+    else:
+        readings = read_measurements(spark, source, "site_num", parameters=PM25)
+        days = readings.groupBy(*COUNTY_DAY).agg(
+            stable(F.avg("value")).alias("pm25"),
             F.count_distinct("site_num").alias("site_count"),
             F.count("*").alias("rec_count"),
         )
-    )
+    is_high = F.col("pm25") > threshold
+    return days.select(*COUNTY_DAY, "pm25", is_high.alias("is_high"), "site_count", "rec_count")
 
 
 def county_day_wide(spark: SparkSession, source: Source, output: Destination = None) -> DataFrame:

@@ -22,7 +22,7 @@ from airshed.sources.output import Destination, Output
 from airshed.sources.store import Store
 from airshed.sources.tables import Source, read_table
 
-_TABLES = CountyDayTables.by_category_and_year("landed_at timestamp_ntz")
+_TABLES = CountyDayTables("year", by=("category", "year"), kept=("landed_at timestamp_ntz",))
 
 
 def county_day_refresh(
@@ -66,6 +66,6 @@ def apply_daily_files(store: Store, readings: DataFrame) -> None:
     if (new := take_new_deliveries(store, readings)) is None:
         return
     site_days = rollup.as_site_days(new, DAILY.mean, DAILY.peak)
-    # A file holds one category and few dates, so its rows are grouped by partition as they are.
+    # A file holds few dates, so its rows are grouped by year as they are.
     _TABLES.add(store, site_days, regroup=False)
     store.commit()

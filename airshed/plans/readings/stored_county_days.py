@@ -6,9 +6,7 @@ So the store also keeps the site days, and a changed county day is made anew fro
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.parsing import iso_date
@@ -18,34 +16,21 @@ from airshed.operators.rollup import KEYS
 from airshed.sources.periods import quarter_of
 from airshed.sources.store import Store, StoredTable
 
+_PERIODS = {"year": F.year, "quarter": quarter_of}
+
 
 class CountyDayTables:
-    """County days and their site days, partitioned alike.
+    """County days in folders `by` some of `category` and the `period`, and their site days.
 
-    The last column of `partition_by` is what `period_of` makes of the date. Site days keep
-    the further columns of which `kept` gives the DDL.
+    Site days lie in one folder per `period`, which is `year` or `quarter`. They keep the further
+    columns of which `kept` gives the DDL.
     """
 
-    def __init__(
-        self,
-        partition_by: tuple[str, ...],
-        period_of: Callable[[Column], Column],
-        kept: Sequence[str],
-    ):
-        self._period, self._period_of = partition_by[-1], period_of
-        period = f"{self._period} int"
-        site_day = ", ".join([rollup.SITE_DAY_DDL, *kept, period])
-        county_day = ", ".join([rollup.COUNTY_DAY_DDL, period])
-        self.site_days = StoredTable("site_days", site_day, partition_by)
-        self.county_days = StoredTable("county_days", county_day, partition_by)
-
-    @classmethod
-    def by_category_and_year(cls, *kept: str) -> CountyDayTables:
-        return cls(("category", "year"), F.year, kept)
-
-    @classmethod
-    def by_quarter(cls, *kept: str) -> CountyDayTables:
-        return cls(("quarter",), quarter_of, kept)
+    def __init__(self, period: str, by: tuple[str, ...], kept: tuple[str, ...] = ()):
+        self._period = period
+        site_day = ", ".join([rollup.SITE_DAY_DDL, *kept, f"{period} int"])
+        self.site_days = StoredTable("site_days", site_day, (period,))
+        self.county_days = StoredTable("county_days", f"{rollup.COUNTY_DAY_DDL}, {period} int", by)
 
     def read(self, store: Store) -> DataFrame:
         """The current county days."""
@@ -58,13 +43,16 @@ class CountyDayTables:
         days with one are computed.
         """
         before = store.snapshot()
-        added, touched = store.append(self.site_days, self._with_period(site_days), regroup=regroup)
+        added, periods = store.append(self.site_days, self._with_period(site_days), regroup=regroup)
         changed = added.select(*KEYS).distinct()
-        earlier = join_nulls_equal(before.read(self.site_days, touched), changed, KEYS, "semi")
-        kept = join_nulls_equal(before.read(self.county_days, touched), changed, KEYS, "anti")
+        earlier = join_nulls_equal(before.read(self.site_days, periods), changed, KEYS, "semi")
+        kept = join_nulls_equal(before.read_beside(self.county_days, added), changed, KEYS, "anti")
         updated = self._with_period(rollup.to_county_days(earlier.unionByName(added)))
         store.replace(self.county_days, kept.unionByName(updated))
         return added
 
+    def clear(self, store: Store) -> None:
+        store.clear(self.site_days, self.county_days)
+
     def _with_period(self, days: DataFrame) -> DataFrame:
-        return days.withColumn(self._period, self._period_of(iso_date("record_date")))
+        return days.withColumn(self._period, _PERIODS[self._period](iso_date("record_date")))

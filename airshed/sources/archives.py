@@ -31,6 +31,8 @@ from airshed.sources.objects import (
 
 log = logging.getLogger(__name__)
 
+LARGE_MEMBER_BYTES = 32 * 2**20
+
 _ENTRY_DDL = f"struct<member string, size_bytes bigint, sha256 string, {HEADER_DDL}>"
 INSPECTION_DDL = (
     f"starts_like_zip boolean, problem string, detail string, entries array<{_ENTRY_DDL}>"
@@ -103,12 +105,15 @@ def read_member_blocks(archives: DataFrame, members: DataFrame, *keep: str) -> D
 
 
 def _with_requests(archives: DataFrame, members: DataFrame, *keep: str) -> DataFrame:
-    """The archives with the list of their wanted members, in tasks by the size of those."""
-    request = F.struct("member", *keep)
-    requests = members.groupBy("archive_key").agg(F.collect_list(request).alias("requests"))
+    """The archives with the list of their wanted members, in tasks by the size of those.
+
+    An archive is repeated for each large member, so that these are unpacked side by side.
+    """
+    alone = F.when(F.col("size_bytes") > LARGE_MEMBER_BYTES, F.col("member")).alias("alone")
+    listed = F.collect_list(F.struct("member", *keep)).alias("requests")
+    requests = members.groupBy("archive_key", alone).agg(listed)
     wanted = archives.select("archive_key", *CONTENT_COLUMNS).join(requests, "archive_key")
-    # By the key itself, Spark would reuse the join's partitions, and merge those for being small.
-    return wanted.repartition(task_count(members), F.xxhash64("archive_key"))
+    return wanted.repartition(task_count(members), "archive_key", "alone")
 
 
 def _open_requested(content: BinaryIO, archive: Record) -> Iterator[tuple[Record, BinaryIO]]:

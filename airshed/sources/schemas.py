@@ -76,6 +76,28 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# Results of earlier jobs that the analyses start from, in place of the raw tables, if given.
+PRODUCTS: dict[str, dict[str, str]] = {
+    "pm25_county_day": {
+        "stcountyfp": "string",
+        "record_date": "date",
+        "pm25": "double",
+        "site_count": "bigint",
+        "rec_count": "bigint",
+    },
+    "fire_cleansed": {
+        "fod_id": "bigint",
+        "start_date": "string",
+        "stat_cause_descr": "string",
+        "fire_size": "string",
+        "fire_size_class": "string",
+        "stcountyfp": "string",
+        "state": "string",
+    },
+}
+# Likewise, the output folder of `hourly_revision_upsert`.
+MERGED_HOURLY = "merged_hourly"
+
 
 def table_ddl(table: str, *columns: str) -> str:
     """The declared schema of a table, or of some of its columns, as Spark DDL."""

@@ -20,6 +20,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.sources.folders import Folder
@@ -68,7 +69,7 @@ class Store:
         schemas = self._state["schemas"]
         if name not in schemas:
             held = ", ".join(sorted(schemas)) or "none"
-            raise MissingTableError(f"{self._folder.location} has no table {name}, but {held}")
+            raise MissingTableError(f"no table {name} in {self._folder.location}; it holds {held}")
         return self.read(StoredTable(name, schemas[name]))
 
     def unused_folders(self) -> list[str]:
@@ -102,6 +103,14 @@ class Store:
         ]
         return self._scan(table, folders)
 
+    def read_beside(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that `rows` belong in. No other is opened."""
+        if not self._writes(table):
+            return self.read(table)
+        partition = F.xxhash64(*table.partition_by)
+        wanted = [row[0] for row in rows.select(partition).distinct().collect()]
+        return self.read(table).where(partition.isin(wanted))
+
     def append(
         self, table: StoredTable, rows: DataFrame, *, regroup: bool = True
     ) -> tuple[DataFrame, list[Partition]]:

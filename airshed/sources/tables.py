@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.sources.schemas import READING_HEADERS, TABLES
+from airshed.sources.schemas import PRODUCTS, READING_HEADERS, TABLES
 
 # Where a job finds its tables: a folder that holds `<table>.parquet` for each of them, or a
 # mapping from table name to its location or DataFrame.
@@ -29,6 +29,11 @@ class MissingTableError(LookupError):
     """A job reads a table for which no location was given."""
 
 
+def is_named(source: Source, table: str) -> bool:
+    """Whether the source is a mapping that gives this table."""
+    return isinstance(source, Mapping) and table in source
+
+
 def locate(source: Source, table: str) -> str | DataFrame:
     """The location of a table, or the DataFrame that was given in its place."""
     if not isinstance(source, Mapping):
@@ -60,7 +65,7 @@ def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -
 
 def conform(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     """Check that `rows` has these columns of the table, and keep only them."""
-    declared = TABLES[table]
+    declared = (TABLES | PRODUCTS)[table]
     wanted = list(dict.fromkeys(columns or declared))
     found = {name.lower(): data_type for name, data_type in rows.dtypes}
     if missing := [name for name in wanted if name not in found]:

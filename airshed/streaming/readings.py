@@ -14,13 +14,13 @@ from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, sample_time
 from airshed.plans.readings.parameters import HIGH_PM25, HOURLY, PM25, Cadence
 from airshed.plans.readings.stored_county_days import CountyDayTables
 from airshed.sources.output import Destination, Output
-from airshed.sources.periods import by_quarter, partitions_of, quarter_of
+from airshed.sources.periods import by_quarter, quarter_of
 from airshed.sources.scratch import materialize
 from airshed.sources.store import Store
 from airshed.sources.tables import Source
 from airshed.streaming.arrivals import BACKLOG_BATCHES, read_arrivals, update_store
 
-HOURLY_COUNTY_DAYS = CountyDayTables.by_quarter()
+HOURLY_COUNTY_DAYS = CountyDayTables("quarter", by=("quarter",))
 ROLLING_MEANS = by_quarter(
     "rolling_means",
     "stcountyfp string, window_start timestamp_ntz, samples bigint,"
@@ -105,10 +105,9 @@ def _add_to_windows(store: Store, samples: DataFrame, threshold: float) -> None:
         .agg(*sums),
         "windows",
     )
-    touched = partitions_of(added.agg(F.collect_set("quarter")).first()[0])
     mean = stable(F.col("total_pm25") / F.col("samples"))
     windows = (
-        added.unionByName(store.read(ROLLING_MEANS, touched).select(*added.columns))
+        added.unionByName(store.read_beside(ROLLING_MEANS, added).select(*added.columns))
         .groupBy("stcountyfp", "window_start", "quarter")
         .agg(*sums)
         .withColumns({"mean_pm25": mean, "is_high": mean > threshold})

@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("airshed tests", "local[*]", settings)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("airshed tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from airshed import jobs
 from airshed.plans.monitors import revisions
+from airshed.plans.readings import deliveries
 from airshed.sources.schemas import TABLES
 from airshed.sources.store import Store
 from airshed.sources.tables import read_table
@@ -62,6 +63,17 @@ def test_refresh_replaces_only_what_new_files_touch(spark, tmp_path, monkeypatch
     assert_matches_definition(refreshed, "county_day_refresh", tables)
 
 
+def test_a_large_backlog_is_found_by_the_ledger_alone(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_NAMED_FILES", 1)
+    store, readings = Store(spark, tmp_path), read_table(spark, odd_tables, "hourly_readings")
+    is_late = "landed_at > '2019-12-01'"
+    late = deliveries.take_new_deliveries(store, readings.where(is_late))
+    others = deliveries.take_new_deliveries(store, readings)
+    assert others.where(is_late).isEmpty()
+    assert late.count() + others.count() == readings.count()
+    assert deliveries.take_new_deliveries(store, readings) is None
+
+
 def test_merges_may_come_in_any_order_and_twice(spark, odd_tables, tmp_path, monkeypatch):
     readings = read_table(spark, odd_tables, "hourly_readings")
     is_late = "landed_at > '2019-12-01'"

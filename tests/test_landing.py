@@ -10,11 +10,12 @@ import urllib.request
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from airshed import jobs
 from airshed.plans.landing import folder_rollup
 from airshed.plans.landing.categories import read_category_map
-from airshed.sources import publisher
+from airshed.sources import archives, publisher
 from airshed.sources.bucket import Bucket
 from airshed.sources.csv_files import read_blocks
 from airshed.sources.objects import put_object
@@ -168,6 +169,22 @@ def test_chain_resumes_after_a_stop_and_can_be_repeated(spark, odd_tables, tmp_p
         assert_same_rows(rows_of(jobs.catalog_to_county_day(spark, odd_tables, output)), expected)
 
 
+def test_tasks_that_are_lost_halfway_double_nothing(spark, odd_tables, tmp_path, monkeypatch):
+    def put_and_get_lost(folder, key, content):
+        put_object(folder, key, content)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    monkeypatch.setattr(publisher, "put_object", put_and_get_lost)
+    monkeypatch.setattr(archives, "put_object", put_and_get_lost)
+    monkeypatch.setattr(archives, "LARGE_MEMBER_BYTES", 100)
+    plain = PlainLanding(odd_tables)
+    plain.sync()
+    plain.expand()
+    found = rows_of(jobs.catalog_to_county_day(spark, odd_tables))
+    assert_same_rows(found, plain.county_days(tmp_path))
+
+
 def test_a_scheduled_chain_reads_only_what_has_changed(spark, tmp_path):
     bucket, output = tmp_path / "bucket", tmp_path / "out"
     made_up.write_tables(tmp_path, {"file_catalog": [], "published_files": []})
