@@ -58,6 +58,7 @@ from airshed.plans.landing.checks import (
 from airshed.plans.landing.expand import archive_expand
 from airshed.plans.landing.folder_rollup import catalog_to_county_day, category_folder_rollup
 from airshed.plans.landing.load import archive_direct_load
+from airshed.plans.landing.repair import archive_repair
 from airshed.plans.landing.sync import catalog_sync
 from airshed.plans.models.apportionment import smoke_source_apportionment
 from airshed.plans.models.classifiers import fire_cause_classifier, smoke_event_classifier
@@ -95,6 +96,7 @@ from airshed.plans.readings.timeliness import arrival_delays
 from airshed.streaming.alerts import stream_pm25_alerts
 from airshed.streaming.archives import stream_archive_ingest
 from airshed.streaming.fires import stream_fire_cleanse, stream_fire_smoke_match
+from airshed.streaming.monitors import stream_monitor_silence
 from airshed.streaming.readings import stream_hourly_county_rollup, stream_pm25_rolling_mean
 
 Job = Callable[..., DataFrame]
@@ -109,6 +111,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         landing_reconcile,
         csv_header_check,
         archive_refetch_list,
+        archive_repair,
         archive_direct_load,
     ),
     "readings": (
@@ -209,6 +212,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         stream_pm25_rolling_mean,
         stream_pm25_alerts,
         stream_fire_smoke_match,
+        stream_monitor_silence,
     ),
 }
 

@@ -21,7 +21,7 @@ def catalog_sync(
 
     `published_files` is the publisher's web address, or a table of its replies. Files go to the
     bucket folder `target`, by default `bucket` in the output. Names alone decide, and a reply is
-    stored whatever its status; `archive_refetch_list` finds the bad ones. A file that the
+    stored whatever its status; `archive_repair` fetches the bad ones again. A file that the
     publisher does not serve is logged as `no_reply` and stays pending.
     """
     run = Output(spark, output)
@@ -32,12 +32,7 @@ def sync_bucket(run: Output, source: Source, bucket: Bucket) -> DataFrame:
     """Store the pending files in the bucket, and return this run's part of the log."""
     catalog = read_table(run.spark, source, "file_catalog", "file_name")
     pending = pending_files(catalog, stored_archives(bucket, to_read=False))
-    publisher = locate(source, "published_files")
-    if is_web_address(publisher):
-        stored = store_downloads(pending, publisher, bucket.target)
-    else:
-        replies = spread_if_small(read_table(run.spark, source, "published_files"), "file_name")
-        stored = store_recorded(broadcast_if_small(pending, catalog), replies, bucket.target)
+    stored = fetch_files(pending, source, bucket.target)
     outcome = F.when(F.isnull("sha256"), "no_reply").otherwise("stored").alias("outcome")
     outcomes = pending.join(stored, "file_name", "left").select(
         "file_name", "object_key", outcome, "http_status", "size_bytes", "sha256"
@@ -45,6 +40,15 @@ def sync_bucket(run: Output, source: Source, bucket: Bucket) -> DataFrame:
     return run.append("sync_log", outcomes)
 
 
+def fetch_files(wanted: DataFrame, source: Source, folder: str) -> DataFrame:
+    """Store the publisher's reply to each `file_name` under its `object_key`, and describe it."""
+    publisher = locate(source, "published_files")
+    if is_web_address(publisher):
+        return store_downloads(wanted, publisher, folder)
+    replies = read_table(wanted.sparkSession, source, "published_files")
+    return store_recorded(broadcast_if_small(wanted), spread_if_small(replies, "file_name"), folder)
+
+
 def pending_files(catalog: DataFrame, stored: DataFrame) -> DataFrame:
     """Each `file_name` of the catalog that is not among the stored ones, with its `object_key`."""
     listed = catalog.select("file_name").where("file_name != ''").distinct()

@@ -23,6 +23,7 @@ from airshed.sources.objects import (
     CHUNK_BYTES,
     CONTENT_COLUMNS,
     Record,
+    carry_out,
     map_objects,
     put_object,
     schema_with,
@@ -86,7 +87,7 @@ def unpack_members(archives: DataFrame, members: DataFrame, folder: str) -> None
             yield request
 
     requests = _with_requests(archives, members, "target_key")
-    map_objects(requests, unpack, "target_key string").write.format("noop").mode("append").save()
+    carry_out(map_objects(requests, unpack, "target_key string"))
 
 
 def read_member_blocks(archives: DataFrame, members: DataFrame, *keep: str) -> DataFrame:

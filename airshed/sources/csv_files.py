@@ -80,8 +80,9 @@ def parse_records(blocks: DataFrame, headers: Mapping[str, str], widest_header:
     )
     by_position = ", ".join(f"field_{index} string" for index in range(max(widest_header, 1)))
     picked = (f"get(fields, positions[{index}] - 1) {name}" for index, name in enumerate(headers))
+    record = F.from_csv(_with_last_quote_closed("line"), by_position, {"escape": '"'})
     return (
-        lines.withColumn("record", F.from_csv("line", by_position, {"escape": '"'}))
+        lines.withColumn("record", record)
         .withColumn("fields", F.array("record.*"))
         .selectExpr(*keep, "line_index", *picked)
     )
@@ -123,6 +124,14 @@ def cut_blocks(content: BinaryIO, start: int = 0, end: float = math.inf) -> Iter
         first_record += len(lines)
 
 
+def _with_last_quote_closed(line: str) -> Column:
+    """Close a quote that the line ends right after, which Spark's parser would take for text."""
+    text = F.concat(F.lit(","), line)
+    last_field = F.element_at(F.regexp_extract_all(text, F.lit(_FIELD), 0), -1)
+    is_cut = text.endswith(',"') & (last_field == ',"')
+    return F.when(is_cut, F.concat(line, F.lit('"'))).otherwise(F.col(line))
+
+
 def _lines(text: bytes) -> list[str]:
     decoded = text.decode(errors="replace").replace("\r\n", "\n").removesuffix("\r")
     return list(filter(None, decoded.split("\n")))

@@ -76,6 +76,20 @@ def map_objects(
     return map_rows(objects, records, schema, _OBJECT_ROWS_PER_BATCH)
 
 
+def carry_out(writes: DataFrame) -> None:
+    """Run the tasks behind these rows for the objects that they store, and discard the rows."""
+    writes.write.format("noop").mode("append").save()
+
+
+def copy_objects(objects: DataFrame, folder: str) -> None:
+    """Store each object under its `object_key` in the folder, as `put_object` does."""
+
+    def copy(content: BinaryIO, row: Record) -> Iterator[Record]:
+        yield {"location": put_object(folder, row["object_key"], content)}
+
+    carry_out(map_objects(objects, copy, "location string"))
+
+
 def schema_with(rows: DataFrame, columns: Sequence[str], added: str) -> str:
     """The DDL of these columns of `rows`, followed by the DDL `added`."""
     types = dict(rows.dtypes)

@@ -118,6 +118,7 @@ def tables() -> dict[str, list[dict]]:
         "daily_88101_gone.zip": (404, ERROR_PAGE),
         "daily_88101_blank.zip": (200, b""),
         "daily_88101_page.zip": (200, zipped(("repaired.csv", daily_csv(8, 1)))),
+        "daily_88101_cut.zip": (503, ERROR_PAGE),
         "daily_88101_unlisted.zip": (200, zipped(("unlisted.csv", daily_csv(8, 1)))),
     }
     catalog = [(name, "2020-01-05") for name in replies if "unlisted" not in name] * 2

@@ -37,7 +37,7 @@ MEASURES = {"daily": ("Arithmetic Mean", "1st Max Value"), "hourly": ("Sample Me
 
 
 class PlainLanding:
-    """A bucket in a dictionary. `sync` and `expand` add to it, as the jobs do."""
+    """A bucket in a dictionary. `sync`, `repair` and `expand` add to it, as the jobs do."""
 
     def __init__(self, tables: Path):
         def read(name: str) -> list[dict]:
@@ -53,6 +53,21 @@ class PlainLanding:
         for name in {row["file_name"] for row in self.catalog} & self.replies.keys():
             self.objects.setdefault(ARCHIVES + name, self.replies[name])
 
+    def repair(self) -> list[tuple]:
+        log = []
+        for name, reason, *_ in self.refetch_list():
+            copy = f"{ARCHIVES}{name}.refetched.zip"
+            if reason == "stale" or copy in self.objects:
+                continue
+            if name not in self.replies:
+                log.append((name, reason, "no_reply", None))
+            elif unpack(self.replies[name]) is None:
+                log.append((name, reason, "still_broken", None))
+            else:
+                self.objects[copy] = self.replies[name]
+                log.append((name, reason, "repaired", copy))
+        return log
+
     def expand(self) -> list[tuple]:
         log = []
         for category, key, name, content in list(self._members()):

@@ -98,6 +98,7 @@ def test_merges_may_come_in_any_order_and_twice(spark, odd_tables, tmp_path, mon
         ("stream_pm25_rolling_mean", ["hourly_readings"]),
         ("stream_pm25_alerts", ["hourly_readings"]),
         ("stream_fire_smoke_match", ["wildfires", "daily_readings"]),
+        ("stream_monitor_silence", ["hourly_readings"]),
     ],
 )
 def test_stream_survives_stops_and_late_files(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import itertools
 import os
 import urllib.error
 import urllib.request
@@ -17,13 +18,13 @@ from airshed.plans.landing import folder_rollup
 from airshed.plans.landing.categories import read_category_map
 from airshed.sources import archives, publisher
 from airshed.sources.bucket import Bucket
-from airshed.sources.csv_files import read_blocks
+from airshed.sources.csv_files import BLOCK_DDL, field_count, parse_records, read_blocks
 from airshed.sources.objects import put_object
 from airshed.sources.schemas import TABLES
 from airshed.sources.store import Store
 from tests import made_up, made_up_bucket
 from tests.comparison import assert_same_rows, frame_of, rows_of
-from tests.plain_landing import ARCHIVES, EXPANDED, PlainLanding
+from tests.plain_landing import ARCHIVES, EXPANDED, PlainLanding, lines_of
 
 
 @pytest.fixture(params=["odd_tables", "sample_tables"])
@@ -62,6 +63,33 @@ def test_expansion_logs_and_writes_every_member(spark, tables, tmp_path):
     assert {name: found[name][0] for name in found} == {name: wanted[name][0] for name in wanted}
 
 
+def test_repaired_archives_are_stored_once_and_then_expanded(spark, tables, tmp_path):
+    plain = PlainLanding(tables)
+    expected = plain.repair()
+    assert "repaired" in {outcome for _, _, outcome, _ in expected}
+    assert_same_rows(rows_of(jobs.archive_repair(spark, tables, tmp_path)), expected)
+    copies = {key: plain.objects[key] for *_, key in expected if key}
+    assert {key: data for key, (data, _) in files_in(tmp_path / "bucket").items()} == copies
+
+    assert_same_rows(rows_of(jobs.archive_repair(spark, tables, tmp_path)), plain.repair())
+    assert_same_rows(rows_of(jobs.archive_expand(spark, tables, tmp_path)), plain.expand())
+
+
+def test_any_mix_of_fields_is_parsed_as_the_csv_module_does(spark):
+    plain = ["", " ", "a", " a ", "#", "\\", "µ", "null"]
+    quoted = ['""', '" "', '"a,b"', '""""', '"a""b"', '"a"","', '"\\"', '","']
+    left_open = ['"', '"a,b', '"a""', '"a"",b', '" ']
+    fields = itertools.product(plain + quoted, plain + quoted, plain + quoted + left_open)
+    lines = [*map(",".join, fields), *filter(None, plain + quoted + left_open), "a,b,c,d,e,f"]
+    blocks = frame_of(spark, [(["X", "Y", "Z"], lines)], BLOCK_DDL)
+    records = parse_records(blocks, {"x": "X", "y": "Y", "z": "Z"}, widest_header=4)
+    counts = blocks.selectExpr("explode(lines) line").select(field_count("line"))
+    for line, (_, *found), (count,) in zip(lines, rows_of(records), rows_of(counts), strict=True):
+        (wanted,) = lines_of(line.encode())
+        assert count == len(wanted), line
+        assert found == [field or None for field in [*wanted, "", ""][:3]], line
+
+
 def test_folder_rollup_equals_the_rollup_of_the_parsed_files(spark, tables, tmp_path):
     expected = PlainLanding(tables).county_days(tmp_path)
     assert_same_rows(rows_of(jobs.category_folder_rollup(spark, tables)), expected)
