@@ -17,13 +17,19 @@ _CLOCK_HOURS = ", ".join(f"'{hour:02}:00'" for hour in range(24))
 
 def number(column: str) -> Column:
     """A finite decimal, with optional sign, exponent and padding, as a double."""
-    return _decimal(column, "double", otherwise="null")
+    value = f"try_cast(`{column}` as double)"
+    is_number = f"`{column}` rlike r'{_DECIMAL}' and abs({value}) < double('Infinity')"
+    return _plain_decimal(column, "double", otherwise=f"if({is_number}, {value}, null)")
 
 
 def float32(column: str, *, keep_nan: bool = False) -> Column:
-    """Like `number`, as a 32-bit float. With `keep_nan`, the text `NaN` is NaN and not null."""
-    nan = f"if(trim(`{column}`) = 'NaN', float('NaN'), null)"
-    return _decimal(column, "float", otherwise=nan if keep_nan else "null")
+    """A decimal as the nearest 32-bit float, which beyond 3.4e38 is infinity.
+
+    With `keep_nan`, the text `NaN` is NaN and not null.
+    """
+    spelling = rf"{_DECIMAL}|^ *NaN *\z" if keep_nan else _DECIMAL
+    value = f"if(`{column}` rlike r'{spelling}', try_cast(`{column}` as float), null)"
+    return _plain_decimal(column, "float", otherwise=value)
 
 
 def integer(column: str) -> Column:
@@ -41,12 +47,12 @@ def clock_hour(column: str) -> Column:
     return F.expr(f"if(`{column}` in ({_CLOCK_HOURS}), try_cast(left(`{column}`, 2) as int), null)")
 
 
-def _decimal(column: str, data_type: str, otherwise: str) -> Column:
+def _plain_decimal(column: str, data_type: str, otherwise: str) -> Column:
+    """Read the usual spelling without a regular expression, which costs more than the cast.
+
+    Only a plain decimal can still be cast with an exponent appended, and a short one is finite.
+    """
     text = f"`{column}`"
-    value = f"try_cast({text} as {data_type})"
-    # Only a plain decimal can still be cast with an exponent appended, and a short one is finite.
-    # That spares nearly all rows the regular expression, which costs more than the cast.
     is_short = f"{text} >= '-' and {text} < ':' and octet_length({text}) <= 30"
     plain = f"if({is_short}, try_cast({text} || 'e0' as {data_type}), null)"
-    is_finite_decimal = f"{text} rlike r'{_DECIMAL}' and abs({value}) < float('Infinity')"
-    return F.expr(f"coalesce({plain}, if({is_finite_decimal}, {value}, {otherwise}))")
+    return F.expr(f"coalesce({plain}, {otherwise})")

@@ -47,6 +47,8 @@ SMALL_INPUT_BYTES = 32 * 2**20
 SITES_PER_SHARD = 50_000
 
 _DISTINCT = ("site_num", *OWN_POSITION)
+# A set takes every NaN for a new value, so a number that no 32-bit float equals stands in.
+_NAN_IN_SET = 1e300
 _COMBINED_BY = {
     **dict.fromkeys(LABELS, F.min),
     "total": F.sum,
@@ -147,18 +149,20 @@ def _sum_up(site_days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per `keys`: the site days' sums, and the number and sum of their distinct values."""
     distinct = [F.array_size(F.collect_set("site_num")).alias("site_count")]
     for name in OWN_POSITION:
-        # A set takes every NaN for a new value, so infinity, which no coordinate is, stands in.
-        values = F.collect_set(F.nanvl(F.col(name).cast("double"), F.lit(math.inf)))
+        values = F.collect_set(F.nanvl(F.col(name).cast("double"), F.lit(_NAN_IN_SET)))
         distinct += [
             F.array_size(values).alias(f"{name}_count"),
-            F.aggregate(values, F.lit(0.0), lambda total, each: total + each).alias(f"{name}_sum"),
+            F.aggregate(values, F.lit(0.0), _add_coordinate).alias(f"{name}_sum"),
         ]
     return group_by_hash(site_days, keys, *_combined(), *distinct)
 
 
+def _add_coordinate(total: Column, value: Column) -> Column:
+    return total + F.when(value == _NAN_IN_SET, math.nan).otherwise(value)
+
+
 def _mean_coordinate(name: str) -> Column:
-    mean = F.try_divide(f"{name}_sum", f"{name}_count")
-    return F.when(mean == math.inf, math.nan).otherwise(mean).cast("float")
+    return F.try_divide(f"{name}_sum", f"{name}_count").cast("float")
 
 
 def _crowded_counties(site_days: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ ODD_READINGS = {
     "site_num": [None, "1"],
     "parameter_code": [None, "88101 "],
     "poc": [None, "2"],
-    "latitude": [None, "NaN", "91", " 0.25", "0.250", "north"],
+    "latitude": [None, "NaN", "91", " 0.25", "0.250", "north", "1e39"],
     "longitude": [None, "NaN", "-181", "0.5", "179.9"],
     "date_local": [None, "7/4/2019", "2019-02-30", "2019-9-29", " 2019-09-29", "1500-03-01"],
     "time_local": [None, "24:00", "7:00", "07:30"],

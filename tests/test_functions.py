@@ -46,7 +46,8 @@ def test_every_short_spelling_is_read_as_the_grammar_says(check):
 
 
 def test_floats_have_32_bits_and_may_keep_nan(check):
-    cases = {"16777217": 16777216, " NaN ": math.nan, "nan": None, "1e39": None}
+    cases = {"16777217": 16777216, " NaN ": math.nan, "nan": None, "Infinity": None}
+    cases |= {"1e39": math.inf, "-1e400": -math.inf}
     check(parsing.float32("text", keep_nan=True), cases)
     check(parsing.float32("text"), {"NaN": None})
 
