@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from airshed.functions import ColumnOrName
 
-# Up to this size per core, Spark reads a table's files in fewer tasks than there are cores.
-SMALL_BYTES_PER_CORE = 4 * 2**20
+# Spark gives a task at least 4 MB of a file, so up to this size three cores in four stay idle.
+SMALL_BYTES_PER_CORE = 2**20
 # Less than this is not worth a task of its own.
 LEAST_BYTES_PER_TASK = 128 * 2**10
 

@@ -58,7 +58,8 @@ def read_blocks(files: DataFrame, *keep: str, split_bytes: int = TASK_BYTES) ->
         return blocks
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes"), F.lit(split_bytes)))
     splits = real.select(*keep, *CONTENT_COLUMNS, starts.alias("start"))
-    spread = splits.repartition(task_count(real, split_bytes), "location", "start")
+    # Ranges of a hash give each task as many splits as the next, which the hash alone does not.
+    spread = splits.repartitionByRange(task_count(real, split_bytes), F.hash("location", "start"))
 
     def read_split(content: BinaryIO, split: Record) -> Iterator[Record]:
         return cut_blocks(content, split["start"], split["start"] + split_bytes)

@@ -27,7 +27,7 @@ CONTENT_COLUMNS = ("payload", "location")
 LISTING_DDL = "path string, modificationTime timestamp, length bigint"
 CHUNK_BYTES = 2**20
 # The bytes that one task is given to read or write.
-TASK_BYTES = 128 * 2**20
+TASK_BYTES = 64 * 2**20
 
 Record = dict[str, Any]
 
