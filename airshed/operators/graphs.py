@@ -2,42 +2,35 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator
-
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.sources.scratch import materialize
 
-EDGES_PER_TASK = 500_000
+# A hub takes the smallest lot of its neighbours in one pass and draws them all in with the next,
+# provided that the lots stay the same. Chains, on the other hand, need new lots to keep shrinking.
+PASSES_PER_DRAW = 3
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected `edges` (`node`, `other`) with a `component`.
 
     A label is one of the component's nodes. Nodes without an edge to another node are left out.
 
     The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020): every node merges into the member of its neighbourhood
-    with the smallest hash. A pass removes a constant share of the nodes, whether they form long
-    chains or hubs. What remains once it is counted at `edges_per_task` or fewer is solved in
-    memory, which saves the last dozen passes.
+    with the smallest lot, a hash of its name. Passes repeat until no edge is left, and their number
+    grows with the logarithm of the largest component.
     """
     edges = materialize(_distinct_edges(edges), "edges")
     merges = []
-    for seed in itertools.count():
-        if edges.count() <= edges_per_task:
-            break
-        merge = materialize(_choose_leaders(edges, seed), "leaders")
+    while not edges.isEmpty():
+        merge = materialize(_choose_leaders(edges, len(merges) // PASSES_PER_DRAW), "leaders")
         edges = materialize(_distinct_edges(_between_leaders(edges, merge)), "edges")
         merges.append(merge)
 
-    schema = edges.toDF("node", "component").schema
-    labels = edges.coalesce(1).mapInArrow(_label_in_memory, schema)
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
         labels = merge.join(labels.toDF("leader", "component"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
@@ -75,24 +68,6 @@ def _between_leaders(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each tree's root under a smaller neighbouring root, and flatten, until none is left."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in batches])
-    encoded = ends.dictionary_encode()
-    nodes, pairs = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while pairs.size:
-        np.minimum.at(parent, pairs.max(axis=0), pairs.min(axis=0))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        pairs = parent[pairs]
-        pairs = pairs[:, pairs[0] != pairs[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(parent)})
-
-
 def nearest_sources(steps: DataFrame, graph: str) -> DataFrame:
     """Search many small graphs breadth first, each value of the column `graph` being one.
 

@@ -152,14 +152,13 @@ def test_linked_groups(spark, comparisons_per_pair):
     assert groups_of(rows_of(linked.select("id", "component"))) == components_of(links)
 
 
-@pytest.mark.parametrize("edges_per_task", [20, 10**6])
-def test_components_of_chains_hubs_and_rings(spark, edges_per_task):
+def test_components_of_chains_hubs_and_rings(spark):
     chain = [(node, node + 1) for node in range(300)]
     hub = [(1000, node) for node in range(1001, 1200)]
     ring = [(2000 + node, 2000 + (node + 1) % 5) for node in range(5)]
     edges = [*chain, *hub, *ring, *ring, (3001, 3000)]
     labels = graphs.connected_components(
-        frame_of(spark, [*edges, (4000, 4000)], "node int, other int"), edges_per_task
+        frame_of(spark, [*edges, (4000, 4000)], "node int, other int")
     )
     assert groups_of(rows_of(labels)) == components_of(edges)
 
