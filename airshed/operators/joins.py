@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airshed.sizing import estimated_bytes
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
+SALTS = 1024
 
 
 def broadcast_if_small(lookup: DataFrame, measured_by: DataFrame | None = None) -> DataFrame:
@@ -35,6 +36,18 @@ def join_summaries(
     return rows.join(summaries.hint("rebalance"), list(keys), how)
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the rows of every key over `SALTS` tasks by `spread_by`.
+
+    The lookup may be as large as the rows: it is repeated only for the salts that a key has.
+    """
+    salted = rows.withColumn("key_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    repeated = salted.select(*keys, "key_salt").distinct().join(lookup, list(keys))
+    return salted.join(repeated, [*keys, "key_salt"], how).drop("key_salt")
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
