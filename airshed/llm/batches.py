@@ -53,7 +53,9 @@ def per_worker(spark: SparkSession, build: Callable[..., Tool], *data) -> Callab
     return tool
 
 
-def slices(values: pa.LargeBinaryArray, most_bytes: int, most_rows: int) -> Iterator[pa.Array]:
+def slices(
+    values: pa.LargeBinaryArray, most_bytes: int = SLICE_BYTES, most_rows: int = SLICE_ROWS
+) -> Iterator[pa.LargeBinaryArray]:
     _, offsets = flat(values)
     start = 0
     while start < len(values):

@@ -5,20 +5,97 @@ Like every job of the library, each takes a session and the folder or mapping wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.bpe import BytePairCodec
-from airshed.llm.corpus import read_corpus_table
+from airshed.llm.corpus import is_held_out, read_corpus_table, training_labels
 from airshed.llm.exact_dedup import exact_duplicates
+from airshed.llm.license_rules import BASE_RULES, NO_LICENSE, RULES
+from airshed.llm.licenses import scan_licenses
 from airshed.llm.packing import cut_pieces, pack_pieces
+from airshed.llm.pii import replace_personal_data
+from airshed.llm.quality import QualityModel
 from airshed.llm.simhash import near_duplicates
 from airshed.llm.tokens import token_count, tokenize, tokenizer_file
+from airshed.llm.top_k import quantize, top_inner_products
+from airshed.llm.toxicity import Lexicon
+from airshed.llm.url_filter import judge_urls
+from airshed.llm.url_rules import default_rules
 from airshed.sources.tables import Source
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# Losing a good document costs more than keeping a bad one, so doubt counts in a document's favour.
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
+
+
+def quality_scores(
+    spark: SparkSession, source: Source, threshold: float = QUALITY_THRESHOLD
+) -> DataFrame:
+    """Score every document's quality, having learned from the labels that are not held out."""
+    documents = read_corpus_table(spark, source, "documents")
+    model = QualityModel.fit(documents, training_labels(spark, source, "quality"))
+    return _predictions(documents.select("doc_id", model.score(spark).alias("score")), threshold)
+
+
+def toxicity_scores(
+    spark: SparkSession, source: Source, threshold: float = TOXICITY_THRESHOLD
+) -> DataFrame:
+    """Score every document's toxicity, having learned from the labels that are not held out."""
+    documents = read_corpus_table(spark, source, "documents")
+    lexicon = Lexicon().learn(documents, training_labels(spark, source, "toxic"))
+    scored = documents.select("doc_id", lexicon.score(spark).alias("verdict"))
+    return _predictions(scored.select("doc_id", "verdict.score", "verdict.n_matches"), threshold)
+
+
+def nearest_embeddings(
+    spark: SparkSession, source: Source, k: int = 5, query_every: int = 50
+) -> DataFrame:
+    """For each vector whose id is a multiple of `query_every`, the `k` best of all the others."""
+    embeddings = read_corpus_table(spark, source, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def license_report(spark: SparkSession, source: Source) -> DataFrame:
+    """The licenses that each document names, and where it has the three plainest names.
+
+    `n_base`, `first_word`, `last_word` and `base_labels` cover every place with one of those names,
+    suppressed or not. `labels` adds the standing detections, and `score` is the surest one's.
+    """
+    documents = read_corpus_table(spark, source, "documents")
+    plainest = [RULES.index(rule) for rule in BASE_RULES]
+    base = F.filter("scan.detections", lambda each: each["rule"].isin(plainest))
+    standing = F.filter(
+        "scan.detections", lambda each: ~each["suppressed"] & (each["label"] != NO_LICENSE)
+    )
+    return (
+        documents.select("doc_id", scan_licenses(spark).alias("scan"))
+        .withColumns({"base": base, "standing": standing})
+        .select(
+            "doc_id",
+            "scan.n_words",
+            F.size("base").cast("long").alias("n_base"),
+            F.array_min("base.start").alias("first_word"),
+            F.array_max("base.start").alias("last_word"),
+            _listed(F.col("base.label")).alias("base_labels"),
+            _listed(F.concat("base.label", "standing.label")).alias("labels"),
+            F.coalesce(F.array_max("standing.confidence"), F.lit(0.0)).alias("score"),
+        )
+    )
+
+
+def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Allow or block every page, naming the site `rule` or else the `pattern` that decided."""
+    judged = judge_urls(read_corpus_table(spark, source, "pages"), default_rules(spark))
+    site, pattern = (F.when(F.col("kind") == kind, F.col("rule")) for kind in ("site", "pattern"))
+    return judged.select(
+        "page_id", "host", "path", site.alias("rule"), "verdict", pattern.alias("pattern")
+    )
+
 
 def bpe_round_trip(
     spark: SparkSession, source: Source, tokenizer_folder: str | None = None
@@ -59,3 +136,26 @@ def packing_plan(documents: DataFrame, tokenizer_folder: str | None = None) -> D
     ids = tokenize(documents.sparkSession, "text", location)
     pieces = cut_pieces(documents.select("doc_id", ids.alias("ids")))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def pseudonymised_documents(
+    spark: SparkSession, source: Source, key: str | None = None
+) -> DataFrame:
+    """Every document's text with surrogates for personal data, and how many of which kinds."""
+    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    return replace_personal_data(documents, key).select(
+        "doc_id",
+        "text",
+        F.size("entities").cast("long").alias("n_entities"),
+        _listed(F.col("entities.kind")).alias("entity_kinds"),
+    )
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    details = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)
+
+
+def _listed(values: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(values)), ",")
