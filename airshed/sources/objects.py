@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import itertools
+import os
 import posixpath
 import re
 import shutil
@@ -17,7 +18,7 @@ from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,11 +37,12 @@ _OBJECT_ROWS_PER_BATCH = 64
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _file_systems: dict[str, tuple[FileSystem, str]] = {}
 
-# Parts of a key that cannot be a file name as they are: they would lead out of the folder, be
-# hidden from listings, or not be a valid Hadoop path. They are stored as a percent sign followed
-# by their URL encoding.
-_UNSAFE_PART = re.compile(r"^$|^[._%]|[:\x00-\x1f]")
-_HIDDEN_PATH = re.compile(r"(?:^|/)[._]")
+# The name of a file while `put_object` writes it. Listings pass over these, and no others.
+_DRAFT = re.compile(r"\.[0-9a-f]{32}\.part")
+# Parts of a key that cannot be a file name as they are: they would lead out of the folder, be taken
+# for a draft, or not be a valid Hadoop path. They are stored as a percent sign followed by their
+# URL encoding.
+_UNSAFE_PART = re.compile(rf"^(\.{{0,2}}|{_DRAFT.pattern})$|^%|[:\x00-\x1f]")
 
 
 def map_rows(
@@ -106,21 +108,27 @@ def task_count(rows: DataFrame, task_bytes: int = TASK_BYTES) -> int:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All that is below a folder, each subfolder being listed by a task of its own.
+    """All that is below a folder, whatever its name.
 
-    The columns are those of Spark's `binaryFile` source, which itself passes over empty files and
-    folders. A folder's `path` ends in a slash. Names that start with `.` or `_` are hidden.
+    The columns are those of Spark's `binaryFile` source, which itself passes over empty files,
+    folders, and names that start with `.` or `_`. A folder's `path` ends in a slash.
+
+    A task streams the bare names in one folder, page by page, and these are dealt out to all tasks,
+    which look up sizes and times and descend into subfolders.
     """
 
     def with_contents(entry: Record) -> Iterator[Record]:
         yield entry
         if entry["path"].endswith("/"):
-            yield from _entries(entry["path"].removesuffix("/"), recursive=True)
+            for child in _children(entry["path"].removesuffix("/")):
+                yield from with_contents(child)
+
+    def dealt_out(entries: DataFrame) -> DataFrame:
+        return entries.repartition(spark.sparkContext.defaultParallelism, "path")
 
-    start = spark.range(1, numPartitions=1)
-    children = map_rows(start, lambda _: _entries(folder, recursive=False), LISTING_DDL)
-    spread = children.repartition(spark.sparkContext.defaultParallelism, "path")
-    return map_rows(spread, with_contents, LISTING_DDL)
+    children = map_rows(spark.range(1, numPartitions=1), lambda _: _children(folder), LISTING_DDL)
+    names = map_rows(dealt_out(children), with_contents, LISTING_DDL)
+    return map_rows(dealt_out(names), _described, LISTING_DDL)
 
 
 def open_object(location: str) -> BinaryIO:
@@ -139,11 +147,7 @@ def put_object(folder: str, key: str, content: BinaryIO) -> str:
     The file gets its name only once it is complete, so a lost task leaves no half of it behind,
     and the task's next attempt skips what was finished. A key that ends in a slash is a folder.
     """
-    parts = (
-        f"%{quote(part, safe='')}" if _UNSAFE_PART.search(part) else part
-        for part in key.removesuffix("/").split("/")
-    )
-    location = "/".join([folder, *parts])
+    location = location_of(folder, key)
     files, path = _resolve(location)
     if key.endswith("/"):
         files.create_dir(path)
@@ -157,23 +161,57 @@ def put_object(folder: str, key: str, content: BinaryIO) -> str:
     return location
 
 
+def move_object(location: str, folder: str, key: str) -> None:
+    """Move a file to a key of another folder on its file system, unless that was done already."""
+    (files, path), (_, target) = _resolve(location), _resolve(location_of(folder, key))
+    if files.get_file_info(target).type != FileType.File:
+        files.create_dir(posixpath.dirname(target))
+        files.move(path, target)
+
+
+def location_of(folder: str, key: str) -> str:
+    """Where `put_object` stores a key."""
+    parts = (
+        f"%{quote(part, safe='')}" if _UNSAFE_PART.search(part) else part
+        for part in key.removesuffix("/").split("/")
+    )
+    return "/".join([folder, *parts])
+
+
 def key_of_path(relative_path: Column) -> Column:
     """The key that `put_object` stores under this path."""
 
     def restored(part: Column) -> Column:
         decoded = F.when(part.startswith("%"), F.try_url_decode(F.substr(part, F.lit(2))))
-        return F.coalesce(decoded, part)
+        return F.when(decoded.rlike(_UNSAFE_PART.pattern), decoded).otherwise(part)
 
     return F.array_join(F.transform(F.split(relative_path, "/"), restored), "/")
 
 
-def _entries(folder: str, recursive: bool) -> Iterator[Record]:
+def _children(folder: str) -> Iterator[Record]:
+    """What a folder holds. An object store sends sizes and times along with the names."""
     files, root = _resolve(folder)
-    for entry in files.get_file_info(FileSelector(root, recursive=recursive)):
-        name = entry.path.removeprefix(f"{root}/")
-        if not _HIDDEN_PATH.search(name):
-            path = f"{folder}/{name}" if entry.is_file else f"{folder}/{name}/"
-            yield {"path": path, "modificationTime": entry.mtime, "length": entry.size or 0}
+    if isinstance(files, LocalFileSystem):
+        found = ((entry.name, entry.is_dir(), {}) for entry in os.scandir(root))
+    else:
+        entries = files.get_file_info(FileSelector(root))
+        found = ((entry.base_name, not entry.is_file, _facts(entry)) for entry in entries)
+    for name, is_folder, facts in found:
+        if not _DRAFT.fullmatch(name):
+            yield {"path": f"{folder}/{name}{'/' * is_folder}", **facts}
+
+
+def _described(entry: Record) -> Iterator[Record]:
+    if entry["length"] is None:
+        files, path = _resolve(entry["path"])
+        if (found := files.get_file_info(path)).type == FileType.NotFound:
+            return
+        entry |= _facts(found)
+    yield entry
+
+
+def _facts(entry: FileInfo) -> Record:
+    return {"modificationTime": entry.mtime, "length": entry.size or 0}
 
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
