@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from airshed.operators.derived import computed_once
 from airshed.operators.joins import broadcast_if_small
-from airshed.sizing import spread_if_small
 
 # Cells per degree. They are flat, since a ray's work depends on a cell's height alone. Powers
 # of two keep the arithmetic exact for a point on the border of a cell.
@@ -77,8 +76,10 @@ def _grid(shapes: DataFrame) -> DataFrame:
         .select("shape", northward.alias("edge"))
         .withColumn("cell_y", _each_cell("edge.y1", "edge.y2", ROWS_PER_DEGREE))
     )
+    # Edges are few bytes and much work, so Spark must not merge the tasks by their size.
+    cores = shapes.sparkSession.sparkContext.defaultParallelism
     bands = (
-        spread_if_small(edges, "cell_y")
+        edges.repartition(cores, "cell_y")
         .groupBy("cell_y", "shape")
         .agg(F.collect_list("edge").alias("edges"))
     )

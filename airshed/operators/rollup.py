@@ -2,16 +2,15 @@
 
 The first step gives site days: sums per site, position and day. They can be stored and combined
 with those of later deliveries, which finished county days cannot. The second step makes county
-days of them, for which it gathers the distinct sites and coordinates in sets.
+days of them, which takes the distinct sites, latitudes and longitudes of each.
 
-A set must not grow with the data. So the sites of large inputs are counted first, and a crowded
-county's values are dealt out to shards by their hash. No value is then in two shards, and the
-shards' counts and sums add up to the exact result.
+Those are never gathered in sets. Each value becomes a row of its own, which is shuffled by key and
+value, so even one county day with a third of all sites is spread over all tasks. The input is read
+once, and by the same plan at every size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +21,6 @@ from airshed.functions.geo import OWN_POSITION
 from airshed.functions.parsing import float32
 from airshed.functions.statistics import only
 from airshed.operators.grouping import group_by_hash
-from airshed.operators.joins import broadcast_if_small
-from airshed.sizing import estimated_bytes
-from airshed.sources.scratch import materialize
 
 KEYS = ("category", "pcode", "record_date", "stcountyfp")
 LABELS = ("state_code", "county_code", "state_long", "county")
@@ -42,20 +38,9 @@ READING_COLUMNS = (
     "longitude",
 )
 
-# An input up to this size cannot overfill a set, and its sites are not counted.
-SMALL_INPUT_BYTES = 32 * 2**20
-SITES_PER_SHARD = 50_000
-
-_DISTINCT = ("site_num", *OWN_POSITION)
-# A set takes every NaN for a new value, so a number that no 32-bit float equals stands in.
-_NAN_IN_SET = 1e300
-_COMBINED_BY = {
-    **dict.fromkeys(LABELS, F.min),
-    "total": F.sum,
-    "measured": F.sum,
-    "max": F.max,
-    "rec_count": F.sum,
-}
+# The columns whose distinct values a county day is made of. The sums travel with the first part.
+_PARTS = (LABELS, ("site_num",), ("latitude",), ("longitude",))
+_COMBINED_BY = {"total": F.sum, "measured": F.sum, "max": F.max, "rec_count": F.sum}
 
 _TEXT_DDL = ", ".join(f"{name} string" for name in KEYS + LABELS)
 SITE_DAY_DDL = (
@@ -97,11 +82,6 @@ def as_site_days(summaries: DataFrame, mean_of: str, max_of: str) -> DataFrame:
     return _with_site_day_keys(_with_floats(summaries, mean_of, max_of).withColumns(sums))
 
 
-def is_large(site_days: DataFrame) -> bool:
-    """Whether `to_county_days` has to count the sites, for which it reads these rows twice."""
-    return estimated_bytes(site_days) > SMALL_INPUT_BYTES
-
-
 def to_county_days(site_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine site days, of one delivery or many, per `KEYS` and their further columns `by`.
 
@@ -109,17 +89,25 @@ def to_county_days(site_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     own distinct values. Where a county's `LABELS` are spelled in several ways, the smallest wins.
     """
     keys = [*KEYS, *by]
-    if is_large(site_days) and not (crowded := _crowded_counties(site_days)).isEmpty():
-        shards = _sum_up(_in_shards(site_days, crowded), [*keys, "shard"])
-        additive = shards.drop(*keys, "shard", *_COMBINED_BY).columns
-        sums = group_by_hash(shards, keys, *_combined(), *(F.sum(n).alias(n) for n in additive))
-    else:
-        sums = _sum_up(site_days, keys)
-    return sums.select(
+    part_of = {name: part for part, names in enumerate(_PARTS) for name in names}
+    owners = part_of | dict.fromkeys(_COMBINED_BY, 0)
+    distinct = (
+        site_days.select(*keys, *owners)
+        .withColumn("part", F.explode(F.lit(list(range(len(_PARTS))))))
+        .withColumns({name: only(name, F.col("part") == part) for name, part in owners.items()})
+        .groupBy(*keys, *part_of)
+        .agg(*_combined())
+    )
+    described = (
+        *(F.min(name).alias(name) for name in LABELS),
+        F.count("site_num").alias("site_count"),
+        *(F.avg(name).cast("float").alias(name) for name in OWN_POSITION),
+    )
+    return group_by_hash(distinct, keys, *described, *_combined()).select(
         *keys,
         *LABELS,
-        F.col("site_count").cast("long"),
-        *(_mean_coordinate(name).alias(name) for name in OWN_POSITION),
+        "site_count",
+        *OWN_POSITION,
         F.try_divide("total", "measured").alias("mean"),
         "max",
         "rec_count",
@@ -143,50 +131,3 @@ def _with_site_day_keys(rows: DataFrame) -> DataFrame:
 
 def _combined() -> list[Column]:
     return [combine(name).alias(name) for name, combine in _COMBINED_BY.items()]
-
-
-def _sum_up(site_days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per `keys`: the site days' sums, and the number and sum of their distinct values."""
-    distinct = [F.array_size(F.collect_set("site_num")).alias("site_count")]
-    for name in OWN_POSITION:
-        values = F.collect_set(F.nanvl(F.col(name).cast("double"), F.lit(_NAN_IN_SET)))
-        distinct += [
-            F.array_size(values).alias(f"{name}_count"),
-            F.aggregate(values, F.lit(0.0), _add_coordinate).alias(f"{name}_sum"),
-        ]
-    return group_by_hash(site_days, keys, *_combined(), *distinct)
-
-
-def _add_coordinate(total: Column, value: Column) -> Column:
-    return total + F.when(value == _NAN_IN_SET, math.nan).otherwise(value)
-
-
-def _mean_coordinate(name: str) -> Column:
-    return F.try_divide(f"{name}_sum", f"{name}_count").cast("float")
-
-
-def _crowded_counties(site_days: DataFrame) -> DataFrame:
-    """The counties that need several `shards`. An estimate will do: it changes no result."""
-    sites = F.approx_count_distinct(F.xxhash64(*_DISTINCT), rsd=0.2)
-    counties = site_days.groupBy("stcountyfp").agg(F.ceil(sites / SITES_PER_SHARD).alias("shards"))
-    return materialize(counties.where("shards > 1"), "crowded-counties")
-
-
-def _in_shards(site_days: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Add `shard`, splitting a crowded county's row in three: site and sums, latitude, longitude.
-
-    The rows of other counties stay whole, and have no shard.
-    """
-    parts = F.explode_outer(only(F.lit(list(_DISTINCT)), F.isnotnull("shards")))
-    owner_of = {name: name for name in _DISTINCT} | dict.fromkeys(_COMBINED_BY, _DISTINCT[0])
-    return (
-        site_days.join(broadcast_if_small(crowded), "stcountyfp", "left")
-        .withColumn("part", parts)
-        .withColumns(
-            {
-                name: only(name, F.isnull("part") | (F.col("part") == owner))
-                for name, owner in owner_of.items()
-            }
-        )
-        .withColumn("shard", F.pmod(F.xxhash64(*_DISTINCT), "shards"))
-    )

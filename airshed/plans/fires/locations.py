@@ -18,7 +18,6 @@ from airshed.operators.joins import broadcast_if_small
 from airshed.plans.counties.lookup import NAME_KEY, county_codes, county_lookup
 from airshed.plans.counties.shapes import with_located_county
 from airshed.plans.fires.typed import is_above_class, known_acres, start_date
-from airshed.sizing import spread_if_small
 from airshed.sources.tables import Source, read_table
 
 _PLACE_COLUMNS = ("fod_id", "state", "fips_name", *OWN_POSITION)
@@ -30,7 +29,6 @@ def fire_reverse_geocode(spark: SparkSession, source: Source) -> DataFrame:
     `county` is `NA` if the coordinates are unreadable, and `ERROR` if no county holds them.
     """
     reports = read_table(spark, source, "wildfires", "fod_id", *OWN_POSITION)
-    reports = spread_if_small(reports, "fod_id")
     return with_located_county(reports, read_table(spark, source, "county_shapes")).select(
         "fod_id", located_county_name().alias("county"), "located.state", "located.stcountyfp"
     )
@@ -74,7 +72,7 @@ def fire_county_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.collect_list("stcountyfp").alias("codes"))
     )
     named = (
-        spread_if_small(read_table(spark, source, "wildfires", *_PLACE_COLUMNS), "fod_id")
+        read_table(spark, source, "wildfires", *_PLACE_COLUMNS)
         .where("fips_name is not null")
         .withColumn("county_key", two_word_key("fips_name"))
         .join(broadcast_if_small(codes), NAME_KEY)
@@ -96,9 +94,9 @@ def located_fires(spark: SparkSession, source: Source) -> DataFrame:
 
     Columns: `stcountyfp`, `start_date`, `is_large`, and `acres`, which is 0 where it is unknown.
     """
-    columns = ("fod_id", "fire_year", "discovery_doy", "fire_size", "fire_size_class")
+    columns = ("fire_year", "discovery_doy", "fire_size", "fire_size_class")
     reports = read_table(spark, source, "wildfires", *columns, *OWN_POSITION)
-    reports = spread_if_small(reports, "fod_id").withColumn("start_date", start_date())
+    reports = reports.withColumn("start_date", start_date())
     shapes = read_table(spark, source, "county_shapes")
     located = with_located_county(where_known(reports, "start_date"), shapes)
     return located.where("located is not null").select(

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import rollup
+from airshed.operators.counting import CountedInput
 from airshed.operators.joins import broadcast_if_small
 from airshed.plans.landing.expand import expand_bucket
 from airshed.plans.landing.layout import expanded_objects, parse_readings, with_header_verdict
@@ -37,9 +38,10 @@ def category_folder_rollup(
     run = Output(spark, output)
     run.require_new(COUNTY_DAYS)
     objects = expanded_objects(Bucket(spark, source)).where("cadence is not null")
-    # Spark cannot tell the size of what was read from the files until it is stored.
-    site_days = materialize(roll_up_files(run, objects.where("is_csv")), "site-days")
-    return publish_county_days(run, rollup.to_county_days(site_days), objects.select("category"))
+    files = objects.where("is_csv")
+    site_days, read = roll_up_files(files, judge_files(run, files))
+    county_days = rollup.to_county_days(site_days)
+    return publish_county_days(run, county_days, read, objects.select("category"))
 
 
 def catalog_to_county_day(
@@ -58,22 +60,29 @@ def catalog_to_county_day(
 
     store = Store(spark, run.folder)
     files = expanded_objects(bucket).where("is_csv and cadence is not null")
-    STORED_COUNTY_DAYS.add(store, roll_up_files(run, _take_new_files(store, files)))
+    files = _take_new_files(store, files)
+    STORED_COUNTY_DAYS.add(store, roll_up_files(files, judge_files(run, files))[0])
     store.commit()
     county_days = STORED_COUNTY_DAYS.read(store)
     run.audit("rollup_audit", reduction_counts(county_days, None, "category"))
     return county_days
 
 
-def roll_up_files(run: Output, files: DataFrame) -> DataFrame:
-    """Report the unusable ones among expanded CSV files, and reduce the others to site days."""
-    judged = materialize(with_header_verdict(read_headers(files, "object_key", "cadence")), "files")
+def judge_files(run: Output, files: DataFrame) -> DataFrame:
+    """The verdicts on the headers of expanded CSV files. The unusable ones are reported."""
+    headers = read_headers(files, "object_key", "category", "cadence")
+    judged = materialize(with_header_verdict(headers), "files")
     run.append("unusable_files", judged.where("not usable").select("object_key", "missing_columns"))
+    return judged
 
+
+def roll_up_files(files: DataFrame, judged: DataFrame) -> tuple[DataFrame, CountedInput]:
+    """The site days of the usable ones among `judged` files, and the count of their records."""
     blocks = read_blocks(files, "category", "cadence")
     usable = with_header_verdict(blocks).where("usable").select(*blocks.columns)
+    read = CountedInput(usable, "size(lines)")
     columns = (name for name in rollup.READING_COLUMNS if name != "category")
-    return rollup.sum_site_days(parse_readings(usable, judged, *columns), "mean", "max")
+    return rollup.sum_site_days(parse_readings(read.rows, judged, *columns), "mean", "max"), read
 
 
 def _take_new_files(store: Store, files: DataFrame) -> DataFrame:

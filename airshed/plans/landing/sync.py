@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airshed.operators.joins import broadcast_if_small
 from airshed.plans.landing.layout import ARCHIVE_FOLDER, stored_archives
-from airshed.sizing import spread_if_small
 from airshed.sources.bucket import Bucket
 from airshed.sources.output import Destination, Output
 from airshed.sources.publisher import is_web_address, store_downloads, store_recorded
@@ -46,7 +45,7 @@ def fetch_files(wanted: DataFrame, source: Source, folder: str) -> DataFrame:
     if is_web_address(publisher):
         return store_downloads(wanted, publisher, folder)
     replies = read_table(wanted.sparkSession, source, "published_files")
-    return store_recorded(broadcast_if_small(wanted), spread_if_small(replies, "file_name"), folder)
+    return store_recorded(broadcast_if_small(wanted), replies, folder)
 
 
 def pending_files(catalog: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,12 +9,11 @@ from airshed.functions.counties import MISSING_CODE, county_code
 from airshed.functions.keys import cadence_of
 from airshed.functions.statistics import total
 from airshed.operators import rollup
+from airshed.operators.counting import CountedInput
 from airshed.plans.landing.categories import read_category_map
 from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, of_both_cadences
 from airshed.plans.readings.parameters import DAILY, HOURLY, Cadence
-from airshed.sizing import spread_if_small
 from airshed.sources.output import Destination, Output
-from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source, read_table
 
 COUNTY_DAYS = "county_days"
@@ -30,7 +29,8 @@ def daily_county_rollup(
     """
     run = Output(spark, output)
     run.require_new(COUNTY_DAYS)
-    return publish_county_days(run, _roll_up_daily(spark, source))
+    read = CountedInput(_read(spark, source, DAILY))
+    return publish_county_days(run, _roll_up_daily(read.rows), read)
 
 
 def hourly_county_rollup(
@@ -42,10 +42,9 @@ def hourly_county_rollup(
     """
     run = Output(spark, output)
     run.require_new(COUNTY_DAYS)
-    site_days = rollup.sum_site_days(_read(spark, source, HOURLY), HOURLY.mean, HOURLY.peak)
-    if rollup.is_large(site_days):
-        site_days = materialize(site_days, "site-days")
-    return publish_county_days(run, rollup.to_county_days(site_days))
+    read = CountedInput(_read(spark, source, HOURLY))
+    site_days = rollup.sum_site_days(read.rows, HOURLY.mean, HOURLY.peak)
+    return publish_county_days(run, rollup.to_county_days(site_days), read)
 
 
 def daily_rollup_by_sample_kind(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,7 +53,8 @@ def daily_rollup_by_sample_kind(spark: SparkSession, source: Source) -> DataFram
     The plain rollup averages 1-hour with 24-hour instruments, and rows that include an
     exceptional event with rows that leave it out.
     """
-    return _roll_up_daily(spark, source, "sample_duration", "event_type").drop(*rollup.LABELS)
+    by = ("sample_duration", "event_type")
+    return _roll_up_daily(_read(spark, source, DAILY, *by), *by).drop(*rollup.LABELS)
 
 
 def rollup_reduction_audit(
@@ -79,16 +79,19 @@ def rollup_reduction_audit(
 
 
 def publish_county_days(
-    run: Output, county_days: DataFrame, categories: DataFrame | None = None
+    run: Output, county_days: DataFrame, read: CountedInput, categories: DataFrame | None = None
 ) -> DataFrame:
     """Write one dataset per category, log the rows in and out of each, and return the rows.
 
     Each of `categories` gets a dataset and a line in the log, even if it has no rows. All are
-    computed together, so their lines show the same seconds.
+    computed together, so their lines show the same seconds. The job fails if the lines do not add
+    up to the records that were `read`.
     """
     stored = run.write(COUNTY_DAYS, county_days, ["category"])
     counts = run.audit("rollup_audit", reduction_counts(stored, categories, "category"))
-    empty = [row.category for row in counts.where("rows_out = 0").collect()]
+    lines = counts.collect()
+    read.confirm(sum(line.rows_in for line in lines))
+    empty = [line.category for line in lines if not line.rows_out]
     run.write_empty_folders(COUNTY_DAYS, stored, "category", empty)
     return stored
 
@@ -103,9 +106,7 @@ def reduction_counts(county_days: DataFrame, expected: DataFrame | None, *keys:
     )
 
 
-def _roll_up_daily(spark: SparkSession, source: Source, *by: str) -> DataFrame:
-    # The date is one of the rollup's keys, so a table that is spread by it is not shuffled again.
-    summaries = spread_if_small(_read(spark, source, DAILY, *by), "date_local")
+def _roll_up_daily(summaries: DataFrame, *by: str) -> DataFrame:
     return rollup.to_county_days(rollup.as_site_days(summaries, DAILY.mean, DAILY.peak), by)
 
 

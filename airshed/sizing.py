@@ -1,30 +1,10 @@
-"""What Spark knows about the size of a table, and how many tasks that calls for."""
+"""What Spark knows about the size of a table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from airshed.functions import ColumnOrName
-
-# Spark gives a task at least 4 MB of a file, so up to this size three cores in four stay idle.
-SMALL_BYTES_PER_CORE = 2**20
-# Less than this is not worth a task of its own.
-LEAST_BYTES_PER_TASK = 128 * 2**10
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer derives for these rows from the files behind them."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread_if_small(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Deal a small table out to the cores by `keys`, ahead of work that is costly per byte.
-
-    A few megabytes of Parquet can hold seconds of such work, and Spark would give them all to one
-    task. A large table fills the cores by itself, and is not moved.
-    """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size > cores * SMALL_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(tasks, *keys)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.keys import strip_prefix
-from airshed.sizing import spread_if_small
 from airshed.sources.folders import Folder
 from airshed.sources.objects import key_of_path, list_folder, task_count
 from airshed.sources.schemas import table_ddl
@@ -51,8 +50,6 @@ class Bucket:
         Objects `to_read` are dealt out to tasks by their size, which a mere listing can skip.
         """
         objects = self._packed.where(F.col("object_key").startswith(prefix))
-        if to_read:
-            objects = spread_if_small(objects, "object_key")
         for root in sorted(self._folders):
             folder = Folder(self.spark, f"{root}/{prefix}")
             if folder.exists():

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from airshed.plans.landing.categories import with_categories
 from airshed.plans.landing.expand import plan_targets
 from airshed.plans.landing.layout import ARCHIVE_FOLDER, as_archives
-from airshed.sizing import spread_if_small
 from airshed.sources import bucket
 from airshed.sources.archives import distinct_members, inspect_archives, unpack_members
 from airshed.sources.folders import Folder
@@ -49,7 +48,7 @@ def stream_archive_ingest(
 
 
 def _ingest(store: Store, batch: DataFrame, source: Source, folder: str) -> None:
-    archives = with_categories(spread_if_small(batch, "archive_key"), source).select(
+    archives = with_categories(batch, source).select(
         "archive_key", F.get("categories", 0).alias("category"), *CONTENT_COLUMNS
     )
     routed = archives.where("category is not null")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airshed import jobs
 from airshed.functions.geo import EARTH_RADIUS_KM
 from airshed.operators import graphs, joins, rollup
+from airshed.operators.counting import CountedInput, RowCountError
 from airshed.operators.linkage import with_linked_group
 from airshed.operators.order_statistics import with_descending_rank, with_median
 from airshed.operators.point_in_polygon import with_enclosing_shape
@@ -69,15 +70,23 @@ def components_of(edges: Iterable[tuple]) -> set[frozenset]:
     return set(group_of.values())
 
 
-@pytest.mark.parametrize("name", ["daily_rollup_by_sample_kind", "hourly_county_rollup"])
-@pytest.mark.parametrize("sites_per_shard", [3, 10**6])
-def test_large_rollups_stay_exact(spark, odd_tables, monkeypatch, name, sites_per_shard):
-    monkeypatch.setattr(rollup, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(rollup, "SITES_PER_SHARD", sites_per_shard)
-    result = jobs.JOBS[name](spark, odd_tables)
-    assert_matches_definition(result, name, odd_tables)
-    if name == "daily_rollup_by_sample_kind":
-        assert ("shard" in plan_of(result)) == (sites_per_shard == 3)
+def test_one_county_day_with_very_many_sites_stays_exact(spark):
+    fixed = dict.fromkeys([*rollup.READING_COLUMNS, "first_max_value"], F.lit("7"))
+    varying = {"site_num": "id % 50000", "latitude": "id % 3", "arithmetic_mean": "id % 2"}
+    readings = spark.range(200_000).withColumns(
+        fixed | {name: F.expr(value).cast("string") for name, value in varying.items()}
+    )
+    (day,) = jobs.daily_county_rollup(spark, {"daily_readings": readings}).collect()
+    assert day[-6:] == (50_000, 1.0, 7.0, 0.5, 7.0, 200_000)
+
+
+def test_an_output_that_lacks_a_row_is_noticed(spark):
+    read = CountedInput(spark.range(10))
+    assert len(read.rows.collect()) == 10
+    read.confirm(10)
+    for wrong in (0, 9):
+        with pytest.raises(RowCountError, match="10 records were read"):
+            read.confirm(wrong)
 
 
 def test_shapes_hold_their_borders_but_not_their_holes(spark):

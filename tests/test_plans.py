@@ -47,10 +47,11 @@ def test_costly_columns_are_computed_once(spark, sample_tables):
     assert plan.count("filter(cell_shapes") == 1
 
 
-def test_the_rollup_shuffles_once_after_aggregating(spark, sample_tables):
+def test_the_rollup_scans_once_and_spreads_a_county_day_by_its_values(spark, sample_tables):
     plan = plan_of(jobs.daily_rollup_by_sample_kind(spark, sample_tables))
-    assert plan.count("Exchange") == 1
-    assert "partial_sum" in plan.partition("Exchange")[2]
+    assert plan.count("FileScan") == 1 and "collect_set" not in plan
+    _, _, first_shuffle = plan.split("Exchange")
+    assert "site_num" in first_shuffle.splitlines()[0] and "partial_sum" in first_shuffle
 
 
 def test_fires_are_located_without_being_shuffled(spark, sample_tables):
