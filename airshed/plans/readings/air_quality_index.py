@@ -7,48 +7,49 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.parsing import number
-from airshed.functions.statistics import stable
+from airshed.functions.counties import county_code
+from airshed.functions.parsing import iso_date, number
+from airshed.functions.statistics import only, stable
+from airshed.plans.monitors.days import monitor_days
+from airshed.plans.monitors.summaries import summarise
 from airshed.plans.readings.county_days import COUNTY_DAY
-from airshed.plans.readings.measurements import read_measurements
+from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS
 from airshed.plans.readings.parameters import DAILY, POLLUTANTS
 from airshed.sources.output import Destination, Output
-from airshed.sources.tables import Source
+from airshed.sources.tables import Source, read_table
 
-# The levels of concern, each with the highest index value that belongs to it.
-CONCERNS = {
-    "good": 50,
-    "moderate": 100,
-    "unhealthy_for_sensitive_groups": 150,
-    "unhealthy": 200,
-    "very_unhealthy": 300,
-    "hazardous": 500,
-}
+# The highest index value of each range. The last range goes on beyond its end.
+RANGES = (50, 100, 150, 200, 300, 400, 500)
+# The level of concern of the first ranges; all later ones are "hazardous".
+CONCERNS = ("good", "moderate", "unhealthy_for_sensitive_groups", "unhealthy", "very_unhealthy")
 
 
 @dataclass(frozen=True)
 class Scale:
-    """How a pollutant is rated: by the day's mean or peak, cut off to whole `steps_per_unit`.
+    """How one `measure` of a pollutant is rated, cut off to whole `steps_per_unit`.
 
-    `limits` holds the highest concentration of each level of concern.
+    `limits` holds the highest concentration of each range. The first `unrated` give no rating.
     """
 
+    pollutant: str
     measure: str
     steps_per_unit: int
     limits: tuple[float, ...]
+    unrated: int = 0
 
 
 # The breakpoints of the United States index as of 2018 to 2020, in the readings' units: µg/m³ for
-# particles, ppm for ozone and CO, and ppb for NO2 and SO2. The two ranges of "hazardous" are taken
-# as one, and the 8-hour scale for ozone ends at "very unhealthy".
-SCALES = {
-    "pm25": Scale("mean", 10, (12.0, 35.4, 55.4, 150.4, 250.4, 500.4)),
-    "pm10": Scale("mean", 1, (54, 154, 254, 354, 424, 604)),
-    "ozone": Scale("peak", 1000, (0.054, 0.070, 0.085, 0.105, 0.200)),
-    "co": Scale("peak", 10, (4.4, 9.4, 12.4, 15.4, 30.4, 50.4)),
-    "no2": Scale("peak", 1, (53, 100, 360, 649, 1249, 2049)),
-    "so2": Scale("peak", 1, (35, 75, 185, 304, 604, 1004)),
-}
+# particles, ppm for ozone and CO, and ppb for NO2 and SO2. By that definition an 8-hour mean of
+# ozone rates 300 at most, and higher ratings come from its 1-hour peak.
+SCALES = (
+    Scale("pm25", "mean", 10, (12.0, 35.4, 55.4, 150.4, 250.4, 350.4, 500.4)),
+    Scale("pm10", "mean", 1, (54, 154, 254, 354, 424, 504, 604)),
+    Scale("ozone", "peak_8h", 1000, (0.054, 0.070, 0.085, 0.105, 0.200)),
+    Scale("ozone", "peak", 1000, (0, 0.124, 0.164, 0.204, 0.404, 0.504, 0.604), unrated=2),
+    Scale("co", "peak_8h", 10, (4.4, 9.4, 12.4, 15.4, 30.4, 40.4, 50.4)),
+    Scale("no2", "peak", 1, (53, 100, 360, 649, 1249, 1649, 2049)),
+    Scale("so2", "peak", 1, (35, 75, 185, 304, 604, 804, 1004)),
+)
 
 
 def county_air_quality_index(
@@ -57,21 +58,22 @@ def county_air_quality_index(
     """Rate each county day on the Air Quality Index, and name the pollutant that sets it.
 
     As in public reports, the worst reading of the worst pollutant counts; on ties the first
-    pollutant by name. Negative values count as 0, and the index stops at the top of its scale.
+    pollutant by name. 8-hour means come from the hourly samples, and from summaries of that
+    duration. Negative values count as 0, and the index goes on beyond 500.
     """
-    pollutant_of = {code: name for name in SCALES for code in POLLUTANTS[name]}
+    pollutant_of = {code: name for name, codes in POLLUTANTS.items() for code in codes}
     worst_readings = (
-        read_measurements(spark, source, DAILY.peak, parameters=list(pollutant_of))
+        _concentrations(spark, source, list(pollutant_of))
         .replace(pollutant_of, subset="parameter_code")
-        .groupBy(*COUNTY_DAY, F.col("parameter_code").alias("pollutant"))
-        .agg(F.max("value").alias("mean"), F.max(number(DAILY.peak)).alias("peak"))
+        .groupBy(county_code().alias("stcountyfp"), "record_date", "parameter_code")
+        .agg(*(F.max(name).alias(name) for name in ("mean", "peak", "peak_8h")))
+        .withColumnRenamed("parameter_code", "pollutant")
     )
-    pollutant = F.col("pollutant")
-    index = F.coalesce(*(F.when(pollutant == name, _index(each)) for name, each in SCALES.items()))
-    worst_first = F.struct((-F.col("aqi")).alias("less_aqi"), pollutant)
+    ratings = (only(_index(scale), F.col("pollutant") == scale.pollutant) for scale in SCALES)
+    worst_first = F.struct((-F.col("aqi")).alias("less_aqi"), "pollutant")
     days = (
-        worst_readings.withColumn("aqi", index)
-        .where("aqi is not null")
+        worst_readings.withColumn("aqi", F.greatest(*ratings))
+        .dropna(subset=[*COUNTY_DAY, "aqi"])
         .groupBy(*COUNTY_DAY)
         .agg(
             F.max("aqi").alias("aqi"),
@@ -79,18 +81,36 @@ def county_air_quality_index(
             F.count("*").alias("pollutants"),
         )
     )
-    concern = F.coalesce(*(F.when(F.col("aqi") <= top, name) for name, top in CONCERNS.items()))
-    rated = days.withColumn("concern", concern)
+    concerns = (F.when(F.col("aqi") <= top, name) for name, top in zip(CONCERNS, RANGES))
+    rated = days.withColumn("concern", F.coalesce(*concerns, F.lit("hazardous")))
     return Output(spark, output).write_by_year("air_quality_index", rated, "record_date")
 
 
+def _concentrations(spark: SparkSession, source: Source, parameters: list[str]) -> DataFrame:
+    """Monitor days with whichever they have of `mean`, `peak` and `peak_8h`."""
+    place = ("state_code", "county_code", "parameter_code")
+    columns = (*MEASUREMENT_COLUMNS, DAILY.mean, DAILY.peak, "sample_duration")
+    reported = read_table(spark, source, DAILY.table, *columns).select(
+        *place,
+        iso_date("date_local").alias("record_date"),
+        number(DAILY.mean).alias("mean"),
+        number(DAILY.peak).alias("peak"),
+        only(number(DAILY.peak), F.col("sample_duration") == "8 HOUR").alias("peak_8h"),
+    )
+    sampled = summarise(monitor_days(spark, source, *POLLUTANTS["ozone"], *POLLUTANTS["co"]))
+    derived = sampled.selectExpr(*place, "record_date", "max_value peak", "max_8h_mean peak_8h")
+    wanted = F.col("parameter_code").isin(parameters)
+    return reported.where(wanted).unionByName(derived, allowMissingColumns=True)
+
+
 def _index(scale: Scale) -> Column:
-    """The index of a row's concentration: linear within each level of concern."""
+    """The index of a row's concentration: linear within each range."""
     highest = [round(limit * scale.steps_per_unit) for limit in scale.limits]
-    steps = F.floor(stable(F.col(scale.measure) * scale.steps_per_unit))
+    steps = F.floor(stable(F.col(scale.measure) * scale.steps_per_unit)).cast("double")
     index, low, bottom = F.when(steps < 0, 0), 0, 0
-    for high, top in zip(highest, CONCERNS.values()):
-        within = bottom + (steps - low) * (top - bottom) / (high - low)
-        index = index.when(steps <= high, F.round(within))
+    for high, top in zip(highest, RANGES):
+        within = F.round(bottom + (steps - low) * (top - bottom) / max(high - low, 1))
+        index = index.when(steps <= high, within)
         low, bottom = high + 1, top + 1
-    return index.when(steps >= low, bottom - 1).cast("int")
+    index = index.when(steps >= low, within if top == RANGES[-1] else top).try_cast("int")
+    return only(index, steps > highest[scale.unrated - 1]) if scale.unrated else index
