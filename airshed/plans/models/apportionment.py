@@ -46,8 +46,8 @@ def smoke_source_apportionment(
     """Split the PM2.5 of each site day with a measured component into smoke and the rest.
 
     `misfit` is the relative error of the best mixture, and is large where a third source or a
-    faulty instrument is at work. If the readings hold no plume, no PM2.5 is put down to smoke.
-    The learned profiles are logged.
+    faulty instrument is at work. The split is null for a day none of whose components has a
+    profile, as when the readings hold no plume. The learned profiles are logged.
     """
     run = Output(spark, output)
     measured = F.array_size(F.array_compact(F.array(*PM25_COMPONENTS)))
@@ -119,7 +119,7 @@ def _best_share(signatures: list[Signature]) -> Column:
     deviations = [_deviations(signature) for signature in signatures]
     along = _add([observed * pure for observed, pure in deviations])
     length = _add([pure * pure for _, pure in deviations])
-    return F.least(F.greatest(F.try_divide(along, length), F.lit(0.0)), F.lit(1.0))
+    return only(F.least(F.greatest(F.try_divide(along, length), F.lit(0.0)), F.lit(1.0)), length > 0)
 
 
 def _misfit(signatures: list[Signature], share: Column) -> Column:

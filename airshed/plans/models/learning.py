@@ -9,32 +9,38 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import ColumnOrName, as_column
 from airshed.functions.statistics import only
+from airshed.plans.readings.parameters import WEATHER
 
 # Models learn from the dates before this, and are judged on the dates from it on.
 HOLDOUT_START = dt.date(2020, 1, 1)
 
-# The lowest, the usual and the highest plausible weather. Anything beyond is taken for a fault.
-PLAUSIBLE_WEATHER = {
-    "temperature": (-150, 15, 150),
-    "wind_speed": (0, 3, 250),
-    "pressure": (300, 1000, 1100),
-    "humidity": (0, 50, 110),
-}
-# No prediction of PM2.5 exceeds this, in µg/m³, whatever the features.
-HIGHEST_PREDICTION = 10_000
-
 # Just enough of a penalty to keep redundant features from making the fit singular.
 _RIDGE = 1e-4
-_SCORE_STEPS = 10_000
+
+
+@dataclass(frozen=True)
+class Plausible:
+    """The lowest, the usual and the highest plausible weather, and the most PM2.5 to predict.
+
+    Weather beyond its range is taken for an instrument's fault, and treated as not measured.
+    """
+
+    temperature: tuple[float, float, float] = (-150.0, 15.0, 150.0)
+    wind_speed: tuple[float, float, float] = (0.0, 3.0, 250.0)
+    pressure: tuple[float, float, float] = (300.0, 1000.0, 1100.0)
+    humidity: tuple[float, float, float] = (0.0, 50.0, 110.0)
+    highest_pm25: float = 10_000.0
 
 
 def log_level(value: ColumnOrName) -> Column:
@@ -46,9 +52,9 @@ def log_level(value: ColumnOrName) -> Column:
     return F.log1p(F.when(value < 0, 0.0).otherwise(value))
 
 
-def from_log_level(level: ColumnOrName) -> Column:
-    """The PM2.5 of a predicted `log_level`, kept from 0 to `HIGHEST_PREDICTION`."""
-    return F.least(F.expm1(F.greatest(level, F.lit(0.0))), F.lit(float(HIGHEST_PREDICTION)))
+def from_log_level(level: ColumnOrName, highest: float) -> Column:
+    """The PM2.5 of a predicted `log_level`, kept from 0 to `highest`."""
+    return F.least(F.expm1(F.greatest(level, F.lit(0.0))), F.lit(highest))
 
 
 def season(date: ColumnOrName) -> list[Column]:
@@ -62,11 +68,12 @@ def optional(*values: Column) -> list[Column]:
     return [feature for value in values for feature in (F.zeroifnull(value), value.isNull())]
 
 
-def weather() -> list[Column]:
+def weather(plausible: Plausible) -> list[Column]:
     """Features for the weather columns of a county day: how far each is from the usual."""
+    ranges = {name: getattr(plausible, name) for name in WEATHER}
     departures = (
         only(F.col(name) - usual, F.col(name).between(lowest, highest))
-        for name, (lowest, usual, highest) in PLAUSIBLE_WEATHER.items()
+        for name, (lowest, usual, highest) in ranges.items()
     )
     return optional(*departures)
 
@@ -94,22 +101,12 @@ def with_probability(rows: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def classifier_quality(scored: DataFrame) -> DataFrame:
-    """One row: the labelled `positives` and `negatives`, and the `area_under_roc` of `score`.
-
-    Scores are compared to four decimals, which bounds the table that has to be ordered.
-    """
-    steps = scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step")).agg(
-        F.count_if(F.col("label") == 1).alias("ones"),
-        F.count_if(F.col("label") == 0).alias("zeros"),
-    )
-    beaten = F.sum("zeros").over(Window.orderBy("step")) - F.col("zeros") / 2
-    return steps.withColumn("wins", F.col("ones") * beaten).agg(
-        F.sum("ones").alias("positives"),
-        F.sum("zeros").alias("negatives"),
-        F.try_divide(F.try_divide(F.sum("wins"), F.sum("ones")), F.sum("zeros")).alias(
-            "area_under_roc"
-        ),
-    )
+    """One row: the labelled `positives` and `negatives`, and the `area_under_roc` of `score`."""
+    labelled = scored.where("label is not null")
+    counts = labelled.selectExpr("count_if(label = 1) positives", "count_if(label = 0) negatives")
+    exact = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    area = exact.evaluate(labelled) if all(counts.first()) else None
+    return counts.withColumn("area_under_roc", F.lit(area).cast("double"))
 
 
 def _as_vectors(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from airshed.functions.counties import state_code_of
 from airshed.functions.statistics import only
 from airshed.plans.exposure.smoke_days import STANDARD_RULE, with_recent_fires
 from airshed.plans.models import learning
-from airshed.plans.models.learning import HOLDOUT_START, log_level
+from airshed.plans.models.learning import HOLDOUT_START, Plausible, log_level
 from airshed.plans.readings.county_days import COUNTY_DAY, county_day_means
 from airshed.plans.readings.parameters import PM25, WEATHER
 from airshed.sources.output import Destination, Output
@@ -31,6 +31,7 @@ def pm25_next_day_forecast(
     output: Destination = None,
     *,
     holdout_start: dt.date = HOLDOUT_START,
+    plausible: Plausible = Plausible(),
 ) -> DataFrame:
     """Forecast each county day from `holdout_start` on, from what was known the day before.
 
@@ -46,7 +47,7 @@ def pm25_next_day_forecast(
         F.log1p("acres"),
         F.log1p("acres") * level,
         *learning.season("record_date"),
-        *learning.weather(),
+        *learning.weather(plausible),
     ]
     pairs = materialize(
         weather_and_fire_days(spark, source)
@@ -67,7 +68,7 @@ def pm25_next_day_forecast(
     predicted = learning.with_regression(pairs.where(~is_past), training, fallback=unchanged)
     forecasts = run.write(
         "pm25_forecasts",
-        predicted.select(*COUNTY_DAY, "pm25", "previous_pm25", _predicted("forecast_pm25")),
+        predicted.select(*COUNTY_DAY, "pm25", "previous_pm25", _predicted("forecast_pm25", plausible)),
     )
 
     quality = forecasts.agg(
@@ -80,13 +81,19 @@ def pm25_next_day_forecast(
 
 
 def pm25_no_fire_model(
-    spark: SparkSession, source: Source, *, holdout_start: dt.date = HOLDOUT_START
+    spark: SparkSession,
+    source: Source,
+    *,
+    holdout_start: dt.date = HOLDOUT_START,
+    plausible: Plausible = Plausible(),
+    max_example_ratio: float = math.inf,
 ) -> DataFrame:
     """Estimate what PM2.5 would have been without a local fire, and attribute the rest to smoke.
 
     The model learns from the days before `holdout_start` that follow no fire, and predicts the
     later ones from the day's weather, the county's usual level, and how the county and its state
-    depart from that at the time of year.
+    depart from that at the time of year. Where much smoke drifts in from fires elsewhere, set
+    `max_example_ratio` to let a day count for at most that multiple of the usual level.
     """
     is_past = F.col("record_date") < holdout_start
     is_example = is_past & (F.col("fires") == 0)
@@ -101,7 +108,7 @@ def pm25_no_fire_model(
         _trust(county) * F.col("usual"),
         *(_trust(season) * _median(departure, season) for season in seasons),
         *learning.season("record_date"),
-        *learning.weather(),
+        *learning.weather(plausible),
     ]
     days = materialize(
         weather_and_fire_days(spark, source)
@@ -110,14 +117,13 @@ def pm25_no_fire_model(
         .select(*COUNTY_DAY, "pm25", "fires", "usual", learning.feature_array(features)),
         "county-days",
     )
-    # Smoke also drifts in from fires elsewhere, so a day counts for at most twice the usual.
-    label = F.least(log_level("pm25"), F.col("usual") + math.log(2))
+    label = F.least(log_level("pm25"), F.col("usual") + math.log(max_example_ratio))
     training = days.where(is_example).withColumn("label", label)
     excess = F.col("pm25") - F.col("expected_pm25")
     attributed = F.when((F.col("fires") > 0) & (excess > 0), excess).otherwise(0.0)
     return (
         learning.with_regression(days.where(~is_past), training, fallback=F.lit(0.0))
-        .select(*COUNTY_DAY, "pm25", "fires", _predicted("expected_pm25"))
+        .select(*COUNTY_DAY, "pm25", "fires", _predicted("expected_pm25", plausible))
         .withColumn("attributed_pm25", attributed)
     )
 
@@ -138,8 +144,8 @@ def _trust(days: WindowSpec) -> Column:
     return examples / (examples + HALF_TRUST_DAYS)
 
 
-def _predicted(name: str) -> Column:
-    return learning.from_log_level("prediction").alias(name)
+def _predicted(name: str, plausible: Plausible) -> Column:
+    return learning.from_log_level("prediction", plausible.highest_pm25).alias(name)
 
 
 def _log_error(estimate: str) -> Column:

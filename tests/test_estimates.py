@@ -140,7 +140,7 @@ def test_classifier_ranks_held_out_labels(spark, larger_tables, tmp_path, job, r
     assert scored.score.between(0, 1).all() and scored.label.isna().any()
     assert area_under_roc(scored) > least_area
     (logged,) = spark.read.parquet(str(tmp_path / report)).collect()
-    assert logged.area_under_roc == pytest.approx(area_under_roc(scored), abs=1e-3)
+    assert logged.area_under_roc == pytest.approx(area_under_roc(scored), abs=1e-9)
 
 
 # For each model: its key, its prediction, and a change that the prediction must not notice, as
