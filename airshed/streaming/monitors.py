@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,14 @@ def stream_monitor_silence(
     output: Destination = None,
     *,
     max_silent_days: int = 30,
+    as_of: dt.date | str | None = None,
     batches: int = BACKLOG_BATCHES,
 ) -> DataFrame:
     """Keep track of each PM2.5 monitor's last usable sample, and flag those that fell silent.
 
-    `silent_days` run from that sample to the latest delivery of any monitor. Spark's state holds
-    one row per monitor however long the stream runs, so it needs no watermark.
+    `silent_days` run from that sample to the date `as_of`, by default that of the latest sample of
+    any monitor, so a file that comes late makes nobody silent. Spark's state holds one row per
+    monitor however long the stream runs, so it needs no watermark.
     """
     run = Output(spark, output)
     samples = arriving_pm25_samples(run, source, batches, "site_num", "poc", "landed_at")
@@ -47,7 +51,7 @@ def stream_monitor_silence(
     catch_up(run, changes.foreachBatch(lambda changed, _: _upsert(changed, run.folder)))
 
     monitors = Store(spark, run.folder).read(MONITORS)
-    today = monitors.agg(F.to_date(F.max("last_landed_at"))).first()[0]
+    today = as_of or monitors.agg(F.to_date(F.max("last_sample_time"))).first()[0]
     silent_days = F.datediff(F.lit(today), F.to_date("last_sample_time"))
     return monitors.withColumns(
         {"silent_days": silent_days, "is_silent": silent_days > max_silent_days}
