@@ -60,7 +60,9 @@ def fold(text: ColumnOrName) -> Column:
     composed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)
     )
-    return F.when(text.isNotNull(), F.regexp_replace(F.trim(F.lower(composed)), " +", " "))
+    # The call is by reflection and slow, and text in ASCII does not need it.
+    normal = F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+    return F.regexp_replace(F.trim(F.lower(normal)), " +", " ")
 
 
 def whole_name_key(name: ColumnOrName) -> Column:
