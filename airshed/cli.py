@@ -90,7 +90,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
 def _add_setting(command: argparse.ArgumentParser, name: str, default: Any) -> None:
     """Add an option that reads values of the default's type."""
     many = isinstance(default, tuple)
-    example = default[0] if many else default
+    example = next(iter(default), None) if many else default
     if isinstance(example, dt.date):
         read = type(example).fromisoformat
     else:

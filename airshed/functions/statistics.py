@@ -23,6 +23,11 @@ def only(value: ColumnOrName, where: ColumnOrName) -> Column:
     return F.when(as_column(where), as_column(value))
 
 
+def digest(*columns: ColumnOrName, where: ColumnOrName | None = None) -> Column:
+    """A number, as text, that stands for the rows' values in these columns, in whatever order."""
+    return F.abs(total(F.xxhash64(*columns).cast("decimal(28)"), where)).cast("string")
+
+
 def sorted_median(values: ColumnOrName) -> Column:
     """The median of a sorted array, midway between the two middle values for an even length."""
     size = F.array_size(values)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from airshed.plans.counties.lookup import county_lookup_build
 from airshed.plans.counties.shapes import county_adjacency
+from airshed.plans.exposure.attribution import smoke_attribution_check
+from airshed.plans.exposure.chain import catalog_to_exposure
 from airshed.plans.exposure.consequences import monitor_siting_priority, smoke_attributable_deaths
 from airshed.plans.exposure.distance import exposure_by_distance, exposure_downwind
 from airshed.plans.exposure.fire_effects import (
@@ -55,10 +57,13 @@ from airshed.plans.landing.checks import (
     csv_header_check,
     landing_reconcile,
 )
+from airshed.plans.landing.corrections import archive_corrections_apply
 from airshed.plans.landing.expand import archive_expand
 from airshed.plans.landing.folder_rollup import catalog_to_county_day, category_folder_rollup
 from airshed.plans.landing.load import archive_direct_load
+from airshed.plans.landing.poll import catalog_poll
 from airshed.plans.landing.repair import archive_repair
+from airshed.plans.landing.rerun import category_rerun
 from airshed.plans.landing.sync import catalog_sync
 from airshed.plans.models.apportionment import smoke_source_apportionment
 from airshed.plans.models.classifiers import fire_cause_classifier, smoke_event_classifier
@@ -76,9 +81,11 @@ from airshed.plans.monitors.nowcast import county_pm25_nowcast
 from airshed.plans.monitors.precision import collocated_monitor_precision
 from airshed.plans.monitors.revisions import hourly_revision_upsert
 from airshed.plans.monitors.sites import site_location_check, site_location_history
+from airshed.plans.monitors.summaries import monitor_day_summary
 from airshed.plans.monitors.wind import county_wind_daily
 from airshed.plans.readings.air_quality_index import county_air_quality_index
 from airshed.plans.readings.county_days import county_day_wide, pm25_county_day
+from airshed.plans.readings.mending import quarantine_repair
 from airshed.plans.readings.quality import (
     category_parameter_profile,
     daily_hourly_reconcile,
@@ -104,14 +111,17 @@ Job = Callable[..., DataFrame]
 JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     "landing": (
         catalog_sync,
+        catalog_poll,
         archive_expand,
         category_folder_rollup,
+        category_rerun,
         catalog_to_county_day,
         category_inventory,
         landing_reconcile,
         csv_header_check,
         archive_refetch_list,
         archive_repair,
+        archive_corrections_apply,
         archive_direct_load,
     ),
     "readings": (
@@ -120,6 +130,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         rollup_reduction_audit,
         category_parameter_profile,
         readings_validate_load,
+        quarantine_repair,
         daily_rollup_by_sample_kind,
         daily_hourly_reconcile,
         arrival_delays,
@@ -132,6 +143,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     ),
     "monitors": (
         hourly_revision_upsert,
+        monitor_day_summary,
         site_location_history,
         county_wind_daily,
         monitor_completeness,
@@ -168,6 +180,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     "exposure": (
         exposed_population_national,
         exposed_population_by_state,
+        catalog_to_exposure,
+        smoke_attribution_check,
         exposure_restatement,
         county_day_exposure,
         county_exposure_map,

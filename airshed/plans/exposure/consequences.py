@@ -21,6 +21,7 @@ from airshed.plans.readings.parameters import PM25
 from airshed.sources.tables import Source, read_table
 
 DAYS_PER_YEAR = 365.25
+AGE_GROUPS = 6
 
 
 def smoke_attributable_deaths(
@@ -36,16 +37,18 @@ def smoke_attributable_deaths(
     A day's risk of death grows by the factor `relative_risk` with every 10 µg/m³ of
     `smoke_excess_pm25`, and of the day's expected deaths the share (risk - 1) / risk is put down
     to smoke. The default factor is that of Orellano and others (2020) for short-term exposure.
-    Both defaults are assumptions for all residents alike, so the result is an order of magnitude.
+    Expected deaths are the county's recorded ones of that year, or where an age group's are missing
+    or withheld, its residents times `yearly_death_rate`. The result is an order of magnitude.
     `unrated_days` follow a fire, but have no baseline to compare with.
     """
     if relative_risk < 1:
         raise ValueError(f"relative_risk must be at least 1, but is {relative_risk}")
     share = -F.expm1(F.col("excess_pm25") * (-math.log(relative_risk) / 10))
-    deaths = F.col("pop") * share * (yearly_death_rate / DAYS_PER_YEAR)
+    deaths = F.coalesce("recorded", F.col("pop") * yearly_death_rate) * share / DAYS_PER_YEAR
     return (
         excess_days(spark, source, MIN_BASELINE_DAYS, rule)
         .withColumns({"state_code": state_code_of("stcountyfp"), "year": F.year("record_date")})
+        .join(_recorded_deaths(spark, source), ["stcountyfp", "year"], "left")
         .groupBy("state_code", "year")
         .agg(
             F.count("excess_pm25").alias("rated_days"),
@@ -56,6 +59,19 @@ def smoke_attributable_deaths(
     )
 
 
+def _recorded_deaths(spark: SparkSession, source: Source) -> DataFrame:
+    """The county years with a count for every age group. Of several counts, the highest is final."""
+    counts = read_table(spark, source, "county_deaths", "stcountyfp", "year", "age_from", "deaths")
+    years = (
+        counts.where("deaths >= 0")
+        .groupBy("stcountyfp", "year", "age_from")
+        .agg(F.max("deaths").alias("deaths"))
+        .groupBy("stcountyfp", "year")
+        .agg(F.when(F.count("*") == AGE_GROUPS, F.sum("deaths")).alias("recorded"))
+    )
+    return broadcast_if_small(years, counts)
+
+
 def monitor_siting_priority(
     spark: SparkSession,
     source: Source,

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from airshed.functions.parsing import iso_date
 from airshed.functions.statistics import total
 from airshed.plans.landing.categories import with_categories
+from airshed.plans.landing.expand import inspect_once
 from airshed.plans.landing.layout import expanded_objects, stored_archives, with_header_verdict
-from airshed.sources.archives import inspect_archives
 from airshed.sources.bucket import Bucket
 from airshed.sources.csv_files import field_count, read_blocks
+from airshed.sources.datasets import publish_whole
 from airshed.sources.output import Destination, Output
 from airshed.sources.tables import Source, read_table
 
@@ -73,8 +74,10 @@ def archive_refetch_list(
     """List the stored archives to fetch again, which a sync by name never repairs.
 
     The `reason` is `not_zip` for the likes of error pages, `damaged`, or `stale` if the catalog
-    has a version from after the day on which the archive was stored.
+    has a version from after the day on which the archive was stored. A further run with the same
+    output opens only new and changed archives, and replaces the list.
     """
+    run = Output(spark, output)
     archives = stored_archives(Bucket(spark, source)).where("endswith(file_name, '.zip')")
     versions = (
         read_table(spark, source, "file_catalog")
@@ -87,9 +90,9 @@ def archive_refetch_list(
         .when(F.col("published_on") > F.col("modified_at").cast("date"), "stale")
     )
     refetch = (
-        inspect_archives(archives)
+        inspect_once(run, archives)
         .join(versions, "file_name", "left")
         .select("file_name", reason.alias("reason"), "size_bytes", "modified_at", "published_on")
         .where("reason is not null")
     )
-    return Output(spark, output).write("refetch_list", refetch)
+    return publish_whole(run, "refetch_list", refetch)

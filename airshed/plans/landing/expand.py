@@ -22,8 +22,7 @@ from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source
 
 INSPECTED_ARCHIVES = StoredTable(
-    "inspected_archives",
-    f"archive_key string, {VERSION_DDL}, categories array<string>, {INSPECTION_DDL}",
+    "inspected_archives", f"archive_key string, {VERSION_DDL}, {INSPECTION_DDL}"
 )
 
 
@@ -59,20 +58,24 @@ def routed_archives(source: Source, bucket: Bucket) -> DataFrame:
 
 def accepted_members(run: Output, archives: DataFrame) -> DataFrame:
     """Record the broken archives, and return the others' members, once per `category`."""
-    inspected = _inspect_once(Store(run.spark, run.folder), archives)
+    inspected = inspect_once(run, archives).drop("size_bytes")
     rejected = inspected.where("problem is not null")
     run.append("rejected_archives", rejected.selectExpr("archive_key", "problem reason", "detail"))
     return distinct_members(inspected).withColumn("category", F.explode("categories"))
 
 
+def target_key() -> Column:
+    """Where a `member` goes in a `category`."""
+    return F.concat(F.lit(EXPANDED_FOLDER), "category", F.lit("/"), "member")
+
+
 def plan_targets(members: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Give each member its `target_key` and an `outcome`: `written` or `existed`.
 
     A target is written unless it is among the `existing` keys, and from just one archive: of
     several that supply it, the one with the smallest key.
     """
-    target_key = F.concat(F.lit(EXPANDED_FOLDER), "category", F.lit("/"), "member")
-    members = members.withColumn("target_key", target_key)
+    members = members.withColumn("target_key", target_key())
     claims = members.select("target_key", "archive_key")
     if existing is not None:
         # What is stored claims its key with the empty text, which precedes every archive's key.
@@ -90,12 +93,11 @@ def plan_targets(members: DataFrame, existing: DataFrame | None = None) -> DataF
     )
 
 
-def _inspect_once(store: Store, archives: DataFrame) -> DataFrame:
-    """The findings on all archives. Those on a version that was seen before come from the store."""
-    version = ["archive_key", *VERSION_COLUMNS]
-    known = store.read(INSPECTED_ARCHIVES).drop("categories")
-    unseen = archives.join(broadcast_if_small(known.select(*version)), version, "anti")
-    inspected, _ = store.append(INSPECTED_ARCHIVES, inspect_archives(unseen), regroup=False)
+def inspect_once(run: Output, archives: DataFrame) -> DataFrame:
+    """Like `inspect_archives`, but opens no version that a job with this output has opened."""
+    store, version = Store(run.spark, run.folder), ["archive_key", *VERSION_COLUMNS]
+    known = broadcast_if_small(store.read(INSPECTED_ARCHIVES).select(*version))
+    unseen = archives.select(*version, *CONTENT_COLUMNS).join(known, version, "anti")
+    store.append(INSPECTED_ARCHIVES, inspect_archives(unseen), regroup=False)
     store.commit()
-    recalled = archives.select(*version, "categories").join(known, version)
-    return inspected.unionByName(recalled).drop(*VERSION_COLUMNS)
+    return archives.drop(*CONTENT_COLUMNS).join(store.read(INSPECTED_ARCHIVES), version)

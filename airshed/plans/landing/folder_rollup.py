@@ -5,26 +5,31 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airshed.functions.parsing import iso_date
 from airshed.operators import rollup
 from airshed.operators.counting import CountedInput
 from airshed.operators.joins import broadcast_if_small
 from airshed.plans.landing.expand import expand_bucket
-from airshed.plans.landing.layout import expanded_objects, parse_readings, with_header_verdict
+from airshed.plans.landing.layout import category_objects, parse_readings, with_header_verdict
 from airshed.plans.landing.sync import sync_bucket
 from airshed.plans.readings.rollups import COUNTY_DAYS, publish_county_days, reduction_counts
-from airshed.plans.readings.stored_county_days import CountyDayTables
 from airshed.sources.bucket import VERSION_COLUMNS, VERSION_DDL, Bucket
 from airshed.sources.csv_files import read_blocks, read_headers
+from airshed.sources.datasets import Dataset
 from airshed.sources.output import Destination, Output
+from airshed.sources.partitions import partition_named, partitions_of
 from airshed.sources.scratch import materialize
 from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
-STORED_COUNTY_DAYS = CountyDayTables("year", by=("category",))
-COUNTED_FILES = StoredTable("counted_files", f"object_key string, {VERSION_DDL}")
+SITE_DAYS = StoredTable("site_days", f"{rollup.SITE_DAY_DDL}, year int", ("category", "year"))
+COUNTED_FILES = StoredTable(
+    "counted_files", f"object_key string, {VERSION_DDL}, category string", ("category",)
+)
 
 
 def category_folder_rollup(
@@ -37,7 +42,7 @@ def category_folder_rollup(
     """
     run = Output(spark, output)
     run.require_new(COUNTY_DAYS)
-    objects = expanded_objects(Bucket(spark, source)).where("cadence is not null")
+    objects = category_objects(Bucket(spark, source))
     files = objects.where("is_csv")
     site_days, read = roll_up_files(files, judge_files(run, files))
     county_days = rollup.to_county_days(site_days)
@@ -51,21 +56,25 @@ def catalog_to_county_day(
 
     New files go to the bucket folder `target`, by default `bucket` in the output. The job may be
     stopped anywhere and started again: each stage lists the bucket anew and adds only what is
-    missing. So a scheduled run reads just the new files, and adds them in one commit.
+    missing. So a scheduled run reads just the new files. The product is a plain Parquet dataset
+    per category, with a folder per year, and only the folders that those files touch are replaced.
     """
     run = Output(spark, output)
     bucket = Bucket(spark, source, target or run.path("bucket"))
     sync_bucket(run, source, bucket)
     expand_bucket(run, source, bucket)
 
-    store = Store(spark, run.folder)
-    files = expanded_objects(bucket).where("is_csv and cadence is not null")
-    files = _take_new_files(store, files)
-    STORED_COUNTY_DAYS.add(store, roll_up_files(files, judge_files(run, files))[0])
+    store, objects = Store(spark, run.folder), category_objects(bucket)
+    files = _take_new_files(store, objects.where("is_csv"))
+    site_days, read = roll_up_files(files, judge_files(run, files))
+    added, _ = store.append(SITE_DAYS, site_days.withColumn("year", F.year(iso_date("record_date"))))
+    read.confirm(added.agg(F.sum("rec_count")).first()[0] or 0)
     store.commit()
-    county_days = STORED_COUNTY_DAYS.read(store)
-    run.audit("rollup_audit", reduction_counts(county_days, None, "category"))
-    return county_days
+    return _publish(run, store, objects.select("category"))
+
+
+def yearly_datasets(run: Output) -> Dataset:
+    return Dataset(run, COUNTY_DAYS, f"{rollup.COUNTY_DAY_DDL}, year int", SITE_DAYS.partition_by)
 
 
 def judge_files(run: Output, files: DataFrame) -> DataFrame:
@@ -88,13 +97,30 @@ def roll_up_files(files: DataFrame, judged: DataFrame) -> tuple[DataFrame, Count
 def _take_new_files(store: Store, files: DataFrame) -> DataFrame:
     """The files that the stored county days lack, which enter the ledger with the next commit.
 
-    Sums cannot be taken back, so if a file that was counted is gone or changed, all count as new.
+    Sums cannot be taken back, so if a file that was counted is gone or changed, all files of its
+    category count as new.
     """
     version = ["object_key", *VERSION_COLUMNS]
-    if not store.read(COUNTED_FILES).join(files, version, "anti").isEmpty():
-        log.warning("files that were counted have changed, so the county days are made anew")
-        store.clear(COUNTED_FILES)
-        STORED_COUNTY_DAYS.clear(store)
+    lost = store.read(COUNTED_FILES).join(files, version, "anti")
+    if stale := partitions_of(lost, ["category"]):
+        log.warning("counted files have changed, so these are made anew: %s", sorted(stale))
+        store.drop(COUNTED_FILES, stale)
+        store.drop(SITE_DAYS, [p for p in store.partitions(SITE_DAYS) if p.split("/")[0] in stale])
     new = files.join(broadcast_if_small(store.read(COUNTED_FILES)), version, "anti")
-    store.append(COUNTED_FILES, new.select(*version))
+    store.append(COUNTED_FILES, new.select(*version, "category"))
     return new
+
+
+def _publish(run: Output, store: Store, categories: DataFrame) -> DataFrame:
+    """Bring the datasets in line with the stored site days, and return their rows."""
+    datasets, versions = yearly_datasets(run), store.versions(SITE_DAYS)
+    empty = partitions_of(categories, ["category"]) - {name.split("/")[0] for name in versions}
+    versions |= {f"{name}/{partition_named(year=None)}": "empty" for name in empty}
+    published = datasets.versions()
+    if due := dict(versions.items() - published.items()):
+        draft, _ = datasets.draft(rollup.to_county_days(store.read(SITE_DAYS, due), ["year"]))
+        datasets.publish(draft, due)
+    datasets.withdraw(published.keys() - versions.keys())
+    county_days = datasets.read().drop("year")
+    run.audit("rollup_audit", reduction_counts(county_days, categories, "category"))
+    return county_days

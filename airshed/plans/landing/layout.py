@@ -15,6 +15,8 @@ from airshed.sources.schemas import READING_HEADERS
 
 ARCHIVE_FOLDER = "input/AQ_DATA/"
 EXPANDED_FOLDER = "input/AQ_DATA_UNZIP/"
+# Sound copies of broken archives lie under their own keys in this folder, and stand in for them.
+REPAIRED_FOLDER = "repaired/"
 
 # The columns that a CSV delivery must have, besides the measures of its cadence.
 REQUIRED_COLUMNS = (
@@ -32,8 +34,14 @@ REQUIRED_COLUMNS = (
 
 
 def stored_archives(bucket: Bucket, *, to_read: bool = True) -> DataFrame:
-    """What the archive folder holds, without its folder marker."""
-    return as_archives(bucket.objects(ARCHIVE_FOLDER, to_read=to_read))
+    """What the archive folder holds, without its folder marker, and with repairs in effect."""
+    objects = bucket.objects(ARCHIVE_FOLDER, to_read=to_read)
+    if (copies := bucket.files(REPAIRED_FOLDER + ARCHIVE_FOLDER)) is not None:
+        own_key = strip_prefix("object_key", REPAIRED_FOLDER)
+        copies = copies.where("location is not null").withColumn("object_key", own_key)
+        replaced = broadcast_if_small(copies.select("object_key"))
+        objects = objects.join(replaced, "object_key", "anti").unionByName(copies)
+    return as_archives(objects)
 
 
 def as_archives(objects: DataFrame) -> DataFrame:
@@ -46,20 +54,27 @@ def as_archives(objects: DataFrame) -> DataFrame:
     )
 
 
-def expanded_objects(bucket: Bucket, *, to_read: bool = True) -> DataFrame:
+def expanded_objects(bucket: Bucket, subfolder: str = "", *, to_read: bool = True) -> DataFrame:
     """What the expanded folder holds, with `category`, `cadence` and `is_csv`.
 
     `is_csv` marks the CSV files that lie directly in their category's folder.
     """
     path = strip_prefix("object_key", EXPANDED_FOLDER)
     return (
-        bucket.objects(EXPANDED_FOLDER, to_read=to_read)
+        bucket.objects(EXPANDED_FOLDER + subfolder, to_read=to_read)
         .withColumns({"category": first_folder(path), "is_csv": path.rlike(r"^[^/]*/[^/]*\.csv\z")})
         .withColumn("cadence", cadence_of("category"))
         .where("category != ''")
     )
 
 
+def category_objects(bucket: Bucket, category: str | None = None) -> DataFrame:
+    """The `expanded_objects` in the folders of daily or hourly readings, or in one of them."""
+    objects = expanded_objects(bucket, f"{category}/" if category else "")
+    in_folder = strip_prefix("object_key", EXPANDED_FOLDER).contains("/")
+    return objects.where(in_folder & F.isnotnull("cadence"))
+
+
 def with_header_verdict(files: DataFrame) -> DataFrame:
     """Judge a file by its `header` and `cadence`: `column_count`, `missing_columns`, `usable`."""
     missing = F.array_except(_by_cadence(_required_headers), "header")

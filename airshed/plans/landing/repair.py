@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.plans.landing.layout import ARCHIVE_FOLDER, stored_archives
+from airshed.plans.landing.expand import inspect_once
+from airshed.plans.landing.layout import ARCHIVE_FOLDER, REPAIRED_FOLDER, stored_archives
 from airshed.plans.landing.sync import fetch_files
 from airshed.sources.archives import inspect_archives
 from airshed.sources.bucket import Bucket
@@ -14,35 +15,31 @@ from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize, scratch_path
 from airshed.sources.tables import Source
 
-# Follows the key of a broken archive in that of its copy, which so is routed to the same category.
-COPY_SUFFIX = ".refetched.zip"
-
 
 def archive_repair(
     spark: SparkSession, source: Source, output: Destination = None, *, target: str | None = None
 ) -> DataFrame:
     """Fetch broken archives again, and store the sound copies where expansion will find them.
 
-    Copies go to the bucket folder `target`, by default `bucket` in the output, under `copy_key`;
-    the broken file stays. The `outcome` is `repaired`, `still_broken` or `no_reply`. Only a
-    repaired archive is not tried again by the next run.
+    Copies go to the bucket folder `target`, by default `bucket` in the output, under `copy_key`.
+    The broken file stays, but all jobs read the copy in its place. The `outcome` is `repaired`,
+    `still_broken` or `no_reply`. Only a repaired archive is not tried again by the next run.
     """
     run = Output(spark, output)
     bucket = Bucket(spark, source, target or run.path("bucket"))
     archives = stored_archives(bucket).where("endswith(file_name, '.zip')")
     broken = materialize(
-        inspect_archives(archives)
+        inspect_once(run, archives)
         .where("problem is not null")
-        .withColumn("object_key", F.concat("archive_key", F.lit(COPY_SUFFIX)))
-        .select("file_name", F.col("problem").alias("reason"), "object_key")
-        .join(archives.select(F.col("archive_key").alias("object_key")), "object_key", "anti"),
+        .withColumn("object_key", F.concat(F.lit(REPAIRED_FOLDER), "archive_key"))
+        .select("file_name", F.col("problem").alias("reason"), "object_key"),
         "broken-archives",
     )
 
     # Replies wait in scratch space until they have passed, since a stored file is never replaced.
     waiting = scratch_path(spark, "replies")
     carry_out(fetch_files(broken, source, waiting))
-    replies = Bucket(spark, {"stored_objects": waiting}).objects(ARCHIVE_FOLDER)
+    replies = Bucket(spark, {"stored_objects": waiting}).objects(REPAIRED_FOLDER + ARCHIVE_FOLDER)
     verdicts = inspect_archives(replies).selectExpr("object_key", "isnull(problem) is_sound")
     verdicts = materialize(verdicts, "verdicts")
     copy_objects(replies.join(verdicts.where("is_sound"), "object_key", "semi"), bucket.target)

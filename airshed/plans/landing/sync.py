@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from airshed.operators.joins import broadcast_if_small
 from airshed.plans.landing.layout import ARCHIVE_FOLDER, stored_archives
 from airshed.sources.bucket import Bucket
+from airshed.sources.objects import with_digests
 from airshed.sources.output import Destination, Output
-from airshed.sources.publisher import is_web_address, store_downloads, store_recorded
+from airshed.sources.publisher import CONNECTIONS, is_web_address, store_downloads, store_recorded
 from airshed.sources.tables import Source, locate, read_table
 
+SYNC_PLANS, SYNC_LOG = "sync_plans", "sync_log"
+
 
 def catalog_sync(
-    spark: SparkSession, source: Source, output: Destination = None, *, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    *,
+    target: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Store every file of the catalog that the bucket lacks, and log each of them.
 
@@ -24,26 +32,42 @@ def catalog_sync(
     publisher does not serve is logged as `no_reply` and stays pending.
     """
     run = Output(spark, output)
-    return sync_bucket(run, source, Bucket(spark, source, target or run.path("bucket")))
+    bucket = Bucket(spark, source, target or run.path("bucket"))
+    return sync_bucket(run, source, bucket, connections=connections)
+
+
+def sync_bucket(
+    run: Output,
+    source: Source,
+    bucket: Bucket,
+    catalog: DataFrame | None = None,
+    connections: int = CONNECTIONS,
+    label: str = "",
+) -> DataFrame:
+    """Store the pending files in the bucket, and return this run's entry of the log.
 
+    The pending files are recorded first, under the same entry, whose name starts with `label`. So
+    the next run can tell which files a stopped one had stored, and log them for it.
+    """
+    if catalog is None:
+        catalog = read_table(run.spark, source, "file_catalog", "file_name")
+    for stopped in sorted(set(run.entries(SYNC_PLANS)) - set(run.entries(SYNC_LOG))):
+        run.append(SYNC_LOG, _stored_of(run.read_entry(SYNC_PLANS, stopped), bucket), stopped)
 
-def sync_bucket(run: Output, source: Source, bucket: Bucket) -> DataFrame:
-    """Store the pending files in the bucket, and return this run's part of the log."""
-    catalog = read_table(run.spark, source, "file_catalog", "file_name")
+    entry = label + run.new_entry()
     pending = pending_files(catalog, stored_archives(bucket, to_read=False))
-    stored = fetch_files(pending, source, bucket.target)
-    outcome = F.when(F.isnull("sha256"), "no_reply").otherwise("stored").alias("outcome")
-    outcomes = pending.join(stored, "file_name", "left").select(
-        "file_name", "object_key", outcome, "http_status", "size_bytes", "sha256"
-    )
-    return run.append("sync_log", outcomes)
+    pending = run.append(SYNC_PLANS, pending, entry)
+    stored = fetch_files(pending, source, bucket.target, connections)
+    return run.append(SYNC_LOG, _as_log(pending.join(stored, "file_name", "left")), entry)
 
 
-def fetch_files(wanted: DataFrame, source: Source, folder: str) -> DataFrame:
+def fetch_files(
+    wanted: DataFrame, source: Source, folder: str, connections: int = CONNECTIONS
+) -> DataFrame:
     """Store the publisher's reply to each `file_name` under its `object_key`, and describe it."""
     publisher = locate(source, "published_files")
     if is_web_address(publisher):
-        return store_downloads(wanted, publisher, folder)
+        return store_downloads(wanted, publisher, folder, connections)
     replies = read_table(wanted.sparkSession, source, "published_files")
     return store_recorded(broadcast_if_small(wanted), replies, folder)
 
@@ -53,3 +77,14 @@ def pending_files(catalog: DataFrame, stored: DataFrame) -> DataFrame:
     listed = catalog.select("file_name").where("file_name != ''").distinct()
     pending = listed.join(stored.select("file_name"), "file_name", "anti")
     return pending.withColumn("object_key", F.concat(F.lit(ARCHIVE_FOLDER), "file_name"))
+
+
+def _stored_of(plan: DataFrame, bucket: Bucket) -> DataFrame:
+    """The log of those planned files that are in the bucket. Their replies' status is lost."""
+    stored = with_digests(stored_archives(bucket).join(broadcast_if_small(plan), "file_name"))
+    return _as_log(stored.withColumn("http_status", F.lit(None).cast("int")))
+
+
+def _as_log(replies: DataFrame) -> DataFrame:
+    outcome = F.when(F.isnull("sha256"), "no_reply").otherwise("stored").alias("outcome")
+    return replies.select("file_name", "object_key", outcome, "http_status", "size_bytes", "sha256")

@@ -19,7 +19,7 @@ from airshed.functions.parsing import clock_hour, iso_date, number
 from airshed.operators.derived import computed_once, where_known
 from airshed.plans.readings.measurements import MONITOR
 from airshed.plans.readings.parameters import HOURLY, PM25
-from airshed.sources.periods import by_quarter
+from airshed.sources.cells import by_cell
 from airshed.sources.schemas import MERGED_HOURLY, table_ddl
 from airshed.sources.store import Store
 from airshed.sources.tables import Source, is_named, locate, read_table
@@ -29,7 +29,7 @@ MONITOR_DDL = table_ddl(HOURLY.table, *MONITOR)
 
 # Everything that `hourly_revision_upsert` has merged, in packed form. Unlike the current samples
 # it knows each single delivery, which makes merges independent of their order.
-DELIVERED_DAYS = by_quarter(
+DELIVERED_DAYS = by_cell(
     "delivered_days",
     f"{MONITOR_DDL}, record_date date, landed_at timestamp_ntz, hours int, samples array<double>",
 )

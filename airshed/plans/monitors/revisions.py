@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airshed.functions.dates import add_hours
 from airshed.plans.monitors.days import (
     DELIVERED_DAYS,
+    MONITOR_DAY,
     MONITOR_DDL,
     join_simultaneous,
     keep_latest,
@@ -23,14 +24,14 @@ from airshed.plans.readings.deliveries import (
 )
 from airshed.plans.readings.measurements import MONITOR, any_null, has_sample_time
 from airshed.plans.readings.parameters import HOURLY
+from airshed.sources.cells import CELL, by_cell, with_cell
 from airshed.sources.output import Destination, Output
-from airshed.sources.periods import by_quarter, quarter_of
 from airshed.sources.schemas import table_ddl
 from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source, read_table
 from airshed.threads import concurrently
 
-CURRENT_SAMPLES = by_quarter(
+CURRENT_SAMPLES = by_cell(
     "current_samples",
     f"{MONITOR_DDL}, sample_time timestamp_ntz, sample_value double,"
     " landed_at timestamp_ntz, deliveries bigint",
@@ -55,32 +56,39 @@ def hourly_revision_upsert(
     readings = read_table(spark, source, HOURLY.table)
     merge_hourly_files(store, readings.where(arrived_before(cutoff)))
     merge_hourly_files(store, readings.where(~arrived_before(cutoff)))
-    return store.read(CURRENT_SAMPLES).drop("quarter")
+    return store.read(CURRENT_SAMPLES).drop(*CELL)
 
 
 def merge_hourly_files(store: Store, readings: DataFrame) -> None:
     """Merge, in one commit, the files among these hourly readings that are new to the store.
 
-    Only the quarters that they have samples for are rewritten. Rows without a usable key go to
-    the quarantine unchanged.
+    Only the monitor days that they have samples for are computed, and only the cells of those are
+    rewritten. Rows without a usable key go to the quarantine unchanged.
     """
     if (new := take_new_deliveries(store, readings)) is None:
         return
-    quarter = quarter_of("record_date")
-    (_, touched), _ = concurrently(
+    placed = with_cell(to_delivered_days(new), store, "record_date", MONITOR)
+    (added, touched), _ = concurrently(
         store.spark,
-        lambda: store.append(DELIVERED_DAYS, to_delivered_days(new).withColumn("quarter", quarter)),
+        lambda: store.append(DELIVERED_DAYS, placed),
         lambda: store.append(QUARANTINE, new.where(any_null(*MONITOR) | ~has_sample_time())),
     )
-    # One shuffle serves both groupings and the write. Ranges of days split a busy quarter over many
-    # tasks, and still leave each task few quarters to write to.
-    delivered = store.read(DELIVERED_DAYS, touched).repartitionByRange("record_date", *MONITOR)
+    delivered = store.read(DELIVERED_DAYS, touched).join(added, list(MONITOR_DAY), "semi")
     days = keep_latest(
         join_simultaneous(delivered),
         per_hour("max({landed_at})").alias("landed_at"),
         per_hour("count({landed_at})").alias("deliveries"),
     )
-    store.replace(CURRENT_SAMPLES, _unpack(days.withColumn("quarter", quarter)), regroup=False)
+    # Days are grouped by cell while they are still packed, so no single sample is shuffled.
+    grouped = with_cell(days, store, "record_date", MONITOR).hint("rebalance", *CELL)
+    stored = store.read(CURRENT_SAMPLES, touched)
+    kept = (
+        stored.withColumn("record_date", F.to_date("sample_time"))
+        .join(added, list(MONITOR_DAY), "anti")
+        .select(*stored.columns)
+    )
+    current = kept.hint("rebalance", *CELL).union(_unpack(grouped).select(*stored.columns))
+    store.replace(CURRENT_SAMPLES, current, regroup=False)
     store.commit()
 
 

@@ -19,8 +19,6 @@ DELIVERY = ("category", "source_file", "landed_at")
 APPLIED_FILES = StoredTable(
     "applied_files", "category string, source_file string, landed_at timestamp_ntz"
 )
-# Up to this many new files are also named in a filter, by which Parquet skips the others' rows.
-MAX_NAMED_FILES = 1000
 
 
 def arrived_before(cutoff: dt.datetime, arrival: str = "landed_at") -> Column:
@@ -35,7 +33,9 @@ def take_new_deliveries(store: Store, readings: DataFrame) -> DataFrame | None:
     applied = broadcast_if_small(store.read(APPLIED_FILES))
     new = readings.join(applied, list(DELIVERY), "anti")
     files, _ = store.append(APPLIED_FILES, new.select(*DELIVERY).distinct())
-    names = [file.source_file for file in files.take(MAX_NAMED_FILES + 1)]
-    if len(names) > MAX_NAMED_FILES:
-        return new
-    return new.where(F.col("source_file").isin(names)) if names else None
+    bounds = (end("landed_at").cast("string") for end in (F.min, F.max))
+    first, last = files.agg(*bounds).first()
+    if first is None:
+        return None
+    # The range adds nothing to the join, but by it Parquet skips the rows of earlier files.
+    return new.where(f"landed_at between timestamp_ntz'{first}' and timestamp_ntz'{last}'")

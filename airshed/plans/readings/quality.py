@@ -80,8 +80,7 @@ def readings_validate_load(
     that every input row landed in exactly one output.
     """
     run = Output(spark, output)
-    zip_counties = read_table(spark, source, "zip_counties", "stcountyfp")
-    counties = broadcast_if_small(zip_counties.distinct(), zip_counties)
+    counties = known_counties(spark, source)
     loads = (functools.partial(_load, run, source, cadence, counties) for cadence in CADENCES)
     daily, hourly = concurrently(spark, *loads)
     return (
@@ -94,7 +93,7 @@ def readings_validate_load(
 def _load(run: Output, source: Source, cadence: Cadence, counties: DataFrame) -> DataFrame:
     """Write one cadence's two outputs, and return the origin and verdict of their rows."""
     judged = with_verdict(read_table(run.spark, source, cadence.table), cadence, counties)
-    typed = _typed(judged.where("verdict = 'ok'").drop("verdict"), cadence)
+    typed = as_typed(judged.where("verdict = 'ok'").drop("verdict"), cadence)
     sound, quarantined = concurrently(
         run.spark,
         # Readings come in order of arrival, so a task meets only few categories and years.
@@ -105,6 +104,11 @@ def _load(run: Output, source: Source, cadence: Cadence, counties: DataFrame) ->
     return quarantined.select(*origin, "verdict").union(sound.select(*origin, F.lit("ok")))
 
 
+def known_counties(spark: SparkSession, source: Source) -> DataFrame:
+    zip_counties = read_table(spark, source, "zip_counties", "stcountyfp")
+    return broadcast_if_small(zip_counties.distinct(), zip_counties)
+
+
 def with_verdict(readings: DataFrame, cadence: Cadence, counties: DataFrame) -> DataFrame:
     """Add `verdict`: the first check that a reading fails, or `ok`.
 
@@ -125,7 +129,7 @@ def with_verdict(readings: DataFrame, cadence: Cadence, counties: DataFrame) ->
     )
 
 
-def _typed(readings: DataFrame, cadence: Cadence) -> DataFrame:
+def as_typed(readings: DataFrame, cadence: Cadence) -> DataFrame:
     """Give sound readings their types; the checks have passed, so plain casts will do."""
     numeric = (*OWN_POSITION, cadence.mean, cadence.peak)
     record_date = F.col("date_local").try_cast("date")

@@ -17,13 +17,11 @@ from airshed.plans.readings.deliveries import (
     take_new_deliveries,
 )
 from airshed.plans.readings.parameters import DAILY
-from airshed.plans.readings.stored_county_days import CountyDayTables
+from airshed.plans.readings.stored_county_days import BY_CATEGORY_AND_YEAR
 from airshed.sources.output import Destination, Output
 from airshed.sources.store import Store
 from airshed.sources.tables import Source, read_table
 
-_TABLES = CountyDayTables("year", by=("category", "year"), kept=("landed_at timestamp_ntz",))
-
 
 def county_day_refresh(
     spark: SparkSession,
@@ -45,9 +43,9 @@ def county_day_refresh(
     apply_daily_files(store, readings.where(is_early))
     apply_daily_files(store, readings.where(~is_early))
 
-    early = store.read(_TABLES.site_days).where(is_early)
+    early = store.read(BY_CATEGORY_AND_YEAR.site_days).where(is_early)
     before = early.groupBy(*KEYS).agg(F.sum("rec_count").alias("rows_before"))
-    county_days = _TABLES.read(store)
+    county_days = BY_CATEGORY_AND_YEAR.read(store)
     rows_before = F.col("rows_before")
     change_kind = (
         F.when(rows_before.isNull(), "inserted")
@@ -67,5 +65,5 @@ def apply_daily_files(store: Store, readings: DataFrame) -> None:
         return
     site_days = rollup.as_site_days(new, DAILY.mean, DAILY.peak)
     # A file holds few dates, so its rows are grouped by year as they are.
-    _TABLES.add(store, site_days, regroup=False)
+    BY_CATEGORY_AND_YEAR.add(store, site_days, regroup=False)
     store.commit()

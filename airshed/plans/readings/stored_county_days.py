@@ -6,35 +6,32 @@ So the store also keeps the site days, and a changed county day is made anew fro
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed.functions.parsing import iso_date
 from airshed.operators import rollup
 from airshed.operators.joins import join_nulls_equal
 from airshed.operators.rollup import KEYS
-from airshed.sources.periods import quarter_of
+from airshed.sources.cells import by_cell, with_cell
 from airshed.sources.store import Store, StoredTable
 
-_PERIODS = {"year": F.year, "quarter": quarter_of}
-
 
+@dataclass(frozen=True)
 class CountyDayTables:
-    """County days in folders `by` some of `category` and the `period`, and their site days.
+    """Site days and county days, and the function that adds their partition columns."""
 
-    Site days lie in one folder per `period`, which is `year` or `quarter`. They keep the further
-    columns of which `kept` gives the DDL.
-    """
-
-    def __init__(self, period: str, by: tuple[str, ...], kept: tuple[str, ...] = ()):
-        self._period = period
-        site_day = ", ".join([rollup.SITE_DAY_DDL, *kept, f"{period} int"])
-        self.site_days = StoredTable("site_days", site_day, (period,))
-        self.county_days = StoredTable("county_days", f"{rollup.COUNTY_DAY_DDL}, {period} int", by)
+    site_days: StoredTable
+    county_days: StoredTable
+    with_partition: Callable[[DataFrame, Store], DataFrame]
 
     def read(self, store: Store) -> DataFrame:
         """The current county days."""
-        return store.read(self.county_days).drop(self._period)
+        return store.read(self.county_days).to(StructType.fromDDL(rollup.COUNTY_DAY_DDL))
 
     def add(self, store: Store, site_days: DataFrame, *, regroup: bool = True) -> DataFrame:
         """Add site days and update their county days. Returns the site days as stored.
@@ -42,17 +39,33 @@ class CountyDayTables:
         Only partitions with a new site day are read and replaced, and in them only the county
         days with one are computed.
         """
-        before = store.snapshot()
-        added, periods = store.append(self.site_days, self._with_period(site_days), regroup=regroup)
-        changed = added.select(*KEYS).distinct()
-        earlier = join_nulls_equal(before.read(self.site_days, periods), changed, KEYS, "semi")
-        kept = join_nulls_equal(before.read_beside(self.county_days, added), changed, KEYS, "anti")
-        updated = self._with_period(rollup.to_county_days(earlier.unionByName(added)))
-        store.replace(self.county_days, kept.unionByName(updated))
+        before, placed = store.snapshot(), self.with_partition(site_days, store)
+        added, touched = store.append(self.site_days, placed, regroup=regroup)
+        changed = self.with_partition(added.select(*KEYS).distinct(), store)
+        earlier = join_nulls_equal(before.read(self.site_days, touched), changed, KEYS, "semi")
+        updated = self.with_partition(rollup.to_county_days(earlier.unionByName(added)), store)
+        store.upsert(self.county_days, updated, changed, KEYS)
         return added
 
-    def clear(self, store: Store) -> None:
-        store.clear(self.site_days, self.county_days)
 
-    def _with_period(self, days: DataFrame) -> DataFrame:
-        return days.withColumn(self._period, _PERIODS[self._period](iso_date("record_date")))
+def _with_year(days: DataFrame, _: Store) -> DataFrame:
+    return days.withColumn("year", F.year(iso_date("record_date")))
+
+
+def _with_cell(days: DataFrame, store: Store) -> DataFrame:
+    dated = days.withColumn("date", iso_date("record_date"))
+    return with_cell(dated, store, "date", ["pcode", "stcountyfp"]).drop("date")
+
+
+# For deliveries that come seldom, and whose arrival is kept.
+BY_CATEGORY_AND_YEAR = CountyDayTables(
+    StoredTable("site_days", f"{rollup.SITE_DAY_DDL}, landed_at timestamp_ntz, year int", ("year",)),
+    StoredTable("county_days", f"{rollup.COUNTY_DAY_DDL}, year int", ("category", "year")),
+    _with_year,
+)
+# For frequent, small updates.
+BY_CELL = CountyDayTables(
+    by_cell("site_days", rollup.SITE_DAY_DDL),
+    by_cell("county_days", rollup.COUNTY_DAY_DDL),
+    _with_cell,
+)

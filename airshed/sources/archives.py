@@ -7,7 +7,6 @@ what to unpack, and a second pass streams just these members. No member is held
 from __future__ import annotations
 
 import hashlib
-import logging
 import lzma
 import struct
 import zipfile
@@ -30,8 +29,6 @@ from airshed.sources.objects import (
     task_count,
 )
 
-log = logging.getLogger(__name__)
-
 LARGE_MEMBER_BYTES = 32 * 2**20
 
 _ENTRY_DDL = f"struct<member string, size_bytes bigint, sha256 string, {HEADER_DDL}>"
@@ -83,7 +80,6 @@ def unpack_members(archives: DataFrame, members: DataFrame, folder: str) -> None
     def unpack(content: BinaryIO, archive: Record) -> Iterator[Record]:
         for request, member in _open_requested(content, archive):
             put_object(folder, request["target_key"], member)
-            log.info("unpacked %s from %s", request["target_key"], archive["archive_key"])
             yield request
 
     requests = _with_requests(archives, members, "target_key")
@@ -91,10 +87,7 @@ def unpack_members(archives: DataFrame, members: DataFrame, folder: str) -> None
 
 
 def read_member_blocks(archives: DataFrame, members: DataFrame, *keep: str) -> DataFrame:
-    """The CSV blocks of `members`, with their `archive_key`, `member` and columns `keep`.
-
-    A compressed member has to be read by one task, so its blocks are then spread over many.
-    """
+    """The CSV blocks of `members`, with their `archive_key`, `member` and columns `keep`."""
 
     def read(content: BinaryIO, archive: Record) -> Iterator[Record]:
         for request, member in _open_requested(content, archive):
@@ -102,7 +95,7 @@ def read_member_blocks(archives: DataFrame, members: DataFrame, *keep: str) -> D
 
     origin = ("archive_key", "member", *keep)
     schema = schema_with(members, origin, f"first_record bigint, {BLOCK_DDL}")
-    return map_objects(_with_requests(archives, members, *keep), read, schema).hint("rebalance")
+    return map_objects(_with_requests(archives, members, *keep), read, schema)
 
 
 def _with_requests(archives: DataFrame, members: DataFrame, *keep: str) -> DataFrame:

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import functools
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.keys import strip_prefix
+from airshed.operators.joins import broadcast_if_small
 from airshed.sources.folders import Folder
-from airshed.sources.objects import key_of_path, list_folder, task_count
+from airshed.sources.objects import copy_objects, from_listing, list_folder, move_objects, task_count
 from airshed.sources.schemas import table_ddl
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source, locate, no_rows, read_table
 
-_OBJECT_DDL = f"{table_ddl('stored_objects')}, location string"
+OBJECT_DDL = f"{table_ddl('stored_objects')}, location string"
+
+ASIDE_FOLDER = "set_aside/"
 
 # What tells one version of an object from another under the same key.
 VERSION_COLUMNS = ("size_bytes", "modified_at")
@@ -35,7 +38,7 @@ class Bucket:
         self.spark = spark
         self.target = Folder(spark, target).location if target else None
         self._folders = {self.target} if target else set()
-        self._packed = no_rows(spark, _OBJECT_DDL)
+        self._packed = no_rows(spark, OBJECT_DDL)
         stored = locate(source, "stored_objects")
         if is_folder_of_files(stored):
             self._folders.add(Folder(spark, stored).location)
@@ -50,16 +53,38 @@ class Bucket:
         Objects `to_read` are dealt out to tasks by their size, which a mere listing can skip.
         """
         objects = self._packed.where(F.col("object_key").startswith(prefix))
-        for root in sorted(self._folders):
-            folder = Folder(self.spark, f"{root}/{prefix}")
-            if folder.exists():
-                listing = from_listing(list_folder(self.spark, folder.location), root)
-                files = materialize(listing, "listing")
-                if to_read:
-                    files = files.repartition(task_count(files), "location")
-                objects = objects.unionByName(files)
+        if (files := self.files(prefix)) is not None:
+            spread = files.repartition(task_count(files), "location") if to_read else files
+            objects = objects.unionByName(spread)
+        if (aside := self.files(ASIDE_FOLDER + prefix)) is not None:
+            gone = broadcast_if_small(aside.selectExpr("object_key aside_key"))
+            objects = objects.join(gone, _aside_key() == F.col("aside_key"), "anti")
         return objects
 
+    def files(self, prefix: str) -> DataFrame | None:
+        """Like `objects`, for real files alone; None if there is no such folder."""
+        listings = [
+            materialize(from_listing(list_folder(self.spark, folder.location), root), "listing")
+            for root in sorted(self._folders)
+            if (folder := Folder(self.spark, f"{root}/{prefix}")).exists()
+        ]
+        return functools.reduce(DataFrame.union, listings) if listings else None
+
+    def set_aside(self, objects: DataFrame) -> None:
+        """Free the keys of these objects, whose bytes are kept in the target's `ASIDE_FOLDER`.
+
+        Files of the target are moved there. Other objects are copied, and hidden by their copy.
+        """
+        renamed = objects.withColumn("object_key", _aside_key())
+        is_own = F.col("location").startswith(f"{self.target}/").eqNullSafe(True)
+        copy_objects(renamed.where(~is_own), self.target)
+        move_objects(renamed.where(is_own), self.target)
+
+
+def _aside_key() -> Column:
+    version = F.hex(F.xxhash64(*VERSION_COLUMNS))
+    return F.concat(F.lit(ASIDE_FOLDER), "object_key", F.lit("."), version)
+
 
 def is_folder_of_files(stored: str | DataFrame) -> bool:
     """Whether this location of `stored_objects` holds real files, and not a table."""
@@ -69,15 +94,3 @@ def is_folder_of_files(stored: str | DataFrame) -> bool:
 def from_table(stored_objects: DataFrame) -> DataFrame:
     """The rows of a table of packed objects, as objects."""
     return stored_objects.withColumn("location", F.lit(None).cast("string"))
-
-
-def from_listing(files: DataFrame, folder: str) -> DataFrame:
-    """The entries of a listing of the bucket `folder`, as objects. Subfolders are empty ones."""
-    is_folder = F.col("path").endswith("/")
-    return files.select(
-        key_of_path(strip_prefix("path", f"{folder}/")).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.when(is_folder, F.lit(b"")).alias("payload"),
-        F.when(~is_folder, F.col("path")).alias("location"),
-    )

@@ -7,7 +7,9 @@ the names in its file's `header`. Spark then parses the lines, and picks fields
 
 from __future__ import annotations
 
+import bz2
 import codecs
+import gzip
 import math
 import re
 from collections.abc import Iterator, Mapping
@@ -32,13 +34,14 @@ BLOCK_DDL = f"{HEADER_DDL}, lines array<string>"
 # A comma and the field after it: what is in quotes, and what is not. An open quote ends with
 # its line.
 _FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"?)?([^,]*+)'
+_DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open}
 
 
 def read_headers(files: DataFrame, *keep: str) -> DataFrame:
     """Each file's `header` and its columns `keep`. Reading stops after the header."""
     return map_objects(
         files.select(*keep, *CONTENT_COLUMNS),
-        lambda content, _: [{"header": read_header(content)}],
+        lambda content, file: [{"header": read_header(_unpacked(content, file))}],
         schema_with(files, keep, HEADER_DDL),
     )
 
@@ -46,8 +49,8 @@ def read_headers(files: DataFrame, *keep: str) -> DataFrame:
 def read_blocks(files: DataFrame, *keep: str, split_bytes: int = TASK_BYTES) -> DataFrame:
     """The blocks of stored files, at least one of each, with the files' columns `keep`.
 
-    A real file is read by one task per `split_bytes`. An object that is packed in a row has to be
-    read by one task, so there the blocks are spread over tasks before they are parsed.
+    A real file is read by one task per `split_bytes`, unless it is compressed. An object that is
+    packed in a row is read by one task, and its blocks are spread over tasks to be parsed.
     """
     schema = schema_with(files, keep, BLOCK_DDL)
     packed = files.where("location is null").select(*keep, "payload")
@@ -56,12 +59,16 @@ def read_blocks(files: DataFrame, *keep: str, split_bytes: int = TASK_BYTES) ->
     real = files.where("location is not null")
     if real.isEmpty():
         return blocks
-    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes"), F.lit(split_bytes)))
+    is_compressed = F.substring_index("location", ".", -1).isin(*_DECOMPRESSORS)
+    last_start = F.when(is_compressed, 0).otherwise(F.col("size_bytes"))
+    starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(split_bytes)))
     splits = real.select(*keep, *CONTENT_COLUMNS, starts.alias("start"))
     # Ranges of a hash give each task as many splits as the next, which the hash alone does not.
     spread = splits.repartitionByRange(task_count(real, split_bytes), F.hash("location", "start"))
 
     def read_split(content: BinaryIO, split: Record) -> Iterator[Record]:
+        if (text := _unpacked(content, split)) is not content:
+            return cut_blocks(text)
         return cut_blocks(content, split["start"], split["start"] + split_bytes)
 
     return blocks.union(map_objects(spread, read_split, schema))
@@ -125,6 +132,11 @@ def cut_blocks(content: BinaryIO, start: int = 0, end: float = math.inf) -> Iter
         first_record += len(lines)
 
 
+def _unpacked(content: BinaryIO, file: Record) -> BinaryIO:
+    suffix = (file.get("location") or "").rpartition(".")[2]
+    return _DECOMPRESSORS[suffix](content) if suffix in _DECOMPRESSORS else content
+
+
 def _with_last_quote_closed(line: str) -> Column:
     """Close a quote that the line ends right after, which Spark's parser would take for text."""
     text = F.concat(F.lit(","), line)

@@ -52,6 +52,13 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another run has written {self.child(name)}")
 
+    def move_to(self, location: str) -> None:
+        """Give this folder a name that is not in use, on the same file system."""
+        target = self._path_type(location)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(f"{self.location} cannot become {location}")
+
     def temporary_child(self, prefix: str) -> str:
         """Make a new, uniquely named folder here, which is removed when the application ends."""
         path = self._path_type(self._path, f"{prefix}-{uuid.uuid4().hex}")

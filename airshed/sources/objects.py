@@ -6,6 +6,7 @@ opened through Arrow's file systems (local, S3, GCS, HDFS), with the executor's
 
 from __future__ import annotations
 
+import hashlib
 import io
 import itertools
 import os
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airshed.functions.keys import strip_prefix
+
 CONTENT_COLUMNS = ("payload", "location")
 LISTING_DDL = "path string, modificationTime timestamp, length bigint"
 CHUNK_BYTES = 2**20
@@ -71,7 +74,7 @@ def map_objects(
     """
 
     def records(row: Record) -> Iterator[Record]:
-        payload, location = row.pop("payload"), row.pop("location", None)
+        payload, location = row.pop("payload"), row.get("location")
         with io.BytesIO(payload) if location is None else open_object(location) as content:
             yield from (row | record for record in read(content, row))
 
@@ -92,6 +95,30 @@ def copy_objects(objects: DataFrame, folder: str) -> None:
     carry_out(map_objects(objects, copy, "location string"))
 
 
+def move_objects(files: DataFrame, folder: str) -> None:
+    """Move each real file to its `object_key` in a folder, unless an earlier attempt has."""
+
+    def move(file: Record) -> Iterator[Record]:
+        system, path = _resolve(file["location"])
+        _, target = _resolve(location_of(folder, file["object_key"]))
+        if system.get_file_info(target).type != FileType.File:
+            system.create_dir(posixpath.dirname(target))
+            system.move(path, target)
+        yield file
+
+    carry_out(map_rows(files.select("object_key", "location"), move, "location string"))
+
+
+def with_digests(objects: DataFrame) -> DataFrame:
+    """The objects with the `sha256` of their bytes in place of their content."""
+    schema = schema_with(objects, objects.drop(*CONTENT_COLUMNS).columns, "sha256 string")
+
+    def digest(content: BinaryIO, _: Record) -> Iterator[Record]:
+        yield {"sha256": hashlib.file_digest(content, "sha256").hexdigest()}
+
+    return map_objects(objects, digest, schema)
+
+
 def schema_with(rows: DataFrame, columns: Sequence[str], added: str) -> str:
     """The DDL of these columns of `rows`, followed by the DDL `added`."""
     types = dict(rows.dtypes)
@@ -131,6 +158,18 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return map_rows(dealt_out(names), _described, LISTING_DDL)
 
 
+def from_listing(files: DataFrame, folder: str) -> DataFrame:
+    """The entries of a listing of the bucket `folder`, as objects. Subfolders are empty ones."""
+    is_folder = F.col("path").endswith("/")
+    return files.select(
+        key_of_path(strip_prefix("path", f"{folder}/")).alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        F.when(is_folder, F.lit(b"")).alias("payload"),
+        F.when(~is_folder, F.col("path")).alias("location"),
+    )
+
+
 def open_object(location: str) -> BinaryIO:
     """A seekable stream of the file. A small one is fetched whole, in a single request."""
     files, path = _resolve(location)
@@ -161,14 +200,6 @@ def put_object(folder: str, key: str, content: BinaryIO) -> str:
     return location
 
 
-def move_object(location: str, folder: str, key: str) -> None:
-    """Move a file to a key of another folder on its file system, unless that was done already."""
-    (files, path), (_, target) = _resolve(location), _resolve(location_of(folder, key))
-    if files.get_file_info(target).type != FileType.File:
-        files.create_dir(posixpath.dirname(target))
-        files.move(path, target)
-
-
 def location_of(folder: str, key: str) -> str:
     """Where `put_object` stores a key."""
     parts = (

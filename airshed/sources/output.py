@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
-import re
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -15,19 +14,18 @@ from pyspark.sql import functions as F
 
 from airshed.functions.dates import clock_time
 from airshed.sources.folders import Folder
+from airshed.sources.partitions import partition_named
 from airshed.sources.scratch import scratch_path
+from airshed.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
 # A job's output folder. Without one, the job writes to scratch space.
 Destination = str | os.PathLike | None
 
-# Characters that a partition's folder name holds as %XX.
-_RESERVED_IN_PARTITION = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-
 
 class Output:
-    """One run's view of its output folder. Nothing that is there already is ever replaced."""
+    """One run's view of its output folder. Nothing that is there already is ever deleted."""
 
     def __init__(self, spark: SparkSession, folder: Destination = None):
         self.spark = spark
@@ -68,15 +66,47 @@ class Output:
         """Give a dataset a readable folder for each value of `column` that has no rows."""
         nothing = like.drop(column).limit(0)
         for value in values:
-            escaped = _RESERVED_IN_PARTITION.sub(lambda found: f"%{ord(found[0]):02X}", value)
-            nothing.write.parquet(self.path(f"{name}/{column}={escaped}"))
+            nothing.write.parquet(self.path(f"{name}/{partition_named(**{column: value})}"))
+
+    def draft(self) -> Folder:
+        """An unused place that readers pass over, from which a folder can be renamed into view."""
+        return Folder(self.spark, self.path(f"_drafts/{uuid.uuid4().hex}"))
+
+    def aside(self) -> str:
+        """An unused place for what this run replaces, which is kept until somebody expires it."""
+        return Folder(self.spark, self.path(f"_replaced/{self.new_entry()}")).location
+
+    def new_entry(self) -> str:
+        return f"{self.started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a log that grows by one folder per run, and return the added rows."""
-        run = f"{self.started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        return self.write(f"{name}/run={run}", rows)
+    def entries(self, name: str) -> list[str]:
+        """The entries of a log."""
+        folders = Folder(self.spark, self.path(name)).glob("run=*")
+        return [folder.removeprefix("run=") for folder in folders]
 
-    def audit(self, name: str, figures: DataFrame) -> DataFrame:
+    def read_entry(self, name: str, entry: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(f"{name}/run={entry}"))
+
+    def read_log(self, name: str, schema: str) -> DataFrame:
+        """These columns of a whole log, with each row's entry as `run`."""
+        schema = f"{schema}, run string"
+        if not self.entries(name):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def append(self, name: str, rows: DataFrame, entry: str | None = None) -> DataFrame:
+        """Add rows to a log as one folder, which appears whole, and return the added rows.
+
+        If the log has an `entry` of the given name already, that stays and is returned.
+        """
+        folder = Folder(self.spark, self.path(f"{name}/run={entry or self.new_entry()}"))
+        if not folder.exists():
+            draft = self.draft()
+            rows.write.parquet(draft.location)
+            draft.move_to(folder.location)
+        return self.spark.read.schema(rows.schema).parquet(folder.location)
+
+    def audit(self, name: str, figures: DataFrame, entry: str | None = None) -> DataFrame:
         """Log a few rows of figures, append them to an audit log, and return them.
 
         The log adds when the run started (`run_at`, UTC) and the `seconds` that it has taken.
@@ -88,5 +118,5 @@ class Output:
             log.info("%s: %s, seconds=%s", name, text, seconds)
         figures = self.spark.createDataFrame(computed, figures.schema)
         timing = {"run_at": clock_time(self.started_at), "seconds": F.lit(seconds)}
-        self.append(name, figures.withColumns(timing).coalesce(1))
+        self.append(name, figures.withColumns(timing).coalesce(1), entry)
         return figures

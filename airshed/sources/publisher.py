@@ -21,7 +21,7 @@ from airshed.sources.objects import Record, map_objects, map_rows, open_object,
 
 log = logging.getLogger(__name__)
 
-# Downloads that run at a time, whatever the size of the cluster.
+# Downloads that run at a time by default, whatever the size of the cluster.
 CONNECTIONS = 8
 TIMEOUT_SECONDS = 120
 
@@ -40,19 +40,26 @@ def store_recorded(wanted: DataFrame, replies: DataFrame, folder: str) -> DataFr
 
     def store(content: BinaryIO, reply: Record) -> Iterator[Record]:
         put_object(folder, reply["object_key"], content)
-        log.info("stored %s", reply["object_key"])
         yield reply
 
     facts = {"size_bytes": F.length("payload").cast("long"), "sha256": F.sha2("payload", 256)}
     return map_objects(replies.join(wanted, "file_name").withColumns(facts), store, _REPLY_DDL)
 
 
-def store_downloads(wanted: DataFrame, address: str, folder: str) -> DataFrame:
+def store_downloads(
+    wanted: DataFrame, address: str, folder: str, connections: int = CONNECTIONS
+) -> DataFrame:
     """Like `store_recorded`, for the files below a web address."""
-    spread = wanted.repartition(CONNECTIONS, "file_name")
+    spread = wanted.repartition(connections, "file_name")
     return map_rows(spread, lambda file: download(file, address, folder), _REPLY_DDL)
 
 
+def download_list(address: str, folder: str, key: str) -> str:
+    """Store the publisher's list, and return where. An error page must not pass for one."""
+    with urllib.request.urlopen(address, timeout=TIMEOUT_SECONDS) as reply:
+        return put_object(folder, key, reply)
+
+
 def download(file: Record, address: str, folder: str) -> Iterator[Record]:
     """Stream one file into the folder. An error page is a reply too; silence yields nothing."""
     url = f"{address.rstrip('/')}/{urllib.parse.quote(file['file_name'], safe='')}"
@@ -65,7 +72,6 @@ def download(file: Record, address: str, folder: str) -> Iterator[Record]:
         return
     with reply:
         location = put_object(folder, file["object_key"], reply)
-    log.info("stored %s", file["object_key"])
     with open_object(location) as stored:
         digest = hashlib.file_digest(stored, "sha256").hexdigest()
         size = stored.seek(0, io.SEEK_END)

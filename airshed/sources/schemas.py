@@ -29,6 +29,10 @@ _HOURLY_ONLY = ("time_local", "sample_measurement")
 _DAILY_ONLY = ("sample_duration", "event_type", "arithmetic_mean", "first_max_value")
 
 
+class MissingColumnsError(ValueError):
+    """An input lacks columns that the job needs."""
+
+
 def _readings(without: tuple[str, ...]) -> dict[str, str]:
     fields = {name: "string" for name in READING_HEADERS if name not in without}
     return {**fields, "category": "string", "source_file": "string", "landed_at": "timestamp_ntz"}
@@ -65,6 +69,13 @@ TABLES: dict[str, dict[str, str]] = {
         "rings": "array<array<struct<x:double,y:double>>>",
     },
     "county_population": {"stcountyfp": "string", "pop": "bigint"},
+    "county_deaths": {
+        "stcountyfp": "string",
+        "year": "int",
+        "age_from": "int",
+        "age_to": "int",
+        "deaths": "bigint",
+    },
     "category_map": {"file_prefix": "string", "category": "string"},
     "file_catalog": {"file_name": "string", "published_on": "string"},
     "published_files": {"file_name": "string", "http_status": "int", "payload": "binary"},

@@ -16,19 +16,20 @@ import copy
 import json
 import os
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.operators.joins import join_nulls_equal
 from airshed.sources.folders import Folder
+from airshed.sources.partitions import Partition, partitions_of
 from airshed.sources.tables import MissingTableError, no_rows
 
-# A partition is named by its folder, such as `category=co/year=2019`; "" is the only partition
-# of a table without partition columns.
-Partition = str
+# How many buckets a new store deals the keys of its tables into. The store then keeps that number.
+KEY_BUCKETS_SETTING = "spark.airshed.store.keyBuckets"
+KEY_BUCKETS = 4
 
 # A partition that more appends than this have added to is rewritten as one.
 MAX_WRITES_PER_PARTITION = 32
@@ -50,6 +51,7 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, location)
         self._state = {"version": 0, "label": None, "tables": {}, "schemas": {}}
+        self._state["key_buckets"] = int(spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS)))
         if versions := self._folder.glob("_current/*.json"):
             self._state |= json.loads(self._folder.read_text(versions[-1]))
 
@@ -58,6 +60,10 @@ class Store:
         """The label of the last commit, by which a job recognises work that it has done."""
         return self._state["label"]
 
+    @property
+    def key_buckets(self) -> int:
+        return self._state["key_buckets"]
+
     def snapshot(self) -> Store:
         """The store as it is now, for reading, whatever is changed from here on."""
         frozen = copy.copy(self)
@@ -91,6 +97,10 @@ class Store:
     def partitions(self, table: StoredTable) -> list[Partition]:
         return sorted(self._writes(table))
 
+    def versions(self, table: StoredTable) -> dict[Partition, str]:
+        """For each partition, a name that changes whenever its rows do."""
+        return {partition: writes[-1] for partition, writes in self._writes(table).items()}
+
     def read(
         self, table: StoredTable, partitions: Collection[Partition] | None = None
     ) -> DataFrame:
@@ -103,14 +113,6 @@ class Store:
         ]
         return self._scan(table, folders)
 
-    def read_beside(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that `rows` belong in. No other is opened."""
-        if not self._writes(table):
-            return self.read(table)
-        partition = F.xxhash64(*table.partition_by)
-        wanted = [row[0] for row in rows.select(partition).distinct().collect()]
-        return self.read(table).where(partition.isin(wanted))
-
     def append(
         self, table: StoredTable, rows: DataFrame, *, regroup: bool = True
     ) -> tuple[DataFrame, list[Partition]]:
@@ -139,14 +141,25 @@ class Store:
         Turn `regroup` off for rows that are grouped by partition already.
         """
         write, partitions = self._write(table, rows, regroup)
-        for partition in emptied:
-            self._writes(table).pop(partition, None)
+        self.drop(table, emptied)
         self._writes(table).update({partition: [write] for partition in partitions})
 
-    def clear(self, *tables: StoredTable) -> None:
-        """Leave these tables without rows."""
-        for table in tables:
-            self._writes(table).clear()
+    def upsert(
+        self, table: StoredTable, rows: DataFrame, changed: DataFrame, keys: Sequence[str]
+    ) -> None:
+        """Put `rows` in place of the stored ones whose `keys` are among those of `changed`.
+
+        `changed` also has the partition columns. Only its partitions are read and rewritten, and
+        `rows` must lie in them.
+        """
+        touched = partitions_of(changed, table.partition_by)
+        kept = join_nulls_equal(self.read(table, touched), changed.select(*keys), keys, "anti")
+        self.replace(table, kept.unionByName(rows.select(*kept.columns)), emptied=touched)
+
+    def drop(self, table: StoredTable, partitions: Collection[Partition]) -> None:
+        """Leave these partitions without rows."""
+        for partition in partitions:
+            self._writes(table).pop(partition, None)
 
     def commit(self, label: str | None = None) -> None:
         """Publish all changes since the last commit at once."""

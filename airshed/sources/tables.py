@@ -3,28 +3,27 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airshed.sources.schemas import PRODUCTS, READING_HEADERS, TABLES
+from airshed.sources.csv_readings import matching_files, read_csv_readings
+from airshed.sources.schemas import PRODUCTS, TABLES, MissingColumnsError
 
 # Where a job finds its tables: a folder that holds `<table>.parquet` for each of them, or a
 # mapping from table name to its location or DataFrame.
 Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 
 CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
-# A file whose header differs from the others fails the job, where Spark's default would silently
-# put its values in the wrong columns.
+# For tables other than readings. A file whose header differs from the others fails the job, where
+# Spark's default would silently put its values in the wrong columns.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "escape": '"'}
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that the job needs."""
-
-
 class MissingTableError(LookupError):
     """A job reads a table for which no location was given."""
 
@@ -53,6 +52,10 @@ def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -
     location = locate(source, table)
     if isinstance(location, DataFrame):
         rows = location
+    elif holds_csv_readings(location, table):
+        if (files := matching_files(spark, location)).isEmpty():
+            raise MissingTableError(f"no file matches {location}")
+        rows = read_csv_readings(files, *dict.fromkeys(columns or TABLES[table]))
     elif location.endswith(CSV_SUFFIXES):
         rows = from_csv_files(spark.read.options(**CSV_OPTIONS).csv(location))
         if table == "file_catalog" and "file_name" not in rows.columns:
@@ -63,6 +66,11 @@ def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -
     return conform(rows, table, *columns)
 
 
+def holds_csv_readings(location: str | DataFrame, table: str) -> bool:
+    is_csv = isinstance(location, str) and location.endswith(CSV_SUFFIXES)
+    return is_csv and table.endswith("_readings")
+
+
 def conform(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     """Check that `rows` has these columns of the table, and keep only them."""
     declared = (TABLES | PRODUCTS)[table]
@@ -81,22 +89,20 @@ def conform(rows: DataFrame, table: str, *columns: str) -> DataFrame:
 def from_csv_files(rows: DataFrame) -> DataFrame:
     """Name the columns of CSV files, read in one go or as a stream, as the tables do.
 
-    Where a row came from is taken from its file, unless the file has such columns: `category` is
-    the folder, `source_file` the name, and `landed_at` and `reported_at` the time of its last
-    change, in UTC.
+    Unless a file has the column `reported_at`, that is the time of its last change, in UTC.
     """
-    column_of = {header: name for name, header in READING_HEADERS.items()}
-    renames = {header: column_of.get(header, header.lower()) for header in rows.columns}
-    path = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
-    changed_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
-    origin = {
-        "category": F.element_at(path, -2),
-        "source_file": F.element_at(path, -1),
-        "landed_at": changed_at,
-        "reported_at": changed_at,
-    }
-    absent = {name: value for name, value in origin.items() if name not in renames.values()}
-    return rows.withColumns(absent).withColumnsRenamed(renames)
+    renames = {header: header.lower() for header in rows.columns}
+    if "reported_at" not in renames.values():
+        changed_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+        rows = rows.withColumn("reported_at", changed_at)
+    return rows.withColumnsRenamed(renames)
+
+
+def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows from this process as a table that needs no Python worker to be read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

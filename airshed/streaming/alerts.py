@@ -7,6 +7,8 @@ each batch merges its hours with the spells that they can reach.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from airshed.functions.dates import hour_number
 from airshed.operators.runs import with_run_number
 from airshed.plans.readings.measurements import SITE
 from airshed.plans.readings.parameters import HIGH_PM25, HOURLY
+from airshed.sources.cells import CELL, by_cell, cell_of, with_cell
 from airshed.sources.output import Destination, Output
-from airshed.sources.periods import by_quarter, partitions_of, quarter_of, quarters_in, widened
 from airshed.sources.schemas import table_ddl
+from airshed.sources.scratch import materialize
 from airshed.sources.store import Store
 from airshed.sources.tables import Source
 from airshed.streaming.arrivals import BACKLOG_BATCHES, update_store
@@ -27,9 +30,9 @@ MAX_GAP_HOURS = 2
 
 _SITE_DDL = table_ddl(HOURLY.table, *SITE)
 # One row per batch that saw the hour, by which an hour that comes again is known.
-HIGH_HOURS = by_quarter("high_hours", f"{_SITE_DDL}, sample_time timestamp_ntz, peak_pm25 double")
-# Spells of any length, by the quarter of their last hour.
-SPELLS = by_quarter(
+HIGH_HOURS = by_cell("high_hours", f"{_SITE_DDL}, sample_time timestamp_ntz, peak_pm25 double")
+# Spells of any length, by the month of their last hour.
+SPELLS = by_cell(
     "spells",
     f"{_SITE_DDL}, first_hour timestamp_ntz, last_hour timestamp_ntz,"
     " high_hours bigint, peak_pm25 double",
@@ -51,14 +54,14 @@ def stream_pm25_alerts(
     high = samples.where(F.isnotnull("site_num") & (F.col("value") > threshold))
     peaks = high.select(*SITE, "sample_time", F.col("value").alias("peak_pm25"))
     store = update_store(run, peaks, _merge_into_spells)
-    return store.read(SPELLS).where(F.col("high_hours") >= min_hours).drop("quarter")
+    return store.read(SPELLS).where(F.col("high_hours") >= min_hours).drop(*CELL)
 
 
 def _merge_into_spells(store: Store, samples: DataFrame) -> None:
     hour = [*SITE, "sample_time"]
     peaks = samples.groupBy(*hour).agg(_peak())
     before = store.snapshot()
-    added, touched = store.append(HIGH_HOURS, peaks.withColumn("quarter", quarter_of(hour[-1])))
+    added, touched = store.append(HIGH_HOURS, with_cell(peaks, store, "sample_time", SITE))
     if not touched:
         return
 
@@ -73,11 +76,24 @@ def _merge_into_spells(store: Store, samples: DataFrame) -> None:
         .withColumnRenamed("sample_time", "last_hour")
     )
 
-    # A spell that ended well before the batch's earliest hour cannot change.
-    earliest = min(widened(quarters_in(touched), before=1))
-    in_reach = partitions_of(q for q in quarters_in(store.partitions(SPELLS)) if q >= earliest)
-    spans = pieces.unionByName(store.read(SPELLS, in_reach).drop("quarter"))
+    # A spell can have lasted any time since, but one that ended in an earlier month is out of reach.
+    earliest = {bucket: month - 1 for month, bucket in sorted(map(cell_of, touched), reverse=True)}
+    stored = {name: cell_of(name) for name in store.partitions(SPELLS)}
+    since = [name for name, (month, at) in stored.items() if month >= earliest.get(at, math.inf)]
     start, end = hour_number("first_hour"), hour_number("last_hour")
+    reaches = added.groupBy(*SITE, "month").agg(
+        (F.min(hour_number("sample_time")) - MAX_GAP_HOURS).alias("reach_start"),
+        (F.max(hour_number("sample_time")) + MAX_GAP_HOURS).alias("reach_end"),
+    )
+    reached = (
+        store.read(SPELLS, since)
+        .join(reaches.drop("month"), list(SITE))
+        .where((start <= F.col("reach_end")) & (end >= F.col("reach_start")))
+        .select(*pieces.columns, *CELL)
+        .distinct()
+    )
+    reached = materialize(reached, "reached-spells")
+    spans = pieces.unionByName(reached.drop(*CELL))
     spells = (
         with_run_number(spans, SITE, start, end=end, max_step=MAX_GAP_HOURS)
         .groupBy(*SITE, "run")
@@ -88,7 +104,8 @@ def _merge_into_spells(store: Store, samples: DataFrame) -> None:
             _peak(),
         )
     )
-    store.replace(SPELLS, spells.withColumn("quarter", quarter_of("last_hour")), emptied=in_reach)
+    spells = materialize(with_cell(spells.drop("run"), store, "last_hour", SITE), "spells")
+    store.upsert(SPELLS, spells, reached.unionByName(spells), [*SITE, "first_hour"])
 
 
 def _peak() -> Column:

@@ -13,12 +13,12 @@ from airshed.plans.landing.layout import ARCHIVE_FOLDER, as_archives
 from airshed.sources import bucket
 from airshed.sources.archives import distinct_members, inspect_archives, unpack_members
 from airshed.sources.folders import Folder
-from airshed.sources.objects import CONTENT_COLUMNS, LISTING_DDL
+from airshed.sources.objects import CONTENT_COLUMNS, task_count
 from airshed.sources.output import Destination, Output
 from airshed.sources.scratch import materialize
 from airshed.sources.store import Store, StoredTable
 from airshed.sources.tables import Source, locate
-from airshed.streaming.arrivals import ANY_FILE_AGE, BACKLOG_BATCHES, read_arrivals, update_store
+from airshed.streaming.arrivals import BACKLOG_BATCHES, Intake, read_arrivals, update_store
 
 MANIFEST = StoredTable(
     "manifest",
@@ -48,6 +48,8 @@ def stream_archive_ingest(
 
 
 def _ingest(store: Store, batch: DataFrame, source: Source, folder: str) -> None:
+    if bucket.is_folder_of_files(locate(source, "stored_objects")):
+        batch = batch.repartition(task_count(batch), "location")
     archives = with_categories(batch, source).select(
         "archive_key", F.get("categories", 0).alias("category"), *CONTENT_COLUMNS
     )
@@ -63,10 +65,12 @@ def _arriving_objects(run: Output, source: Source, batches: int) -> DataFrame:
     stored = locate(source, "stored_objects")
     if not bucket.is_folder_of_files(stored):
         return bucket.from_table(read_arrivals(run, source, "stored_objects", batches=batches))
-    root = Folder(run.spark, stored)
-    reader = run.spark.readStream.format("binaryFile").schema(f"{LISTING_DDL}, content binary")
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    return bucket.from_listing(reader.load(root.child(ARCHIVE_FOLDER)), root.location)
+    # Spark's own file source would pass over empty files, and names that start with `.` or `_`.
+    intake = Intake(run, "stored_objects", batches)
+    listed = bucket.Bucket(run.spark, source).objects(ARCHIVE_FOLDER, to_read=False)
+    if (new := intake.unseen(listed)) is not None:
+        intake.add(new, new)
+    return intake.stream(bucket.OBJECT_DDL)
 
 
 def _manifest(inspected: DataFrame) -> DataFrame:

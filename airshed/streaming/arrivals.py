@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from airshed.sizing import estimated_bytes
+from airshed.sources.csv_readings import matching_files, read_csv_readings
 from airshed.sources.folders import Folder
 from airshed.sources.output import Output
-from airshed.sources.schemas import table_ddl
+from airshed.sources.schemas import TABLES, table_ddl
+from airshed.sources.scratch import materialize
 from airshed.sources.store import Store
 from airshed.sources.tables import (
     CSV_OPTIONS,
@@ -19,18 +22,26 @@ from airshed.sources.tables import (
     Source,
     conform,
     from_csv_files,
+    holds_csv_readings,
     locate,
     read_table,
 )
 
-# A backlog is worked off in about this many batches, each of which is committed by itself.
+# A backlog is worked off in at least about this many batches, each committed by itself.
 BACKLOG_BATCHES = 3
-# The files that an export is cut into have at most this many rows, so a batch has many tasks.
+# A batch takes no further file beyond this size.
+MAX_BATCH_BYTES_SETTING = "spark.airshed.stream.maxBatchBytes"
+MAX_BATCH_BYTES = 16 * 2**30
+# The files that arrivals are copied to have at most this many rows, so a batch has many tasks.
 _MAX_ROWS_PER_FILE = 500_000
 # Spark would pass over a file that is a week older than the newest, such as one that was moved in.
 ANY_FILE_AGE = "36500d"
 
 
+class RewrittenInputError(ValueError):
+    """Rows that a stream has processed are no longer in its input."""
+
+
 def read_arrivals(
     run: Output,
     source: Source,
@@ -42,25 +53,77 @@ def read_arrivals(
     """Stream these columns of a table's rows that meet `where`, by its declared schema.
 
     The table is usually a folder in which new Parquet files arrive, or a pattern such as
-    `readings/*/*.csv`. A single file or a DataFrame is taken for a finished export: it is cut
-    into files once, and those are streamed.
+    `readings/*/*.csv`. A single file or a DataFrame is taken for an export of all rows so far: each
+    run streams those that the last export lacked, and fails if any have gone.
     """
     spark, location = run.spark, locate(source, table)
     wanted = F.lit(True) if where is None else where
+    columns = tuple(dict.fromkeys(columns or TABLES[table]))
+    intake = Intake(run, table, batches)
+    if holds_csv_readings(location, table):
+        if (files := intake.unseen(matching_files(spark, location))) is not None:
+            readings = materialize(read_csv_readings(files, *columns).where(wanted), "readings")
+            intake.add(readings, files)
+        return intake.stream(table_ddl(table, *columns))
+
     rows = read_table(spark, source, table, *columns)
     if isinstance(location, DataFrame) or Folder(spark, location).is_file():
-        folder = Folder(spark, run.path(f"arrivals/{table}"))
-        location = _cut_into_files(folder, rows.where(wanted), batches)
-
+        intake.add_growth(rows.where(wanted))
+        return intake.stream(table_ddl(table, *columns))
     if location.endswith(CSV_SUFFIXES):
         arrived = spark.read.options(**CSV_OPTIONS).csv(location)
         stream = from_csv_files(_reader(arrived, batches).options(**CSV_OPTIONS).csv(location))
     else:
-        arrived = spark.read.schema(table_ddl(table, *rows.columns)).parquet(location)
+        arrived = spark.read.schema(table_ddl(table, *columns)).parquet(location)
         stream = _reader(arrived, batches).parquet(location)
     return conform(stream, table, *columns).where(wanted)
 
 
+class Intake:
+    """Arrivals that Spark's file source cannot follow, copied to Parquet files that it can.
+
+    Each run adds one numbered folder, whole or not at all, with the new `rows` and the keys of the
+    `objects` that they came from.
+    """
+
+    def __init__(self, run: Output, name: str, batches: int):
+        self._run, self._batches = run, batches
+        self._folder = Folder(run.spark, run.path(f"arrivals/{name}"))
+
+    def unseen(self, objects: DataFrame) -> DataFrame | None:
+        """The objects that no earlier run took in, or None if such runs have left none."""
+        if not self._folder.glob("*"):
+            return objects
+        new = materialize(objects.join(self._read("objects"), "object_key", "anti"), "unseen")
+        return None if new.isEmpty() else new
+
+    def add_growth(self, export: DataFrame) -> None:
+        """Take in the rows, and the repeats of rows, that are new in this export."""
+        if not self._folder.glob("*"):
+            return self.add(export)
+        taken = self._read("rows")
+        if not taken.exceptAll(export).isEmpty():
+            raise RewrittenInputError("processed rows were changed or removed; use a new output")
+        if not (new := materialize(export.exceptAll(taken), "growth")).isEmpty():
+            self.add(new)
+
+    def add(self, rows: DataFrame, objects: DataFrame | None = None) -> None:
+        draft = self._run.draft()
+        rows_per_file = min(math.ceil(rows.count() / self._batches), _MAX_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.child("rows"))
+        if objects is not None:
+            objects.select("object_key").write.parquet(draft.child("objects"))
+        draft.move_to(self._folder.child(f"{len(self._folder.glob('*')):06}"))
+
+    def stream(self, schema: str) -> DataFrame:
+        location = self._folder.child("*/rows")
+        arrived = self._run.spark.read.schema(schema).parquet(location)
+        return _reader(arrived, self._batches).parquet(location)
+
+    def _read(self, part: str) -> DataFrame:
+        return self._run.spark.read.parquet(self._folder.child(f"*/{part}"))
+
+
 def catch_up(run: Output, writer: DataStreamWriter) -> None:
     """Process all that has arrived since the checkpoint in the output folder, and return."""
     writer = writer.option("checkpointLocation", run.path("_checkpoint"))
@@ -74,17 +137,16 @@ def update_store(
 
     Spark replays a batch if it was stopped before noting it as done. A batch's changes are
     committed under its number, so a replay is either skipped or starts from a clean state.
-    Figures that `apply` returns go to the `batch_log` once the batch is committed.
+    Figures that `apply` returns go to the `batch_log` under that number too, and so exactly once.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
         store, label = Store(batch.sparkSession, run.folder), f"batch {number}"
         if store.label == label:
             return
-        figures = apply(store, batch)
+        if (figures := apply(store, batch)) is not None:
+            run.audit("batch_log", figures.withColumn("batch", F.lit(number)), f"batch-{number}")
         store.commit(label)
-        if figures is not None:
-            run.audit("batch_log", figures.withColumn("batch", F.lit(number)))
 
     catch_up(run, stream.writeStream.foreachBatch(apply_once))
     return Store(run.spark, run.folder)
@@ -92,16 +154,9 @@ def update_store(
 
 def _reader(arrived: DataFrame, batches: int) -> DataStreamReader:
     """A reader for files like those that have `arrived`, which takes those in `batches`."""
-    per_batch = max(1, math.ceil(len(arrived.inputFiles()) / batches))
-    reader = arrived.sparkSession.readStream.schema(arrived.schema)
-    return reader.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
-
-
-def _cut_into_files(folder: Folder, rows: DataFrame, batches: int) -> str:
-    """Copy rows to at least `batches` files, unless an earlier run finished doing so."""
-    if finished := folder.glob("copy-*/_SUCCESS"):
-        return folder.child(finished[0].removesuffix("/_SUCCESS"))
-    location = folder.child(f"copy-{len(folder.glob('copy-*'))}")
-    rows_per_file = min(math.ceil(rows.count() / batches), _MAX_ROWS_PER_FILE)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
-    return location
+    spark = arrived.sparkSession
+    limit = int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(MAX_BATCH_BYTES)))
+    # Files differ in size, and without some leeway the last would often be left for another batch.
+    share = math.ceil(1.2 * estimated_bytes(arrived) / batches)
+    reader = spark.readStream.schema(arrived.schema)
+    return reader.options(maxBytesPerTrigger=max(min(share, limit), 1), maxFileAge=ANY_FILE_AGE)

@@ -12,18 +12,19 @@ from airshed.plans.exposure.smoke_days import STANDARD_RULE, SmokeRule, with_pos
 from airshed.plans.fires.cleanse import INPUT_COLUMNS, to_cleansed, to_county_fires, with_county_key
 from airshed.plans.fires.typed import LARGEST_SMALL_CLASS, is_above_class
 from airshed.plans.readings.parameters import DAILY
+from airshed.sources.cells import CELL, by_cell, widened, with_cell
 from airshed.sources.output import Destination, Output
-from airshed.sources.periods import by_quarter, partitions_of, quarter_of, quarters_in, widened
+from airshed.sources.scratch import materialize
 from airshed.sources.store import Store
 from airshed.sources.tables import Source
 from airshed.streaming.arrivals import BACKLOG_BATCHES, catch_up, read_arrivals, update_store
 from airshed.streaming.readings import arriving_pm25
 
-_SHORTEST_QUARTER_DAYS = 90
+_SHORTEST_MONTH_DAYS = 28
 
 # Both sides of the match: fire starts, which have a `fod_id`, and high county days.
-EVENTS = by_quarter("events", "stcountyfp string, date date, fod_id bigint, pm25 double")
-MATCHES = by_quarter(
+EVENTS = by_cell("events", "stcountyfp string, date date, fod_id bigint, pm25 double")
+MATCHES = by_cell(
     "matches",
     "fod_id bigint, stcountyfp string, start_date date,"
     " first_high_date date, high_days bigint, peak_pm25 double",
@@ -62,7 +63,7 @@ def stream_fire_smoke_match(
     """Match large fires with high PM2.5 readings in their county, whichever arrives first.
 
     A join of the two streams would keep every reading in state for ever, and pair each with each
-    fire. Instead both feed one table of events, from which the touched quarters are matched anew.
+    fire. Instead both feed one table of events, from which the affected fires are matched anew.
     """
     run = Output(spark, output)
     reports = read_arrivals(run, source, "wildfires", *INPUT_COLUMNS, batches=batches)
@@ -74,23 +75,25 @@ def stream_fire_smoke_match(
     )
     events = fires.where("date is not null").unionByName(high, allowMissingColumns=True)
     store = update_store(run, events, lambda store, batch: _rematch(store, batch, rule.window_days))
-    return store.read(MATCHES).drop("quarter")
+    return store.read(MATCHES).drop(*CELL)
 
 
 def _rematch(store: Store, batch: DataFrame, window_days: int) -> None:
     events = batch.groupBy("stcountyfp", "date", "fod_id").agg(F.max("pm25").alias("pm25"))
-    _, touched = store.append(EVENTS, events.withColumn("quarter", quarter_of("date")))
-    reach = math.ceil(window_days / _SHORTEST_QUARTER_DAYS)
-    fire_quarters = widened(quarters_in(touched), before=reach)
+    added, touched = store.append(EVENTS, with_cell(events, store, "date", ["stcountyfp"]))
+    months = math.ceil(window_days / _SHORTEST_MONTH_DAYS)
+    nearby = store.read(EVENTS, widened(touched, before=months, after=months))
 
-    fires = store.read(EVENTS, partitions_of(fire_quarters)).where("fod_id is not null")
+    # A new event bears on the fires that started in its county in the days up to it.
+    start = ["stcountyfp", "start_date"]
+    affected = with_possible_starts(added.withColumnRenamed("date", "record_date"), window_days)
+    fires = nearby.where("fod_id is not null").withColumnRenamed("date", "start_date")
     high_days = (
-        store.read(EVENTS, partitions_of(widened(fire_quarters, after=reach)))
-        .where("fod_id is null")
+        nearby.where("fod_id is null")
+        .join(added.select("stcountyfp").distinct(), "stcountyfp", "semi")
         .groupBy("stcountyfp", F.col("date").alias("record_date"))
         .agg(F.max("pm25").alias("pm25"))
     )
-    start = ["stcountyfp", "start_date"]
     smoke_after_start = (
         with_possible_starts(high_days, window_days)
         .groupBy(*start)
@@ -100,5 +103,6 @@ def _rematch(store: Store, batch: DataFrame, window_days: int) -> None:
             F.max("pm25").alias("peak_pm25"),
         )
     )
-    starts = fires.withColumnRenamed("date", "start_date")
-    store.replace(MATCHES, join_summaries(starts, smoke_after_start, start))
+    rematched = fires.join(affected.select(*start).distinct(), start, "semi")
+    matches = materialize(join_summaries(rematched, smoke_after_start, start), "matches")
+    store.upsert(MATCHES, matches, matches, start)

@@ -12,16 +12,16 @@ from airshed.operators import rollup
 from airshed.operators.derived import where_known
 from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, sample_time, to_measurements
 from airshed.plans.readings.parameters import HIGH_PM25, HOURLY, PM25, Cadence
-from airshed.plans.readings.stored_county_days import CountyDayTables
+from airshed.plans.readings.stored_county_days import BY_CELL
+from airshed.sources.cells import CELL, by_cell, with_cell
 from airshed.sources.output import Destination, Output
-from airshed.sources.periods import by_quarter, quarter_of
+from airshed.sources.partitions import partitions_of
 from airshed.sources.scratch import materialize
 from airshed.sources.store import Store
 from airshed.sources.tables import Source
 from airshed.streaming.arrivals import BACKLOG_BATCHES, read_arrivals, update_store
 
-HOURLY_COUNTY_DAYS = CountyDayTables("quarter", by=("quarter",))
-ROLLING_MEANS = by_quarter(
+ROLLING_MEANS = by_cell(
     "rolling_means",
     "stcountyfp string, window_start timestamp_ntz, samples bigint,"
     " mean_pm25 double, max_pm25 double, is_high boolean, total_pm25 double",
@@ -42,7 +42,7 @@ def stream_hourly_county_rollup(
     run = Output(spark, output)
     columns = (*rollup.READING_COLUMNS, HOURLY.mean)
     readings = read_arrivals(run, source, HOURLY.table, *columns, batches=batches)
-    return HOURLY_COUNTY_DAYS.read(update_store(run, readings, _add_to_county_days))
+    return BY_CELL.read(update_store(run, readings, _add_to_county_days))
 
 
 def stream_pm25_rolling_mean(
@@ -63,7 +63,7 @@ def stream_pm25_rolling_mean(
         "stcountyfp", "sample_time", "1L samples", "value total_pm25", "value max_pm25"
     )
     store = update_store(run, samples, functools.partial(_add_to_windows, threshold=threshold))
-    return store.read(ROLLING_MEANS).drop("total_pm25", "quarter")
+    return store.read(ROLLING_MEANS).drop("total_pm25", *CELL)
 
 
 def arriving_pm25_samples(run: Output, source: Source, batches: int, *columns: str) -> DataFrame:
@@ -84,7 +84,7 @@ def arriving_pm25(
 
 def _add_to_county_days(store: Store, readings: DataFrame) -> DataFrame:
     site_days = rollup.sum_site_days(readings, HOURLY.mean, HOURLY.peak)
-    return HOURLY_COUNTY_DAYS.add(store, site_days).agg(
+    return BY_CELL.add(store, site_days).agg(
         total("rec_count").alias("rows_in"),
         F.count_distinct(F.struct(*rollup.KEYS)).alias("rows_out"),
     )
@@ -97,19 +97,21 @@ def _add_to_windows(store: Store, samples: DataFrame, threshold: float) -> None:
         F.max("max_pm25").alias("max_pm25"),
     ]
     # Samples are added up per county and hour before each is repeated for its four windows.
-    added = materialize(
+    window = ["stcountyfp", "window_start"]
+    added = (
         samples.groupBy("stcountyfp", "sample_time")
         .agg(*sums)
         .withColumn("window_start", F.window("sample_time", "24 hours", "6 hours")["start"])
-        .groupBy("stcountyfp", "window_start", quarter_of("window_start").alias("quarter"))
-        .agg(*sums),
-        "windows",
+        .groupBy(*window)
+        .agg(*sums)
     )
+    added = materialize(with_cell(added, store, "window_start", ["stcountyfp"]), "windows")
+    earlier = store.read(ROLLING_MEANS, partitions_of(added, CELL)).join(added, window, "semi")
     mean = stable(F.col("total_pm25") / F.col("samples"))
     windows = (
-        added.unionByName(store.read_beside(ROLLING_MEANS, added).select(*added.columns))
-        .groupBy("stcountyfp", "window_start", "quarter")
+        added.unionByName(earlier.select(*added.columns))
+        .groupBy(*window, *CELL)
         .agg(*sums)
         .withColumns({"mean_pm25": mean, "is_high": mean > threshold})
     )
-    store.replace(ROLLING_MEANS, windows)
+    store.upsert(ROLLING_MEANS, windows, added, window)

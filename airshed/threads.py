@@ -12,8 +12,10 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], Result], at_once: int | None = None
+) -> list[Result]:
     """Run the actions under the caller's job group and pool, and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

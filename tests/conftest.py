@@ -46,7 +46,10 @@ def settings(spark):
 
         def change(values: dict[str, object]) -> None:
             for name, value in values.items():
-                restore.callback(spark.conf.set, name, spark.conf.get(name))
+                if (before := spark.conf.get(name, None)) is None:
+                    restore.callback(spark.conf.unset, name)
+                else:
+                    restore.callback(spark.conf.set, name, before)
                 spark.conf.set(name, str(value))
 
         yield change

@@ -125,6 +125,7 @@ def country() -> dict[str, list[Row]]:
         "county_shapes": county_shapes(),
         "zip_counties": _zip_counties(),
         "county_population": _county_population(),
+        "county_deaths": _county_deaths(),
         "daily_readings": _daily_readings(chance),
         "hourly_readings": _hourly_readings(chance),
         "wildfires": _wildfires(chance),
@@ -182,6 +183,16 @@ def _county_population() -> list[Row]:
     return [{"stcountyfp": code, "pop": pop} for code, pop in residents.items()]
 
 
+def _county_deaths() -> list[Row]:
+    """One county with all age groups and some provisional counts, and one with a withheld count."""
+    counts = {"01009": [9e5, 8e5, 7e6, 8e6, 1e7, 1e7, 5, None], "02001": [-1, 1, 2, 2, 3, 4]}
+    return [
+        {"stcountyfp": code, "year": 2019, "age_from": age, "deaths": deaths and int(deaths)}
+        for code, by_age in counts.items()
+        for age, deaths in zip(itertools.cycle([0, 25, 45, 65, 75, 85]), by_age)
+    ]
+
+
 def _days(first: str, count: int) -> list[dt.datetime]:
     return [dt.datetime.fromisoformat(first) + dt.timedelta(days=step) for step in range(count)]
 

@@ -56,7 +56,7 @@ class PlainLanding:
     def repair(self) -> list[tuple]:
         log = []
         for name, reason, *_ in self.refetch_list():
-            copy = f"{ARCHIVES}{name}.refetched.zip"
+            copy = f"repaired/{ARCHIVES}{name}"
             if reason == "stale" or copy in self.objects:
                 continue
             if name not in self.replies:
@@ -64,7 +64,7 @@ class PlainLanding:
             elif unpack(self.replies[name]) is None:
                 log.append((name, reason, "still_broken", None))
             else:
-                self.objects[copy] = self.replies[name]
+                self.objects[copy] = self.objects[ARCHIVES + name] = self.replies[name]
                 log.append((name, reason, "repaired", copy))
         return log
 

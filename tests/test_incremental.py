@@ -14,11 +14,14 @@ from pyspark.errors import StreamingQueryException
 from airshed import jobs
 from airshed.plans.monitors import revisions
 from airshed.plans.readings import deliveries
+from airshed.sources.output import Output
 from airshed.sources.schemas import TABLES
 from airshed.sources.store import Store
 from airshed.sources.tables import read_table
+from airshed.streaming import arrivals
 from tests import made_up, made_up_bucket
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
+from tests.made_up_rows import fire, sample, summary
 from tests.plain_landing import ARCHIVES, EXPANDED
 
 
@@ -63,8 +66,7 @@ def test_refresh_replaces_only_what_new_files_touch(spark, tmp_path, monkeypatch
     assert_matches_definition(refreshed, "county_day_refresh", tables)
 
 
-def test_a_large_backlog_is_found_by_the_ledger_alone(spark, odd_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "MAX_NAMED_FILES", 1)
+def test_the_ledger_finds_new_files_of_any_age(spark, odd_tables, tmp_path):
     store, readings = Store(spark, tmp_path), read_table(spark, odd_tables, "hourly_readings")
     is_late = "landed_at > '2019-12-01'"
     late = deliveries.take_new_deliveries(store, readings.where(is_late))
@@ -125,7 +127,63 @@ def test_stream_survives_stops_and_late_files(
     assert_matches_definition(run(), name, odd_tables)
 
 
-def test_each_batch_of_readings_is_logged(spark, odd_tables, tmp_path):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "hourly_revision_upsert",
+        "stream_hourly_county_rollup",
+        "stream_pm25_rolling_mean",
+        "stream_pm25_alerts",
+        "stream_fire_smoke_match",
+    ],
+)
+def test_a_late_row_in_a_grown_export_rewrites_only_its_cell(spark, tmp_path, name):
+    counties = {"01001": "Tor", "01007": "Peña", "01009": "Orm", "01011": "Kel", "02001": "Orm"}
+    days = [(county, f"2019-{month:02}-10") for county in counties for month in (6, 7, 8)]
+    tables = {name: made_up.country()[name] for name in ("zip_counties", "county_shapes")} | {
+        "hourly_readings": [sample(county, day, hour, 50) for county, day in days for hour in (1, 2, 3)],
+        "daily_readings": [summary(county, day, 50) for county, day in days],
+        "wildfires": [fire(n, county, counties[county], day) for n, (county, day) in enumerate(days)],
+    }
+    source, output = made_up.write_tables(tmp_path / "tables", tables), tmp_path / "out"
+    jobs.JOBS[name](spark, source, output)
+    before = current_folders(output)
+
+    tables["hourly_readings"].append(sample("01009", "2019-07-10", 5, 90, landed="2021-01-01"))
+    tables["daily_readings"].append(summary("01009", "2019-07-12", 90, landed="2021-01-01"))
+    result = jobs.JOBS[name](spark, made_up.write_tables(source, tables), output)
+    assert_matches_definition(result, name, source)
+    for table, cells in current_folders(output).items():
+        if "" not in cells:
+            (changed,) = [cell for cell in cells if cells[cell] != before[table].get(cell)]
+            assert changed.startswith("month=201907/")
+            assert sum(cell.startswith("month=201907/") for cell in cells) > 1
+
+
+def test_a_stream_refuses_an_export_that_has_lost_rows(spark, tmp_path):
+    samples = [sample("01009", "2019-07-10", hour, 50) for hour in (1, 2)]
+    made_up.write_tables(tmp_path, {"hourly_readings": samples})
+    jobs.stream_pm25_rolling_mean(spark, tmp_path, tmp_path / "out", batches=1)
+    made_up.write_tables(tmp_path, {"hourly_readings": samples[:1]})
+    with pytest.raises(arrivals.RewrittenInputError):
+        jobs.stream_pm25_rolling_mean(spark, tmp_path, tmp_path / "out")
+
+
+def test_a_batch_is_bounded_in_bytes(spark, tmp_path, settings):
+    for hour in range(4):
+        file = tmp_path / f"in/{hour}.parquet"
+        made_up.write_rows(file, "hourly_readings", [sample("01009", "2019-07-10", hour, 50)])
+    settings({arrivals.MAX_BATCH_BYTES_SETTING: int(2.5 * file.stat().st_size)})
+    run, sizes = Output(spark, tmp_path / "out"), []
+    stream = arrivals.read_arrivals(run, {"hourly_readings": file.parent}, "hourly_readings", batches=1)
+    arrivals.catch_up(run, stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())))
+    assert sizes == [2, 2]
+
+
+def test_each_batch_of_readings_is_logged_once(spark, odd_tables, tmp_path, monkeypatch):
+    for after in (False, True):
+        with stopped_at_commit(monkeypatch, after=after):
+            jobs.stream_hourly_county_rollup(spark, odd_tables, tmp_path, batches=2)
     jobs.stream_hourly_county_rollup(spark, odd_tables, tmp_path, batches=2)
     log = spark.read.parquet(str(tmp_path / "batch_log")).orderBy("batch").collect()
     assert [line.batch for line in log] == [0, 1]
@@ -164,7 +222,11 @@ def test_landed_archives_are_unpacked_once(spark, odd_tables, tmp_path, monkeypa
         run()
     land("hourly_WIND_2.zip", made_up_bucket.zipped(("a.csv", b"second"), ("b.csv", b"")))
     land("hourly_WIND_3.zip", made_up_bucket.ERROR_PAGE)
+    land("hourly_WIND_4.zip", b"")
+    land("_hidden.zip", made_up_bucket.zipped())
     expected = [
+        (f"{ARCHIVES}_hidden.zip", "unrouted", None),
+        (f"{ARCHIVES}hourly_WIND_4.zip", "rejected", None),
         (f"{ARCHIVES}hourly_WIND_1.zip", "expanded", 1),
         (f"{ARCHIVES}hourly_WIND_2.zip", "expanded", 2),
         (f"{ARCHIVES}hourly_WIND_3.zip", "rejected", None),

@@ -19,9 +19,8 @@ from airshed.plans.landing.categories import read_category_map
 from airshed.sources import archives, publisher
 from airshed.sources.bucket import Bucket
 from airshed.sources.csv_files import BLOCK_DDL, field_count, parse_records, read_blocks
-from airshed.sources.objects import put_object
+from airshed.sources.objects import list_folder, put_object
 from airshed.sources.schemas import TABLES
-from airshed.sources.store import Store
 from tests import made_up, made_up_bucket
 from tests.comparison import assert_same_rows, frame_of, rows_of
 from tests.plain_landing import ARCHIVES, EXPANDED, PlainLanding, lines_of
@@ -191,7 +190,7 @@ def test_chain_resumes_after_a_stop_and_can_be_repeated(spark, odd_tables, tmp_p
         jobs.catalog_to_county_day(spark, odd_tables, output)
     # As if the stop had come while this member was being written.
     member = output / "bucket" / EXPANDED / "wind_hourly_summary/breeze.csv"
-    member.rename(member.with_name(".draft.part"))
+    member.rename(member.with_name(f".{'0' * 32}.part"))
 
     for _ in range(2):
         assert_same_rows(rows_of(jobs.catalog_to_county_day(spark, odd_tables, output)), expected)
@@ -224,11 +223,24 @@ def test_a_scheduled_chain_reads_only_what_has_changed(spark, tmp_path):
 
     def counted_rows() -> int:
         given = source | {"stored_objects": bucket}
-        jobs.catalog_to_county_day(spark, given, output, target=str(bucket))
-        return sum(row.rec_count for row in Store(spark, output).table("county_days").collect())
-
+        county_days = jobs.catalog_to_county_day(spark, given, output, target=str(bucket))
+        dataset = spark.read.parquet(str(output / "county_days/category=pm25_frm_daily_summary"))
+        own = county_days.where("category = 'pm25_frm_daily_summary'").drop("category")
+        assert_same_rows(rows_of(dataset.drop("year")), rows_of(own))
+        return sum(row.rec_count for row in dataset.where("year = 2019").collect())
+
+    others = {
+        "wind_hourly_summary/w.csv": made_up_bucket.hourly_csv(1, 5),
+        "pm25_frm_daily_summary/old.csv": made_up_bucket.daily_csv(1, 5).replace(b"2019", b"2018"),
+        "lead_hourly_summary/": b"",
+    }
+    made_up_bucket.write_files(bucket, {EXPANDED + key: data for key, data in others.items()})
     land("a", 10, 20)
     assert counted_rows() == 2
+    assert spark.read.parquet(str(output / "county_days/category=lead_hourly_summary")).isEmpty()
+    other_year = output / "county_days/category=pm25_frm_daily_summary/year=2018"
+    other_category = output / "county_days/category=wind_hourly_summary"
+    first_files = {folder: files_in(folder) for folder in (other_year, other_category)}
 
     # Blanked for the test, with size and time unchanged, so that reading them again would show.
     member = bucket / EXPANDED / "pm25_frm_daily_summary/a.csv"
@@ -238,10 +250,35 @@ def test_a_scheduled_chain_reads_only_what_has_changed(spark, tmp_path):
         os.utime(path, ns=(facts.st_atime_ns, facts.st_mtime_ns))
     land("b", 30, 40, 50)
     assert counted_rows() == 5
+    assert all(files and files_in(folder) == files for folder, files in first_files.items())
     assert logged(spark, output / "rejected_archives", "archive_key") == set()
 
     member.write_bytes(made_up_bucket.daily_csv(1, 60))
     assert counted_rows() == 4
+    assert files_in(other_category) == first_files[other_category]
+
+
+def test_a_flat_folder_is_listed_whole_and_by_many_tasks(spark, tmp_path):
+    names = ["_x.csv", ".x.csv", "%41.csv", *(f"{number}.zip" for number in range(200))]
+    (tmp_path / "in").mkdir()
+    for name in [*names, f".{'a' * 32}.part"]:
+        (tmp_path / "in" / name).touch()
+    objects = Bucket(spark, {"stored_objects": tmp_path}).objects("in/")
+    assert sorted(row.object_key for row in objects.collect()) == sorted(f"in/{n}" for n in names)
+    tasks = list_folder(spark, f"file:{tmp_path}/in").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() >= min(spark.sparkContext.defaultParallelism, 2)
+
+
+def test_a_repair_withdraws_nothing_and_ends_the_need_to_refetch(spark, on_disk, tmp_path):
+    def reports() -> tuple[set, set]:
+        states = jobs.landing_reconcile(spark, on_disk).select("file_name", "status")
+        refetch = jobs.archive_refetch_list(spark, on_disk, tmp_path / "out").select("file_name")
+        return set(rows_of(states)), set(rows_of(refetch))
+
+    states, refetch = reports()
+    jobs.archive_repair(spark, on_disk, tmp_path / "out", target=str(on_disk["stored_objects"]))
+    refetch.remove(("daily_88101_page.zip",))
+    assert reports() == (states, refetch)
 
 
 def test_a_split_file_gives_each_line_once(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import os
 import shutil
 import time
@@ -12,7 +13,7 @@ from pathlib import Path
 import pytest
 
 from airshed import jobs
-from airshed.sources import periods, scratch
+from airshed.sources import cells, scratch
 from airshed.sources.output import Output
 from airshed.sources.schemas import READING_HEADERS, TABLES
 from airshed.sources.store import Store, StoredTable
@@ -46,7 +47,8 @@ def test_rollup_reads_csv_folders(spark, tmp_path, name):
     def deliver(file: str, part: slice, days_old: int) -> None:
         for category in categories:
             rows = [row for row in readings if row["category"] == category]
-            path = write_csv(tmp_path / category / file, headers, rows[part])
+            own = dict(reversed(headers.items()), extra="Extra") if days_old else headers
+            path = write_csv(tmp_path / category / file, own, rows[part])
             os.utime(path, (time.time() - days_old * 86_400,) * 2)
 
     def run():
@@ -79,13 +81,28 @@ def test_fire_cleansing_reads_csv_files_and_logs_its_counts(spark, tmp_path):
         jobs.fire_cleanse(spark, source, output)
 
 
-def test_a_file_with_swapped_columns_fails_the_read(spark, tmp_path):
+def test_each_file_of_readings_is_read_by_its_own_header(spark, tmp_path):
     content = made_up_bucket.daily_csv(1, 2)
-    swapped = content.replace(b"Latitude,Longitude", b"Longitude,Latitude")
-    made_up_bucket.write_files(tmp_path, {"a.csv": content, "b.csv": swapped})
-    source = {"daily_readings": f"{tmp_path}/*.csv"}
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_table(spark, source, "daily_readings", "latitude").collect()
+    files = {
+        "co/a.csv": content,
+        "co/_swapped.csv": content.replace(b"Latitude,Longitude", b"Longitude,Latitude"),
+        "co/empty.csv": b"",
+        "no/exported.csv": b"Extra,latitude,category\nx,5.5,lead\n",
+        "no/packed.csv.gz": gzip.compress(content),
+        "other/lacking.csv": b"Longitude\n1\n",
+    }
+    made_up_bucket.write_files(tmp_path, files)
+
+    def read(pattern: str) -> list[tuple]:
+        source, columns = {"daily_readings": f"{tmp_path}/{pattern}"}, ("category", "latitude")
+        return sorted(rows_of(read_table(spark, source, "daily_readings", *columns)))
+
+    assert read("{co,n[a-z]}/*.csv") == [("co", "0.1"), ("co", "0.3"), ("lead", "5.5")]
+    assert read("??/*.csv.gz") == [("no", "0.3")]
+    with pytest.raises(MissingColumnsError, match="lacking.csv lacks the required columns: Latitude"):
+        read("*/*.csv")
+    with pytest.raises(MissingTableError, match="no file matches"):
+        read("*.csv")
 
 
 def test_a_catalog_is_read_by_its_first_column(spark, tmp_path):
@@ -178,10 +195,12 @@ def test_appends_are_compacted_and_replaced_folders_may_be_expired(spark, tmp_pa
         reader.table("letters")
 
 
-def test_quarters_widen_across_years():
-    assert periods.widened({20201}, before=1) == {20194, 20201}
-    assert periods.widened({20194}, after=2) == {20194, 20201, 20202}
-    assert periods.quarters_in(periods.partitions_of({20193})) == {20193}
+def test_cells_widen_across_years_within_their_bucket():
+    def named(*months: int) -> set[str]:
+        return {f"month={month}/bucket=3" for month in months}
+
+    assert cells.widened(named(202001), before=1) == named(201912, 202001)
+    assert cells.widened(named(201912), after=2) == named(201912, 202001, 202002)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
