@@ -30,6 +30,7 @@ from tests.comparison import (
     plan_of,
     rows_of,
 )
+from tests.made_up_rows import fire
 
 POINT_DDL = "id int, latitude double, longitude double"
 
@@ -116,6 +117,24 @@ def test_shapes_hold_their_borders_but_not_their_holes(spark):
     assert sorted(rows_of(located.select("n", "shape.code"))) == list(enumerate(places.values()))
 
 
+def test_the_pairs_of_a_crowd_of_like_named_fires_come_from_many_tasks(spark, tmp_path):
+    crowd = {"fire_name": "Same", "latitude": "0.3", "longitude": "0.3"}
+    fires = [fire(number, "01009", None, "2019-07-01", **crowd) for number in range(1500)]
+    pairs = jobs.fire_duplicate_reports(spark, made_up.write_tables(tmp_path, {"wildfires": fires}))
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500 * 1499 / 2
+    assert max(per_task) < sum(per_task) / 2
+
+
+def test_a_long_chain_of_fires_is_one_complex(spark, tmp_path):
+    fires = [
+        fire(number, "01009", None, "2019-07-01", latitude="0", longitude=f"{number * 0.015:.3f}")
+        for number in range(1, 501)
+    ]
+    complexes = jobs.fire_complexes(spark, made_up.write_tables(tmp_path, {"wildfires": fires}))
+    assert set(rows_of(complexes.select("complex_id", "complex_fires"))) == {(1, 500)}
+
+
 def test_pairs_within_a_radius(spark):
     rows, others = scattered_points(1, 90, 0.5), scattered_points(2, 60, 0.5)
     pairs = pairs_within(

@@ -143,6 +143,17 @@ def test_validation_puts_each_row_in_one_output(spark, odd_tables, tmp_path):
     assert sound.where("sample_measurement is null or sample_time is null").isEmpty()
 
 
+def test_mending_puts_each_quarantined_row_in_one_output_once(spark, odd_tables, tmp_path):
+    for _ in range(2):
+        verdicts = jobs.quarantine_repair(spark, odd_tables, tmp_path).where("cadence = 'daily'")
+    recovered = spark.read.parquet(str(tmp_path / "daily_recovered"))
+    quarantined = spark.read.parquet(str(tmp_path / "daily_quarantine"))
+    assert recovered.where("mended").count() == verdicts.where("verdict = 'ok'").count() > 0
+    assert recovered.count() + quarantined.count() == verdicts.count()
+    raw = read_table(spark, odd_tables, "daily_readings")
+    assert quarantined.drop("verdict").exceptAll(raw).isEmpty()
+
+
 def test_audit_logs_grow_with_each_run(spark, tmp_path):
     for rows in (1, 2):
         Output(spark, tmp_path).audit("log", frame_of(spark, [(rows,)], "rows int"))
