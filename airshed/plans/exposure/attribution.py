@@ -34,9 +34,10 @@ def smoke_attribution_check(
     )
     flagged, smoke = F.col("is_flagged"), F.col("fires") > 0
     missed, doubtful, confirmed = flagged & ~smoke, ~flagged & smoke, F.count_if(flagged & smoke)
+    state_code = state_code_of("stcountyfp").alias("state_code")
     return (
         with_population(with_recent_fires(high_days, source, rule.window_days), source)
-        .groupBy(state_code_of("stcountyfp").alias("state_code"), F.year("record_date").alias("year"))
+        .groupBy(state_code, F.year("record_date").alias("year"))
         .agg(
             confirmed.alias("confirmed_days"),
             F.count_if(missed).alias("missed_days"),

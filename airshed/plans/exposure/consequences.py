@@ -61,7 +61,7 @@ def smoke_attributable_deaths(
 
 
 def _recorded_deaths(spark: SparkSession, source: Source) -> DataFrame:
-    """The county years with a count for every age group. Of several counts, the highest is final."""
+    """The county years with a count for every age group. Of several, the highest is final."""
     counts = read_table(spark, source, "county_deaths", "stcountyfp", "year", "age_from", "deaths")
     years = (
         counts.where("deaths >= 0")

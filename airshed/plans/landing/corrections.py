@@ -43,7 +43,8 @@ def archive_corrections_apply(
 
     plan = run.read_entry(_PLANS, entry)
     version = ["object_key", *VERSION_COLUMNS]
-    bucket.set_aside(bucket.objects(EXPANDED_FOLDER).join(broadcast_if_small(plan), version, "semi"))
+    outdated = bucket.objects(EXPANDED_FOLDER).join(broadcast_if_small(plan), version, "semi")
+    bucket.set_aside(outdated)
     replacements = plan.where("reason = 'reissued'").withColumnRenamed("object_key", "target_key")
     unpack_members(archives, replacements, bucket.target)
     run.append(_LOG, plan.select("object_key", "archive_key", "reason"), entry)

@@ -67,7 +67,8 @@ def catalog_to_county_day(
     store, objects = Store(spark, run.folder), category_objects(bucket)
     files = _take_new_files(store, objects.where("is_csv"))
     site_days, read = roll_up_files(files, judge_files(run, files))
-    added, _ = store.append(SITE_DAYS, site_days.withColumn("year", F.year(iso_date("record_date"))))
+    by_year = site_days.withColumn("year", F.year(iso_date("record_date")))
+    added, _ = store.append(SITE_DAYS, by_year)
     read.confirm(added.agg(F.sum("rec_count")).first()[0] or 0)
     store.commit()
     return _publish(run, store, objects.select("category"))

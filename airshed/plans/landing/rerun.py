@@ -55,7 +55,8 @@ def category_rerun(
     def redo(name: str) -> None:
         rebuild_categories(Output(spark, run.folder), files, judged, {name: versions[name]})
 
-    concurrently(spark, *(functools.partial(redo, name) for name in due), at_once=CATEGORIES_AT_ONCE)
+    reruns = (functools.partial(redo, name) for name in due)
+    concurrently(spark, *reruns, at_once=CATEGORIES_AT_ONCE)
 
     def action(name: str) -> str:
         return "created" if previous[name] is None else "rebuilt" if name in due else "kept"
@@ -67,11 +68,12 @@ def category_rerun(
     )
     lines = run.read_log(CATEGORY_LOG, _LOG_DDL).drop("run").distinct()
     earlier = lines.selectExpr("category", "version previous_version", "rows_out previous_rows_out")
+    counts = ("files", "unusable_files", "rows_in", "previous_rows_out", "rows_out")
     return (
         decisions.join(lines, ["category", "version"])
         .join(earlier, ["category", "previous_version"], "left")
         .fillna(0, ["previous_rows_out"])
-        .select("category", "action", "files", "unusable_files", "rows_in", "previous_rows_out", "rows_out")
+        .select("category", "action", *counts)
     )
 
 

@@ -119,7 +119,8 @@ def _best_share(signatures: list[Signature]) -> Column:
     deviations = [_deviations(signature) for signature in signatures]
     along = _add([observed * pure for observed, pure in deviations])
     length = _add([pure * pure for _, pure in deviations])
-    return only(F.least(F.greatest(F.try_divide(along, length), F.lit(0.0)), F.lit(1.0)), length > 0)
+    share = F.least(F.greatest(F.try_divide(along, length), F.lit(0.0)), F.lit(1.0))
+    return only(share, length > 0)
 
 
 def _misfit(signatures: list[Signature], share: Column) -> Column:

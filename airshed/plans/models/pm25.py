@@ -68,7 +68,9 @@ def pm25_next_day_forecast(
     predicted = learning.with_regression(pairs.where(~is_past), training, fallback=unchanged)
     forecasts = run.write(
         "pm25_forecasts",
-        predicted.select(*COUNTY_DAY, "pm25", "previous_pm25", _predicted("forecast_pm25", plausible)),
+        predicted.select(
+            *COUNTY_DAY, "pm25", "previous_pm25", _predicted("forecast_pm25", plausible)
+        ),
     )
 
     quality = forecasts.agg(

@@ -20,7 +20,7 @@ MIN_WINDOW_SAMPLES = 6
 def monitor_day_summary(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
-    """Write each monitor's daily mean and peak, and the 8-hour mean that ozone and CO are judged by.
+    """Write each monitor's daily mean and peak, and the 8-hour mean that rates ozone and CO.
 
     A window starts at every hour of the date, may reach into the next, and is valid with six
     samples. Wind direction is left out, since angles have no such means.

@@ -36,7 +36,9 @@ def quarantine_repair(spark: SparkSession, source: Source, output: Destination =
     """
     run = Output(spark, output)
     counties, history = known_counties(spark, source), site_location_history(spark, source)
-    repairs = (functools.partial(_repair, run, source, each, counties, history) for each in CADENCES)
+    repairs = (
+        functools.partial(_repair, run, source, each, counties, history) for each in CADENCES
+    )
     daily, hourly = concurrently(spark, *repairs)
     return daily.union(hourly)
 
@@ -47,8 +49,8 @@ def _repair(
     readings = read_table(run.spark, source, cadence.table)
     rejected = with_verdict(readings, cadence, counties).where("verdict != 'ok'")
     rejected = materialize(rejected.withColumnRenamed("verdict", "old_verdict"), "quarantine")
-    mended = _with_mended_text(rejected.withColumn("original", F.struct(*readings.columns)), cadence)
-    mended = _with_known_position(mended, history)
+    rejected = rejected.withColumn("original", F.struct(*readings.columns))
+    mended = _with_known_position(_with_mended_text(rejected, cadence), history)
     judged = materialize(with_verdict(mended, cadence, counties), "mended")
 
     sound = judged.where("verdict = 'ok'").select(*readings.columns, F.lit(True).alias("mended"))
@@ -92,10 +94,11 @@ def _with_known_position(readings: DataFrame, history: DataFrame) -> DataFrame:
     def covers(each: Column) -> Column:
         return (each.valid_from <= date) & (each.valid_to.isNull() | (date < each.valid_to))
 
+    position = {name: F.coalesce(F.col("stay")[name].cast("string"), name) for name in OWN_POSITION}
     return (
         readings.join(broadcast_if_small(stays, history), list(SITE), "left")
         .withColumn("stay", only(F.get(F.filter("stays", covers), 0), ~_has_position()))
-        .withColumns({name: F.coalesce(F.col("stay")[name].cast("string"), name) for name in OWN_POSITION})
+        .withColumns(position)
         .select(*readings.columns)
     )
 

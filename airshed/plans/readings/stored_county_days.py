@@ -59,7 +59,9 @@ def _with_cell(days: DataFrame, store: Store) -> DataFrame:
 
 # For deliveries that come seldom, and whose arrival is kept.
 BY_CATEGORY_AND_YEAR = CountyDayTables(
-    StoredTable("site_days", f"{rollup.SITE_DAY_DDL}, landed_at timestamp_ntz, year int", ("year",)),
+    StoredTable(
+        "site_days", f"{rollup.SITE_DAY_DDL}, landed_at timestamp_ntz, year int", ("year",)
+    ),
     StoredTable("county_days", f"{rollup.COUNTY_DAY_DDL}, year int", ("category", "year")),
     _with_year,
 )

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from airshed.operators.joins import broadcast_if_small
 from airshed.sources.folders import Folder
-from airshed.sources.objects import copy_objects, from_listing, list_folder, move_objects, task_count
+from airshed.sources.objects import (
+    copy_objects,
+    from_listing,
+    list_folder,
+    move_objects,
+    task_count,
+)
 from airshed.sources.schemas import table_ddl
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source, locate, no_rows, read_table

@@ -56,7 +56,9 @@ def read_csv_readings(files: DataFrame, *columns: str) -> DataFrame:
 
     # A file that was exported from a table tells the origin of each row itself.
     fields |= {f"own_{name}": name for name in origin}
-    records = parse_records(_with_publishers_names(read_blocks(files, *origin)), fields, widest or 0)
+    records = parse_records(
+        _with_publishers_names(read_blocks(files, *origin)), fields, widest or 0
+    )
     types = dict(files.dtypes)
     told = {name: F.coalesce(F.col(f"own_{name}").cast(types[name]), name) for name in origin}
     return records.withColumns(told).select(*columns)

@@ -34,7 +34,9 @@ class Dataset:
         return {folder.removesuffix("/"): version for folder, _, version in parts}
 
     def read(self) -> DataFrame:
-        return self._scan(self._folder) if self.versions() else no_rows(self._run.spark, self._schema)
+        if not self.versions():
+            return no_rows(self._run.spark, self._schema)
+        return self._scan(self._folder)
 
     def draft(self, rows: DataFrame) -> tuple[Folder, DataFrame]:
         """Write rows where no reader sees them yet. Returns that place, and the rows as stored."""
@@ -43,7 +45,7 @@ class Dataset:
         return draft, self._scan(draft)
 
     def publish(self, draft: Folder, versions: Mapping[Partition, str]) -> None:
-        """Replace these folders by the draft's. One without rows there becomes readable and empty."""
+        """Replace these folders by the draft's. One without rows is empty but readable."""
         spark = self._run.spark
         for partition, version in versions.items():
             folder = Folder(spark, draft.child(partition))

@@ -76,7 +76,7 @@ def _merge_into_spells(store: Store, samples: DataFrame) -> None:
         .withColumnRenamed("sample_time", "last_hour")
     )
 
-    # A spell can have lasted any time since, but one that ended in an earlier month is out of reach.
+    # A spell can have lasted any time since, but one that ended months earlier is out of reach.
     earliest = {bucket: month - 1 for month, bucket in sorted(map(cell_of, touched), reverse=True)}
     stored = {name: cell_of(name) for name in store.partitions(SPELLS)}
     since = [name for name, (month, at) in stored.items() if month >= earliest.get(at, math.inf)]

@@ -141,9 +141,13 @@ def test_a_late_row_in_a_grown_export_rewrites_only_its_cell(spark, tmp_path, na
     counties = {"01001": "Tor", "01007": "Peña", "01009": "Orm", "01011": "Kel", "02001": "Orm"}
     days = [(county, f"2019-{month:02}-10") for county in counties for month in (6, 7, 8)]
     tables = {name: made_up.country()[name] for name in ("zip_counties", "county_shapes")} | {
-        "hourly_readings": [sample(county, day, hour, 50) for county, day in days for hour in (1, 2, 3)],
+        "hourly_readings": [
+            sample(county, day, hour, 50) for county, day in days for hour in (1, 2, 3)
+        ],
         "daily_readings": [summary(county, day, 50) for county, day in days],
-        "wildfires": [fire(n, county, counties[county], day) for n, (county, day) in enumerate(days)],
+        "wildfires": [
+            fire(n, county, counties[county], day) for n, (county, day) in enumerate(days)
+        ],
     }
     source, output = made_up.write_tables(tmp_path / "tables", tables), tmp_path / "out"
     jobs.JOBS[name](spark, source, output)
@@ -175,8 +179,12 @@ def test_a_batch_is_bounded_in_bytes(spark, tmp_path, settings):
         made_up.write_rows(file, "hourly_readings", [sample("01009", "2019-07-10", hour, 50)])
     settings({arrivals.MAX_BATCH_BYTES_SETTING: int(2.5 * file.stat().st_size)})
     run, sizes = Output(spark, tmp_path / "out"), []
-    stream = arrivals.read_arrivals(run, {"hourly_readings": file.parent}, "hourly_readings", batches=1)
-    arrivals.catch_up(run, stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())))
+    stream = arrivals.read_arrivals(
+        run, {"hourly_readings": file.parent}, "hourly_readings", batches=1
+    )
+    arrivals.catch_up(
+        run, stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    )
     assert sizes == [2, 2]
 
 

@@ -64,9 +64,13 @@ def test_polls_tell_changes_and_log_each_file_once_across_a_stop(spark, tmp_path
 
     with stopped_at(monkeypatch, sync, "fetch_files", fetch_one):
         jobs.catalog_poll(spark, source, output)
-    assert {row.change_kind for row in jobs.catalog_poll(spark, source, output).collect()} == {"new"}
+    assert {
+        row.change_kind for row in jobs.catalog_poll(spark, source, output).collect()
+    } == {"new"}
 
-    source["file_catalog"].write_text(f"{first_list}a.zip,2020-02-02\nc.zip,2020-02-02\ngone.zip,\n")
+    source["file_catalog"].write_text(
+        f"{first_list}a.zip,2020-02-02\nc.zip,2020-02-02\ngone.zip,\n"
+    )
     january, february = dt.date(2020, 1, 1), dt.date(2020, 2, 2)
     assert sorted(rows_of(jobs.catalog_poll(spark, source, output))) == [
         (' b,"2".zip', None, None, "unchanged", "stored", 1),
@@ -85,7 +89,9 @@ def test_only_changed_or_named_categories_are_redone(spark, tmp_path):
 
     def rerun(files: dict[str, bytes], *categories: str) -> list[tuple]:
         write_files(bucket, {EXPANDED + key: content for key, content in files.items()})
-        report = jobs.category_rerun(spark, {"stored_objects": bucket}, output, categories=categories)
+        report = jobs.category_rerun(
+            spark, {"stored_objects": bucket}, output, categories=categories
+        )
         return sorted(rows_of(report))
 
     first = {f"{DUST}/a.csv": daily_csv(1, 5, 6), f"{WIND}/a.csv": hourly_csv(1, 1, 2, 3)}
@@ -94,7 +100,12 @@ def test_only_changed_or_named_categories_are_redone(spark, tmp_path):
         (WIND, "created", 1, 0, 3, 0, 1),
     ]
     wind = files_in(output / f"county_days/category={WIND}")
-    later = {f"{DUST}/_b.csv": daily_csv(2, 7), f"{DUST}/c.csv": b"", f"{WIND}/x.txt": b"", f"{LEAD}/": b""}
+    later = {
+        f"{DUST}/_b.csv": daily_csv(2, 7),
+        f"{DUST}/c.csv": b"",
+        f"{WIND}/x.txt": b"",
+        f"{LEAD}/": b"",
+    }
     assert rerun(later) == [
         (LEAD, "created", 0, 0, 0, 0, 0),
         (DUST, "rebuilt", 3, 1, 3, 1, 2),
@@ -108,7 +119,9 @@ def test_only_changed_or_named_categories_are_redone(spark, tmp_path):
 
 
 @pytest.mark.parametrize("real_files", [False, True])
-def test_corrections_reach_files_and_datasets_despite_a_stop(spark, tmp_path, monkeypatch, real_files):
+def test_corrections_reach_files_and_datasets_despite_a_stop(
+    spark, tmp_path, monkeypatch, real_files
+):
     old, new, gone, wind = daily_csv(1, 10), daily_csv(1, 20, 40), daily_csv(2, 7), hourly_csv(1, 3)
     objects = [
         stored(f"{ARCHIVES}daily_88101_z.zip", zipped(("a.csv", old))),
@@ -120,8 +133,13 @@ def test_corrections_reach_files_and_datasets_despite_a_stop(spark, tmp_path, mo
         stored(f"{EXPANDED}{DUST}/own.csv", daily_csv(3, 1)),
         stored(f"{EXPANDED}{WIND}/w.csv", wind),
     ]
-    listed = [{"file_name": name} for name in ("daily_88101_z.zip", " daily_88101_a.zip", "hourly_WIND.zip")]
-    source, output = tables_in(tmp_path, stored_objects=objects, file_catalog=listed), tmp_path / "out"
+    listed = [
+        {"file_name": name}
+        for name in ("daily_88101_z.zip", " daily_88101_a.zip", "hourly_WIND.zip")
+    ]
+    source, output = tables_in(
+        tmp_path, stored_objects=objects, file_catalog=listed
+    ), tmp_path / "out"
     if real_files:
         source["stored_objects"] = output / "bucket"
         for row in objects:

@@ -99,7 +99,9 @@ def test_each_file_of_readings_is_read_by_its_own_header(spark, tmp_path):
 
     assert read("{co,n[a-z]}/*.csv") == [("co", "0.1"), ("co", "0.3"), ("lead", "5.5")]
     assert read("??/*.csv.gz") == [("no", "0.3")]
-    with pytest.raises(MissingColumnsError, match="lacking.csv lacks the required columns: Latitude"):
+    with pytest.raises(
+        MissingColumnsError, match="lacking.csv lacks the required columns: Latitude"
+    ):
         read("*/*.csv")
     with pytest.raises(MissingTableError, match="no file matches"):
         read("*.csv")

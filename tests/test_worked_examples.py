@@ -41,7 +41,9 @@ def hourly(day: int, first_hour: int, *values: object, **columns) -> list[dict]:
     ]
 
 
-ORM_FIRE = fire(1, ORM, "Orm County", "2019-07-10", latitude="0.25", longitude="0.4", cont_doy="192")
+ORM_FIRE = fire(
+    1, ORM, "Orm County", "2019-07-10", latitude="0.25", longitude="0.4", cont_doy="192"
+)
 TOR_FIRE = fire(2, TOR, "Tor Parish", "2019-07-20", latitude="-0.25", longitude="-0.25")
 # Orm burns on the 10th, and the smoke reaches two neighbours. Tor burns later and has no monitor.
 SMOKY_JULY = {
@@ -54,7 +56,10 @@ SMOKY_JULY = {
         daily(11, 40, PENA, event_type="Excluded"),
         *(daily(day, mean, VASH) for day, mean in ((11, 60), (12, 70), (20, 10))),
         daily(25, 80, LONE, event_type=None),
-        *(daily(day, mean, parameter_code="42101") for day, mean in ((1, 0.2), (10, 0.5), (11, 0.7))),
+        *(
+            daily(day, mean, parameter_code="42101")
+            for day, mean in ((1, 0.2), (10, 0.5), (11, 0.7))
+        ),
     ],
     "county_population": [
         {"stcountyfp": county, "pop": pop}
@@ -79,7 +84,11 @@ EXAMPLES = {
     "smoke_excess_pm25": Example(
         SMOKY_JULY,
         "record_date baseline_days baseline_pm25 excess_pm25 excess_dose",
-        [(july(10), 5, 10.0, 40.0, 4e4), (july(11), 5, 10.0, 100.0, 1e5), (july(12), 5, 10.0, 10.0, 1e4)],
+        [
+            (july(10), 5, 10.0, 40.0, 4e4),
+            (july(11), 5, 10.0, 100.0, 1e5),
+            (july(12), 5, 10.0, 10.0, 1e4),
+        ],
     ),
     "smoke_attributable_deaths": Example(
         SMOKY_JULY,
@@ -89,7 +98,10 @@ EXAMPLES = {
     "smoke_attribution_check": Example(
         SMOKY_JULY,
         "*",
-        [("01", 2019, 1, 1, 1, 0, 0, 0.5, 0.5, 200, 1000), ("02", 2019, 0, 0, 0, 2, 1, None, None, 0, 0)],
+        [
+            ("01", 2019, 1, 1, 1, 0, 0, 0.5, 0.5, 200, 1000),
+            ("02", 2019, 0, 0, 0, 2, 1, None, None, 0, 0),
+        ],
     ),
     "unmonitored_population": Example(SMOKY_JULY, "*", [("01", 2019, 16, 13, 5240, 1, 30)]),
     "monitor_siting_priority": Example(
@@ -97,7 +109,9 @@ EXAMPLES = {
         "stcountyfp fire_days blind_days blind_person_days state_rank",
         [(ORM, 8, 5, 5000, 1), (TOR, 8, 8, 240, 2)],
     ),
-    "exposed_population_gap_filled": Example(SMOKY_JULY, "*", [(2019, 1000, 1030, 2000, 2030, 5180)]),
+    "exposed_population_gap_filled": Example(
+        SMOKY_JULY, "*", [(2019, 1000, 1030, 2000, 2030, 5180)]
+    ),
     "pm25_interpolation_check": Example(
         SMOKY_JULY,
         "*",
@@ -151,7 +165,10 @@ EXAMPLES = {
     "exposure_restatement": Example(
         SMOKY_JULY,
         "*",
-        [(ORM, july(10), "unchanged", 50.0, 50.0, 1, 1), (ORM, july(11), "added", None, 110.0, None, 1)],
+        [
+            (ORM, july(10), "unchanged", 50.0, 50.0, 1, 1),
+            (ORM, july(11), "added", None, 110.0, None, 1),
+        ],
     ),
     "copollutant_smoke_contrast": Example(
         SMOKY_JULY, "*", [("42101", "clear", 1, 0.2, 1.0), ("42101", "smoke", 2, 0.6, 3.0)]
@@ -167,13 +184,21 @@ EXAMPLES = {
         [
             *((TOR, 0, 10.0, 0), ("01003", 1, 10.0, 1), (PENA, 1, 10.0, 1)),
             *((LONE, 0, 50.0, 0), ("01011", 1, 50.0, 1), (VASH, 1, 50.0, 1)),
-            *(("01005", 2, 30.0, 2), (ORM, 2, 30.0, 4), ("02001", 2, 30.0, 2), ("01510", 3, 30.0, 1)),
+            *(
+                ("01005", 2, 30.0, 2),
+                (ORM, 2, 30.0, 4),
+                ("02001", 2, 30.0, 2),
+                ("01510", 3, 30.0, 1),
+            ),
         ],
     ),
     "county_air_quality_index": Example(
         {
             "daily_readings": [
-                *(daily(day, mean) for day, mean in enumerate([12.09, 35.5, 350.4, 500.4, 650.4], 1)),
+                *(
+                    daily(day, mean)
+                    for day, mean in enumerate([12.09, 35.5, 350.4, 500.4, 650.4], 1)
+                ),
                 daily(6, 504, parameter_code="81102"),
                 daily(7, "n/a", parameter_code="42401", first_max_value="400"),
                 daily(8, 0.404, parameter_code="44201"),
@@ -212,7 +237,10 @@ EXAMPLES = {
         [(321.0, None, None, None)],
     ),
     "monitor_day_summary": Example(
-        {"hourly_readings": hourly(1, 20, 9, 3, None, 9, 6, 6, 3, "n/a") + hourly(1, 21, -3, landed="2020-01-01")},
+        {
+            "hourly_readings": hourly(1, 20, 9, 3, None, 9, 6, 6, 3, "n/a")
+            + hourly(1, 21, -3, landed="2020-01-01")
+        },
         "record_date samples mean_value max_value max_hour valid_windows max_8h_mean",
         [(july(1), 3, 5.0, 9.0, 20, 2, 5.0), (july(2), 3, 5.0, 6.0, 0, 0, None)],
     ),
@@ -232,7 +260,10 @@ EXAMPLES = {
         [(july(2, 0), 0.75, 62.5 / 1.75), (july(2, 1), 0.5, 130.0)],
     ),
     "pm25_diurnal_profile": Example(
-        {"wildfires": [ORM_FIRE], "hourly_readings": hourly(9, 3, 5) + hourly(10, 3, 30) + hourly(17, 3, 50)},
+        {
+            "wildfires": [ORM_FIRE],
+            "hourly_readings": hourly(9, 3, 5) + hourly(10, 3, 30) + hourly(17, 3, 50),
+        },
         "*",
         [("01", False, 3, 1, 5.0, 5.0, 0.0), ("01", True, 3, 2, 40.0, 40.0, 0.5)],
     ),
@@ -250,7 +281,14 @@ EXAMPLES = {
         [("88101", ORM, 2019, 1, 1, 0, 3.0, 3.0)],
     ),
     "collocated_monitor_precision": Example(
-        {"daily_readings": [daily(1, 9), daily(1, 10, poc="2"), daily(1, 11, poc="3"), daily(2, 99)]},
+        {
+            "daily_readings": [
+                daily(1, 9),
+                daily(1, 10, poc="2"),
+                daily(1, 11, poc="3"),
+                daily(2, 99),
+            ]
+        },
         "days variation largest_gap meets_goal",
         [(1, 0.1, 2.0, True)],
     ),
@@ -258,7 +296,12 @@ EXAMPLES = {
         {
             "daily_readings": [
                 summary(ORM, f"2019-{month}-0{day}", mean, site_num=site)
-                for site, month, mean in (("1", "03", 10), ("2", "03", 10), ("1", "04", 13), ("2", "04", 10))
+                for site, month, mean in (
+                    ("1", "03", 10),
+                    ("2", "03", 10),
+                    ("1", "04", 13),
+                    ("2", "04", 10),
+                )
                 for day in range(1, 6)
             ]
         },
@@ -266,7 +309,14 @@ EXAMPLES = {
         [("1", 0.0, False), ("2", 0.0, False), ("1", 0.3, True), ("2", 10 / 13 - 1, False)],
     ),
     "site_location_history": Example(
-        {"daily_readings": [daily(1, 5), daily(4, 5, latitude="0.0"), daily(6, 5, latitude="1"), daily(9, 5)]},
+        {
+            "daily_readings": [
+                daily(1, 5),
+                daily(4, 5, latitude="0.0"),
+                daily(6, 5, latitude="1"),
+                daily(9, 5),
+            ]
+        },
         "version latitude valid_from valid_to days_seen",
         [(1, 0.0, july(1), july(6), 2), (2, 1.0, july(6), july(9), 1), (3, 0.0, july(9), None, 1)],
     ),
@@ -274,7 +324,9 @@ EXAMPLES = {
         {
             "daily_readings": [
                 daily(2, 5, latitude="0.3"),
-                daily(3, "12,5", state_code="1", county_code="9", date_local="7/4/2019", latitude="95"),
+                daily(
+                    3, "12,5", state_code="1", county_code="9", date_local="7/4/2019", latitude="95"
+                ),
                 daily(1, 6, latitude=None),
                 daily(5, "1,2,3", date_local="2/30/2019"),
             ]
@@ -287,7 +339,11 @@ EXAMPLES = {
         ],
     ),
     "arrival_delays": Example(
-        {"daily_readings": [daily(1, 5, landed=day) for day in ("2019-07-02", "2019-07-04", "2019-10-09")]},
+        {
+            "daily_readings": [
+                daily(1, 5, landed=day) for day in ("2019-07-02", "2019-07-04", "2019-10-09")
+            ]
+        },
         "row_count median_days p95_days late_share",
         [(3, 3, 100, 1 / 3)],
     ),
