@@ -95,7 +95,7 @@ class _Search:
         return (len(self._best) - 1) * self._capacity - self._total - waste
 
     def _fillings(self, waste: int) -> Iterator[Bin]:
-        """The bins around the largest item, fullest first. A bin's items are out while it is tried."""
+        """The bins around the largest item, fullest first. Their items are out meanwhile."""
         if not self._left:
             return
         largest = self._left[-1]

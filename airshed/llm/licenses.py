@@ -74,7 +74,7 @@ class Scanner:
         return len(words), detections
 
     def _matches(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
-        """The first word, the word after the last and the rule of every match, overlapping or not."""
+        """The span of words and the rule of every match, overlapping or not."""
         if not (present := self._keywords.intersection(words)):
             return
         line = b" %s " % b" ".join(words)

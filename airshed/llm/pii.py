@@ -25,9 +25,9 @@ def replace_personal_data(documents: DataFrame, key: bytes | str | None = None)
     """Rewrite each whole `text`, and list the surrogates in it as `entities`.
 
     An entity has a `kind`, and the `start` (from 0) and `length` of its surrogate in characters.
-    Throughout the corpus, all spellings of an entity get the same surrogate, each in its own format;
-    different entities get different ones; and no surrogate is an entity that was found. Names keep
-    their gender and script, and check digits are right.
+    Throughout the corpus, all spellings of an entity get the same surrogate, each in its own
+    format; different entities get different ones; and no surrogate is an entity that was found.
+    Names keep their gender and script, and check digits are right.
 
     The `key` defaults to the setting `spark.airshed.surrogates.secret`, and without that to a
     digest of all entities found, which only someone who has them all can compute. It shows in query
@@ -73,7 +73,8 @@ def _rewrite(parts: DataFrame, surrogates: DataFrame) -> DataFrame:
     length = F.length("replacement").cast("long")
     end = F.sum(F.length("before") + length).over(Window.partitionBy("number").orderBy("place"))
     entity = F.struct("kind", (F.col("end") - length).alias("start"), length.alias("length"))
-    part = F.struct("place", F.concat("before", "replacement").alias("text"), entity.alias("entity"))
+    text = F.concat("before", "replacement")
+    part = F.struct("place", text.alias("text"), entity.alias("entity"))
     return (
         join_salted(parts, surrogates, ["kind", "identity"], "number", "left")
         .withColumn("replacement", replacement)

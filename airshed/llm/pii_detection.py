@@ -68,11 +68,16 @@ SIGNATURES = (
         rf"(?=[+(\d]){_NUMBER_START}"
         r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d(?:[ .()-]{0,2}\d){9,14}"
-        rf"|0\d(?:[ .]\d\d){{4}}|0(?=(?:[ /-]?\d){{9}})\d{{2,4}}[ /-]\d{{3,4}} ?\d{{4}}){_NUMBER_END}",
+        r"|0\d(?:[ .]\d\d){4}"
+        rf"|0(?=(?:[ /-]?\d){{9}})\d{{2,4}}[ /-]\d{{3,4}} ?\d{{4}}){_NUMBER_END}",
     ),
     Signature(NAME, rf"(?<!\p{{L}})(?:{_TITLES})\.? ", f"{_WORD}(?: {_WORD}){{0,2}}"),
     Signature(
-        NAME, "", rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?<!\p{{L}})(?:{_GIVEN})(?: [A-Z]\.)?(?: {_WORD}){{1,2}}"
+        NAME,
+        "",
+        # The lookahead spares nearly all words the comparison with every given name.
+        r"(?=\p{Lu}\p{Ll}++ \p{Lu})(?<!\p{L})"
+        rf"(?:{_GIVEN})(?: [A-Z]\.)?(?: {_WORD}){{1,2}}",
     ),
 )
 
@@ -98,7 +103,8 @@ def segments(texts: DataFrame) -> DataFrame:
     name_words = F.transform("candidates", lambda text: F.split(value_of_name(text), " "))
     pattern = F.when(F.size("people") > 0, _ENTITY_OR_WORD).otherwise(_ENTITY)
     around = F.arrays_zip(
-        F.split("text", pattern).alias("gap"), F.regexp_extract_all("text", pattern, 0).alias("found")
+        F.split("text", pattern).alias("gap"),
+        F.regexp_extract_all("text", pattern, 0).alias("found"),
     )
     found = F.col("found")
     lead = _by_signature(lambda each, text: F.regexp_extract(text, _whole(each), 1))(found)
@@ -163,7 +169,9 @@ def _by_signature(
 ) -> Callable[[Column], Column]:
     """Evaluates `result` for the first signature, of any or one kind, that fits a candidate."""
     chosen = [each for each in SIGNATURES if kind in (None, each.kind)]
-    return lambda text: F.coalesce(*(F.when(text.rlike(_whole(s)), result(s, text)) for s in chosen))
+    return lambda text: F.coalesce(
+        *(F.when(text.rlike(_whole(s)), result(s, text)) for s in chosen)
+    )
 
 
 def _identity() -> Column:

@@ -61,7 +61,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def in_format_of(surface: Column, kind: Column, identity: Column, surrogate: Column) -> Column:
     """Spell a surrogate like one mention: with its capitals, its separators and its prefix."""
     significant = F.concat(F.lit("["), kinds.significant_characters(kind), F.lit("]"))
-    originals, fillers = F.regexp_extract_all(surface, significant, 0), F.split(surface, significant)
+    originals = F.regexp_extract_all(surface, significant, 0)
+    fillers = F.split(surface, significant)
     prefix = F.left(F.array_join(originals, ""), F.size(originals) - F.length(identity))
     letters = F.zip_with(
         F.split(F.concat(prefix, surrogate), ""),
@@ -81,7 +82,8 @@ def hmac_sha256(key: bytes, message: Column) -> Column:
     short = hashlib.sha256(key).digest() if len(key) > _HMAC_BLOCK_BYTES else key
     block = short.ljust(_HMAC_BLOCK_BYTES, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    inner_hash = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, inner_hash), 256)
 
 
 def _draw(number: Column | int, choices: Column | int) -> Column:
@@ -100,29 +102,36 @@ def _word(words: str, number: int) -> Column:
 
 def _scrambled() -> Column:
     """The identity with each character redrawn from its own alphabet. Punctuation stays."""
-    hexadecimal = F.col("identity").rlike(r"\A[0-9a-f:]+\z")
+    identity = F.col("identity")
+    extra = F.floor((F.col("attempt") - CROWDED_ATTEMPT) / ATTEMPTS_PER_PASS) + 1
+    padding = F.repeat(F.lit("0"), extra.cast("int"))
+    in_front = F.when(F.col("kind") == kinds.EMAIL, F.concat(padding, identity))
+    characters = F.split(in_front.otherwise(F.concat(identity, padding)), "")
 
-    def redrawn(alphabets: tuple[str, ...]) -> Column:
-        def redraw(character: Column, place: Column) -> Column:
-            own = (F.when(F.lit(each).contains(character), _letter(each, place)) for each in alphabets)
-            accented = (
-                F.when(character.rlike(rf"\p{{Is{each.unicode_name}}}"), _letter(each.vowels, place))
-                for each in names.SCRIPTS
-            )
-            return F.coalesce(*own, *accented, character)
+    def redrawn(*alphabets: str) -> Column:
+        letters = F.transform(characters, lambda each, place: _redrawn(each, place, alphabets))
+        return F.array_join(letters, "")
 
-        extra = F.floor((F.col("attempt") - CROWDED_ATTEMPT) / ATTEMPTS_PER_PASS) + 1
-        padding = F.repeat(F.lit("0"), extra.cast("int"))
-        is_email = F.col("kind") == kinds.EMAIL
-        widened = F.when(is_email, F.concat(padding, "identity")).otherwise(F.concat("identity", padding))
-        return F.array_join(F.transform(F.split(widened, ""), redraw), "")
+    hexadecimal = F.when(identity.rlike(r"\A[0-9a-f:]+\z"), redrawn(string.digits, "abcdef"))
+    return hexadecimal.otherwise(redrawn(*_ALPHABETS))
 
-    return F.when(hexadecimal, redrawn((string.digits, "abcdef"))).otherwise(redrawn(_ALPHABETS))
+
+def _redrawn(character: Column, place: Column, alphabets: tuple[str, ...]) -> Column:
+    own = (F.when(F.lit(each).contains(character), _letter(each, place)) for each in alphabets)
+    accented = (
+        F.when(_is_in(script, character), _letter(script.vowels, place)) for script in names.SCRIPTS
+    )
+    return F.coalesce(*own, *accented, character)
+
+
+def _is_in(script: names.Script, text: Column) -> Column:
+    return text.rlike(rf"\p{{Is{script.unicode_name}}}")
 
 
 def _candidate() -> Column:
     kind, identity, scrambled = F.col("kind"), F.col("identity"), F.col("scrambled")
     top_domain = F.substring_index(identity, ".", -1)
+    email = F.concat(F.regexp_replace(scrambled, r"[^.]+\z", ""), top_domain)
     card = F.concat(F.left(identity, F.lit(1)), F.substr(scrambled, F.lit(3)))
     check_digit = (10 - kinds.luhn_remainder(F.concat(card, F.lit("0")))) % 10
     country, account = F.left(identity, F.lit(2)), F.substr(scrambled, F.lit(5))
@@ -131,7 +140,7 @@ def _candidate() -> Column:
     return (
         F.when(kind == kinds.NAME, _name())
         .when(kind == kinds.IPV4, _address())
-        .when(kind == kinds.EMAIL, F.concat(F.regexp_replace(scrambled, r"[^.]+\z", ""), top_domain))
+        .when(kind == kinds.EMAIL, email)
         .when(kind == kinds.CARD, F.concat(card, check_digit.cast("string")))
         .when(kind == kinds.IBAN, F.format_string("%s%02d%s", country, check_digits, account))
         .when(kind == kinds.SSN, F.overlay(scrambled, social, 1))
@@ -174,7 +183,7 @@ def _name() -> Column:
         return F.when(attempt < ATTEMPTS_PER_PASS, common).otherwise(F.concat(stem, ending))
 
     own_script = (
-        F.when(identity.rlike(rf"\p{{Is{script.unicode_name}}}"), in_script(script))
+        F.when(_is_in(script, identity), in_script(script))
         for script in names.SCRIPTS
         if script is not names.LATIN
     )

@@ -20,8 +20,8 @@ from airshed.llm.toxic_terms import EXCEPTIONS, SEED_WEIGHTS
 from airshed.operators.joins import broadcast_if_small
 from airshed.sources.scratch import materialize
 
-# A match of weight w gives -ln(1 - w) of evidence, and a text of this many words scores 0.5 with one
-# unit of it. What it takes grows with the root of the length, from that of a few sentences on.
+# A match of weight w gives -ln(1 - w) of evidence, and a text of this many words scores 0.5 with
+# one unit of it. What it takes grows with the root of the length, from that of a few sentences on.
 WORDS_PER_UNIT = 12
 LEAST_WORDS = 50
 

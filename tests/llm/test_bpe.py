@@ -96,7 +96,9 @@ def test_cutting_texts_into_words_changes_no_id(ranks, expected_ids, texts):
     assert found.to_pylist() == list(map(expected_ids, texts))
 
 
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4")).map(bytes)))
+@given(
+    st.lists(st.lists(st.sampled_from(b"a\x80\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4")).map(bytes))
+)
 def test_the_utf8_machine_agrees_with_decoding_at_once(chunks):
     stream = Utf8Stream()
     text = "".join(map(stream.feed, chunks)) + stream.finish()

@@ -30,7 +30,9 @@ def test_the_job_matches_its_definition(spark, sample_tables, sample_documents):
 
 
 def test_odd_rows_and_no_rows(odd_documents, no_documents):
-    assert_matches_sql(exact_duplicates(odd_documents), "exact_copy_groups", documents=odd_documents)
+    assert_matches_sql(
+        exact_duplicates(odd_documents), "exact_copy_groups", documents=odd_documents
+    )
     assert exact_duplicates(no_documents).isEmpty()
 
 

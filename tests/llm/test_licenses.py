@@ -27,7 +27,9 @@ NOTICES = {
 
 def test_the_plainest_names_match_their_definition(spark, sample_documents):
     texts = [*NOTICES, *ODD_TEXTS, f"{ODD_TEXTS[-1]} General Public License"]
-    table = documents(spark, enumerate(texts, -100)).union(sample_documents.select("doc_id", "text"))
+    table = documents(spark, enumerate(texts, -100)).union(
+        sample_documents.select("doc_id", "text")
+    )
     report = jobs.license_report(spark, {"documents": table})
     assert_matches_sql(report, "plain_license_names", documents=table)
 
@@ -52,7 +54,9 @@ def test_priority_and_containment_decide_between_overlaps():
     ]
     words, detections = Scanner(rules).scan(b"A b, c d e f g h")
     assert (words, len(detections)) == (8, 7)
-    assert [(label, start, end) for _, label, _, start, end, hidden in detections if not hidden] == [
+    assert [
+        (label, start, end) for _, label, _, start, end, hidden in detections if not hidden
+    ] == [
         ("outer", 0, 3),
         ("overlapping peer", 2, 4),
         ("beside the outranked", 4, 5),

@@ -39,7 +39,9 @@ def optimum(sizes: list[int], capacity: int) -> int:
 def count_sequences(packed, capacity: int) -> int:
     """The number of sequences, each of which must be gapless and within the capacity."""
     ends = {}
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    for sequence, offset, length in sorted(
+        rows_of(packed.select("sequence_id", "offset", "length"))
+    ):
         assert offset == ends.get(sequence, 0)
         ends[sequence] = offset + length
     assert max(ends.values()) <= capacity
@@ -47,7 +49,9 @@ def count_sequences(packed, capacity: int) -> int:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.integers(1, 30), max_size=9) | st.lists(st.integers(6, 15), min_size=7, max_size=10))
+@given(
+    st.lists(st.integers(1, 30), max_size=9) | st.lists(st.integers(6, 15), min_size=7, max_size=10)
+)
 def test_bin_completion_is_optimal(sizes):
     bins = complete_bins(sizes, 30)
     assert sorted(itertools.chain(*bins)) == sorted(sizes)
@@ -98,7 +102,9 @@ def test_a_tokenizer_that_is_not_byte_level_sees_whole_texts(spark):
 
 def test_the_leftovers_of_many_pools_are_packed_together(spark):
     lengths = [1] * 1000 + random.Random(3).choices(range(1, 50), k=2000)
-    pieces = frame_of(spark, [(n, "a", "b") for n in lengths], "length int, number string, pool string")
+    pieces = frame_of(
+        spark, [(n, "a", "b") for n in lengths], "length int, number string, pool string"
+    )
     packed = pack_pieces(pieces, capacity=100, pool_pieces=300)
     assert count_sequences(packed, 100) == fewest_bins(lengths, 100)
     assert_same_rows(rows_of(packed.select(*pieces.columns)), rows_of(pieces))
@@ -107,8 +113,12 @@ def test_the_leftovers_of_many_pools_are_packed_together(spark):
 def test_sequences_hold_their_pieces_ids(spark):
     rows = [(1, range(1, 12)), (2, [20]), (3, range(30, 34))]
     rows = [(doc_id, np.array(ids, "<u4").tobytes()) for doc_id, ids in rows]
-    pieces = cut_pieces(frame_of(spark, [*rows, (4, None)], "doc_id long, ids binary"), 5, end_id=99)
-    sequences = assemble_sequences(pack_pieces(pieces, 5)).select(as_array("ids"), "doc_ids", "offsets")
+    pieces = cut_pieces(
+        frame_of(spark, [*rows, (4, None)], "doc_id long, ids binary"), 5, end_id=99
+    )
+    sequences = assemble_sequences(pack_pieces(pieces, 5)).select(
+        as_array("ids"), "doc_ids", "offsets"
+    )
     assert sorted(rows_of(sequences)) == [
         ([3, 4, 5, 6, 7], [1], [0]),
         ([8, 9, 10, 11, 99], [1], [0]),

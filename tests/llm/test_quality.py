@@ -50,7 +50,9 @@ def test_held_out_labels_are_predicted_and_never_used(spark, sample_tables, samp
 
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     texts = sample_documents.select("doc_id", "text").repartition(3)
-    again = jobs.quality_scores(spark, {"documents": texts, "labels": labels.withColumn("quality", flipped)})
+    again = jobs.quality_scores(
+        spark, {"documents": texts, "labels": labels.withColumn("quality", flipped)}
+    )
     assert_same_rows(rows_of(again), rows_of(scores))
 
 
@@ -60,9 +62,13 @@ def test_new_texts_get_the_vote_of_their_nearest_examples(spark, model):
     assert len(model.examples) == len(np.unique(model.examples, axis=0)) == 200
     for doc_id, text in rows:
         vector = model.embed(counts_of(text))[0]
-        nearest = sorted((float(vector @ each), label) for each, label in zip(model.examples, model.labels))
+        nearest = sorted(
+            (float(vector @ each), label) for each, label in zip(model.examples, model.labels)
+        )
         cosines, labels = np.array(nearest[-model.neighbours :]).T
-        assert scores[doc_id] == pytest.approx(np.average(labels, weights=cosines**SHARPNESS), abs=1e-8)
+        assert scores[doc_id] == pytest.approx(
+            np.average(labels, weights=cosines**SHARPNESS), abs=1e-8
+        )
         assert (scores[doc_id] > 0.5) == (doc_id % 2 == 0)
 
 

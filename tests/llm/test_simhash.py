@@ -18,7 +18,9 @@ from tests.llm.made_up import ODD_ROWS, documents, lower_ascii, prose
 def plain_fingerprint(text: str | None) -> int:
     words = lower_ascii(text).split()
     starts = range(max(len(words) - 3, 1) if words else 0)
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[n : n + 4]), 42) for n in starts], "u8")
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(b" ".join(words[n : n + 4]), 42) for n in starts], "u8"
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -79,7 +81,9 @@ def test_the_trie_join_loses_no_link_and_adds_none(spark, distance, subtrie_keys
 
     signed = np.array(list(values), "u8").view("i8").tolist()
     table = frame_of(spark, zip(signed), "fingerprint long")
-    links = [(a % 2**64, b % 2**64) for a, b in rows_of(spanning_links(table, distance, subtrie_keys))]
+    links = [
+        (a % 2**64, b % 2**64) for a, b in rows_of(spanning_links(table, distance, subtrie_keys))
+    ]
     assert groups_of(values, links) == plain_groups(values, distance)
 
 

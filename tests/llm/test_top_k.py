@@ -40,16 +40,30 @@ def test_many_blocks_with_ties_and_a_hot_vector(spark, largest):
         (n, [largest] * 4 if n % 3 == 0 else [draw.randint(-largest, largest) for _ in range(4)])
         for n in range(300)
     ]
-    found = top_inner_products(frame_of(spark, rows[::4], VECTORS), frame_of(spark, rows, VECTORS), 7, 40)
+    found = top_inner_products(
+        frame_of(spark, rows[::4], VECTORS), frame_of(spark, rows, VECTORS), 7, 40
+    )
     assert_same_rows(rows_of(found), plain_search(rows[::4], rows, 7))
 
 
 def test_odd_rows_and_no_rows(spark):
     unusable = [(50, None), (100, [1.0, None]), (150, [math.nan]), (5, [-math.inf]), (None, [9.0])]
-    usable = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0, 1.0])]
+    usable = [
+        (0, [1.0, -0.001]),
+        (0, [1.0, -0.001]),
+        (1, [0.5]),
+        (1, [0.5]),
+        (2, []),
+        (3, [0, 1.0]),
+    ]
     table = frame_of(spark, unusable + usable, "vec_id long, embedding array<float>")
     found = jobs.nearest_embeddings(spark, {"embeddings": with_clashing_columns(table)})
-    assert sorted(rows_of(found)) == [(0, 1, 1, 32768), (0, 2, 1, 32768), (0, 3, 2, 0), (0, 4, 3, -256)]
+    assert sorted(rows_of(found)) == [
+        (0, 1, 1, 32768),
+        (0, 2, 1, 32768),
+        (0, 3, 2, 0),
+        (0, 4, 3, -256),
+    ]
     assert jobs.nearest_embeddings(spark, {"embeddings": table.where("vec_id = 0")}).isEmpty()
     assert jobs.nearest_embeddings(spark, {"embeddings": table.limit(0)}).isEmpty()
 

@@ -47,7 +47,9 @@ def test_the_score_rises_with_weight_and_falls_with_length():
 
 def test_a_stem_is_learned_but_not_the_other_words_of_a_much_copied_text(spark):
     clean = [(n, f"{prose(n)} What trash.") for n in range(400)]
-    toxic = [(400 + n, f"{prose(400 + n)} zorgl{end} zorgl{end}s") for n, end in enumerate(SYLLABLES)]
+    toxic = [
+        (400 + n, f"{prose(400 + n)} zorgl{end} zorgl{end}s") for n, end in enumerate(SYLLABLES)
+    ]
     copies = [(500 + n, "Xylophone quartz zorglan") for n in range(30)]
     labels = [(doc_id, int(doc_id >= 400)) for doc_id, _ in clean + toxic + copies]
     lexicon = Lexicon().learn(
@@ -73,4 +75,6 @@ def test_odd_rows_and_no_rows(spark, odd_documents, no_documents):
     labels = frame_of(spark, labels, "doc_id long, toxic int")
     scores = jobs.toxicity_scores(spark, {"documents": odd_documents, "labels": labels})
     assert rows_of(scores.select("score", "predicted")) == [(0.0, 0)] * len(ODD_ROWS)
-    assert jobs.toxicity_scores(spark, {"documents": no_documents, "labels": labels.limit(0)}).isEmpty()
+    assert jobs.toxicity_scores(
+        spark, {"documents": no_documents, "labels": labels.limit(0)}
+    ).isEmpty()

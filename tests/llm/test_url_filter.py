@@ -42,7 +42,9 @@ def patterns(spark, *rows):
 
 
 def test_site_rules_match_their_definition(spark, sample_tables):
-    table = pages(spark, ODD_URLS).union(read_corpus_table(spark, sample_tables, "pages").drop("html"))
+    table = pages(spark, ODD_URLS).union(
+        read_corpus_table(spark, sample_tables, "pages").drop("html")
+    )
     verdicts = jobs.url_verdicts(spark, {"pages": with_clashing_columns(table)})
     by_site = verdicts.withColumn("verdict", F.when(F.isnotnull("rule"), F.col("verdict")))
     assert_matches_sql(by_site, "site_verdicts", pages=table)
@@ -62,20 +64,34 @@ def test_patterns_decide_alike_with_and_without_a_broadcast(spark, monkeypatch):
         "http://a.test/unspammed": "spam",
         "http://a.test/?q=(a+b)": "(a+b)",
     }
-    verdicts = {rule: "allow" if "royale" in rule else "block" for rule in filter(None, expected.values())}
-    rules = patterns(spark, ("block", None), *((verdict, rule) for rule, verdict in verdicts.items()))
+    verdicts = {
+        rule: "allow" if "royale" in rule else "block" for rule in filter(None, expected.values())
+    }
+    rules = patterns(
+        spark, ("block", None), *((verdict, rule) for rule, verdict in verdicts.items())
+    )
     for limit in (url_filter.BROADCAST_LIMIT_BYTES, 0):
         monkeypatch.setattr(url_filter, "BROADCAST_LIMIT_BYTES", limit)
-        found = judge_urls(pages(spark, expected), rules, "unknown").select("url", "rule", "verdict")
+        found = judge_urls(
+            pages(spark, expected), rules, "unknown"
+        ).select("url", "rule", "verdict")
         wanted = [(url, rule, verdicts.get(rule, "unknown")) for url, rule in expected.items()]
         assert_same_rows(rows_of(found), wanted)
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    table = pages(spark, ["http://example.net/en/", "http://example.net/de/", "http://example.net/de/"])
-    sites = [("allow", "example.net", "/en/"), ("block", "net", "/unfinis"), ("block", "Rare.net", None)]
+    table = pages(
+        spark, ["http://example.net/en/", "http://example.net/de/", "http://example.net/de/"]
+    )
+    sites = [
+        ("allow", "example.net", "/en/"),
+        ("block", "net", "/unfinis"),
+        ("block", "Rare.net", None),
+    ]
     rules = site_rules(frame_of(spark, sites, "verdict string, host string, path string"))
-    index = rule_index(table, rules.union(patterns(spark, ("block", "spam"), ("block", "x*y/de/z"))))
+    index = rule_index(
+        table, rules.union(patterns(spark, ("block", "spam"), ("block", "x*y/de/z")))
+    )
     assert dict(rows_of(index.select("rule", "token"))) == {
         "example.net/en/": "en",
         "net/unfinis": "net",
@@ -89,6 +105,11 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     rows = [(1, "x://a.net/"), (1, "x://a.net/"), (1, "x://a.com/"), (None, "x://casino.com/")]
     table = frame_of(spark, rows, "page_id long, url string")
     found = jobs.url_verdicts(spark, {"pages": table}).select("page_id", "rule", "verdict")
-    expected = [(1, "net/", "block"), (1, "net/", "block"), (1, None, "allow"), (None, None, "block")]
+    expected = [
+        (1, "net/", "block"),
+        (1, "net/", "block"),
+        (1, None, "allow"),
+        (None, None, "block"),
+    ]
     assert_same_rows(rows_of(found), expected)
     assert jobs.url_verdicts(spark, {"pages": table.limit(0)}).isEmpty()
