@@ -1,12 +1,14 @@
 -- uses: judged_readings, site_location_history
 with mended as (
     select * replace (
-            if(state_code ~ '\d', '0' || state_code, state_code) as state_code,
-            if(county_code ~ '\d\d?', lpad(county_code, 3, '0'), county_code) as county_code,
-            if(measure ~ '[+-]?\d+,\d+', try_cast(replace(measure, ',', '.') as double), value)
-                as value,
-            if(coalesce(first_max_value, sample_measurement) ~ '[+-]?\d+,\d+', 0, peak) as peak,
-            if(date_local ~ '\d\d?/\d\d?/\d{4}' and date_local not like '%/0000',
+            if(regexp_full_match(state_code, '\d'), '0' || state_code, state_code) as state_code,
+            if(regexp_full_match(county_code, '\d\d?'), lpad(county_code, 3, '0'), county_code)
+                as county_code,
+            if(regexp_full_match(measure, '[+-]?\d+,\d+'),
+                try_cast(replace(measure, ',', '.') as double), value) as value,
+            if(regexp_full_match(coalesce(first_max_value, sample_measurement), '[+-]?\d+,\d+'),
+                0, peak) as peak,
+            if(regexp_full_match(date_local, '\d\d?/\d\d?/\d{4}') and date_local not like '%/0000',
                 try_strptime(date_local, '%m/%d/%Y')::date, record_date) as record_date
         ),
         coalesce(abs(lat) <= 90 and abs(lon) <= 180, false) as had_position
@@ -22,8 +24,8 @@ select cadence, source_file, m.state_code, m.county_code, m.site_num, parameter_
         when m.state_code || m.county_code not in (
             select stcountyfp from zip_counties where stcountyfp notnull
         ) then 'unknown_county'
-        when record_date is null
-            or cadence = 'hourly' and coalesce(time_local, '') !~ '([01]\d|2[0-3]):00' then 'bad_time'
+        when record_date is null or cadence = 'hourly'
+            and not regexp_full_match(coalesce(time_local, ''), '([01]\d|2[0-3]):00') then 'bad_time'
         when not had_position and h.latitude is null then 'bad_position'
         when value is null or peak is null then 'bad_value'
         else 'ok' end as verdict

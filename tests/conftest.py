@@ -21,7 +21,10 @@ def spark(tmp_path_factory):
         # The jobs here end before the optimizing compiler could pay for itself.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            # Without its native library, Hadoop starts a process for every file that it creates.
+            " -Djdk.lang.Process.launchMechanism=vfork"
         ),
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # Many tests generate the same code, which so is compiled only once.
         "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.artifact.isolation.enabled": "false",
