@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from airshed.llm.tokens import (
     ID_TYPE,
     Encoder,
     WordwiseEncoder,
-    encoded,
+    map_texts,
     read_vocabulary,
     textwise_encoder,
 )
@@ -54,7 +54,8 @@ class BytePairCodec:
 
         There are no special tokens. Bytes that are not UTF-8 are read as U+FFFD.
         """
-        return encoded(text, self._encoder)
+        encoder = self._encoder
+        return map_texts(text, lambda texts: encoder()(texts), "binary")
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of packed ids; null or no ids give the empty text.
@@ -62,11 +63,23 @@ class BytePairCodec:
         Unknown ids and bytes that form no character become U+FFFD.
         """
         decoder = self._decoder
+        return map_bytes(ids, lambda packed: decoder().decode_all(packed), "string")
 
-        def decode_all(packed: pa.Array) -> pa.Array:
-            return pa.array([decoder().decode(each) for each in as_list(packed)], pa.string())
+    def round_trip(
+        self, text: ColumnOrName, report: Callable[[pa.Array, pa.Array], pa.Array], result_type: str
+    ) -> Column:
+        """What `report` makes of arrays of texts' ids and of the texts decoded from them.
 
-        return map_bytes(ids, decode_all, "string")
+        Unlike `encode` followed by `decode`, this takes one Python worker per task, and neither ids
+        nor texts go back to the JVM.
+        """
+        encoder, decoder = self._encoder, self._decoder
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder()(texts)
+            return report(ids, decoder().decode_all(ids))
+
+        return map_texts(text, there_and_back, result_type)
 
 
 def parse_ranks(lines: str) -> dict[bytes, int]:
@@ -97,6 +110,9 @@ class StreamDecoder:
         starts = range(0, len(ids), IDS_PER_BLOCK)
         return "".join(self.stream(ids[start : start + IDS_PER_BLOCK] for start in starts))
 
+    def decode_all(self, packed: pa.Array) -> pa.StringArray:
+        return pa.array(map(self.decode, as_list(packed)), pa.string())
+
 
 def _encoder(ranks: Mapping[bytes, int], merges: Merges, pattern: str) -> Encoder:
     run, split = Transducer(ranks, merges).encode, regex.compile(pattern).finditer

@@ -5,6 +5,10 @@ Like every job of the library, each takes a session and the folder or mapping wi
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from airshed.llm.packing import cut_pieces, pack_pieces
 from airshed.llm.pii import replace_personal_data
 from airshed.llm.quality import QualityModel
 from airshed.llm.simhash import near_duplicates
-from airshed.llm.tokens import token_count, tokenize, tokenizer_file
+from airshed.llm.tokens import ID_BYTES, tokenize, tokenizer_file
 from airshed.llm.top_k import quantize, top_inner_products
 from airshed.llm.toxicity import Lexicon
 from airshed.llm.url_filter import judge_urls
@@ -103,12 +107,9 @@ def bpe_round_trip(
     """Encode and decode every document, and report digests by which both can be verified."""
     codec = BytePairCodec.from_rank_file(spark, tokenizer_file(RANK_FILE, tokenizer_folder))
     documents = read_corpus_table(spark, source, "documents")
-    return documents.select("doc_id", codec.encode("text").alias("ids")).select(
-        "doc_id",
-        token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    report = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"
+    digests = codec.round_trip("text", _digests, report).alias("digests")
+    return documents.select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def simhash_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -151,6 +152,15 @@ def pseudonymised_documents(
     )
 
 
+def _digests(ids: pa.BinaryArray, decoded: pa.StringArray) -> pa.StructArray:
+    def sha256(values: pa.Array) -> list[str]:
+        return [hashlib.sha256(value.as_buffer()).hexdigest() for value in values]
+
+    counts = pc.divide(pc.binary_length(ids).cast(pa.int64()), ID_BYTES)
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    return pa.StructArray.from_arrays([counts, sha256(ids), sha256(decoded)], names)
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     details = scored.drop("doc_id", "score").columns

@@ -69,10 +69,10 @@ def as_array(ids: ColumnOrName) -> Column:
     return map_bytes(ids, unpack, "array<bigint>")
 
 
-def encoded(text: ColumnOrName, encoder: Callable[[], Encoder]) -> Column:
-    """The packed ids of a text, null as empty. Bytes that are not UTF-8 are read as U+FFFD."""
+def map_texts(text: ColumnOrName, compute: Encoder, result_type: str) -> Column:
+    """Apply an encoder to a text, null as empty. Bytes that are not UTF-8 are read as U+FFFD."""
     valid = F.make_valid_utf8(text_or_empty(text))
-    return map_bytes(valid, lambda texts: encoder()(texts), "binary", ENCODING_SLICE_BYTES)
+    return map_bytes(valid, compute, result_type, ENCODING_SLICE_BYTES)
 
 
 def textwise_encoder(encode: Callable[[str], bytes]) -> Encoder:
@@ -104,6 +104,7 @@ class WordwiseEncoder:
 
         words = cut_at(data, cuts).dictionary_encode()
         ids, word_starts = flat(self._look_up(words.dictionary).take(words.indices))
+        pa.default_memory_pool().release_unused()
         return cut_at(ids, word_starts[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
     def _look_up(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
@@ -134,7 +135,8 @@ def tokenize(spark: SparkSession, text: ColumnOrName, location: str | os.PathLik
 
     No special tokens are added, and any truncation or padding in the file is turned off.
     """
-    return encoded(text, per_worker(spark, _library_encoder, read_vocabulary(spark, location)))
+    encoder = per_worker(spark, _library_encoder, read_vocabulary(spark, location))
+    return map_texts(text, lambda texts: encoder()(texts), "binary")
 
 
 def _library_encoder(definition: str) -> Encoder:

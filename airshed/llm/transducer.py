@@ -16,9 +16,12 @@ Merges = dict[int, tuple[int, int]]
 
 MAX_STATES = 150_000
 
+# The symbols are the bytes, and one more for the end of the input.
+_START, _END, _SYMBOLS = 0, 256, 257
+
 
 def derive_merges(ranks: Mapping[bytes, int]) -> Merges:
-    """Recover the merge list from a ranked vocabulary. Tokens that no merge yields have no entry."""
+    """Recover the merges of a ranked vocabulary. Tokens that no merge yields have no entry."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for every byte")
     rules = _MergeRules({})
@@ -61,28 +64,12 @@ class _MergeRules:
         return found
 
 
-class _State(dict):
-    """Maps a byte to the next state and the ids to emit. An arc is made when first followed."""
-
-    __slots__ = ("machine", "lookahead", "last_tokens")
-
-    def __init__(self, machine: Transducer, lookahead: bytes, last_tokens: tuple[int, ...]):
-        self.machine = machine
-        # The bytes that were read and not yet emitted.
-        self.lookahead = lookahead
-        # For each of them, the token that it would end if the input ended there.
-        self.last_tokens = last_tokens
-
-    def __missing__(self, byte: int | None) -> tuple[_State, bytes]:
-        arc = self[byte] = self.machine.arc(self, byte)
-        return arc
-
-
 class Transducer:
     """Reads bytes, and emits each token as soon as no later byte can change it.
 
-    How far it must look ahead is bounded by the vocabulary, not by the input. The states are
-    forgotten whenever there are `max_states` of them, which costs time and changes no result.
+    A state is its lookahead, the bytes that were read and not yet emitted, whose length is bounded
+    by the vocabulary and not by the input. States and arcs are made when they are first needed, and
+    forgotten whenever there are `max_states`, which costs time and changes no result.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], merges: Merges, max_states: int = MAX_STATES):
@@ -93,32 +80,43 @@ class Transducer:
         self._lengths = {rank: len(token) for token, rank in self._ids.items()}
         self._unfinished = {token[:end] for token in self._ids for end in range(len(token))}
         self._max_states = max_states
-        self.start = _State(self, b"", ())
-        self.states = {b"": self.start}
+        # States are numbered in steps of `_SYMBOLS`, so that a state plus a symbol names an arc.
+        self.states: dict[bytes, int] = {}
+        # Each state's lookahead, and for each byte of it the token that would end there.
+        self._pending: list[tuple[bytes, tuple[int, ...]]] = []
+        self._arcs: dict[int, tuple[int, bytes]] = {}
+        self._forget()
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of one piece of text, as little-endian 32-bit integers."""
         if piece in self._unmerged:
             return self._unmerged[piece].to_bytes(4, "little")
-        state, ids = self.start, bytearray()
+        state, ids, known = _START, bytearray(), self._arcs.get
         for byte in piece:
-            state, emitted = state[byte]
+            state, emitted = known(state + byte) or self._determinise(state, byte)
             ids += emitted
-        return ids + state[None][1]
-
-    def arc(self, state: _State, byte: int | None) -> tuple[_State, bytes]:
-        """Determinise one step. `None` stands for the end of the input."""
-        if byte is None:
-            return self.start, self._ids_up_to(state.last_tokens, len(state.lookahead))
-        read = state.lookahead + bytes([byte])
-        last_tokens = (*state.last_tokens, self._last_token(read, state.last_tokens))
-        settled = self._settled(read, last_tokens)
-        lookahead = read[settled:]
+        return ids + (known(state + _END) or self._determinise(state, _END))[1]
+
+    def _determinise(self, state: int, symbol: int) -> tuple[int, bytes]:
+        """Work out an arc: the state that it leads to, and the ids that it emits."""
+        read, last_tokens = self._pending[state // _SYMBOLS]
+        if len(self.states) >= self._max_states:
+            self._forget()
+            state = self._state(read, last_tokens)
+        settled = len(read)
+        if symbol != _END:
+            read += bytes([symbol])
+            last_tokens = (*last_tokens, self._last_token(read, last_tokens))
+            settled = self._settled(read, last_tokens)
+        target = self._state(read[settled:], last_tokens[settled:])
+        arc = self._arcs[state + symbol] = target, self._ids_up_to(last_tokens, settled)
+        return arc
+
+    def _state(self, lookahead: bytes, last_tokens: tuple[int, ...]) -> int:
         if lookahead not in self.states:
-            if len(self.states) >= self._max_states:
-                self._forget()
-            self.states[lookahead] = _State(self, lookahead, last_tokens[settled:])
-        return self.states[lookahead], self._ids_up_to(last_tokens, settled)
+            self.states[lookahead] = len(self._pending) * _SYMBOLS
+            self._pending.append((lookahead, last_tokens))
+        return self.states[lookahead]
 
     def _last_token(self, read: bytes, earlier: tuple[int, ...]) -> int:
         for start in range(len(read) - 1):
@@ -146,9 +144,9 @@ class Transducer:
         return ids
 
     def _forget(self) -> None:
-        for state in self.states.values():
-            state.clear()
-        self.states = {b"": self.start}
+        for table in (self.states, self._pending, self._arcs):
+            table.clear()
+        self._state(b"", ())
 
 
 # Well-formed UTF-8, from table 3-7 of the Unicode standard: the ranges of a character's bytes.
