@@ -61,10 +61,14 @@ def spanning_links(
         fingerprints.sparkSession.sparkContext.defaultParallelism,
         math.ceil(pairs.count() / SUBTRIE_PAIRS_PER_TASK),
     )
+    lefts = pairs.selectExpr("trie", "left.node as left", "right.node as right").join(
+        subtries.toDF("trie", "left", "left_keys"), ["trie", "left"]
+    )
+    rights = subtries.toDF("trie", "right", "right_keys")
     return (
-        pairs.selectExpr("trie", "left.node as left", "nullif(right.node, left.node) as right")
-        .join(subtries.toDF("trie", "left", "left_keys"), ["trie", "left"])
-        .join(subtries.toDF("trie", "right", "right_keys"), ["trie", "right"], "left")
+        lefts.where("left != right")
+        .join(rights, ["trie", "right"])
+        .unionByName(lefts.where("left = right"), allowMissingColumns=True)
         .repartition(tasks, "trie", "left", "right")
         .select("trie", "left_keys", "right_keys")
         .mapInArrow(walk, "node long, other long")
