@@ -5,14 +5,15 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import datetime as dt
+import functools
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs import JOBS, JOBS_BY_SUBJECT, Job
+from airshed.jobs import JOBS_BY_SUBJECT, Job
 from airshed.session import build_session
 from airshed.sources.output import Output
 from airshed.sources.schemas import MERGED_HOURLY, PRODUCTS, TABLES
@@ -21,15 +22,39 @@ from airshed.sources.tables import MissingColumnsError, MissingTableError, locat
 log = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+@dataclasses.dataclass(frozen=True)
+class Program:
+    """What a command offers: its jobs, the tables of an input folder, and others to name."""
+
+    name: str
+    purpose: str
+    jobs_by_subject: Mapping[str, Sequence[Job]]
+    tables: Sequence[str]
+    products: Sequence[str] = ()
+
+    @property
+    def jobs(self) -> dict[str, Job]:
+        return {job.__name__: job for jobs in self.jobs_by_subject.values() for job in jobs}
+
+
+AIRSHED = Program(
+    "airshed",
+    "Air quality and wildfire smoke jobs.",
+    JOBS_BY_SUBJECT,
+    tuple(TABLES),
+    (*PRODUCTS, MERGED_HOURLY),
+)
+
+
+def main(arguments: Sequence[str] | None = None, program: Program = AIRSHED) -> None:
     """Run the job that the arguments name. Mistakes in them end in a message, not a trace."""
-    parser = build_parser()
+    parser = build_parser(program)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airshed").setLevel(logging.INFO)
     spark = build_session(f"airshed {options.job}", options.master, dict(options.conf))
     try:
-        result = run_job(spark, options)
+        result = run_job(spark, options, program)
     except (FileExistsError, MissingColumnsError, MissingTableError) as mistake:
         parser.exit(1, f"{options.job}: {mistake}\n")
     log.info("%s has written its results to %s", options.job, options.output)
@@ -37,11 +62,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
-def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def run_job(
+    spark: SparkSession, options: argparse.Namespace, program: Program = AIRSHED
+) -> DataFrame:
     """Call the job. The result of one that writes nothing itself is stored under its name."""
-    job = JOBS[options.job]
-    in_folder = {table: locate(options.input, table) for table in TABLES} if options.input else {}
-    source = in_folder | dict(options.table)
+    job, in_folder = program.jobs[options.job], program.tables if options.input else ()
+    source = {table: locate(options.input, table) for table in in_folder} | dict(options.table)
     settings = {name: _chosen(options, name, default) for name, default in _settings(job).items()}
     if "output" in inspect.signature(job).parameters:
         return job(spark, source, options.output, **settings)
@@ -50,22 +76,22 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run.write(options.job, job(spark, source, **settings))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(program: Program = AIRSHED) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword arguments."""
     parser = argparse.ArgumentParser(
-        prog="airshed",
-        description="Air quality and wildfire smoke jobs. `airshed JOB --help` explains one.",
-        epilog=_job_list(),
+        prog=program.name,
+        description=f"{program.purpose} `{program.name} JOB --help` explains one.",
+        epilog=_job_list(program),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="see below")
-    for name, job in JOBS.items():
+    for name, job in program.jobs.items():
         command = commands.add_parser(
             name,
             description=inspect.getdoc(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        _add_common_options(command)
+        _add_common_options(command, program)
         for setting, default in _settings(job).items():
             grouped = dataclasses.is_dataclass(default)
             for each, value in (vars(default) if grouped else {setting: default}).items():
@@ -73,11 +99,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_common_options(command: argparse.ArgumentParser) -> None:
+def _add_common_options(command: argparse.ArgumentParser, program: Program) -> None:
+    table = functools.partial(_table, known=(*program.tables, *program.products))
     repeated = {"action": "append", "default": []}
     command.add_argument("--input", metavar="FOLDER", help="holds <table>.parquet for each table")
     command.add_argument(
-        "--table", type=_table, metavar="NAME=LOCATION", help="a table elsewhere", **repeated
+        "--table", type=table, metavar="NAME=LOCATION", help="a table elsewhere", **repeated
     )
     command.add_argument("--output", metavar="FOLDER", required=True, help="where to write")
     command.add_argument("--show", type=int, metavar="ROWS", help="also print that many rows")
@@ -111,9 +138,9 @@ def _chosen(options: argparse.Namespace, name: str, default: Any) -> Any:
     return tuple(value) if isinstance(default, tuple) else value
 
 
-def _job_list() -> str:
+def _job_list(program: Program) -> str:
     lines = []
-    for subject, jobs in JOBS_BY_SUBJECT.items():
+    for subject, jobs in program.jobs_by_subject.items():
         lines.append(f"\n{subject}:")
         lines += (f"  {job.__name__}\n      {inspect.getdoc(job).splitlines()[0]}" for job in jobs)
     return "\n".join(lines)
@@ -126,9 +153,8 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _table(text: str) -> tuple[str, str]:
+def _table(text: str, known: Sequence[str]) -> tuple[str, str]:
     name, location = _pair(text)
-    known = (*TABLES, *PRODUCTS, MERGED_HOURLY)
     if name not in known:
         raise argparse.ArgumentTypeError(f"{name!r} is none of the tables {', '.join(known)}")
     return name, location

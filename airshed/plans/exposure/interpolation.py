@@ -107,13 +107,17 @@ def exposed_population_gap_filled(
 def _sites_near_counties(spark: SparkSession, source: Source, radius_km: float) -> DataFrame:
     """Each site's daily `pm25` and `site_county`, once for every `stcountyfp` within its reach."""
     readings = read_measurements(spark, source, "site_num", *OWN_POSITION, parameters=PM25)
-    site_days = (
+    # A position's days travel together, so that its distances are worked out only once.
+    positions = (
         with_valid_position(readings.where("site_num is not null"))
         .groupBy(*SITE, *OWN_POSITION, "record_date")
         .agg(F.avg("value").alias("pm25"))
+        .groupBy(*SITE, *OWN_POSITION)
+        .agg(F.collect_list(F.struct("record_date", "pm25")).alias("days"))
         .withColumn("site_county", county_code())
     )
-    return near_county_centres(site_days, source, radius_km)
+    near = near_county_centres(positions, source, radius_km)
+    return near.select("*", F.inline("days")).drop("days")
 
 
 def _weighted_means(near: DataFrame) -> DataFrame:

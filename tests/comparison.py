@@ -7,25 +7,22 @@ import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from airshed.plans.definitions import definition
-from airshed.sources.schemas import TABLES
+from airshed.sources.tables import few_rows
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(folder: str | os.PathLike) -> duckdb.DuckDBPyConnection:
-    """A DuckDB session with a view for each input table that the folder holds."""
+    """A DuckDB session with a view for each table that the folder holds."""
     connection = duckdb.connect()
-    for table in TABLES:
-        if os.path.exists(path := f"{folder}/{table}.parquet"):
-            connection.sql(f"create view {table} as select * from read_parquet('{path}')")
+    for path in Path(folder).glob("*.parquet"):
+        connection.sql(f"create view {path.stem} as select * from read_parquet('{path}')")
     return connection
 
 
@@ -40,9 +37,7 @@ def assert_matches_definition(result: DataFrame, name: str, folder: str | os.Pat
 
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """The rows as a DataFrame that needs no Python worker to be read."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema), ddl)
+    return few_rows(spark, rows, ddl)
 
 
 def plan_of(result: DataFrame) -> str:
