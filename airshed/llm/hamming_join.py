@@ -147,7 +147,8 @@ def _edges(
     left: pa.ListScalar, right: pa.ListScalar, starts: list[int], trie: int
 ) -> pa.RecordBatch:
     """Walk two subtries, or one against itself, and tie each linked key to one of its group."""
-    sides = [np.sort(side.values.to_numpy().view(np.uint64)) for side in (left, right) if side.is_valid]
+    subtries = (left, right) if right.is_valid else (left,)
+    sides = [np.sort(side.values.to_numpy().view(np.uint64)) for side in subtries]
     keys = np.concatenate(sides)
     roots = np.array([[0], [len(sides[0])], [len(keys) - len(sides[-1])], [len(keys)], [0]])
     allowed = np.searchsorted(_block_ends(starts, trie), np.arange(BITS), "right")
@@ -193,8 +194,8 @@ def _walk_bottom(keys: np.ndarray, roots: np.ndarray, allowed: np.ndarray) -> It
             ]
         )
         left, left_end, right, right_end, errors = children
-        alive = (left < left_end) & (right < right_end) & (left <= right) & (errors <= allowed[depth])
-        children = children[:, alive]
+        exists = (left < left_end) & (right < right_end) & (left <= right)
+        children = children[:, exists & (errors <= allowed[depth])]
         for start in range(0, children.shape[1], FRONTIER_PAIRS):
             frontiers.append((depth + 1, children[:, start : start + FRONTIER_PAIRS]))
 

@@ -17,7 +17,7 @@ from airshed.llm.corpus import is_held_out, read_corpus_table, training_labels
 from airshed.llm.exact_dedup import exact_duplicates
 from airshed.llm.license_rules import BASE_RULES, NO_LICENSE, RULES
 from airshed.llm.licenses import scan_licenses
-from airshed.llm.packing import cut_pieces, pack_pieces
+from airshed.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from airshed.llm.pii import replace_personal_data
 from airshed.llm.quality import QualityModel
 from airshed.llm.simhash import near_duplicates
@@ -37,7 +37,7 @@ TOXICITY_THRESHOLD = 0.5
 
 
 def quality_scores(
-    spark: SparkSession, source: Source, threshold: float = QUALITY_THRESHOLD
+    spark: SparkSession, source: Source, *, threshold: float = QUALITY_THRESHOLD
 ) -> DataFrame:
     """Score every document's quality, having learned from the labels that are not held out."""
     documents = read_corpus_table(spark, source, "documents")
@@ -46,7 +46,7 @@ def quality_scores(
 
 
 def toxicity_scores(
-    spark: SparkSession, source: Source, threshold: float = TOXICITY_THRESHOLD
+    spark: SparkSession, source: Source, *, threshold: float = TOXICITY_THRESHOLD
 ) -> DataFrame:
     """Score every document's toxicity, having learned from the labels that are not held out."""
     documents = read_corpus_table(spark, source, "documents")
@@ -56,7 +56,7 @@ def toxicity_scores(
 
 
 def nearest_embeddings(
-    spark: SparkSession, source: Source, k: int = 5, query_every: int = 50
+    spark: SparkSession, source: Source, *, k: int = 5, query_every: int = 50
 ) -> DataFrame:
     """For each vector whose id is a multiple of `query_every`, the `k` best of all the others."""
     embeddings = read_corpus_table(spark, source, "embeddings")
@@ -102,7 +102,7 @@ def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def bpe_round_trip(
-    spark: SparkSession, source: Source, tokenizer_folder: str | None = None
+    spark: SparkSession, source: Source, *, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and report digests by which both can be verified."""
     codec = BytePairCodec.from_rank_file(spark, tokenizer_file(RANK_FILE, tokenizer_folder))
@@ -125,26 +125,30 @@ def exact_copy_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def packed_pieces(
-    spark: SparkSession, source: Source, tokenizer_folder: str | None = None
+    spark: SparkSession, source: Source, *, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Where each piece of each document goes in the training sequences."""
     return packing_plan(read_corpus_table(spark, source, "documents"), tokenizer_folder)
 
 
+def training_sequences(
+    spark: SparkSession, source: Source, *, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """The packed sequences themselves, with their token ids and the documents in them."""
+    pieces = _pieces(read_corpus_table(spark, source, "documents"), tokenizer_folder)
+    return assemble_sequences(pack_pieces(pieces))
+
+
 def packing_plan(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Pack documents, giving each piece the checksum `ids_crc32` in place of its ids."""
-    location = tokenizer_file(TOKENIZER_FILE, tokenizer_folder)
-    ids = tokenize(documents.sparkSession, "text", location)
-    pieces = cut_pieces(documents.select("doc_id", ids.alias("ids")))
+    pieces = _pieces(documents, tokenizer_folder)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def pseudonymised_documents(
-    spark: SparkSession, source: Source, key: str | None = None
-) -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Every document's text with surrogates for personal data, and how many of which kinds."""
     documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
-    return replace_personal_data(documents, key).select(
+    return replace_personal_data(documents).select(
         "doc_id",
         "text",
         F.size("entities").cast("long").alias("n_entities"),
@@ -152,6 +156,11 @@ def pseudonymised_documents(
     )
 
 
+def _pieces(documents: DataFrame, tokenizer_folder: str | None) -> DataFrame:
+    ids = tokenize(documents.sparkSession, "text", tokenizer_file(TOKENIZER_FILE, tokenizer_folder))
+    return cut_pieces(documents.select("doc_id", ids.alias("ids")))
+
+
 def _digests(ids: pa.BinaryArray, decoded: pa.StringArray) -> pa.StructArray:
     def sha256(values: pa.Array) -> list[str]:
         return [hashlib.sha256(value.as_buffer()).hexdigest() for value in values]
