@@ -82,8 +82,11 @@ SIGNATURES = (
 )
 
 _ALTERNATIVES = "|".join(f"(?:{each.lead})(?:{each.value})" for each in SIGNATURES)
-_ENTITY = f"(?<![A-Za-z0-9])(?:{_ALTERNATIVES})"
-_ENTITY_OR_WORD = f"(?<![A-Za-z0-9])(?:{_ALTERNATIVES}|{_WORD})"
+# Nothing starts at white space, or at a plain word that is followed by no assignment. Ruling those
+# out first spares most places of a text the trial of every signature.
+_START = r"(?<![A-Za-z0-9])(?![a-zß-ÿ]*+[,.]?+\s(?![=:]))"
+_ENTITY = f"{_START}(?:{_ALTERNATIVES})"
+_ENTITY_OR_WORD = f"{_START}(?:{_ALTERNATIVES}|{_WORD})"
 
 
 def find_candidates(text: Column) -> Column:
