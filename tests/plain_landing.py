@@ -37,7 +37,7 @@ MEASURES = {"daily": ("Arithmetic Mean", "1st Max Value"), "hourly": ("Sample Me
 
 
 class PlainLanding:
-    """A bucket in a dictionary. `sync`, `repair` and `expand` add to it, as the jobs do."""
+    """A bucket in a dictionary. `sync`, `repair`, `expand` and `correct` act as the jobs do."""
 
     def __init__(self, tables: Path):
         def read(name: str) -> list[dict]:
@@ -78,6 +78,19 @@ class PlainLanding:
             log.append((category, key, name, target, outcome, len(content), digest))
         return log
 
+    def correct(self) -> None:
+        listed = {
+            ARCHIVES + row["file_name"].strip(" ") for row in self.catalog if row["file_name"]
+        }
+        offers = {}
+        for category, key, name, content in self._members():
+            offer = (key in listed, self.stored[key]["modified_at"], key, content)
+            offers.setdefault(f"{EXPANDED}{category}/{name}", []).append(offer)
+        for target in offers.keys() & self.objects.keys():
+            is_listed, *_, self.objects[target] = max(offers[target])
+            if not is_listed:
+                del self.objects[target]
+
     def header_check(self) -> Iterator[tuple]:
         for key, category, cadence in self._csv_files():
             header, *records = lines_of(self.objects[key]) or [[]]

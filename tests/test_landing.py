@@ -102,6 +102,18 @@ def test_whole_chain_counts_each_file_once(spark, sample_tables, tmp_path):
     assert_same_rows(found, plain.county_days(tmp_path))
 
 
+def test_corrections_compare_the_rollups_before_and_after(spark, sample_tables, tmp_path):
+    plain = PlainLanding(sample_tables)
+    before = {row[:4]: (row[13], row[11]) for row in plain.county_days(tmp_path)}
+    plain.correct()
+    after = {row[:4]: (row[13], row[8], *row[11:13]) for row in plain.county_days(tmp_path)}
+    expected = [
+        (*key, *before.get(key, (0, None)), *after.get(key, (0, 0, None, None)))
+        for key in before | after
+    ]
+    assert_same_rows(rows_of(jobs.archive_corrections_apply(spark, sample_tables)), expected)
+
+
 @pytest.mark.parametrize(
     ("job", "plain_job"),
     [
