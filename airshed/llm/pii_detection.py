@@ -45,7 +45,7 @@ SIGNATURES = (
     Signature(
         SECRET,
         r"""(?i:password|passwd|pwd|secret|token|(?:api|access)[_-]?key)["']? ?[=:] ?["']?""",
-        rf"(?={_SECRET}*\d|(?<=[=\"'])){_SECRET}{{5,}}[A-Za-z0-9]",
+        rf"(?={_SECRET}{{0,256}}\d|(?<=[=\"'])){_SECRET}{{5,}}[A-Za-z0-9]",
     ),
     Signature(IBAN, "", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     Signature(MAC, "", rf"(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}(?!:?\w)"),
