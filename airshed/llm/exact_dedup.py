@@ -8,11 +8,15 @@ names a bucket, which is a range of keys. An index is a folder with two Parquet
 - `buckets`: one row per document. Texts with the same key form a chain, `link` is a text's place
   in it, and the first row of each link holds the text's bytes.
 
+A later batch of documents adds a folder of its own, with the grown directory. Rows are filed in the
+order of their keys, so splitting a bucket only cuts a range in two and rewrites no earlier file.
+
 Only bytes decide whether two texts are equal. Everything is done by Spark's own functions.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -44,10 +48,10 @@ def exact_duplicates(
 
 @dataclass(frozen=True)
 class HashIndex:
-    """The texts of a corpus, filed by their hash."""
+    """The texts of a corpus, filed by their hash, in one segment per batch of documents."""
 
     directory: DataFrame
-    buckets: DataFrame
+    segments: tuple[DataFrame, ...]
     key_bits: int = KEY_BITS
 
     @classmethod
@@ -56,6 +60,7 @@ class HashIndex:
         documents: DataFrame,
         folder: Destination = None,
         *,
+        base: HashIndex | None = None,
         bucket_keys: int = BUCKET_KEYS,
         lane_bytes: int = LANE_BYTES,
         key_bits: int = KEY_BITS,
@@ -65,16 +70,24 @@ class HashIndex:
         A bucket holds at most `bucket_keys` distinct keys. No split can part the copies of one
         text, so the rows of a key are dealt over lanes of about `lane_bytes`, and the lanes of a
         bucket have different owners. Fewer `key_bits` make longer chains, not other results.
+        With a `base`, the result is that index extended by these documents.
         """
         if bucket_keys < 1 or lane_bytes < 1 or not 1 <= key_bits <= KEY_BITS:
             raise ValueError(f"sizes must be positive, and key_bits at most {KEY_BITS}")
         output = Output(documents.sparkSession, folder)
+        key_bits, earlier = (base.key_bits, base.segments) if base else (key_bits, ())
         rows = _keyed(documents, key_bits)
         size = F.sum(F.octet_length("content") + ROW_BYTES).alias("bytes")
         keys = materialize(rows.groupBy("key").agg(F.count("*").alias("rows"), size), "keys")
         key_count, total_bytes = keys.agg(F.count("*"), F.sum("bytes")).first()
 
-        slots, depth = _grow_directory(keys, key_count, bucket_keys)
+        if base:
+            stored = (segment.where("head").select("key") for segment in earlier)
+            all_keys = functools.reduce(DataFrame.union, stored, keys.select("key")).distinct()
+            start = materialize(all_keys, "keys"), base.directory, base.depth()
+        else:
+            start = keys, *_least_directory(documents.sparkSession, key_count // bucket_keys)
+        slots, depth = _grow_directory(*start, bucket_keys)
         directory = output.write("directory", slots)
         lanes = F.least("rows", F.ceil(F.col("bytes") / lane_bytes)).alias("lanes")
         crowded = materialize(keys.select("key", lanes).where("lanes > 1"), "crowded-keys")
@@ -89,13 +102,31 @@ class HashIndex:
             math.ceil((total_bytes or 0) / TASK_BYTES),
         )
         owned = addressed.repartition(tasks, "bucket", "lane")
-        return cls(directory, output.write("buckets", _chains(owned)), key_bits)
+        return cls(directory, (*earlier, output.write("buckets", _chains(owned))), key_bits)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, key_bits: int = KEY_BITS) -> HashIndex:
-        """An index that an earlier run has built in `folder`."""
-        directory, buckets = (f"{folder}/{table}" for table in ("directory", "buckets"))
-        return cls(spark.read.parquet(directory), spark.read.parquet(buckets), key_bits)
+    def open(cls, spark: SparkSession, *folders: str, key_bits: int = KEY_BITS) -> HashIndex:
+        """An index that earlier runs have built and extended in these folders, in this order."""
+        segments = tuple(spark.read.parquet(f"{folder}/buckets") for folder in folders)
+        return cls(spark.read.parquet(f"{folders[-1]}/directory"), segments, key_bits)
+
+    def depth(self) -> int:
+        """How many leading bits of a key select its slot."""
+        return self.directory.count().bit_length() - 1
+
+    @functools.cached_property
+    def buckets(self) -> DataFrame:
+        """The rows of all segments. A key that several of them have has its own lanes in each."""
+        if len(self.segments) == 1:
+            return self.segments[0]
+        renumbered = (
+            segment.withColumn("lane", F.col("lane") * len(self.segments) + number)
+            for number, segment in enumerate(self.segments)
+        )
+        rows = functools.reduce(DataFrame.unionByName, renumbered).drop("bucket", "lanes")
+        lanes = rows.where("head").groupBy("key").agg(F.count_distinct("lane").alias("lanes"))
+        rows = join_salted(rows, lanes, ["key"], "lane")
+        return _with_bucket(rows, self.directory, self.depth())
 
     def groups(self) -> DataFrame:
         """One row per indexed row, with the verdict on it.
@@ -132,8 +163,7 @@ class HashIndex:
 
     def find(self, documents: DataFrame) -> DataFrame:
         """`doc_id` of other documents, with the `keep_id` of their text here, or null."""
-        depth = self.directory.count().bit_length() - 1
-        probes = _with_bucket(_keyed(documents, self.key_bits), self.directory, depth)
+        probes = _with_bucket(_keyed(documents, self.key_bits), self.directory, self.depth())
         entry = ["bucket", "key", "content"]
         chains = self.buckets.where("head").join(probes.select("key").distinct(), "key", "semi")
         known = chains.groupBy(*entry).agg(F.max("doc_id").alias("keep_id"))
@@ -156,15 +186,20 @@ def _with_bucket(rows: DataFrame, directory: DataFrame, depth: int) -> DataFrame
     return rows.select("*", _slot(depth)).join(pointers, "slot", "left").drop("slot")
 
 
-def _grow_directory(keys: DataFrame, key_count: int, bucket_keys: int) -> tuple[DataFrame, int]:
+def _least_directory(spark: SparkSession, full_buckets: int) -> tuple[DataFrame, int]:
+    """Slots and their depth for a first batch, which would cause these doublings in any case."""
+    depth = max(full_buckets.bit_length() - 1, 0)
+    return spark.range(2**depth).selectExpr("id as slot", f"{depth} as depth"), depth
+
+
+def _grow_directory(
+    keys: DataFrame, slots: DataFrame, depth: int, bucket_keys: int
+) -> tuple[DataFrame, int]:
     """Double the directory until no bucket is overfull, and return it with its global depth.
 
-    It starts at a size that the number of keys needs in any case. A doubling splits the overfull
-    buckets; each of the others stays whole, with twice as many slots pointing at it. A bucket is
-    named by the first key of its range.
+    A doubling splits the overfull buckets; each of the others stays whole, with twice as many slots
+    pointing at it. A bucket is named by the first key of its range.
     """
-    depth = max((key_count // bucket_keys).bit_length() - 1, 0)
-    slots = keys.sparkSession.range(2**depth).selectExpr("id as slot", f"{depth} as depth")
     while True:
         loads = keys.groupBy(_slot(depth)).count()
         overfull = materialize(loads.where(F.col("count") > bucket_keys), "overfull-buckets")

@@ -64,6 +64,21 @@ def test_only_overfull_buckets_are_split(spark, index_folder):
         assert sum(other == bucket for _, other, _ in slots) == len(slots) >> depth
 
 
+def test_a_later_batch_doubles_the_directory_and_joins_earlier_groups(
+    spark, index_folder, tmp_path
+):
+    later = [ROWS[-3], *((n, f"text {n - 800}") for n in range(1000, 3000))]
+    base = HashIndex.open(spark, index_folder, key_bits=8)
+    HashIndex.build(documents(spark, later), tmp_path, base=base, bucket_keys=3)
+    index = HashIndex.open(spark, index_folder, str(tmp_path), key_bits=8)
+    assert index.depth() > base.depth()
+    assert_matches_sql(
+        index.groups(), "exact_copy_groups", documents=documents(spark, ROWS + later)
+    )
+    found = index.find(documents(spark, [(1, "text 1"), (2, "text 201"), (3, "text 9999")]))
+    assert dict(rows_of(found)) == {1: 401, 2: 1001, 3: None}
+
+
 def test_a_stored_index_finds_the_texts_of_later_documents(spark, index_folder):
     later = documents(spark, [(1, "TEXT 1"), (2, "text 400"), (3, HOT_TEXT.upper()), (4, None)])
     found = HashIndex.open(spark, index_folder, key_bits=8).find(later)
