@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import ColumnOrName, as_column
-from airshed.operators.joins import join_nulls_equal
+from airshed.operators.joins import broadcast_if_small
+from airshed.sources.scratch import materialize
 from airshed.sources.tables import Source, locate
 
 FOLDS = 5
@@ -34,7 +34,8 @@ def training_labels(spark: SparkSession, source: Source, label: str) -> DataFram
 
 def mean_labels(labels: DataFrame) -> DataFrame:
     """One `label` per `doc_id`: the mean of its labels that are 0 or 1."""
-    usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    numeric = labels.select("doc_id", F.col("label").try_cast("double"))
+    usable = numeric.where("label in (0, 1) and doc_id is not null")
     return usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
 
 
@@ -55,11 +56,20 @@ def text_hash(text: ColumnOrName = "text") -> Column:
 def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents whose `doc_id` and `text_hash` have `kept` set among the `decisions`.
 
-    All columns stay. Of rows with the same id and text only one does, chosen by its content.
+    There is one decision for each row. All columns stay, and of rows with the same id and text only
+    one does, chosen by its content. Only the exceptions are joined, since most documents just stay.
     """
-    keys: Sequence[str] = ("doc_id", "text_hash")
+    key = F.struct("doc_id", "text_hash").alias("key")
+    tally = F.bool_or("kept").alias("kept"), F.count("*").alias("rows")
+    exceptions = decisions.groupBy(key).agg(*tally).where("not kept or rows > 1")
+    exceptions = materialize(exceptions, "exceptions")
     rows = documents.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("row"))
-    kept = join_nulls_equal(rows, decisions.where("kept").select(*keys), keys, "left_semi")
+    rows = rows.select(key, "row")
+    plain = rows.join(broadcast_if_small(exceptions), "key", "anti").select("row.*")
+    if (repeated := exceptions.where("kept")).isEmpty():
+        return plain
+
     rest = F.col("row").dropFields("text").cast("string")
-    repeats = Window.partitionBy(*keys).orderBy(F.col("row.text").isNull(), rest)
-    return kept.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("row.*")
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.isnull("row.text"), rest))
+    copies = rows.join(broadcast_if_small(repeated, exceptions), "key", "semi")
+    return plain.union(copies.withColumn("copy", copy).where("copy = 1").select("row.*"))
