@@ -30,9 +30,12 @@ def map_bytes(
     An array holds at most `slice_rows` values and `slice_bytes` bytes, or one longer value.
     """
 
-    def run(values: pa.Array) -> pa.Array:
-        parts = slices(values.cast(pa.large_binary()), slice_bytes, slice_rows)
-        return pa.concat_arrays([compute(part) for part in parts])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from map(compute, slices(values.cast(pa.large_binary()), slice_bytes, slice_rows))
+        # The worker outlives the task, and would sit on the memory that it no longer uses.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # The result is deterministic. Saying otherwise keeps the optimizer from copying the call into
     # every filter and expression that uses it.

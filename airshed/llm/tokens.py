@@ -30,8 +30,7 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The more text is looked at together, the more of its words are repeats.
 ENCODING_SLICE_BYTES = 8 * 2**20
-REMEMBERED_WORDS = 600_000
-REMEMBERED_WORD_BYTES = 32
+MEMORY_BYTES = 32 * 2**20
 WORDS_PER_CALL = 128
 
 # Bytes with which no white space character begins, and with which none ends.
@@ -83,15 +82,15 @@ class WordwiseEncoder:
     """Encodes texts for a byte-level tokenizer, passing each distinct word to `encode` once.
 
     Such a tokenizer always begins a new piece at a space that has something other than white space
-    on at least one side, so a text can be cut there and the ids of its parts put in a row. The
-    first `REMEMBERED_WORDS` words are kept for later texts; the common ones come early.
+    on at least one side, so a text can be cut there and the ids of its parts put in a row. Words
+    are remembered for later texts until they fill `MEMORY_BYTES`; the common ones come early.
     """
 
     def __init__(self, encode: Callable[[str], bytes], token_bytes: Mapping[int, int]):
         self._encode = encode
         self._token_bytes = np.zeros(max(token_bytes) + 1, np.int64)
         self._token_bytes[list(token_bytes)] = list(token_bytes.values())
-        self._remembered: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.LargeBinaryArray) -> pa.BinaryArray:
         data, offsets = flat(texts)
@@ -108,15 +107,17 @@ class WordwiseEncoder:
         return cut_at(ids, word_starts[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
     def _look_up(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        found = pa.array(list(map(self._remembered.get, as_list(words))), pa.large_binary())
-        if not found.null_count:
-            return found
-        unknown = words.filter(found.is_null())
-        ids = self._encode_in_rows(unknown)
-        if len(self._remembered) < REMEMBERED_WORDS:
-            short = pc.less_equal(pc.binary_length(unknown), REMEMBERED_WORD_BYTES)
-            self._remembered.update(zip(as_list(unknown.filter(short)), as_list(ids.filter(short))))
-        return pc.replace_with_mask(found, found.is_null(), ids)
+        # Hashing the few words at hand, and probing with the many known ones, stays in the cache.
+        places = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        rows = np.full(len(words) + 1, -1)
+        rows[places] = np.arange(len(places))
+        rows, ids = rows[:-1], self._ids
+        if len(new := words.filter(rows < 0)):
+            rows[rows < 0] = len(ids) + np.arange(len(new))
+            ids = pa.concat_arrays([ids, self._encode_in_rows(new)])
+            if self._words.nbytes + new.nbytes + ids.nbytes <= MEMORY_BYTES:
+                self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(rows)
 
     def _encode_in_rows(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """A call costs more than a word, so words that begin a piece anywhere share calls."""
