@@ -33,9 +33,7 @@ def map_bytes(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             yield from map(compute, slices(values.cast(pa.large_binary()), slice_bytes, slice_rows))
-        # The worker outlives the task, and would sit on the memory that it no longer uses.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     # The result is deterministic. Saying otherwise keeps the optimizer from copying the call into
     # every filter and expression that uses it.
@@ -43,6 +41,12 @@ def map_bytes(
     return once(F.coalesce(as_column(value).cast("binary"), F.lit(b"")))
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed, which neither can reuse of the other's."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Tool], *data) -> Callable[[], Tool]:
     """Broadcast plain `data`, and let each Python worker call `build(*data)` only once."""
     shared = spark.sparkContext.broadcast({"data": data})

@@ -109,8 +109,8 @@ def _place(waiting: DataFrame, capacity: int, pool_pieces: int, search_steps: in
         # A pool is little data and much work, so Spark must not merge the tasks by their bytes.
         placed = dealt.repartition(pools, "pool").groupBy("pool").applyInArrow(pack, _PLACES)
         if pools == 1 or 2 * pools > pools_before:
-            rounds = functools.reduce(DataFrame.union, settled, placed)
-            return rounds.select("number", "sequence_id", "offset")
+            places = functools.reduce(DataFrame.union, settled, placed)
+            return places.select("number", "sequence_id", "offset")
         placed = materialize(placed, "places")
         settled.append(placed.where("not emptiest"))
         waiting, pools_before = placed.where("emptiest"), pools

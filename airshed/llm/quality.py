@@ -27,7 +27,7 @@ NEIGHBOURS = 9
 SHARPNESS = 16
 
 # A block of cosines has this many texts, and one column per example.
-BLOCK_TEXTS = 256
+BLOCK_TEXTS = 96
 SCORE_DECIMALS = 9
 
 _TERM_ENTRY = np.dtype([("term", "<u2"), ("count", "<u4")])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from airshed.functions import ColumnOrName
-from airshed.llm.batches import as_list, cut_at, flat, map_bytes, per_worker
+from airshed.llm.batches import as_list, cut_at, flat, map_bytes, per_worker, release_memory
 from airshed.llm.corpus import text_or_empty
 from airshed.sources.folders import Folder
 
@@ -94,16 +94,11 @@ class WordwiseEncoder:
 
     def __call__(self, texts: pa.LargeBinaryArray) -> pa.BinaryArray:
         data, offsets = flat(texts)
-        spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        word_follows = _BEGINS_NO_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]
-        is_cut[spaces[word_follows | _ENDS_NO_SPACE[data[spaces - 1]]]] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _word_starts(data, offsets)
+        release_memory()
         words = cut_at(data, cuts).dictionary_encode()
         ids, word_starts = flat(self._look_up(words.dictionary).take(words.indices))
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return cut_at(ids, word_starts[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
     def _look_up(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
@@ -131,6 +126,16 @@ class WordwiseEncoder:
         return cut_at(ids.view(np.uint8), ids_before * ID_BYTES)
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The borders of the texts, and the spaces in them that surely begin a piece."""
+    spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    word_follows = _BEGINS_NO_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]
+    is_cut[spaces[word_follows | _ENDS_NO_SPACE[data[spaces - 1]]]] = True
+    return np.flatnonzero(is_cut)
+
+
 def tokenize(spark: SparkSession, text: ColumnOrName, location: str | os.PathLike) -> Column:
     """The packed ids that a file of the `tokenizers` library gives a whole text, null as empty.
 
