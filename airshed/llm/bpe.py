@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import base64
+import functools
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
+from tokenizers import Regex, normalizers
 
 from airshed.functions import ColumnOrName
 from airshed.llm.batches import as_list, flat, map_bytes, per_worker
@@ -28,6 +31,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 IDS_PER_BLOCK = 4096
 
+_LETTERS_OR_DIGITS = r"[\p{L}\p{N}]+"
+# Unicode promises never to assign this code point.
+_NONCHARACTER = "\uffff"
+
 
 class BytePairCodec:
     """Column functions for one vocabulary, which is compiled once and broadcast.
@@ -40,7 +47,8 @@ class BytePairCodec:
         self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
     ):
         ranks = dict(ranks)
-        self._encoder = per_worker(spark, _encoder, ranks, derive_merges(ranks), pattern)
+        compiled = ranks, derive_merges(ranks), pattern, recent_characters()
+        self._encoder = per_worker(spark, _encoder, *compiled)
         self._decoder = per_worker(spark, StreamDecoder, ranks)
 
     @classmethod
@@ -88,6 +96,27 @@ def parse_ranks(lines: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
+@functools.cache
+def recent_characters() -> str:
+    """The letters and digits that `regex` knows, but that are newer than tokenizers' Unicode."""
+    code_points = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = "".join(regex.findall(_LETTERS_OR_DIGITS, code_points))
+    return normalizers.Replace(Regex(_LETTERS_OR_DIGITS), "").normalize_str(known)
+
+
+def splitter(pattern: str, unassigned: str) -> Callable[[str], list[str]]:
+    """Finds the matches of a pattern, to which the `unassigned` characters are mere symbols."""
+    matches, masked = regex.compile(pattern).finditer, frozenset(unassigned)
+
+    def split(text: str) -> list[str]:
+        if masked.isdisjoint(text):
+            return [match[0] for match in matches(text)]
+        seen = "".join(_NONCHARACTER if each in masked else each for each in text)
+        return [text[match.start() : match.end()] for match in matches(seen)]
+
+    return split
+
+
 class StreamDecoder:
     """Turns ids into text block by block, as a model or a reader delivers them."""
 
@@ -114,11 +143,11 @@ class StreamDecoder:
         return pa.array(map(self.decode, as_list(packed)), pa.string())
 
 
-def _encoder(ranks: Mapping[bytes, int], merges: Merges, pattern: str) -> Encoder:
-    run, split = Transducer(ranks, merges).encode, regex.compile(pattern).finditer
+def _encoder(ranks: Mapping[bytes, int], merges: Merges, pattern: str, unassigned: str) -> Encoder:
+    run, split = Transducer(ranks, merges).encode, splitter(pattern, unassigned)
 
     def encode(text: str) -> bytes:
-        return b"".join([run(piece[0].encode()) for piece in split(text)])
+        return b"".join([run(piece.encode()) for piece in split(text)])
 
     if pattern != SPLIT_PATTERN:
         # Its pieces may span words.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airshed.llm import jobs
-from airshed.llm.bpe import SPLIT_PATTERN, BytePairCodec, StreamDecoder, parse_ranks
+from airshed.llm.bpe import (
+    SPLIT_PATTERN,
+    BytePairCodec,
+    StreamDecoder,
+    parse_ranks,
+    recent_characters,
+    splitter,
+)
 from airshed.llm.tokens import WordwiseEncoder, as_array, tokenizer_file
 from airshed.llm.transducer import Transducer, Utf8Stream, derive_merges
 from tests.comparison import assert_same_rows, rows_of
@@ -57,6 +65,23 @@ def test_the_job_gives_the_librarys_ids_and_the_text_back(
     assert jobs.bpe_round_trip(spark, {"documents": no_documents}).isEmpty()
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_has_the_class_that_the_library_gives_it(pattern):
+    text = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    matched_bytes = np.frombuffer(library(BYTES, pattern)(text), "<u4").astype(np.uint8)
+    found = splitter(pattern, recent_characters())(text)
+    assert not set(found) ^ set(matched_bytes.tobytes().decode())
+
+
+def test_a_letter_that_the_library_does_not_know_yet_is_split_as_a_symbol(
+    spark, ranks, expected_ids
+):
+    # A letter and a digit of Unicode 17. After a symbol, an apostrophe begins no contraction.
+    text = "it\U000323b0's 1\U00011de0'll do"
+    ids = documents(spark, [(1, text)]).select(BytePairCodec(spark, ranks).encode("text"))
+    assert ids.first()[0] == expected_ids(text)
+
+
 def test_an_own_vocabulary_and_pattern(spark):
     codec = BytePairCodec(spark, BYTES | {b"a ": 256, b"a b": 257, b"xyz": 258}, "[^,]+|,")
     rows = documents(spark, [(1, "a b a,xyz,xyzx")]).select(codec.encode("text").alias("ids"))
