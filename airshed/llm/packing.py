@@ -17,6 +17,9 @@ from airshed.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 POOL_PIECES = 8192
+# A pool takes under a second, so in a large corpus many of them share a task.
+POOLS_PER_TASK = 256
+TASKS_PER_CORE = 4
 
 _PLACES = "number long, length long, sequence_id long, offset long, emptiest boolean"
 
@@ -102,12 +105,14 @@ def _place(waiting: DataFrame, capacity: int, pool_pieces: int, search_steps: in
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, capacity, search_steps)
 
+    least_tasks = TASKS_PER_CORE * waiting.sparkSession.sparkContext.defaultParallelism
     settled, pools_before = [], math.inf
     while True:
         pools = max(math.ceil(waiting.count() / pool_pieces), 1)
         dealt = waiting.selectExpr("number", "length", f"pmod(xxhash64(number), {pools}) as pool")
         # A pool is little data and much work, so Spark must not merge the tasks by their bytes.
-        placed = dealt.repartition(pools, "pool").groupBy("pool").applyInArrow(pack, _PLACES)
+        tasks = min(pools, max(least_tasks, math.ceil(pools / POOLS_PER_TASK)))
+        placed = dealt.repartition(tasks, "pool").groupBy("pool").applyInArrow(pack, _PLACES)
         if pools == 1 or 2 * pools > pools_before:
             places = functools.reduce(DataFrame.union, settled, placed)
             return places.select("number", "sequence_id", "offset")

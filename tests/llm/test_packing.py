@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from airshed.llm import jobs
 from airshed.llm.bin_completion import best_fit_decreasing, complete_bins, fewest_bins
-from airshed.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from airshed.llm.packing import TASKS_PER_CORE, assemble_sequences, cut_pieces, pack_pieces
 from airshed.llm.tokens import as_array, tokenize, tokenizer_file
 from tests.comparison import assert_same_rows, frame_of, rows_of
 from tests.llm.made_up import ODD_ROWS, documents
@@ -110,6 +110,15 @@ def test_the_leftovers_of_many_pools_are_packed_together(spark):
     assert_same_rows(rows_of(packed.select(*pieces.columns)), rows_of(pieces))
 
 
+def test_pools_that_share_a_task_keep_their_sequences_apart(spark):
+    count = 20 * 3 * TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    pieces = spark.range(count).selectExpr("id", "id % 49 + 1 as length")
+    packed = pack_pieces(pieces, capacity=100, pool_pieces=20)
+    lengths = [length for _, length in rows_of(pieces)]
+    assert count_sequences(packed, 100) <= 1.05 * fewest_bins(lengths, 100)
+    assert_same_rows(rows_of(packed.select("id", "length")), rows_of(pieces))
+
+
 def test_sequences_hold_their_pieces_ids(spark):
     rows = [(1, range(1, 12)), (2, [20]), (3, range(30, 34))]
     rows = [(doc_id, np.array(ids, "<u4").tobytes()) for doc_id, ids in rows]
