@@ -1,7 +1,7 @@
 """Replaces personal data by surrogates, so that a text stays natural and gives nobody away.
 
-It finds names of people, e-mail addresses, phone, card, social security and account numbers, IP and
-hardware addresses, and credentials. Everything is done by Spark's own functions.
+It finds names of people; street, e-mail, IP and hardware addresses; phone, card, social security
+and account numbers; and credentials. Everything is done by Spark's own functions.
 """
 
 from __future__ import annotations

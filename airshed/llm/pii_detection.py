@@ -11,11 +11,23 @@ from pyspark.sql import functions as F
 from airshed.llm import person_names as names
 
 EMAIL, SECRET, IBAN, CARD, PHONE, SSN = "email", "secret", "iban", "card", "phone", "ssn"
-IPV4, IPV6, MAC, NAME = "ipv4", "ipv6", "mac", "name"
+IPV4, IPV6, MAC, NAME, STREET = "ipv4", "ipv6", "mac", "name", "street"
 
 # A number is the same with or without its country or trunk prefix, which stays as it is.
 PHONE_DIGITS = 9
 
+# The words for kinds of street, which in German end a compound, and those that tie a name to them.
+_ENGLISH_STREETS = "Avenue|Boulevard|Drive|Lane|Road|Street|Ave|Blvd|Rd|St"
+_FRENCH_STREETS = "allée|avenue|boulevard|chemin|impasse|quai|rue"
+_GERMAN_STREETS = "allee|gasse|platz|strasse|straße|weg"
+_SPANISH_STREETS = "Avenida|Calle|Camino|Paseo|Plaza"
+_PARTICLES = "de|del|des|du|la|las|los"
+# The end of a word in an address, or the whole word, that gives nobody away.
+STREET_TERM = (
+    rf"(?i)(?:\A(?:{_ENGLISH_STREETS}|{_FRENCH_STREETS}|{_SPANISH_STREETS}|{_PARTICLES})"
+    rf"|{_GERMAN_STREETS})\z"
+)
+
 
 class Signature(NamedTuple):
     """How one kind of entity looks: the `lead` announces it and stays, the `value` is replaced."""
@@ -31,10 +43,25 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEX = "[0-9A-Fa-f]"
 _HEXTET = f"{_HEX}{{1,4}}"
 _NUMBER_START, _NUMBER_END = r"(?<!\d[.-])", r"(?![.-]?\d)"
-_WORD = r"(?<!\p{L})(?:O['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?(?![\p{L}\d@_]|\.[\w.]{1,64}@)"
+_SECRET = r"""[^\s"',;&<>]"""
+_ASSIGNMENT = r"""(?i:password|passwd|pwd|secret|token|(?:api|access)[_-]?key)["']? ?[=:] ?["']?"""
+
 _TITLES = "|".join(names.FEMALE_TITLES + names.MALE_TITLES + names.OTHER_TITLES)
+_TITLE = rf"(?<!\p{{L}})(?:{_TITLES})\.? "
 _GIVEN = "|".join(names.given_names(names.FEMALE) + names.given_names(names.MALE))
-_SECRET = r"""[^\s"',;&<>]"""
+# A word that begins with a capital or is all capitals, and that begins no e-mail address.
+_WORD = (
+    r"(?<!\p{L})(?:O['’])?\p{Lu}(?:\p{Ll}++(?:\p{Lu}\p{Ll}++)?|\p{Lu}{2,}+)"
+    r"(?![\p{L}\d@_]|[.-][\w.-]{1,64}@)"
+)
+# A name must not swallow the lead of the next entity, which would then go unnoticed.
+_NAME_WORD = rf"(?!{_TITLE}\p{{Lu}}|{_ASSIGNMENT}){_WORD}(?:-(?!{_ASSIGNMENT}){_WORD})?"
+_NAME_JOINT = "[ -]"
+# A third word in capitals is more likely an abbreviation than a part of the name.
+_LATER_WORDS = rf" {_NAME_WORD}(?: (?!\p{{Lu}}{{2}}){_NAME_WORD})?"
+
+_HOUSE = rf"{_NUMBER_START}[1-9]\d{{0,4}}[A-Za-z]?(?!\w){_NUMBER_END}"
+_STREET_NAME = f"(?:(?:{_PARTICLES}) ){{0,2}}{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
 
 SIGNATURES = (
     Signature(
@@ -44,7 +71,7 @@ SIGNATURES = (
     Signature(SECRET, "gh[opsu]_|xox[abp]-|[sr]k_live_|AIza", r"[\w-]{20,}"),
     Signature(
         SECRET,
-        r"""(?i:password|passwd|pwd|secret|token|(?:api|access)[_-]?key)["']? ?[=:] ?["']?""",
+        _ASSIGNMENT,
         rf"(?={_SECRET}{{0,256}}\d|(?<=[=\"'])){_SECRET}{{5,}}[A-Za-z0-9]",
     ),
     Signature(IBAN, "", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
@@ -71,13 +98,21 @@ SIGNATURES = (
         r"|0\d(?:[ .]\d\d){4}"
         rf"|0(?=(?:[ /-]?\d){{9}})\d{{2,4}}[ /-]\d{{3,4}} ?\d{{4}}){_NUMBER_END}",
     ),
-    Signature(NAME, rf"(?<!\p{{L}})(?:{_TITLES})\.? ", f"{_WORD}(?: {_WORD}){{0,2}}"),
+    Signature(
+        STREET,
+        "",
+        rf"(?=\d){_HOUSE}(?: {_STREET_NAME} (?:{_ENGLISH_STREETS})(?!\p{{L}})"
+        rf"|,? (?:{_FRENCH_STREETS}) {_STREET_NAME})"
+        rf"|(?:{_SPANISH_STREETS}) {_STREET_NAME},? {_HOUSE}"
+        rf"|(?=\p{{Lu}}\p{{Ll}}++ \d)\p{{L}}{{3,40}}(?:{_GERMAN_STREETS}) {_HOUSE}",
+    ),
+    Signature(NAME, _TITLE, f"{_NAME_WORD}(?:{_LATER_WORDS})?"),
     Signature(
         NAME,
         "",
         # The lookahead spares nearly all words the comparison with every given name.
-        r"(?=\p{Lu}\p{Ll}++ \p{Lu})(?<!\p{L})"
-        rf"(?:{_GIVEN})(?: [A-Z]\.)?(?: {_WORD}){{1,2}}",
+        r"(?=\p{Lu}\p{Ll}++[ -]\p{Lu})(?<!\p{L})"
+        rf"(?:{_WORD}-)?(?:{_GIVEN})(?:-{_WORD})?(?: [A-Z]\.)?{_LATER_WORDS}",
     ),
 )
 
@@ -99,11 +134,12 @@ def segments(texts: DataFrame) -> DataFrame:
 
     Returns `number`, `place`, the harmless text `before`, and a mention's `kind`, `surface`,
     `identity` and `role`; in the order of `place`, `before` and `surface` add up to the text. Each
-    word of a person's name is a mention, there and wherever else it stands in the same text. A
-    segment without a mention has an empty `surface` and no `kind`.
+    word of a person's name, and each half of a hyphenated one, is a mention, there and wherever
+    else it stands in the same text, also in capitals. A segment without a mention has an empty
+    `surface` and no `kind`.
     """
     value_of_name = _by_signature(lambda s, text: F.regexp_extract(text, _whole(s), 2), NAME)
-    name_words = F.transform("candidates", lambda text: F.split(value_of_name(text), " "))
+    name_words = F.transform("candidates", lambda text: _name_parts(F.lower(value_of_name(text))))
     pattern = F.when(F.size("people") > 0, _ENTITY_OR_WORD).otherwise(_ENTITY)
     around = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -112,7 +148,7 @@ def segments(texts: DataFrame) -> DataFrame:
     found = F.col("found")
     lead = _by_signature(lambda each, text: F.regexp_extract(text, _whole(each), 1))(found)
     kind = _by_signature(lambda each, _: F.lit(each.kind))(found)
-    known_word = F.when(F.array_contains("people", found), NAME)
+    known_word = F.when(F.array_contains("people", F.lower(found)), NAME)
     matches = (
         texts.withColumn("people", F.array_distinct(F.flatten(F.array_compact(name_words))))
         .select("number", "people", F.posexplode(around).alias("position", "part"))
@@ -121,9 +157,10 @@ def segments(texts: DataFrame) -> DataFrame:
         .withColumn("value", F.coalesce(F.substr(found, F.length("lead") + 1), F.lit("")))
         .drop("people")
     )
-    words = F.when(F.col("kind") == NAME, F.split("value", " ")).otherwise(F.array("value"))
+    words = F.when(F.col("kind") == NAME, _name_parts(F.col("value"))).otherwise(F.array("value"))
     mentions = matches.select("*", F.posexplode(words).alias("word", "surface"))
-    before = F.when(F.col("word") == 0, F.concat("gap", "lead")).otherwise(" ")
+    joint = F.get(F.regexp_extract_all("value", F.lit(_NAME_JOINT), 0), F.col("word") - 1)
+    before = F.when(F.col("word") == 0, F.concat("gap", "lead")).otherwise(joint)
     checked = mentions.withColumn("identity", _identity()).withColumn("genuine", _is_genuine())
     genuine = F.col("genuine")
     return checked.select(
@@ -163,6 +200,10 @@ def iban_remainder(iban: Column) -> Column:
     return F.aggregate(F.split(rotated, ""), F.lit(0), step)
 
 
+def _name_parts(name: Column) -> Column:
+    return F.split(name, _NAME_JOINT)
+
+
 def _whole(signature: Signature) -> str:
     return rf"\A({signature.lead})({signature.value})\z"
 
@@ -201,8 +242,9 @@ def _is_genuine() -> Column:
 
 def _role() -> Column:
     """A listed given name has its own gender; another first word of a name has its title's."""
-    word, title = F.col("surface"), F.regexp_replace("lead", r"\.? $", "")
-    leads_a_name = (F.col("word") == 0) & F.col("value").contains(" ")
+    word, title = F.initcap("surface"), F.regexp_replace("lead", r"\.? $", "")
+    first_parts = F.size(_name_parts(F.substring_index("value", " ", 1)))
+    leads_a_name = (F.col("word") < first_parts) & F.col("value").contains(" ")
     return (
         F.when(word.isin(names.given_names(names.FEMALE)), names.FEMALE)
         .when(word.isin(names.given_names(names.MALE)), names.MALE)

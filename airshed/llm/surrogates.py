@@ -70,8 +70,9 @@ def in_format_of(surface: Column, kind: Column, identity: Column, surrogate: Col
         lambda new, old: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
     spelled = F.zip_with(fillers, letters, lambda filler, new: F.concat_ws("", filler, new))
+    name = F.when(surface == F.upper(surface), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     return (
-        F.when(kind == kinds.NAME, F.initcap(surrogate))
+        F.when(kind == kinds.NAME, name)
         .when(surface == identity, surrogate)
         .otherwise(F.array_join(spelled, ""))
     )
@@ -139,7 +140,8 @@ def _candidate() -> Column:
     social = F.format_string("%03d%02d%04d", *(_draw(n, n) + 1 for n in (665, 99, 9999)))
     return (
         F.when(kind == kinds.NAME, _name())
-        .when(kind == kinds.IPV4, _address())
+        .when(kind == kinds.STREET, _street())
+        .when(kind == kinds.IPV4, _ip_address())
         .when(kind == kinds.EMAIL, email)
         .when(kind == kinds.CARD, F.concat(card, check_digit.cast("string")))
         .when(kind == kinds.IBAN, F.format_string("%s%02d%s", country, check_digits, account))
@@ -150,7 +152,18 @@ def _candidate() -> Column:
     )
 
 
-def _address() -> Column:
+def _street() -> Column:
+    """Another house number and name, in the same kind of street."""
+
+    def with_term(original: Column, redrawn: Column) -> Column:
+        term = F.regexp_extract(original, kinds.STREET_TERM, 0)
+        return F.overlay(redrawn, term, F.length(original) - F.length(term) + 1)
+
+    words = F.zip_with(F.split("identity", " "), F.split("scrambled", " "), with_term)
+    return F.regexp_replace(F.array_join(words, " "), F.lit(r"\b0"), _letter("123456789", -1))
+
+
+def _ip_address() -> Column:
     """Four numbers up to 255, which have as many digits as before unless that is crowded."""
 
     def redraw(octet: Column, place: Column) -> Column:
