@@ -16,6 +16,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.made_up_rows import fire, sample, summary
 
 ORM, TOR, PENA, VASH, LONE = "01009", "01001", "01007", "02003", "02005"
+DEGREE_KM = math.radians(6371)
 
 
 class Example(NamedTuple):
@@ -41,6 +42,19 @@ def hourly(day: int, first_hour: int, *values: object, **columns) -> list[dict]:
     ]
 
 
+def expanded(key: str, size_bytes: int, day: int) -> dict:
+    """An object in the folder of expanded archives."""
+    version = {"size_bytes": size_bytes, "modified_at": july(day, 0)}
+    return {"object_key": f"input/AQ_DATA_UNZIP/{key}", "payload": b"", **version}
+
+
+def square_km2(south: float, side: float) -> float:
+    """A square of degrees narrows towards the pole, and so is a trapezoid."""
+    widths = (math.cos(math.radians(latitude)) for latitude in (south, south + side))
+    return (side * DEGREE_KM) ** 2 * sum(widths) / 2
+
+
+ORM_KM2 = square_km2(0, 0.5) - square_km2(0.125, 0.125)
 ORM_FIRE = fire(
     1, ORM, "Orm County", "2019-07-10", latitude="0.25", longitude="0.4", cont_doy="192"
 )
@@ -376,6 +390,137 @@ EXAMPLES = {
         "fod_id matches reason",
         [(3, 2, "ambiguous"), (4, 0, "no_coordinates"), (5, 0, "unknown_county")],
     ),
+    "category_inventory": Example(
+        {
+            "stored_objects": [
+                expanded("co_daily/a.csv", 10, 1),
+                expanded("co_daily/_b.csv", 20, 2),
+                expanded("co_daily/c.CSV", 40, 3),
+                expanded("co_daily/old/d.csv", 80, 4),
+                expanded("co_hourly/", 0, 5),
+                expanded("hourly_or_daily/e.csv", 1, 6),
+                expanded("Daily.csv", 2, 7),
+                expanded("/f.csv", 4, 8),
+            ]
+        },
+        "*",
+        [
+            ("co_daily", "daily", 4, 2, 30, july(4, 0)),
+            ("co_hourly", "hourly", 0, 0, 0, july(5, 0)),
+            ("hourly_or_daily", "daily", 1, 1, 1, july(6, 0)),
+            ("Daily.csv", "skipped", 1, 0, 0, july(7, 0)),
+        ],
+    ),
+    "rollup_reduction_audit": Example(
+        {
+            "daily_readings": [
+                *[daily(1, 5), daily(1, 5, county_code=None)] * 2,
+                daily(1, 6, site_num="0002"),
+                daily(1, 7, date_local="7/1/2019"),
+            ],
+            "hourly_readings": hourly(1, 22, 5, 6, 7),
+            "category_map": [
+                {"file_prefix": "daily_44201", "category": "ozone_daily_summary"},
+                {"file_prefix": "daily_88101", "category": "pm25_frm_daily_summary"},
+                {"file_prefix": "annual", "category": "annual_summary"},
+            ],
+        },
+        "*",
+        [
+            ("daily", "pm25_frm_daily_summary", 6, 3, 2.0),
+            ("daily", "ozone_daily_summary", 0, 0, None),
+            ("hourly", "pm25_frm_hourly_summary", 3, 2, 1.5),
+        ],
+    ),
+    # The sites stand in the county, in its enclosed city, in a lake, and where four counties meet.
+    "site_location_check": Example(
+        {
+            "daily_readings": [
+                daily(1, 5, latitude="0.4", longitude="0.4"),
+                daily(1, 5, site_num="0002", latitude="0.2", longitude="0.2"),
+                daily(1, 5, site_num="0003", latitude="-0.25", longitude="0.75"),
+                daily(1, 5, site_num="0004"),
+                daily(1, 5, site_num="0005", latitude="north"),
+                daily(1, 5, site_num=None),
+            ],
+            "hourly_readings": hourly(1, 0, 5, 6),
+        },
+        "site_num row_count located_stcountyfp verdict",
+        [
+            ("0001", 3, ORM, "ok"),
+            ("0002", 1, "01510", "other_county"),
+            ("0003", 1, None, "outside"),
+            ("0004", 1, TOR, "other_county"),
+            ("0005", 1, None, "no_position"),
+        ],
+    ),
+    # Orm shares a degree of a meridian with Vash and one of the equator with Peña. Those two touch.
+    "county_adjacency": Example(
+        {
+            "county_shapes": [
+                {"stcountyfp": county, "state": county[:2], "rings": [made_up.square(*corner, 1)]}
+                for county, corner in ((ORM, (0, 0)), (VASH, (1, 0)), (PENA, (0, -1)))
+            ]
+        },
+        "*",
+        [
+            (ORM, VASH, DEGREE_KM, False),
+            (VASH, ORM, DEGREE_KM, False),
+            (ORM, PENA, DEGREE_KM, True),
+            (PENA, ORM, DEGREE_KM, True),
+        ],
+    ),
+    "county_burned_share": Example(
+        {
+            "wildfires": [
+                ORM_FIRE,
+                ORM_FIRE | {"fod_id": 2, "fire_size": "n/a", "fire_size_class": "A"},
+                ORM_FIRE | {"fod_id": 3, "latitude": "-0.25", "longitude": "0.75"},
+                ORM_FIRE | {"fod_id": 4, "fire_year": None},
+            ]
+        },
+        "*",
+        [(ORM, 2019, 2, 2.0234282112, ORM_KM2, 2.0234282112 / ORM_KM2)],
+    ),
+    "fire_season_totals": Example(
+        {
+            "wildfires": [
+                fire(1, ORM, "Orm", "2018-07-01", stat_cause_descr="Lightning", fire_size="300"),
+                fire(2, ORM, "Orm", "2019-07-01", stat_cause_descr="Lightning"),
+                fire(3, ORM, "Orm", "2019-07-02", fire_size="1", fire_size_class="B"),
+            ]
+        },
+        "*",
+        [
+            row
+            for level, state in (("year", None), ("year_state", "AA"))
+            for row in (
+                (level, 2018, state, None, 1, 1, 300.0, 300.0, None),
+                (level, 2019, state, None, 2, 1, 501.0, 250.5, 1),
+                (f"{level}_cause", 2018, state, "Lightning", 1, 1, 300.0, 300.0, None),
+                (f"{level}_cause", 2019, state, "Lightning", 1, 1, 500.0, 500.0, 0),
+                (f"{level}_cause", 2019, state, None, 1, 0, 1.0, 1.0, None),
+            )
+        ],
+    ),
+    # In Orm the reference method reads 2x + 1, and one more or less. Vash has a single pair.
+    "pm25_method_calibration": Example(
+        {
+            "daily_readings": [
+                *(
+                    daily(day, mean, site_num=str(site), parameter_code=code)
+                    for day in range(1, 9)
+                    for site, means in enumerate([(2, 4), (2, 6), (6, 12), (6, 14)])
+                    for code, mean in zip(("88502", "88101"), means)
+                ),
+                daily(9, 500),
+                daily(1, 5, VASH, parameter_code="88502"),
+                *(daily(1, mean, VASH) for mean in (7, 9)),
+            ]
+        },
+        "*",
+        [("01", 32, 2.0, 1.0, 1.0, math.sqrt(30)), ("02", 1, None, None, None, 3.0)],
+    ),
 }
 
 
