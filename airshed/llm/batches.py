@@ -17,6 +17,9 @@ Tool = TypeVar("Tool")
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 4096
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
 
 def map_bytes(
     value: ColumnOrName,
@@ -35,12 +38,23 @@ def map_bytes(
             yield from map(compute, slices(values.cast(pa.large_binary()), slice_bytes, slice_rows))
         release_memory()
 
+    limit_batches(SparkSession.active())
     # The result is deterministic. Saying otherwise keeps the optimizer from copying the call into
     # every filter and expression that uses it.
     once = F.arrow_udf(run, result_type).asNondeterministic()
     return once(F.coalesce(as_column(value).cast("binary"), F.lit(b"")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send about `BATCH_BYTES` to Python at a time, unless the session sets a limit.
+
+    A task holds a batch three times: as a vector, in the socket's buffer, and in the worker. With
+    Spark's default of 64 MB, that is more memory than the work on a slice takes.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand back what Arrow and NumPy have freed, which neither can reuse of the other's."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions import ColumnOrName
-from airshed.llm.batches import map_bytes, per_worker, slices
+from airshed.llm.batches import limit_batches, map_bytes, per_worker, slices
 from airshed.llm.corpus import mean_labels, text_hash, text_or_empty
 from airshed.llm.terms import TERMS, has_words, scale_to_unit, term_counts, weigh_terms
 from airshed.sources.scratch import materialize
@@ -112,6 +112,7 @@ def _term_rarity(documents: DataFrame) -> np.ndarray:
                 having += np.append(np.count_nonzero(term_counts(texts), axis=0), len(texts))
         yield pa.record_batch({"term": np.flatnonzero(having), "having": having[having > 0]})
 
+    limit_batches(documents.sparkSession)
     texts = documents.select(text_or_empty().cast("binary").alias("text"))
     having = np.zeros(TERMS + 1)
     totals = texts.mapInArrow(count, "term long, having long").groupBy("term").sum("having")

@@ -29,8 +29,8 @@ ID_TYPE = np.dtype("<u4")
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The more text is looked at together, the more of its words are repeats.
-ENCODING_SLICE_BYTES = 8 * 2**20
-MEMORY_BYTES = 32 * 2**20
+ENCODING_SLICE_BYTES = 4 * 2**20
+MEMORY_BYTES = 20 * 2**20
 WORDS_PER_CALL = 128
 
 # Bytes with which no white space character begins, and with which none ends.
