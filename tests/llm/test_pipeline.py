@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airshed.llm.corpus import read_corpus_table
-from tests.comparison import frame_of, rows_of
-from tests.llm.made_up import CLASHING_NAMES, ODD_ROWS, lower_ascii
+from tests.comparison import assert_same_rows, frame_of, rows_of
+from tests.llm.made_up import CLASHING_NAMES, ODD_ROWS, documents, lower_ascii, prose
 from tests.llm.test_simhash import plain_result
 
 
@@ -47,6 +49,22 @@ def test_odd_rows_and_no_rows(spark, odd_documents, no_documents, stage, lost_id
     assert stage(spark, no_documents, source).isEmpty()
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_tasks_that_are_lost_and_repeated_change_no_row(spark, name):
+    @F.udf("string", useArrow=False)
+    def on_second_attempt(text):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+        return text
+
+    # The addresses are made up for the test.
+    docs = documents(spark, [(n, f"{prose(n % 7)} user{n % 2}@example.org") for n in range(20)])
+    source = {"labels": frame_of(spark, [(n, n % 2) for n in range(7)], "doc_id long, quality int")}
+    stage = dict(corpus_pipeline.STAGES)[name]
+    repeated = stage(spark, docs.withColumn("text", on_second_attempt("text")), source)
+    assert_same_rows(rows_of(repeated), rows_of(stage(spark, docs, source)))
+
+
 def test_every_odd_row_is_packed(spark, odd_documents, no_documents):
     pieces = corpus_pipeline.pack_sequences(spark, odd_documents, {})
     assert pieces.where("piece = 0").count() == len(ODD_ROWS)
