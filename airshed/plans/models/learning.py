@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,8 +96,13 @@ def with_probability(rows: DataFrame, training: DataFrame) -> DataFrame:
     if training.isEmpty():
         return rows.withColumn("score", F.lit(0.5))
     learner = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
-    scored = learner.fit(_as_vectors(training)).transform(_as_vectors(rows))
-    return scored.withColumn("score", vector_to_array("probability")[1])
+    model = learner.fit(_as_vectors(training))
+    # Only the weights go to the tasks. The model's training summary holds the session, which
+    # cannot be serialized once any job in it has observed a metric.
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[index] * weight for index, weight in enumerate(weights))
+    log_odds = sum(terms, F.lit(model.intercept))
+    return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def classifier_quality(scored: DataFrame) -> DataFrame:
