@@ -41,3 +41,25 @@ def test_the_score_is_the_share_of_positives_among_like_examples(spark, positive
     )
     for row in learning.with_probability(examples, examples).collect():
         assert row.score == pytest.approx(positives[int(row.features[0])] / 8, abs=0.01)
+
+
+def test_fires_are_scored_after_a_job_has_counted_its_input(spark):
+    # Made up for the test: lightning strikes in summer, and debris is burned in spring.
+    fires = spark.range(60).selectExpr(
+        "id fod_id",
+        "string(null) fire_name",
+        "string(2018 + id div 20) fire_year",
+        "if(id % 2 = 0, '200', '80') discovery_doy",
+        "string(null) cont_doy",
+        "if(id % 2 = 0, 'Lightning', 'Debris Burning') stat_cause_descr",
+        "'5' fire_size",
+        "'B' fire_size_class",
+        "if(id % 5 = 0, null, '40') latitude",
+        "'-110' longitude",
+        "'AA' state",
+        "string(null) fips_name",
+        "timestamp_ntz'2021-01-01' reported_at",
+    )
+    scored = jobs.fire_cause_classifier(spark, {"wildfires": fires}).collect()
+    assert sorted(row.fod_id for row in scored) == list(range(40, 60))
+    assert all(row.score == pytest.approx(row.label, abs=0.1) for row in scored)
