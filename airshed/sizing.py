@@ -1,10 +1,48 @@
-"""What Spark knows about the size of a table."""
+"""What Spark knows about the size of a table, and how much of it one task is given."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark sizes tasks by compressed bytes. A reading takes 2 to 5 bytes in Parquet, 30 in a shuffle
+# and over 200 in a sort or a hash table, so Spark's own limits allow many GB of them in a task.
+TASK_LIMITS = {
+    "spark.sql.files.maxPartitionBytes": 2 * 2**20,
+    "spark.sql.files.openCostInBytes": 128 * 2**10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
+    "spark.sql.autoBroadcastJoinThreshold": 2**20,
+}
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+STORED_BYTES_PER_PARTITION = 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer derives for these rows from the files behind them."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def with_small_tasks(spark: SparkSession, stored_bytes: int) -> SparkSession:
+    """A session like `spark` in which more readings make more tasks, and not larger ones.
+
+    `stored_bytes` is the size of their Parquet files. Settings of `spark` that ask for smaller
+    tasks still hold, and `spark` itself is not changed. No task reads less than a row group.
+    """
+    settings = spark.conf.getAll
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name, limit in TASK_LIMITS.items():
+        if not (given := settings.get(name, str(limit))).startswith("-"):
+            settings[name] = str(min(limit, as_bytes(given)))
+    # A power of two, so that inputs of about the same size share a session and its compiled code.
+    partitions = 1 << (stored_bytes // STORED_BYTES_PER_PARTITION).bit_length()
+    settings[PARTITIONS_SETTING] = str(max(partitions, int(spark.conf.get(PARTITIONS_SETTING))))
+    return _session_with(spark, frozenset(settings.items()))
+
+
+@functools.lru_cache(maxsize=8)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.difference(session.conf.getAll.items()):
+        session.conf.set(name, value)
+    return session

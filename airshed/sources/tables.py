@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airshed.sizing import estimated_bytes, with_small_tasks
 from airshed.sources.csv_readings import matching_files, read_csv_readings
-from airshed.sources.schemas import PRODUCTS, TABLES, MissingColumnsError
+from airshed.sources.schemas import PRODUCTS, TABLES, MissingColumnsError, table_ddl
 
 # Where a job finds its tables: a folder that holds `<table>.parquet` for each of them, or a
 # mapping from table name to its location or DataFrame.
@@ -66,6 +67,21 @@ def read_table(spark: SparkSession, source: Source, table: str, *columns: str) -
     return conform(rows, table, *columns)
 
 
+def read_in_small_tasks(
+    spark: SparkSession, source: Source, table: str, *columns: str
+) -> DataFrame:
+    """Like `read_table`, for a job that sorts or hashes every row of a table of readings.
+
+    Rows from Parquet, and all that is derived from them, belong to a session `with_small_tasks`.
+    CSV files are cut by their own reader, and a given DataFrame stays in its session.
+    """
+    location = locate(source, table)
+    if isinstance(location, str) and not location.endswith(CSV_SUFFIXES):
+        stored = spark.read.schema(table_ddl(table)).parquet(location)
+        spark = with_small_tasks(spark, estimated_bytes(stored))
+    return read_table(spark, source, table, *columns)
+
+
 def holds_csv_readings(location: str | DataFrame, table: str) -> bool:
     is_csv = isinstance(location, str) and location.endswith(CSV_SUFFIXES)
     return is_csv and table.endswith("_readings")
