@@ -15,6 +15,7 @@ from airshed.plans.landing.expand import expand_bucket
 from airshed.plans.landing.layout import category_objects, parse_readings, with_header_verdict
 from airshed.plans.landing.sync import sync_bucket
 from airshed.plans.readings.rollups import COUNTY_DAYS, publish_county_days, reduction_counts
+from airshed.sizing import estimated_bytes, with_small_tasks
 from airshed.sources.bucket import VERSION_COLUMNS, VERSION_DDL, Bucket
 from airshed.sources.csv_files import read_blocks, read_headers
 from airshed.sources.datasets import Dataset
@@ -119,7 +120,9 @@ def _publish(run: Output, store: Store, categories: DataFrame) -> DataFrame:
     versions |= {f"{name}/{partition_named(year=None)}": "empty" for name in empty}
     published = datasets.versions()
     if due := dict(versions.items() - published.items()):
-        draft, _ = datasets.draft(rollup.to_county_days(store.read(SITE_DAYS, due), ["year"]))
+        session = with_small_tasks(run.spark, estimated_bytes(store.read(SITE_DAYS, due)))
+        site_days = Store(session, run.folder).read(SITE_DAYS, due)
+        draft, _ = datasets.draft(rollup.to_county_days(site_days, ["year"]))
         datasets.publish(draft, due)
     datasets.withdraw(published.keys() - versions.keys())
     county_days = datasets.read().drop("year")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import jobs, sizing
-from airshed.sources.schemas import TABLES
+from airshed.operators import rollup
+from airshed.sources.schemas import READING_HEADERS, TABLES, table_ddl
 from airshed.sources.tables import few_rows
 
 SITES, DAYS = 120, 28
@@ -61,3 +62,38 @@ def test_no_task_sorts_much_of_the_readings_that_are_validated(spark, one_county
     for table in ("daily_readings", "hourly_readings"):
         files = spark.read.parquet(str(tmp_path / table)).groupBy(F.input_file_name()).count()
         assert files.agg(F.max("count")).first()[0] <= SITES * DAYS / 6
+
+
+@pytest.fixture
+def many_years(spark, empty_tables) -> dict:
+    """A bucket with one made-up reading in each of 30 years, for two categories."""
+    columns = [name for name in TABLES["daily_readings"] if name in READING_HEADERS]
+    fixed = {"state_code": "01", "county_code": "001", "parameter_code": "88101"}
+    rows = [READING_HEADERS, *(fixed | {"date_local": f"{y}-07-04"} for y in range(1990, 2020))]
+    text = "\n".join(",".join(row.get(name, "1") for name in columns) for row in rows).encode()
+    files = [
+        {"object_key": f"input/AQ_DATA_UNZIP/{name}_daily_summary/all.csv", "payload": text}
+        for name in ("pm25_frm", "pm25_nonfrm")
+    ]
+    facts = {"size_bytes": F.lit(len(text)), "modified_at": F.lit("2020-01-01")}
+    bucket = spark.createDataFrame(files, table_ddl("stored_objects")).withColumns(facts)
+    return {name: empty_tables / f"{name}.parquet" for name in TABLES} | {"stored_objects": bucket}
+
+
+@pytest.fixture
+def rollup_tasks(monkeypatch) -> list[int]:
+    """The number of tasks that read the site days of each rollup."""
+    counts, roll_up = [], rollup.to_county_days
+
+    def counted(site_days: DataFrame, *by) -> DataFrame:
+        counts.append(site_days.rdd.getNumPartitions())
+        return roll_up(site_days, *by)
+
+    monkeypatch.setattr(rollup, "to_county_days", counted)
+    return counts
+
+
+def test_the_chain_deals_its_stored_site_days_out_to_tasks(spark, many_years, rollup_tasks):
+    county_days = jobs.catalog_to_county_day(spark, many_years).collect()
+    assert [row.rec_count for row in county_days] == [1] * 60
+    assert min(rollup_tasks) >= 4
