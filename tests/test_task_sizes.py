@@ -97,3 +97,9 @@ def test_the_chain_deals_its_stored_site_days_out_to_tasks(spark, many_years, ro
     county_days = jobs.catalog_to_county_day(spark, many_years).collect()
     assert [row.rec_count for row in county_days] == [1] * 60
     assert min(rollup_tasks) >= 4
+
+
+def test_the_exposure_chain_deals_its_site_days_out_too(spark, many_years, rollup_tasks):
+    years = jobs.catalog_to_exposure(spark, many_years).where("level = 'national'").collect()
+    assert [row.measured_days for row in years] == [1] * 30
+    assert min(rollup_tasks) >= 4
