@@ -28,7 +28,7 @@ from airshed.sources.cells import CELL, by_cell, with_cell
 from airshed.sources.output import Destination, Output
 from airshed.sources.schemas import table_ddl
 from airshed.sources.store import Store, StoredTable
-from airshed.sources.tables import Source, read_table
+from airshed.sources.tables import Source, read_in_small_tasks
 from airshed.threads import concurrently
 
 CURRENT_SAMPLES = by_cell(
@@ -52,11 +52,12 @@ def hourly_revision_upsert(
     landed before `cutoff` are merged and committed first, and then the later ones. The result
     depends neither on the order of merges nor on repeating one.
     """
-    store = Store(spark, Output(spark, output).folder)
-    readings = read_table(spark, source, HOURLY.table)
+    folder = Output(spark, output).folder
+    readings = read_in_small_tasks(spark, source, HOURLY.table)
+    store = Store(readings.sparkSession, folder)
     merge_hourly_files(store, readings.where(arrived_before(cutoff)))
     merge_hourly_files(store, readings.where(~arrived_before(cutoff)))
-    return store.read(CURRENT_SAMPLES).drop(*CELL)
+    return Store(spark, folder).read(CURRENT_SAMPLES).drop(*CELL)
 
 
 def merge_hourly_files(store: Store, readings: DataFrame) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,3 +106,24 @@ def test_the_exposure_chain_deals_its_site_days_out_too(spark, many_years, rollu
     years = jobs.catalog_to_exposure(spark, many_years).where("level = 'national'").collect()
     assert [row.measured_days for row in years] == [1] * 30
     assert min(rollup_tasks) >= 4
+
+
+def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of tasks in the widest stage of an action."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in started for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_a_merge_deals_its_samples_out_to_tasks(spark, one_county):
+    def merge() -> None:
+        assert jobs.hourly_revision_upsert(spark, one_county).count() == SITES * DAYS
+
+    assert most_tasks(spark, merge) >= 6
