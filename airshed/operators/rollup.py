@@ -4,9 +4,11 @@ The first step gives site days: sums per site, position and day. They can be sto
 with those of later deliveries, which finished county days cannot. The second step makes county
 days of them, which takes the distinct sites, latitudes and longitudes of each.
 
-Those are never gathered in sets. Each value becomes a row of its own, which is shuffled by key and
-value, so even one county day with a third of all sites is spread over all tasks. The input is read
-once, and by the same plan at every size.
+Those are never gathered in sets. Each value becomes one row per county and month, with a bit for
+each day that it occurs on. These rows are shuffled by key and value, so the repeats of even one
+county with a third of all sites are spread over all tasks. Only then do the distinct values of a
+county's month meet, to be counted for each day. The input is read once, and by the same plan at
+every size.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from airshed.functions.counties import MISSING_CODE, county_code
 from airshed.functions.geo import OWN_POSITION
 from airshed.functions.parsing import float32
-from airshed.functions.statistics import only
+from airshed.functions.statistics import only, total
 from airshed.operators.grouping import group_by_hash
 
 KEYS = ("category", "pcode", "record_date", "stcountyfp")
@@ -39,8 +41,10 @@ READING_COLUMNS = (
 )
 
 # The columns whose distinct values a county day is made of. The sums travel with the first part.
-_PARTS = (LABELS, ("site_num",), ("latitude",), ("longitude",))
+_PARTS = (("day",), LABELS, ("site_num",), ("latitude",), ("longitude",))
 _COMBINED_BY = {"total": F.sum, "measured": F.sum, "max": F.max, "rec_count": F.sum}
+# Dates stay text. One that does not end in 01 to 31 is day 0 of a month of its own.
+_DAYS = range(32)
 
 _TEXT_DDL = ", ".join(f"{name} string" for name in KEYS + LABELS)
 SITE_DAY_DDL = (
@@ -89,28 +93,63 @@ def to_county_days(site_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     own distinct values. Where a county's `LABELS` are spelled in several ways, the smallest wins.
     """
     keys = [*KEYS, *by]
-    part_of = {name: part for part, names in enumerate(_PARTS) for name in names}
-    owners = part_of | dict.fromkeys(_COMBINED_BY, 0)
-    distinct = (
-        site_days.select(*keys, *owners)
-        .withColumn("part", F.explode(F.lit(list(range(len(_PARTS))))))
-        .withColumns({name: only(name, F.col("part") == part) for name, part in owners.items()})
-        .groupBy(*keys, *part_of)
-        .agg(*_combined())
+    county_month = ["month" if key == "record_date" else key for key in keys]
+    tallies = {"site_count": F.count("site_num")}
+    for name in OWN_POSITION:
+        tallies |= {f"{name}_total": F.sum(name), f"{name}_count": F.count(name)}
+    # Values that occur on the same days are added up before they are repeated for each day.
+    shares = (
+        _distinct_values(_with_month_and_day(site_days), county_month)
+        .repartition(*county_month)
+        .groupBy(*county_month, "days", *LABELS)
+        .agg(*(tally.alias(name) for name, tally in tallies.items()), *_combined())
+        .withColumn("day", F.explode(F.lit(list(_DAYS))))
+        .where("bit_get(days, day) = 1")
     )
     described = (
         *(F.min(name).alias(name) for name in LABELS),
-        F.count("site_num").alias("site_count"),
-        *(F.avg(name).cast("float").alias(name) for name in OWN_POSITION),
+        *(total(name).alias(name) for name in tallies),
+    )
+    position = (
+        F.try_divide(f"{name}_total", f"{name}_count").cast("float").alias(name)
+        for name in OWN_POSITION
+    )
+    return (
+        group_by_hash(shares, [*county_month, "day"], *described, *_combined())
+        .withColumn("record_date", F.expr("month || if(day = 0, '', lpad(string(day), 2, '0'))"))
+        .select(
+            *keys,
+            *LABELS,
+            "site_count",
+            *position,
+            F.try_divide("total", "measured").alias("mean"),
+            "max",
+            "rec_count",
+        )
+    )
+
+
+def _with_month_and_day(site_days: DataFrame) -> DataFrame:
+    """Cut `record_date` into the `day` that it ends in and the text before that, its `month`."""
+    endings = ", ".join(f"'{day:02}'" for day in _DAYS[1:])
+    ending = "right(record_date, 2)"
+    return site_days.withColumn(
+        "day", F.expr(f"if({ending} in ({endings}), try_cast({ending} as int), 0)")
+    ).withColumn(
+        "month", F.expr("if(day = 0, record_date, left(record_date, length(record_date) - 2))")
     )
-    return group_by_hash(distinct, keys, *described, *_combined()).select(
-        *keys,
-        *LABELS,
-        "site_count",
-        *OWN_POSITION,
-        F.try_divide("total", "measured").alias("mean"),
-        "max",
-        "rec_count",
+
+
+def _distinct_values(site_days: DataFrame, county_month: Sequence[str]) -> DataFrame:
+    """One row for each distinct value of each of the `_PARTS`, with the bits of its `days`."""
+    part_of = {name: part for part, names in enumerate(_PARTS) for name in names}
+    owners = part_of | dict.fromkeys(_COMBINED_BY, 0)
+    return (
+        site_days.select(*county_month, *owners, F.expr("shiftleft(1L, day)").alias("days"))
+        .withColumn("part", F.explode(F.lit(list(range(len(_PARTS))))))
+        .withColumns({name: only(name, F.col("part") == part) for name, part in owners.items()})
+        .groupBy(*county_month, *part_of)
+        .agg(F.bit_or("days").alias("days"), *_combined())
     )
 
 

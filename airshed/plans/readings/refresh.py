@@ -20,7 +20,7 @@ from airshed.plans.readings.parameters import DAILY
 from airshed.plans.readings.stored_county_days import BY_CATEGORY_AND_YEAR
 from airshed.sources.output import Destination, Output
 from airshed.sources.store import Store
-from airshed.sources.tables import Source, read_table
+from airshed.sources.tables import Source, read_in_small_tasks
 
 
 def county_day_refresh(
@@ -36,9 +36,9 @@ def county_day_refresh(
     Files that an earlier run applied are skipped. Returns the whole table with `change_kind`
     (`inserted`, `updated` or `unchanged`) and the `previous_rec_count` at `cutoff`.
     """
-    store = Store(spark, Output(spark, output).folder)
     columns = (*rollup.READING_COLUMNS, DAILY.mean, DAILY.peak, *DELIVERY)
-    readings = read_table(spark, source, DAILY.table, *columns)
+    readings = read_in_small_tasks(spark, source, DAILY.table, *columns)
+    store = Store(readings.sparkSession, Output(spark, output).folder)
     is_early = arrived_before(cutoff)
     apply_daily_files(store, readings.where(is_early))
     apply_daily_files(store, readings.where(~is_early))

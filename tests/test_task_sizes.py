@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -127,3 +127,39 @@ def test_a_merge_deals_its_samples_out_to_tasks(spark, one_county):
         assert jobs.hourly_revision_upsert(spark, one_county).count() == SITES * DAYS
 
     assert most_tasks(spark, merge) >= 6
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows went through shuffles when `rows` were collected."""
+
+    def counts(node) -> Iterator[int]:
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for index in range(node.children().size()):
+            yield from counts(node.children().apply(index))
+
+    return sum(counts(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def test_a_site_is_shuffled_once_a_month_and_not_once_a_day(spark, one_county):
+    readings = spark.read.parquet(str(one_county["daily_readings"]))
+    site_days = rollup.as_site_days(readings, "arithmetic_mean", "first_max_value")
+    county_days = rollup.to_county_days(site_days)
+    found = [(row.site_count, row.latitude) for row in county_days.collect()]
+    assert found == [(SITES, 40 + (SITES - 1) / 256)] * DAYS
+    assert 0 < shuffled_rows(county_days) < SITES * DAYS / 2
+
+
+def test_dates_of_any_spelling_stay_apart_in_a_refresh(spark, one_county):
+    # Made up for the test: dates, and corrupted ones that begin or end alike.
+    dates = [None, "", "1", "01", "é31", "2019-02-", "2019-02-1", "2019-02- 1", "7/4/2019"]
+    dates += [f"2019-02-{day:02}" for day in (0, 1, 31, 32)]
+    site_days = [(date, str(site)) for n, date in enumerate(dates, 1) for site in range(n)]
+    keys = few_rows(spark, site_days * 2, "date_local string, site_num string")
+    rest = spark.read.parquet(str(one_county["daily_readings"]))
+    rest = rest.where("site_num = '0' and date_local = '2019-02-01'").drop(*keys.columns)
+    rows = jobs.county_day_refresh(spark, {"daily_readings": keys.crossJoin(rest)}).collect()
+    found = sorted((row.site_count, row.rec_count, row.record_date) for row in rows)
+    assert found == [(n, 2 * n, date) for n, date in enumerate(dates, 1)]
