@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.statistics import stable
-from airshed.plans.readings.measurements import SITE, read_measurements
-from airshed.sources.tables import Source
+from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, SITE, to_measurements
+from airshed.plans.readings.parameters import DAILY
+from airshed.sizing import PARTITIONS_SETTING
+from airshed.sources.tables import Source, read_in_small_tasks
 
 # The precision that regulators ask of PM2.5 samplers, as a coefficient of variation.
 PRECISION_GOAL = 0.10
@@ -22,22 +24,29 @@ def collocated_monitor_precision(
     standard deviation over their mean, and `variation` is the root mean square over the days.
     A site that misses the `goal` cannot place a day near a threshold on either side of it.
     """
-    quantity = (*SITE, "parameter_code")
+    site_year = (*SITE, "parameter_code", "year")
+    columns = (*MEASUREMENT_COLUMNS, DAILY.mean, "site_num", "poc")
+    readings = read_in_small_tasks(spark, source, DAILY.table, *columns)
+    tasks = int(readings.sparkSession.conf.get(PARTITIONS_SETTING))
     instruments = (
-        read_measurements(spark, source, "site_num", "poc")
+        to_measurements(readings, DAILY)
         .where("site_num is not null and poc is not null")
-        .groupBy(*quantity, "record_date", "poc")
+        .withColumn("year", F.year("record_date"))
+        # Nearly every reading is a group of its own, so summing before the shuffle saves nothing.
+        # This one shuffle serves all three groupings, so Spark must not merge its tasks by bytes.
+        .repartition(tasks, *site_year)
+        .groupBy(*site_year, "record_date", "poc")
         .agg(stable(F.avg("value")).alias("level"))
         .where("level > 0")
     )
-    days = instruments.groupBy(*quantity, "record_date").agg(
+    days = instruments.groupBy(*site_year, "record_date").agg(
         (F.stddev_samp("level") / F.avg("level")).alias("variation"),
         (F.max("level") - F.min("level")).alias("gap"),
     )
     variation = stable(F.sqrt(F.avg(F.col("variation") ** 2)))
     return (
         days.where("variation is not null")
-        .groupBy(*quantity, F.year("record_date").alias("year"))
+        .groupBy(*site_year)
         .agg(
             F.count("*").alias("days"),
             variation.alias("variation"),

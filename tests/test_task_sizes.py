@@ -13,6 +13,7 @@ from airshed import jobs, sizing
 from airshed.operators import rollup
 from airshed.sources.schemas import READING_HEADERS, TABLES, table_ddl
 from airshed.sources.tables import few_rows
+from tests.comparison import plan_of
 
 SITES, DAYS = 120, 28
 # Made up for the tests: each site of one county reports on each day of a month.
@@ -163,3 +164,10 @@ def test_dates_of_any_spelling_stay_apart_in_a_refresh(spark, one_county):
     rows = jobs.county_day_refresh(spark, {"daily_readings": keys.crossJoin(rest)}).collect()
     found = sorted((row.site_count, row.rec_count, row.record_date) for row in rows)
     assert found == [(n, 2 * n, date) for n, date in enumerate(dates, 1)]
+
+
+def test_instruments_are_compared_after_one_shuffle_in_many_tasks(spark, one_county):
+    precision = jobs.collocated_monitor_precision(spark, one_county)
+    _, before_shuffle = plan_of(precision).split("Exchange")
+    assert "Aggregate" not in before_shuffle
+    assert most_tasks(spark, precision.collect) >= 12
