@@ -14,7 +14,7 @@ from airshed.plans.landing.categories import read_category_map
 from airshed.plans.readings.measurements import MEASUREMENT_COLUMNS, of_both_cadences
 from airshed.plans.readings.parameters import DAILY, HOURLY, Cadence
 from airshed.sources.output import Destination, Output
-from airshed.sources.tables import Source, read_table
+from airshed.sources.tables import Source, read_in_small_tasks, read_table
 
 COUNTY_DAYS = "county_days"
 
@@ -112,4 +112,4 @@ def _roll_up_daily(summaries: DataFrame, *by: str) -> DataFrame:
 
 def _read(spark: SparkSession, source: Source, cadence: Cadence, *by: str) -> DataFrame:
     columns = (*rollup.READING_COLUMNS, cadence.mean, cadence.peak, *by)
-    return read_table(spark, source, cadence.table, *columns)
+    return read_in_small_tasks(spark, source, cadence.table, *columns)

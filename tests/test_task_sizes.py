@@ -171,3 +171,11 @@ def test_instruments_are_compared_after_one_shuffle_in_many_tasks(spark, one_cou
     _, before_shuffle = plan_of(precision).split("Exchange")
     assert "Aggregate" not in before_shuffle
     assert most_tasks(spark, precision.collect) >= 12
+
+
+@pytest.mark.parametrize("job", [jobs.daily_county_rollup, jobs.hourly_county_rollup])
+def test_a_rollup_deals_its_readings_out_to_tasks(spark, one_county, job):
+    def roll_up() -> None:
+        assert [row.site_count for row in job(spark, one_county).collect()] == [SITES] * DAYS
+
+    assert most_tasks(spark, roll_up) >= 6
