@@ -179,3 +179,9 @@ def test_a_rollup_deals_its_readings_out_to_tasks(spark, one_county, job):
         assert [row.site_count for row in job(spark, one_county).collect()] == [SITES] * DAYS
 
     assert most_tasks(spark, roll_up) >= 6
+
+
+def test_the_rollup_by_sample_kind_shuffles_fewer_rows_than_it_reads(spark, one_county):
+    county_days = jobs.daily_rollup_by_sample_kind(spark, one_county)
+    assert [row.rec_count for row in county_days.collect()] == [SITES] * DAYS
+    assert 0 < shuffled_rows(county_days) < SITES * DAYS / 2
