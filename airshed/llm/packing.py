@@ -116,7 +116,8 @@ def _place(waiting: DataFrame, capacity: int, pool_pieces: int, search_steps: in
         if pools == 1 or 2 * pools > pools_before:
             places = functools.reduce(DataFrame.union, settled, placed)
             return places.select("number", "sequence_id", "offset")
-        placed = materialize(placed, "places")
+        # Its places are few bytes too, and not worth a file for each of those tasks.
+        placed = materialize(placed.hint("rebalance"), "places")
         settled.append(placed.where("not emptiest"))
         waiting, pools_before = placed.where("emptiest"), pools
 

@@ -119,6 +119,14 @@ def test_pools_that_share_a_task_keep_their_sequences_apart(spark):
     assert_same_rows(rows_of(packed.select("id", "length")), rows_of(pieces))
 
 
+def test_the_places_of_many_small_pools_share_a_file(spark):
+    pieces = spark.range(1200, numPartitions=1).selectExpr("id", "id % 49 + 1 as length")
+    packed = pack_pieces(pieces, capacity=100, pool_pieces=150)
+    folders = [file.rpartition("/")[0] for file in packed.inputFiles() if "/places-" in file]
+    assert len(folders) == len(set(folders)) > 0
+    assert_same_rows(rows_of(packed.select("id", "length")), rows_of(pieces))
+
+
 def test_sequences_hold_their_pieces_ids(spark):
     rows = [(1, range(1, 12)), (2, [20]), (3, range(30, 34))]
     rows = [(doc_id, np.array(ids, "<u4").tobytes()) for doc_id, ids in rows]
