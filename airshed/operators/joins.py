Shuffle only the days that late files share in county_day_refresh

Symptom: county_day_refresh shuffled 942 MB for 0.02 GB of readings, most of it stored rows that no new file changes.
Evidence: Three joins on the county-day key moved every site day of a touched year, every county day of a touched partition and then the whole table (348 MB), and the rows that stay were regrouped once more.
Fix: List the days per category and parameter that have both old and new readings, and join only those; other stored rows are copied or labelled where they are read. The list grows with the calendar, not with sites, and is broadcast only while it measures small.
Effect: at 1 GB of input CPU 2180 -> 1818 s, shuffle 6.67 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.49 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 6557 -> 6454 s, shuffle 36.04 -> 25.02 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 6.69 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 257 -> 257 MB; with hot keys, at 1 GB of input CPU 2133 -> 1889 s, shuffle 6.73 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.59 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 262 -> 262 MB.

@@ -57,6 +57,11 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def within(rows: DataFrame, listed: DataFrame | None) -> DataFrame:
+    """The rows that equal a row of `listed` in all its columns, nulls too. Without a list, all."""
+    return rows if listed is None else join_nulls_equal(rows, listed, listed.columns, "semi")
+
+
 def with_prefix_matches(
     rows: DataFrame, text: str, prefixes: DataFrame, prefix: str, value: str, into: str
 ) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.statistics import only
 from airshed.operators import rollup
-from airshed.operators.joins import join_nulls_equal
+from airshed.operators.joins import broadcast_if_small, join_nulls_equal, within
 from airshed.operators.rollup import KEYS
 from airshed.plans.readings.deliveries import (
     DELIVERY,
@@ -17,8 +18,9 @@ from airshed.plans.readings.deliveries import (
     take_new_deliveries,
 )
 from airshed.plans.readings.parameters import DAILY
-from airshed.plans.readings.stored_county_days import BY_CATEGORY_AND_YEAR
+from airshed.plans.readings.stored_county_days import BY_CATEGORY_AND_YEAR, PARAMETER_DAY
 from airshed.sources.output import Destination, Output
+from airshed.sources.scratch import materialize
 from airshed.sources.store import Store
 from airshed.sources.tables import Source, read_in_small_tasks
 
@@ -43,8 +45,7 @@ def county_day_refresh(
     apply_daily_files(store, readings.where(is_early))
     apply_daily_files(store, readings.where(~is_early))
 
-    early = store.read(BY_CATEGORY_AND_YEAR.site_days).where(is_early)
-    before = early.groupBy(*KEYS).agg(F.sum("rec_count").alias("rows_before"))
+    site_days = store.read(BY_CATEGORY_AND_YEAR.site_days)
     county_days = BY_CATEGORY_AND_YEAR.read(store)
     rows_before = F.col("rows_before")
     change_kind = (
@@ -52,7 +53,7 @@ def county_day_refresh(
         .when(rows_before == F.col("rec_count"), "unchanged")
         .otherwise("updated")
     )
-    return join_nulls_equal(county_days, before, KEYS, "left").select(
+    return _with_rows_before(county_days, site_days, is_early).select(
         *county_days.columns,
         change_kind.alias("change_kind"),
         F.zeroifnull(rows_before).alias("previous_rec_count"),
@@ -67,3 +68,23 @@ def apply_daily_files(store: Store, readings: DataFrame) -> None:
     # A file holds few dates, so its rows are grouped by year as they are.
     BY_CATEGORY_AND_YEAR.add(store, site_days, regroup=False)
     store.commit()
+
+
+def _with_rows_before(county_days: DataFrame, site_days: DataFrame, is_early: Column) -> DataFrame:
+    """Add `rows_before`, a county day's number of early readings, which is null for none.
+
+    They need counting only on a `PARAMETER_DAY` with both early and late readings. On any other,
+    all of a county's readings are early or none is.
+    """
+    arrivals = site_days.groupBy(*PARAMETER_DAY).agg(
+        F.bool_and(is_early).alias("all_early"),
+        (F.bool_or(is_early) & ~F.bool_and(is_early)).alias("mixed"),
+    )
+    days = broadcast_if_small(materialize(arrivals, "arrivals_by_day"))
+    early = within(site_days.where(is_early), days.where("mixed").select(*PARAMETER_DAY))
+    before = early.groupBy(*KEYS).agg(F.sum("rec_count").alias("rows_before"))
+    marked = join_nulls_equal(county_days, days, PARAMETER_DAY, "left")
+    counted = join_nulls_equal(marked.where("mixed"), before, KEYS, "left")
+    others = marked.where("mixed is not true")
+    known = others.withColumn("rows_before", only("rec_count", "all_early"))
+    return counted.unionByName(known).drop("all_early", "mixed")

@@ -15,19 +15,28 @@ from pyspark.sql.types import StructType
 
 from airshed.functions.parsing import iso_date
 from airshed.operators import rollup
-from airshed.operators.joins import join_nulls_equal
+from airshed.operators.joins import broadcast_if_small, join_nulls_equal, within
 from airshed.operators.rollup import KEYS
 from airshed.sources.cells import by_cell, with_cell
+from airshed.sources.scratch import materialize
 from airshed.sources.store import Store, StoredTable
 
+# The calendar and the parameters bound a list of these, however many sites and counties report.
+PARAMETER_DAY = ("category", "pcode", "record_date")
+
 
 @dataclass(frozen=True)
 class CountyDayTables:
-    """Site days and county days, and the function that adds their partition columns."""
+    """Site days and county days, and the function that adds their partition columns.
+
+    `narrow_by_day` is for partitions that span many more days than a delivery does. Stored rows
+    are then shuffled only if their `PARAMETER_DAY` has a new site day.
+    """
 
     site_days: StoredTable
     county_days: StoredTable
     with_partition: Callable[[DataFrame, Store], DataFrame]
+    narrow_by_day: bool = False
 
     def read(self, store: Store) -> DataFrame:
         """The current county days."""
@@ -42,12 +51,20 @@ class CountyDayTables:
         before, placed = store.snapshot(), self.with_partition(site_days, store)
         added, touched = store.append(self.site_days, placed, regroup=regroup)
         changed = self.with_partition(added.select(*KEYS).distinct(), store)
-        earlier = join_nulls_equal(before.read(self.site_days, touched), changed, KEYS, "semi")
+        stored = before.read(self.site_days, touched)
+        overlap = _shared_days(stored, added) if self.narrow_by_day else None
+        earlier = join_nulls_equal(within(stored, overlap), within(changed, overlap), KEYS, "semi")
         updated = self.with_partition(rollup.to_county_days(earlier.unionByName(added)), store)
-        store.upsert(self.county_days, updated, changed, KEYS)
+        store.upsert(self.county_days, updated, changed, KEYS, overlap=overlap)
         return added
 
 
+def _shared_days(stored: DataFrame, added: DataFrame) -> DataFrame:
+    old, new = (side.select(*PARAMETER_DAY).distinct() for side in (stored, added))
+    # Malformed dates are not bounded by the calendar, so the list is measured first.
+    return broadcast_if_small(materialize(old.intersect(new), "shared_days"))
+
+
 def _with_year(days: DataFrame, _: Store) -> DataFrame:
     return days.withColumn("year", F.year(iso_date("record_date")))
 
@@ -64,6 +81,7 @@ BY_CATEGORY_AND_YEAR = CountyDayTables(
     ),
     StoredTable("county_days", f"{rollup.COUNTY_DAY_DDL}, year int", ("category", "year")),
     _with_year,
+    narrow_by_day=True,
 )
 # For frequent, small updates.
 BY_CELL = CountyDayTables(

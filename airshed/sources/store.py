@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airshed.operators.joins import join_nulls_equal
+from airshed.operators.joins import join_nulls_equal, within
 from airshed.sources.folders import Folder
 from airshed.sources.partitions import Partition, partitions_of
 from airshed.sources.tables import MissingTableError, no_rows
@@ -145,16 +145,31 @@ class Store:
         self._writes(table).update({partition: [write] for partition in partitions})
 
     def upsert(
-        self, table: StoredTable, rows: DataFrame, changed: DataFrame, keys: Sequence[str]
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        changed: DataFrame,
+        keys: Sequence[str],
+        *,
+        overlap: DataFrame | None = None,
     ) -> None:
         """Put `rows` in place of the stored ones whose `keys` are among those of `changed`.
 
         `changed` also has the partition columns. Only its partitions are read and rewritten, and
         `rows` must lie in them.
+
+        `overlap` is a short list, marked for broadcast, of the values in some of the `keys` that
+        stored and changed rows share. Stored rows outside it are copied without being shuffled.
         """
         touched = partitions_of(changed, table.partition_by)
-        kept = join_nulls_equal(self.read(table, touched), changed.select(*keys), keys, "anti")
-        self.replace(table, kept.unionByName(rows.select(*kept.columns)), emptied=touched)
+        stored = self.read(table, touched)
+        replaced = within(changed.select(*keys), overlap)
+        kept = join_nulls_equal(within(stored, overlap), replaced, keys, "anti")
+        merged = kept.unionByName(rows.select(*kept.columns))
+        if overlap is not None:
+            copied = join_nulls_equal(stored, overlap, overlap.columns, "anti")
+            merged = merged.hint("rebalance", *table.partition_by).unionByName(copied)
+        self.replace(table, merged, emptied=touched, regroup=overlap is None)
 
     def drop(self, table: StoredTable, partitions: Collection[Partition]) -> None:
         """Leave these partitions without rows."""

@@ -66,6 +66,42 @@ def test_refresh_replaces_only_what_new_files_touch(spark, tmp_path, monkeypatch
     assert_matches_definition(refreshed, "county_day_refresh", tables)
 
 
+def test_refresh_tells_changes_of_null_keys_and_repeats_at_any_cutoff(spark, tmp_path):
+    early, late = "2019-03-01", "2020-03-01"
+    # Made up for the test: repeated readings, and ones whose keys are missing or empty.
+    no_keys = dict.fromkeys(("parameter_code", "date_local", "county_code"))
+    readings = [
+        *(summary("01001", "2019-02-01", 1, landed) for landed in (early, early, late)),
+        summary("01003", "2019-02-01", 1, early),
+        summary("01005", "2019-02-01", 1, late),
+        *(summary("01001", "2019-02-02", 1, early) for _ in range(2)),
+        summary("01001", "2019-02-03", 1, late),
+        summary("01001", "", 1, early),
+        summary("01001", "2019-02-04", 1, late, category=""),
+        *(summary("01001", "", 1, landed, **no_keys) for landed in (early, late)),
+    ]
+    tables = made_up.write_tables(tmp_path / "tables", {"daily_readings": readings})
+
+    def changes(**options) -> list[tuple]:
+        rows = jobs.county_day_refresh(spark, tables, tmp_path / "out", **options)
+        columns = ("record_date", "stcountyfp", "change_kind", "previous_rec_count", "rec_count")
+        return sorted(rows_of(rows.select(*columns)), key=str)
+
+    expected = [
+        ("", "01001", "unchanged", 1, 1),
+        ("2019-02-01", "01001", "updated", 2, 3),
+        ("2019-02-01", "01003", "unchanged", 1, 1),
+        ("2019-02-01", "01005", "inserted", 0, 1),
+        ("2019-02-02", "01001", "unchanged", 2, 2),
+        ("2019-02-03", "01001", "inserted", 0, 1),
+        ("2019-02-04", "01001", "inserted", 0, 1),
+        (None, "01*", "updated", 1, 2),
+    ]
+    assert changes() == expected
+    all_new = [(date, county, "inserted", 0, rows) for date, county, *_, rows in expected]
+    assert changes(cutoff=dt.datetime(2019, 1, 1)) == all_new
+
+
 def test_the_ledger_finds_new_files_of_any_age(spark, odd_tables, tmp_path):
     store, readings = Store(spark, tmp_path), read_table(spark, odd_tables, "hourly_readings")
     is_late = "landed_at > '2019-12-01'"

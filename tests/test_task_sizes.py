@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airshed import jobs, sizing
 from airshed.operators import rollup
 from airshed.sources.schemas import READING_HEADERS, TABLES, table_ddl
+from airshed.sources.store import Store
 from airshed.sources.tables import few_rows
 from tests.comparison import plan_of
 
@@ -166,6 +167,24 @@ def test_dates_of_any_spelling_stay_apart_in_a_refresh(spark, one_county):
     assert found == [(n, 2 * n, date) for n, date in enumerate(dates, 1)]
 
 
+def test_a_refresh_shuffles_only_the_days_that_a_late_file_has(spark, one_county, monkeypatch):
+    readings = spark.read.parquet(str(one_county["daily_readings"]))
+    early = readings.withColumn("county_code", F.col("site_num"))
+    late = early.where("site_num = '0' and date_local = '2019-02-01'")
+    late = late.withColumn("landed_at", F.expr("timestamp_ntz'2020-01-01'"))
+    rewritten, replace = [], Store.replace
+
+    def recorded(store, table, rows, **options) -> None:
+        rewritten.append(rows)
+        replace(store, table, rows, **options)
+
+    monkeypatch.setattr(Store, "replace", recorded)
+    refreshed = jobs.county_day_refresh(spark, {"daily_readings": early.union(late)})
+    for rows in (rewritten[-1], refreshed):
+        assert len(rows.collect()) == SITES * DAYS
+        assert 0 < shuffled_rows(rows) < SITES * DAYS / 4
+
+
 def test_instruments_are_compared_after_one_shuffle_in_many_tasks(spark, one_county):
     precision = jobs.collocated_monitor_precision(spark, one_county)
     _, before_shuffle = plan_of(precision).split("Exchange")
