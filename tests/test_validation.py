@@ -66,3 +66,34 @@ def test_odd_readings_are_typed_or_quarantined_unchanged(spark, tables_of, tmp_p
     quarantined = rows_of(spark.read.parquet(str(tmp_path / "out/daily_quarantine")))
     expected = [tuple(map(row.get, [*raw, "verdict"])) for row in unsound]
     assert sorted(quarantined, key=str) == sorted(expected * 2, key=str)
+
+
+def test_mending_reports_the_numbers_that_its_verdict_parsed(spark, tables_of):
+    repaired = jobs.quarantine_repair(spark, tables_of([summary("01001", DAY, "1,5")]))
+    assert "try_cast" not in plan_of(repaired)
+    assert rows_of(repaired.select("latitude", "value", "verdict")) == [(0.4, 1.5, "ok")]
+
+
+def test_odd_readings_are_mended_or_stay_as_they_came(spark, tables_of, tmp_path):
+    # Made up for the test: every fault that can be mended, alone and beside one that cannot.
+    mendable = {"state_code": "1", "county_code": "01", "latitude": None, "longitude": ""}
+    faults = [
+        ({"parameter_code": None}, "missing_key"),
+        *(({"county_code": text}, "unknown_county") for text in ("", "0001", " 1")),
+        *(({"date_local": text}, "bad_time") for text in (None, "", "2/30/2019")),
+        *(({"first_max_value": text}, "bad_value") for text in (None, "", "1,2,3")),
+    ]
+    recoverable = summary("01001", "7/4/2019", "-1,5", DAY, **mendable)
+    unsound = [recoverable | fault | {"verdict": verdict} for fault, verdict in faults]
+    readings = [summary("01001", DAY, 1), recoverable, *unsound] * 2
+    repaired = jobs.quarantine_repair(spark, tables_of(readings), tmp_path / "out")
+
+    columns = ("state_code", "county_code", "date_local", "latitude", "longitude", "value")
+    found = rows_of(repaired.where("verdict = 'ok'").select(*columns))
+    assert found == [("01", "001", DAY, 0.4, 0.4, -1.5)] * 2
+    recovered = spark.read.parquet(str(tmp_path / "out/daily_recovered"))
+    assert recovered.columns[-5:] == ["landed_at", "mended", "stcountyfp", "record_date", "year"]
+    assert rows_of(recovered.select("longitude", "first_max_value")) == [(0.4, -1.5)] * 2
+    quarantined = rows_of(spark.read.parquet(str(tmp_path / "out/daily_quarantine")))
+    expected = [tuple(map(row.get, [*TABLES["daily_readings"], "verdict"])) for row in unsound]
+    assert sorted(quarantined, key=str) == sorted(expected * 2, key=str)
